@@ -1,5 +1,5 @@
 WITH pay AS (
-    SELECT department, (sum(salary) * 120)::hugeint AS scaled, 100 * count(salary) AS divisor
+    SELECT department, (sum(salary) * 1200)::hugeint AS scaled, 1000 * count(salary) AS divisor
     FROM employees GROUP BY ALL
 )
 SELECT dept_id, budget AS old_budget,
