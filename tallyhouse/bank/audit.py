@@ -14,9 +14,8 @@ MERGED_FIELDS = ("status", "email", "phone")
 
 def audit_json_search(spark: SparkSession, data_dir: str, pattern: str = '{"customer_id":1}') -> DataFrame:
     """Find the audit rows whose new values hold every key and value of ``pattern``, a flat JSON object."""
-    matches = documents.contains("payload", pattern)
-    log = documents.with_parsed(read_table(spark, data_dir, "audit_log"), payload="new_values")
-    return log.where(matches).select("log_id", "table_name", "action", "changed_at", "new_values")
+    matches = documents.containing(read_table(spark, data_dir, "audit_log"), "new_values", pattern)
+    return matches.select("log_id", "table_name", "action", "changed_at", "new_values")
 
 
 def payload_entries(log: DataFrame) -> DataFrame:

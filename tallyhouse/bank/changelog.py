@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.ordered import Running, accumulate, plan_slices
+from tallyhouse.operators.ordered import Running, Slices, accumulate
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.store import open_store
 
@@ -45,13 +45,9 @@ def committed_changes(log: DataFrame) -> DataFrame:
         F.coalesce("back_to", F.lit(_BEFORE_ALL)).alias("back_to"),
     ).distinct()
 
-    latest_first = [F.bitwise_not(seq)]
-    scanned = accumulate(
-        union_all([statements.where(op.isin(*CHANGES)), undos]),
-        ["txn_id"],
-        latest_first,
-        {"undone_from": Running("back_to", "min")},
-        slices=plan_slices(statements, ["txn_id"], latest_first),
+    latest_first = Slices(statements, ["txn_id"], [F.bitwise_not(seq)])
+    scanned = latest_first.accumulate(
+        union_all([statements.where(op.isin(*CHANGES)), undos]), {"undone_from": Running("back_to", "min")}
     )
     surviving = scanned.where(op.isNotNull() & ~is_true(F.col("undone_from") <= seq))
     return surviving.select("seq", "txn_id", "op", "account_id", "amount", "commit_seq")

@@ -101,8 +101,8 @@ def payroll_payments(requests: DataFrame, store: Store) -> DataFrame:
                 "rate": F.lit(1),
                 "value_kzt": F.col("amount"),
                 "need": F.ceil(F.when(is_batch, F.col("batch_total")).otherwise(exact), 2),
-                "debit": F.ceil(exact - _HALF_CENT, 2),
-                "credit": F.floor(exact + _HALF_CENT, 2),
+                "debit": F.ceil(exact - _HALF_CENT, 2).try_cast(MONEY),
+                "credit": F.floor(exact + _HALF_CENT, 2).try_cast(MONEY),
                 "spend": F.col("amount"),
             }
         )

@@ -25,7 +25,7 @@ from tallyhouse.operators.changes import highest_id, unseen, update_by_key
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import Running, accumulate
-from tallyhouse.operators.settlement import QUEUE_ORDER, settle, with_verdicts
+from tallyhouse.operators.settlement import QUEUE_ORDER, settle
 from tallyhouse.plans.lineage import materialize, materialize_measured, scratch_scope
 from tallyhouse.sources.store import Store, open_store
 
@@ -39,7 +39,7 @@ _PAYMENT = """
     iin string, amount decimal(18,2), currency string, description string, source_id bigint,
     target_id bigint, customer_id bigint, status string, balance decimal(38,2), day_total decimal(38,2),
     daily_limit_kzt decimal(18,2), rate decimal(18,6), value_kzt decimal(38,8), need decimal(38,2),
-    debit decimal(38,2), credit decimal(38,2), spend decimal(38,2), limit_margin decimal(38,2),
+    debit decimal(18,2), credit decimal(18,2), spend decimal(38,2), limit_margin decimal(38,2),
     refusal string, lacks_rate boolean, is_half_cent boolean"""
 
 
@@ -92,11 +92,14 @@ def _decided(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     payments, found = materialize_measured(
         payments, lines=F.count_if(F.col("line_no") > 0), half_cents=F.count_if("is_half_cent")
     )
-    legs = settle(_steps(payments) if found["lines"] else _steps(payments).drop("line_no"))
+    settlement = settle(_steps(payments) if found["lines"] else _steps(payments).drop("line_no"))
     # Each repeat puts the earliest wrongly rounded credit right for good, so this ends.
-    while found["half_cents"] and not (wrong := half_cent_corrections(payments, legs, accounts)).isEmpty():
+    while found["half_cents"]:
+        wrong = half_cent_corrections(payments, settlement.legs(), accounts)
+        if wrong.isEmpty():
+            break
         payments = materialize(update_by_key(payments, wrong, ["seq", "line_no"]))
-        legs = settle(_steps(payments))
+        settlement = settle(_steps(payments))
 
     verdict, is_batch = F.col("verdict"), F.col("kind") == SALARY_BATCH
     outcome = (
@@ -109,7 +112,7 @@ def _decided(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise(SUCCESS)
     )
     return (
-        with_verdicts(payments, legs)
+        settlement.annotate(payments, "moved_before", "spent_before")
         .where(~is_true(verdict == replay.SKIPPED))
         .withColumns(
             {

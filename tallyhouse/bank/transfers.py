@@ -19,7 +19,7 @@ from tallyhouse.functions.money import TOTAL, cents, total
 from tallyhouse.operators.changes import with_new_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import ACCEPTED
-from tallyhouse.operators.settlement import settle, with_verdicts
+from tallyhouse.operators.settlement import settle
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.store import Store, open_store, read_tables
 
@@ -156,7 +156,7 @@ def guarded_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = debits.where(F.col("balance").isNotNull()).withColumns(
         {"debit": or_zero("amount"), "funds_margin": F.col("balance") - F.col("amount")}
     )
-    return with_verdicts(debits, settle(steps)).select(
+    return settle(steps).annotate(debits, "moved_before").select(
         "seq",
         F.col("source_id").alias("account_id"),
         (accepted & F.col("amount").isNotNull()).alias("accepted"),
@@ -179,7 +179,7 @@ def daily_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("source_id").isNotNull() & F.col("value_kzt").isNotNull())
         .select("seq", "requested_at", "source_id", "day_total", "spend", "limit_margin")
     )
-    return with_verdicts(steps, settle(steps)).select(
+    return settle(steps).annotate(steps, "spent_before").select(
         "seq",
         F.col("source_id").alias("account_id"),
         (F.col("day_total") + F.col("spent_before")).cast(TOTAL).alias("total_before"),
@@ -219,8 +219,8 @@ def _settle_on_funds(store: Store) -> None:
         .when(F.col("balance").isNull(), "unknown_balance")
         .when(F.col("verdict") != ACCEPTED, "insufficient_funds")
     )
-    legs = settle(transfers.where(F.col("funds_margin").isNotNull()))
-    settled = materialize(with_verdicts(transfers, legs).withColumn("reason", reason))
+    settlement = settle(transfers.where(F.col("funds_margin").isNotNull()))
+    settled = materialize(settlement.annotate(transfers).withColumn("reason", reason))
     refused = F.col("reason").isNotNull()
     store.write(
         replace={

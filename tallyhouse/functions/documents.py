@@ -19,6 +19,7 @@ NUMBER_BOUND = Decimal(10**17)
 
 # One JSON string, one number, or any other single character.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E+-]*|.'
+_DOUBLE = r"\d(E|\.0\b)"
 
 
 def with_parsed(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
@@ -83,22 +84,32 @@ def as_number(value: ColumnOrName) -> Column:
 
 
 def equal(left: Column, right: Column) -> Column:
-    """Whether two values have the same content, whatever their spacing, key order or number notation."""
-    texts = [F.to_json(left), F.to_json(right)]
-    # A variant prints canonically, except that numbers written with an exponent print as doubles.
-    has_double = F.concat(F.schema_of_variant(left), F.schema_of_variant(right)).contains("DOUBLE")
-    tokens = [F.regexp_extract_all(text, F.lit(_TOKEN), 0) for text in texts]
-    alike = F.zip_with(*tokens, lambda a, b: (a == b) | (a.try_cast("double") == b.try_cast("double")))
-    return (texts[0] == texts[1]) | (has_double & F.forall(alike, is_true))
+    """Whether two values have the same content, whatever their spacing, key order or number notation.
+
+    A variant prints canonically, except that a number written with an exponent prints as a double.
+    """
 
+    def alike(one: Column, other: Column) -> Column:
+        as_doubles = one.rlike(_DOUBLE) | other.rlike(_DOUBLE)
+        return is_true((one == other) | (as_doubles & (one.try_cast("double") == other.try_cast("double"))))
 
-def contains(document: ColumnOrName, pattern: str) -> Column:
-    """Whether the document is an object holding every key and value of ``pattern``, a flat JSON object."""
-    held, wanted = fields(document), fields(F.parse_json(F.lit(pattern)))
-    matches = held.isNotNull()
-    for key in _flat_keys(pattern):
-        matches &= equal(F.try_element_at(held, F.lit(key)), F.try_element_at(wanted, F.lit(key)))
-    return is_true(matches)
+    texts = [F.to_json(left), F.to_json(right)]
+    tokens = [F.regexp_extract_all(text, F.lit(_TOKEN), 0) for text in texts]
+    has_double = texts[0].rlike(_DOUBLE) | texts[1].rlike(_DOUBLE)
+    return (texts[0] == texts[1]) | (has_double & F.array_min(F.zip_with(*tokens, alike)))
+
+
+def containing(rows: DataFrame, text: str, pattern: str) -> DataFrame:
+    """The rows whose JSON text is an object holding every key and value of ``pattern``, a flat object."""
+    keys = _flat_keys(pattern)
+    # A key appears as it is spelled unless the text uses escapes, so most rows need no parsing.
+    for key in keys:
+        rows = rows.where(F.col(text).contains(f'"{key}"') | F.col(text).contains("\\"))
+    rows = with_parsed(rows, _document=text).withColumn("_document", F.explode(F.array(fields("_document"))))
+    wanted = fields(F.parse_json(F.lit(pattern)))
+    for key in map(F.lit, keys):
+        rows = rows.where(equal(F.try_element_at("_document", key), F.try_element_at(wanted, key)))
+    return rows.where(F.col("_document").isNotNull()).drop("_document")
 
 
 def build(**values: ColumnOrName) -> Column:

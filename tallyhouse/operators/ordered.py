@@ -19,23 +19,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column, or_zero
+from tallyhouse.operators.joins import lookup
 
-ROWS_PER_SLICE = 1_000_000
+# Slices outnumber shuffle partitions so that hashing spreads them evenly, within these limits on their size.
 SLICES_PER_PARTITION = 4
+MIN_SLICE_ROWS, MAX_SLICE_ROWS = 10_000, 1_000_000
+# The upper limit bounds the sample, the cut points and the broadcast of slice totals for any input.
+MIN_SLICES, MAX_SLICES = 8, 2**14
 SAMPLES_PER_SLICE = 16
-# Bounds the sample, the list of cut points and the broadcast of slice totals, whatever the input's size.
-MAX_SLICES = 2**15
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# For each kind of total: the aggregate, and how to merge two partial results of which either may be null.
-_KINDS = {
-    "sum": (F.sum, lambda a, b: F.coalesce(a + b, a, b)),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
-
 
 @dataclass(frozen=True)
 class Running:
@@ -48,6 +43,20 @@ class Running:
     kind: str = "sum"
     within: tuple[str, ...] = ()
 
+    def aggregate(self, values: ColumnOrName) -> Column:
+        """The total of some values."""
+        return {"sum": F.sum, "min": F.min, "max": F.max}[self.kind](values)
+
+    def merge(self, one: Column, other: Column) -> Column:
+        """The total of two partial totals, of which either may be null."""
+        if self.kind == "sum":
+            return F.coalesce(one + other, one, other)
+        return F.least(one, other) if self.kind == "min" else F.greatest(one, other)
+
+    def run(self) -> Column:
+        """A value that stays the same until the total restarts."""
+        return F.struct(*self.within) if self.within else F.lit(0)
+
 
 def nulls_last(value: ColumnOrName) -> Column:
     """An order key that puts nulls after all values."""
@@ -55,30 +64,81 @@ def nulls_last(value: ColumnOrName) -> Column:
     return F.struct(value.isNull().alias("is_null"), value.alias("value"))
 
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
-    """An expression that numbers the slices of each large group in order, and is null for small groups."""
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), *[as_column(key).alias(f"by{n}") for n, key in enumerate(order)])
-
-    row_count = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, row_count // ROWS_PER_SLICE))
-    sample = rows.sample(min(1.0, SAMPLES_PER_SLICE * slices / max(row_count, 1)), seed=0)
-    spaced = F.filter(F.sort_array(F.collect_list(position)), lambda _, n: n % SAMPLES_PER_SLICE == 0)
-    picked = sample.agg(spaced.alias("cuts"))
-    cut_groups, cuts_text = picked.select("cuts.group", F.to_json("cuts", _EXACT_TIMES)).first()
-
-    large = [fingerprint for fingerprint, cut_count in Counter(cut_groups).items() if cut_count > 1]
-    if not large:
-        return F.lit(None).cast("int")
-    cuts = F.sort_array(F.from_json(F.lit(cuts_text), picked.schema["cuts"].dataType, _EXACT_TIMES))
-    strides = [2**power for power in reversed(range(len(cut_groups).bit_length()))]
-    cuts_passed = F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= position, stride).otherwise(0),
-    )
-    return F.when(group.isin(large), cuts_passed)
+class Slices:
+    """Cut points for the groups of ``keys`` in ``order``, sampled once and usable on any similar rows."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]):
+        self.keys, self.order = keys, order
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        fields = [as_column(key).alias(f"by_{place}") for place, key in enumerate(order)]
+        position = F.struct(group.alias("group"), *fields)
+        # With all fields nullable like those of the cut points, no comparison has to convert it again.
+        self._position = position.cast(rows.select(position).schema.toNullable()[0].dataType)
+
+        row_count = rows.count()
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = min(SLICES_PER_PARTITION * partitions, row_count // MIN_SLICE_ROWS)
+        wanted = min(MAX_SLICES, max(MIN_SLICES, wanted, row_count // MAX_SLICE_ROWS))
+        sample = rows.sample(min(1.0, SAMPLES_PER_SLICE * wanted / max(row_count, 1)), seed=0)
+        in_order = F.sort_array(F.collect_list(self._position))
+        picked = sample.agg(F.filter(in_order, lambda _, place: place % SAMPLES_PER_SLICE == 0).alias("cuts"))
+        cut_groups, cuts_text = picked.select("cuts.group", F.to_json("cuts", _EXACT_TIMES)).first()
+
+        self._cuts = F.sort_array(F.from_json(F.lit(cuts_text), picked.schema[0].dataType, _EXACT_TIMES))
+        self._cut_count = len(cut_groups)
+        self._large_groups = [name for name, cuts in Counter(cut_groups).items() if cuts > 1]
+        self._is_large = group.isin(self._large_groups)
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: the number of cut points up to it, or 0 in a small group.
+
+        The binary search is one projection per step, which Spark compiles; a lambda would be interpreted.
+        """
+        rows = rows.withColumns({"_position": F.when(self._is_large, self._position), name: F.lit(0)})
+        passed = F.col(name)
+        for power in reversed(range(self._cut_count.bit_length())):
+            is_beyond = F.col("_position") >= F.get(self._cuts, passed + (2**power - 1))
+            rows = rows.withColumn(name, F.when(is_beyond, passed + 2**power).otherwise(passed))
+        return rows.drop("_position")
+
+    def accumulate(self, rows: DataFrame, totals: Mapping[str, Running], inclusive: bool = True) -> DataFrame:
+        """Add running totals per group, up to each row or, unless ``inclusive``, up to the row before.
+
+        A total is null until it has met a value.
+        """
+        parts = [*self.keys, _SLICE] if self._large_groups else self.keys
+        in_order = Window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        inside = {
+            name: running.aggregate(running.value).over(in_order.partitionBy(*parts, *running.within))
+            for name, running in totals.items()
+        }
+        if not self._large_groups:
+            return rows.withColumns(inside)
+        merged = {}
+        for name, running in totals.items():
+            carry = F.col("_carried")[name]
+            merged[name] = running.merge(F.col(name), F.when(carry["run"] == running.run(), carry["total"]))
+        # There is one row per slice, so the broadcast is bounded by MAX_SLICES.
+        carried = F.broadcast(self._carried_in(rows, totals))
+        sliced = self.assign(rows, _SLICE).withColumns(inside)
+        joined = lookup(sliced, carried, [*self.keys, _SLICE], nulls_match=True)
+        return joined.withColumns(merged).drop(_SLICE, "_carried")
+
+    def _carried_in(self, rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+        """For each slice of a large group, what the earlier slices came to for the run that it begins in."""
+        runs = dict.fromkeys(column for running in totals.values() for column in running.within)
+        own = (
+            self.assign(rows.where(self._is_large), _SLICE)
+            .groupBy(*self.keys, _SLICE, *runs)
+            .agg(*[running.aggregate(running.value).alias(name) for name, running in totals.items()])
+        )
+        earlier, continued = {}, []
+        for name, running in totals.items():
+            window = Window.partitionBy(*self.keys, *running.within).orderBy(_SLICE)
+            earlier[name] = running.aggregate(name).over(window.rangeBetween(Window.unboundedPreceding, -1))
+            carry = F.struct(running.run().alias("run"), F.col(name).alias("total"))
+            continued.append(F.max(F.when(F.col(name).isNotNull(), carry)).alias(name))
+        return own.withColumns(earlier).groupBy(*self.keys, _SLICE).agg(F.struct(*continued).alias("_carried"))
 
 
 def accumulate(
@@ -87,50 +147,9 @@ def accumulate(
     order: Sequence[ColumnOrName],
     totals: Mapping[str, Running],
     inclusive: bool = True,
-    slices: Column | None = None,
 ) -> DataFrame:
-    """Add running totals per group, up to each row or, unless ``inclusive``, up to the row before.
-
-    A total is null until it has met a value. ``slices`` reuses an earlier result of ``plan_slices``.
-    """
-    sliced = rows.withColumn(_SLICE, plan_slices(rows, keys, order) if slices is None else slices)
-    scopes: dict[tuple[str, ...], dict[str, Running]] = {}
-    inside = {}
-    for name, running in totals.items():
-        scope = (*keys, *running.within)
-        scopes.setdefault(scope, {})[name] = running
-        window = Window.partitionBy(*keys, _SLICE, *running.within).orderBy(*order)
-        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        inside[name] = _KINDS[running.kind][0](running.value).over(frame)
-
-    result = sliced.withColumns(inside)
-    for scope, scoped in scopes.items():
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in (*scope, _SLICE)]
-        carried = _carried_in(sliced, scope, scoped)
-        merged = {
-            name: _KINDS[running.kind][1](F.col(name), F.col(f"_carry_{name}"))
-            for name, running in scoped.items()
-        }
-        result = result.join(F.broadcast(carried), same_slice, "left").withColumns(merged).drop(*carried.columns)
-    return result.drop(_SLICE)
-
-
-def _carried_in(sliced: DataFrame, scope: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
-    """What earlier slices came to, for the one group that runs on into each of at most MAX_SLICES slices."""
-    aggregates = {name: _KINDS[running.kind][0] for name, running in totals.items()}
-    in_order = Window.partitionBy(*scope).orderBy(_SLICE)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sliced.groupBy(*scope, _SLICE)
-        .agg(*[aggregates[name](running.value).alias(name) for name, running in totals.items()])
-        .where(F.col(_SLICE).isNotNull())
-        .select(
-            *[F.col(name).alias(f"_carry_{name}") for name in (*scope, _SLICE)],
-            *[aggregate(name).over(earlier).alias(f"_carry_{name}") for name, aggregate in aggregates.items()],
-            F.row_number().over(in_order).alias("_slice_no"),
-        )
-        .where(F.col("_slice_no") > 1)
-    )
+    """Slice the rows and add running totals; see ``Slices.accumulate``."""
+    return Slices(rows, keys, order).accumulate(rows, totals, inclusive)
 
 
 def numbered(
@@ -147,10 +166,10 @@ def ranked(rows: DataFrame, name: str, value: str, row_id: str, keys: Sequence[s
         rows,
         keys,
         [-F.col(value), row_id],
-        {"_position": Running(F.lit(1)), "_among_ties": Running(F.lit(1), within=(value,))},
+        {"_place": Running(F.lit(1)), "_among_ties": Running(F.lit(1), within=(value,))},
     )
-    rank = F.col("_position") - F.col("_among_ties") + 1
-    return counted.withColumn(name, rank).drop("_position", "_among_ties")
+    rank = F.col("_place") - F.col("_among_ties") + 1
+    return counted.withColumn(name, rank).drop("_place", "_among_ties")
 
 
 def trailing_counts(

@@ -28,6 +28,7 @@ A step has these columns:
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,9 +37,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NotConverged
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import Running, accumulate, numbered, plan_slices
+from tallyhouse.operators.ordered import Running, Slices, numbered
 from tallyhouse.operators.replay import ACCEPTED, NO_FUNDS, OVER_LIMIT, SKIPPED, replay_lanes
 from tallyhouse.plans.lineage import materialize, materialize_measured
 
@@ -48,34 +48,49 @@ MAX_PASSES = 1_000
 QUEUE_ORDER = ["requested_at", "seq", "line_no"]
 
 _LEG_ORDER = [*QUEUE_ORDER, "is_credit"]
+_NOTHING, _NO_RULE = "CAST(0 AS decimal(3,2))", "CAST(NULL AS decimal(3,2))"
 _OPTIONAL = {
     "line_no": "0",
     "target_id": "CAST(NULL AS bigint)",
-    "debit": "0",
-    "credit": "0",
-    "spend": "0",
-    "funds_margin": "NULL",
-    "limit_margin": "NULL",
+    "debit": _NOTHING,
+    "credit": _NOTHING,
+    "spend": _NOTHING,
+    "funds_margin": _NO_RULE,
+    "limit_margin": _NO_RULE,
 }
-_AMOUNTS = ["debit", "credit", "spend", "funds_margin", "limit_margin"]
-_DETAILS = ["source_id", "target_id", *_AMOUNTS]
+_DETAILS = ["source_id", "target_id", "debit", "credit", "spend", "funds_margin", "limit_margin"]
 _STEP = [*QUEUE_ORDER, *_DETAILS, "day"]
 
 
-def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Decide every step, or raise ``NotConverged``. Columns for rules that do not apply may be omitted.
+@dataclass(frozen=True)
+class Settlement:
+    """The steps with their ``verdict``, from which what each account held along the way follows."""
 
-    Returns one debit leg per step and one credit leg (``is_credit``) per accepted step with a target:
-    ``seq``, ``line_no``, ``account_id``, ``verdict``, and the account's net ``moved_before`` and that day's
-    ``spent_before`` when its turn came.
-    """
+    steps: DataFrame
+    slices: Slices
+
+    def legs(self) -> DataFrame:
+        """A debit leg per step, and a credit leg (``is_credit``) per accepted step that has a target.
+
+        Each has its account's net ``moved_before`` and that day's ``spent_before`` when its turn came.
+        """
+        totals = _settled_totals()
+        legs = _before_each_leg(self.steps, totals, self.slices)
+        return legs.select("seq", "line_no", "is_credit", "account_id", "verdict", *totals)
+
+    def annotate(self, rows: DataFrame, *totals: str) -> DataFrame:
+        """Add ``verdict`` and the named totals of the debit leg; all are null for rows that were no step."""
+        key = [name for name in ("seq", "line_no") if name in rows.columns]
+        known = self.legs().where(~F.col("is_credit")) if totals else self.steps
+        return rows.join(known.select(*key, "verdict", *totals), key, "left")
+
+
+def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = MAX_PASSES) -> Settlement:
+    """Decide every step, or raise ``NotConverged``. Columns for rules that do not apply may be omitted."""
     has_lines = "line_no" in steps.columns
-    working = (
-        steps.withColumns({name: F.expr(sql) for name, sql in _OPTIONAL.items() if name not in steps.columns})
-        .withColumns({name: F.col(name).cast(TOTAL) for name in _AMOUNTS})
-        .withColumns({"day": day_of("requested_at"), "verdict": F.lit(None).cast("string")})
-    )
-    slices = plan_slices(_legs(working), ["account_id"], _LEG_ORDER)
+    omitted = {name: F.expr(sql) for name, sql in _OPTIONAL.items() if name not in steps.columns}
+    working = steps.withColumns({**omitted, "day": day_of("requested_at"), "verdict": F.lit(None).cast("string")})
+    slices = Slices(_legs(working), ["account_id"], _LEG_ORDER)
     decide: Callable[[DataFrame], DataFrame] = _decide_by_bounds
     by_account = partial(_replay_by_account, replay_rows=replay_rows)
     verdict = F.col("verdict")
@@ -89,7 +104,7 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
         )
         decided.append(judged.where(verdict.isNotNull()))
         if not counts["open"]:
-            return _positions(union_all(decided), slices)
+            return Settlement(union_all(decided), slices)
         working = judged.where(verdict.isNull() | (verdict == ACCEPTED))
         if counts["open"] <= replay_rows:
             decide = partial(_replay, lane=F.lit(0))
@@ -102,13 +117,6 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
     raise NotConverged(f"the queue still has undecided steps after {max_passes} passes")
 
 
-def with_verdicts(rows: DataFrame, legs: DataFrame) -> DataFrame:
-    """Add ``verdict``, ``moved_before`` and ``spent_before`` from ``settle``; null for rows it never saw."""
-    key = [name for name in ("seq", "line_no") if name in rows.columns]
-    debits = legs.where(~F.col("is_credit")).select(*key, "verdict", "moved_before", "spent_before")
-    return rows.join(debits, key, "left")
-
-
 def _legs(steps: DataFrame) -> DataFrame:
     """Each step as seen by its source account and, unless it was refused, by its target."""
     may_credit = F.col("target_id").isNotNull() & ~is_true(F.col("verdict") != ACCEPTED)
@@ -136,18 +144,12 @@ def _settled_totals() -> dict[str, Running]:
     }
 
 
-def _before_each_leg(steps: DataFrame, totals: dict[str, Running], slices: Column) -> DataFrame:
-    legs = accumulate(_legs(steps), ["account_id"], _LEG_ORDER, totals, inclusive=False, slices=slices)
+def _before_each_leg(steps: DataFrame, totals: dict[str, Running], slices: Slices) -> DataFrame:
+    legs = slices.accumulate(_legs(steps), totals, inclusive=False)
     return legs.withColumns({name: or_zero(name) for name in totals})
 
 
-def _positions(decided: DataFrame, slices: Column) -> DataFrame:
-    totals = _settled_totals()
-    legs = _before_each_leg(decided, totals, slices)
-    return legs.select("seq", "line_no", "is_credit", "account_id", "verdict", *totals)
-
-
-def _open_steps(working: DataFrame, slices: Column) -> DataFrame:
+def _open_steps(working: DataFrame, slices: Slices) -> DataFrame:
     """The undecided steps, with accepted ones folded into their margins and open ones summed as bounds."""
     is_open, zero = F.col("verdict").isNull(), F.lit(0)
     totals = {
