@@ -25,6 +25,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def slices_of_a_few_rows(monkeypatch):
+    """Have the small tables of the tests cut into as many slices as large ones would be."""
+    monkeypatch.setattr("tallyhouse.operators.ordered.MIN_SLICE_ROWS", 1)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

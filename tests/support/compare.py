@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,12 +26,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; once the frame has been collected, the plan that ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return in_order(map(tuple, frame.collect()))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values, nulls first."""
     return sorted(rows, key=lambda row: [(v is not None, 0 if isinstance(v, float) else v) for v in row])
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import (
     Running,
+    Slices,
     accumulate,
     nulls_last,
     numbered,
-    plan_slices,
     ranked,
     trailing_counts,
 )
@@ -47,8 +47,8 @@ def test_running_totals_equal_a_window(events, inclusive):
 
 
 def test_no_slice_holds_much_of_a_hot_key(events):
-    slices = plan_slices(events, ["key"], ["at", "id"])
-    assert max(Counter(events.select("key", slices).collect()).values()) < events.count() / 10
+    sliced = Slices(events, ["key"], ["at", "id"]).assign(events, "slice")
+    assert max(Counter(sliced.select("key", "slice").collect()).values()) < events.count() / 10
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

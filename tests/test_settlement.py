@@ -44,7 +44,7 @@ def one_by_one(steps):
 
 
 def settled(spark, steps, **options):
-    legs = settle(materialize(spark.createDataFrame(steps, SCHEMA)), **options).where("NOT is_credit")
+    legs = settle(materialize(spark.createDataFrame(steps, SCHEMA)), **options).legs().where("NOT is_credit")
     return rows_of(legs.select("seq", "line_no", "verdict", "moved_before", "spent_before"))
 
 
