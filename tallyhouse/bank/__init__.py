@@ -43,7 +43,13 @@ from tallyhouse.bank.reports import (
     salary_batch_summary,
 )
 from tallyhouse.bank.risk import transaction_failure_model, unusual_transaction_scores
-from tallyhouse.bank.surveillance import linked_account_groups, suspicious_activity, suspicious_customers
+from tallyhouse.bank.surveillance import (
+    dormant_accounts,
+    linked_account_groups,
+    reciprocal_transfers,
+    suspicious_activity,
+    suspicious_customers,
+)
 from tallyhouse.bank.transfers import (
     convert_currency,
     daily_limit_check,
@@ -72,6 +78,7 @@ __all__ = [
     "daily_limit_check",
     "daily_transaction_report",
     "delete_restrict_accounts",
+    "dormant_accounts",
     "guarded_debits",
     "largest_transactions",
     "ledger_audit_reconciliation",
@@ -84,6 +91,7 @@ __all__ = [
     "process_payment_queue",
     "process_salary_batches",
     "process_transfers",
+    "reciprocal_transfers",
     "salary_batch_summary",
     "storage_report",
     "suspicious_activity",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bank.accounts import post, with_parties
 from tallyhouse.bank.rates import with_rate
 from tallyhouse.bank.transfers import transfer_requests
-from tallyhouse.functions.money import cents
+from tallyhouse.functions.money import TOTAL, cents
 from tallyhouse.operators.changes import blocking_references, delete, with_new_ids
 from tallyhouse.operators.ordered import Running, accumulate, nulls_last
 from tallyhouse.plans.lineage import materialize, scratch_scope
@@ -76,7 +76,8 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("transaction_id", "leg", "account_id", "created_at", "signed_kzt")
     )
     order = [nulls_last("created_at"), "transaction_id", F.col("leg") == "credit"]
-    return accumulate(legs, ["account_id"], order, {"running_kzt": Running("signed_kzt")})
+    statement = accumulate(legs, ["account_id"], order, {"running_kzt": Running("signed_kzt")})
+    return statement.withColumn("running_kzt", F.col("running_kzt").cast(TOTAL))
 
 
 def ledger_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ForeignKey, Unique, ValidJson, max_length, one_of
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.loading import load_checked, quarantine_of, read_all_verified
+from tallyhouse.sources.loading import load_checked, quarantine_of
 from tallyhouse.sources.schemas import BANK_TABLES
-from tallyhouse.sources.store import open_store
+from tallyhouse.sources.store import open_store, read_verified_tables
 
 # The statuses that a customer may have and the currencies that an account may be held in.
 CUSTOMER_STATUSES = ("active", "blocked", "frozen")
@@ -37,9 +37,9 @@ RULES = {
 
 def bank_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the five bank tables, quarantining rows that break a rule, and count the rows per verdict."""
-    store = open_store(spark, data_dir, output_dir)
+    store = open_store(spark, None, output_dir)
     if not store.is_done("bank_load"):
-        load_checked(store, read_all_verified(spark, data_dir, BANK_TABLES), RULES, "quarantine")
+        load_checked(store, read_verified_tables(spark, data_dir, BANK_TABLES), RULES, "quarantine")
         store.commit("bank_load")
     written = []
     for table in BANK_TABLES:

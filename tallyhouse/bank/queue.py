@@ -27,6 +27,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import Running, accumulate
 from tallyhouse.operators.settlement import QUEUE_ORDER, settle
 from tallyhouse.plans.lineage import materialize, materialize_measured, scratch_scope
+from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.store import Store, open_store
 
 JOURNAL = "payment_journal"
@@ -53,17 +54,16 @@ def settle_requests(
 
     Returns false, having written nothing, if the journal already lists them all.
     """
-    requests = requests.where(F.col("kind").isin(*kinds))
-    if JOURNAL in store.tables:
-        requests = unseen(store.read(JOURNAL).where(F.col("line_no") == 0), requests, "seq")
-        if requests.isEmpty():
-            return False
-    prepared = [transfer_payments(requests, store, policy)] if TRANSFER in kinds else []
-    prepared += [payroll_payments(requests, store)] if SALARY_BATCH in kinds else []
-    payments = union_all(conform(rows, StructType.fromDDL(_PAYMENT)) for rows in prepared)
-
-    accounts = store.read("bank_accounts")
+    requests, accounts = requests.where(F.col("kind").isin(*kinds)), store.read("bank_accounts")
     with scratch_scope(store.spark):
+        if JOURNAL in store.tables:
+            requests = materialize(unseen(store.read(JOURNAL).where(F.col("line_no") == 0), requests, "seq"))
+            if requests.isEmpty():
+                return False
+        store.create("audit_log", schema_of("audit_log"))
+        prepared = [transfer_payments(requests, store, policy)] if TRANSFER in kinds else []
+        prepared += [payroll_payments(requests, store)] if SALARY_BATCH in kinds else []
+        payments = union_all(conform(rows, StructType.fromDDL(_PAYMENT)) for rows in prepared)
         journal = store.append(JOURNAL, _with_ids(materialize(_decided(payments, accounts)), store))
     paid = journal.where(F.col("outcome") == SUCCESS)
     appended = {"bank_transactions": ledger_rows(paid), "audit_log": audit_rows(journal).drop("seq")}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import is_true, or_zero
+from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import total
 from tallyhouse.operators.graphs import connected_groups
 from tallyhouse.operators.joins import lookup
@@ -108,3 +109,22 @@ def linked_account_groups(spark: SparkSession, data_dir: str, large_kzt: int = T
     links = large.select(F.col("from_account_id").alias("source"), F.col("to_account_id").alias("target"))
     members = connected_groups(links).toDF("account_id", "group_id")
     return lookup(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+
+
+def reciprocal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs of accounts that completed payments to each other, the simplest way to circulate money."""
+    sender, receiver = F.col("from_account_id"), F.col("to_account_id")
+    completed = read_table(spark, data_dir, "bank_transactions").where(F.col("status") == "completed")
+    upward = completed.where(sender < receiver).select(sender, receiver)
+    downward = completed.where(receiver < sender).select(receiver, sender)
+    # Dropping repeats first keeps a very busy pair from reaching the join whole.
+    return upward.distinct().intersect(downward.distinct()).toDF("lower_account_id", "higher_account_id")
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, since: date = date(2025, 6, 1)) -> DataFrame:
+    """List the open accounts that have neither sent nor received anything since a date."""
+    ledger, accounts = read_tables(spark, data_dir, "bank_transactions", "bank_accounts")
+    recent = ledger.where(day_of("created_at") >= since)
+    used = recent.select("from_account_id").union(recent.select("to_account_id")).distinct().toDF("account_id")
+    dormant = accounts.where("is_active").join(used, "account_id", "left_anti")
+    return dormant.select("account_id", "customer_id", "currency", "balance")

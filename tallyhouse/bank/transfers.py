@@ -21,6 +21,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import ACCEPTED
 from tallyhouse.operators.settlement import settle
 from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.store import Store, open_store, read_tables
 
 
@@ -128,6 +129,7 @@ def validate_transfers(spark: SparkSession, data_dir: str, output_dir: str | Non
             .select("seq", "outcome", F.col("requested_at").alias("changed_at"), "entry.*"),
         )
         refused = screened.where(F.col("outcome") != "OK").withColumn("changed_by", F.lit("validate_transfers"))
+        store.create("audit_log", schema_of("audit_log"))
         entries = with_new_ids(refused, store.read("audit_log"), ["changed_at", "seq"])
         store.append("audit_log", entries.drop("seq", "outcome"))
         store.commit("validate_transfers")

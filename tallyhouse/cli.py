@@ -8,17 +8,29 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyhouse.jobs import all_jobs
+from tallyhouse.plans.views import publish_tables
 from tallyhouse.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
+def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run a Spark SQL query over the folder's tables."""
+    publish_tables(spark, data_dir)
+    return spark.sql(query)
+
+
+COMMANDS = {**all_jobs(), "sql": sql}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"))
         command.description = description
@@ -32,15 +44,18 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kind = (typing.get_args(hints[name]) or (hints[name],))[0]
         reading = {"action": "store_true"} if kind is bool else {"type": _PARSERS.get(kind, kind)}
-        flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        if parameter.default is parameter.empty:
+            command.add_argument(name, **reading)
+        else:
+            flag = "--" + name.replace("_", "-")
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, save_to = all_jobs()[options.pop("job")], options.pop("save")
+    job, save_to = COMMANDS[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if save_to:
         result.write.parquet(save_to, mode="errorifexists")

@@ -49,32 +49,32 @@ class Unique:
     primary: bool = False
 
     def mark(self, rows: DataFrame, flag: str, parents: Tables) -> DataFrame:
-        """Add the column ``flag``, true for all holders of a key but the one with the lowest first column.
+        """Add the column ``flag``, true for every holder of a key but the one with the lowest id.
 
-        If several holders share that lowest value, nothing tells which came first and all are flagged.
+        If all holders have the same id, nothing tells which came first and all are flagged.
         """
-        row_id = rows.columns[0]
-        holders = rows.groupBy(*self.columns, F.col(row_id).alias("_id")).count()
-        first = holders.groupBy(*self.columns).agg(
-            F.min(F.struct("_id", "count")).alias("_first"), F.sum("count").alias("_holders")
-        )
-        repeats = (F.col("_first._id") != F.col(row_id)) | (F.col("_first.count") > 1)
-        marked = lookup(rows, first.where(F.col("_holders") > 1), self.columns)
-        return marked.withColumn(flag, is_true(repeats) | self._lacks_key()).drop("_first", "_holders")
+        first = F.col("_holders.first_row_id")
+        repeats = (first != F.col(rows.columns[0])) | (first == F.col("_holders.last_row_id"))
+        return self._with_holders(rows).withColumn(flag, is_true(repeats) | self._lacks_key()).drop("_holders")
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """Every offending ``row_id`` with its ``problem``, and its key's ``group_size`` and ``first_row_id``."""
-        keyed = rows.select(F.col(rows.columns[0]).alias("row_id"), *self.columns)
-        groups = keyed.groupBy(*self.columns).agg(
-            F.count("*").alias("group_size"), F.min("row_id").alias("first_row_id")
-        )
-        problem = F.when(self._lacks_key(), "null_key").when(F.col("group_size").isNotNull(), "duplicate")
+        problem = F.when(self._lacks_key(), "null_key").when(F.col("_holders").isNotNull(), "duplicate")
+        row_id = F.col(rows.columns[0]).alias("row_id")
         return (
-            lookup(keyed, groups.where(F.col("group_size") > 1), self.columns)
-            .select("row_id", problem.alias("problem"), "group_size", "first_row_id")
+            self._with_holders(rows)
+            .select(row_id, problem.alias("problem"), "_holders.group_size", "_holders.first_row_id")
             .where(F.col("problem").isNotNull())
         )
 
+    def _with_holders(self, rows: DataFrame) -> DataFrame:
+        row_id = rows.columns[0]
+        holders = F.struct(
+            F.count("*").alias("group_size"), F.min(row_id).alias("first_row_id"), F.max(row_id).alias("last_row_id")
+        )
+        groups = rows.groupBy(*self.columns).agg(holders.alias("_holders"))
+        return lookup(rows, groups.where(F.col("_holders.group_size") > 1), self.columns)
+
     def _lacks_key(self) -> Column:
         return F.lit(self.primary) & ~F.expr(required(self.name, *self.columns).condition)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import NotPopulated
 from tallyhouse.operators.constraints import require_unique
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Store, read_tables, table_names
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
@@ -18,6 +18,13 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of an input or output folder available to the session's SQL under its name."""
+    names = sorted(table_names(spark, data_dir))
+    for name, rows in zip(names, read_tables(spark, data_dir, *names)):
+        publish_view(name, rows)
+
+
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     """A view's rows over the files that its tables hold now."""
     spark.catalog.refreshTable(name)

@@ -13,8 +13,8 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.actions import run_together
 from tallyhouse.plans.lineage import new_folder
 from tallyhouse.sources import files
-from tallyhouse.sources.loading import MODES, load_checked, quarantine_of, read_all_verified
-from tallyhouse.sources.store import Store, open_store
+from tallyhouse.sources.loading import MODES, load_checked, quarantine_of
+from tallyhouse.sources.store import Store, open_store, read_verified_tables
 
 ORDER_CUSTOMER = ForeignKey("customer_exists", "o_custkey", "customer")
 LINE_ORDER = ForeignKey("order_exists", "l_orderkey", "orders")
@@ -51,7 +51,8 @@ def shop_validated_load(spark: SparkSession, data_dir: str, output_dir: str | No
     ``quarantine``, where the good rows load.
     """
     root = output_dir or new_folder(spark, "output")
-    offered = read_all_verified(spark, data_dir, list(RULES))
+    offered = read_verified_tables(spark, data_dir, list(RULES))
+    figures = ("offered_rows", "bad_rows", "loaded_rows")
 
     def load(mode: str) -> DataFrame:
         store = Store(spark, files.join(root, mode))
@@ -64,7 +65,6 @@ def shop_validated_load(spark: SparkSession, data_dir: str, output_dir: str | No
             for figure, rows in zip(figures, (offered[table], store.read(quarantine_of(table)), store.read(table)))
         )
 
-    figures = ("offered_rows", "bad_rows", "loaded_rows")
     counts = union_all(run_together(spark, [partial(load, mode) for mode in MODES]))
     return counts.groupBy("mode", "table_name").agg(*[F.max(figure).alias(figure) for figure in figures])
 
@@ -91,7 +91,9 @@ def delete_cascade_customers(spark: SparkSession, data_dir: str, output_dir: str
 
         run_together(spark, [partial(split, name) for name in names])
         store.commit("delete_cascade_customers")
-    deleted = union_all(store.read(f"deleted_{name}").select("deleted_by", F.lit(name).alias("table")) for name in names)
+    deleted = union_all(
+        store.read(f"deleted_{name}").select("deleted_by", F.lit(name).alias("table")) for name in names
+    )
     return deleted.groupBy(F.col("deleted_by").alias("c_custkey")).agg(
         F.count_if(F.col("table") == "orders").alias("orders_deleted"),
         F.count_if(F.col("table") == "lineitem").alias("lines_deleted"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +60,7 @@ def _catalog_name(location: str) -> str:
 
 def storage_summary(rows: DataFrame) -> DataFrame:
     """One row with the ``row_count``, ``file_count``, ``size_bytes`` and ``size_pretty`` of a table."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
+    spark, paths = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
     listed = spark.read.format("binaryFile").load(paths) if paths else spark.range(0).toDF("length")
     figures = [
         rows.agg(F.count("*").alias("row_count")),

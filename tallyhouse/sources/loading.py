@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
@@ -15,8 +15,7 @@ from tallyhouse.operators.constraints import ForeignKey, Rule, Tables, with_brok
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.profiles import require_same_rows
 from tallyhouse.plans.actions import run_together
-from tallyhouse.sources.extracts import read_verified
-from tallyhouse.sources.store import Store, read_tables
+from tallyhouse.sources.store import Store
 
 MODES = ("reject", "quarantine")
 
@@ -26,12 +25,6 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def read_all_verified(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Tables:
-    """The named extracts, once the files of every one are known to match its declared schema."""
-    verified = run_together(spark, [partial(read_verified, spark, data_dir, table) for table in tables])
-    return dict(zip(tables, verified))
-
-
 def load_checked(store: Store, offered: Tables, rules: Mapping[str, Sequence[Rule]], mode: str) -> None:
     """Write the offered tables, parents first, and their bad rows with ``broken_rules`` to quarantines.
 
@@ -81,11 +74,10 @@ def reload_table(
     store.append(name, numbered(rows, table.columns[0], order, after=last_id))
 
 
-def copy_tables(store: Store, data_dir: str, names: Sequence[str]) -> None:
+def copy_tables(store: Store, sources: Tables) -> None:
     """Write an independent copy of each table, and raise ``IntegrityError`` unless it reads back equal."""
 
     def copy(name: str, source: DataFrame) -> None:
         require_same_rows(source, store.replace(name, source), name)
 
-    sources = read_tables(store.spark, data_dir, *names)
-    run_together(store.spark, [partial(copy, name, source) for name, source in zip(names, sources)])
+    run_together(store.spark, [partial(copy, name, source) for name, source in sources.items()])

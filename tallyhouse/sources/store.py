@@ -22,7 +22,8 @@ from tallyhouse.operators.columns import conform, widened
 from tallyhouse.plans.actions import run_together
 from tallyhouse.plans.lineage import new_folder
 from tallyhouse.sources import files
-from tallyhouse.sources.extracts import extract_path, read_extract
+from tallyhouse.sources.extracts import extract_path, read_extract, read_verified
+from tallyhouse.sources.schemas import COLUMNS
 
 _REVISION = "_revision"
 
@@ -66,8 +67,13 @@ class Store:
         return rows.drop(_REVISION)
 
     def create(self, name: str, schema: StructType) -> None:
-        """Create an empty table unless the store already holds one of that name."""
-        self.tables.setdefault(name, _entry(schema, []))
+        """Create an empty table unless there is one of that name, in the store or in its input."""
+        if name in self.tables:
+            return
+        if self.input_dir and has_table(self.spark, self.input_dir, name):
+            self.tables[name] = {**_entry(self.read(name).schema, []), "extends": self.input_dir}
+        else:
+            self.tables[name] = _entry(schema, [])
 
     def drop(self, name: str) -> None:
         """Leave a table out of later versions, if the store holds it."""
@@ -87,12 +93,8 @@ class Store:
 
         Omitted columns take their defaults, and a decimal column grows if the rows have a wider one.
         """
-        if name in self.tables:
-            table = self.tables[name]
-        elif self.input_dir and has_table(self.spark, self.input_dir, name):
-            table = {**_entry(self.read(name).schema, []), "extends": self.input_dir}
-        else:
-            table = _entry(rows.schema, [])
+        self.create(name, rows.schema)
+        table = self.tables[name]
         schema = widened(StructType.fromJson(table["schema"]), rows.schema)
         folder = self._write(name, conform(rows, schema))
         self.tables[name] = {**table, **_entry(schema, [*table["folders"], folder])}
@@ -123,13 +125,13 @@ class Store:
         return files.join(self.root, self.tables[name]["folders"][-1])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have scattered into one folder."""
-        rows = self.read(name).hint("rebalance")
-        key = self.tables.pop(name).get("key")
-        if key:
-            self.upsert(name, rows, key)
+        """Rewrite what many appends or upserts have scattered into one folder, keeping neighbours together."""
+        table = self.tables[name]
+        if "key" in table:
+            rows = self.read(name).repartitionByRange(*table["key"]).withColumn(_REVISION, F.lit(0))
         else:
-            self.replace(name, rows)
+            rows = self._scan(StructType.fromJson(table["schema"]), table["folders"])
+        table["folders"] = [self._write(name, rows)]
 
     def write(
         self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
@@ -182,6 +184,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_extract(spark, data_dir, name) for name in names]
 
 
+def read_verified_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables by name, once all input files are known to match their declared schema."""
+    if _is_store(spark, data_dir):
+        return dict(zip(names, read_tables(spark, data_dir, *names)))
+    return dict(zip(names, run_together(spark, [partial(read_verified, spark, data_dir, name) for name in names])))
+
+
+def table_names(spark: SparkSession, data_dir: str) -> set[str]:
+    """The tables of a store and its input, or the declared tables that a folder of input files holds."""
+    if not _is_store(spark, data_dir):
+        return {name for name in COLUMNS if has_table(spark, data_dir, name)}
+    store = Store(spark, data_dir)
+    return set(store.tables) | (table_names(spark, store.input_dir) if store.input_dir else set())
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``read_table`` would find the table."""
     if not _is_store(spark, data_dir):

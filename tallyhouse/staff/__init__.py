@@ -27,6 +27,7 @@ from tallyhouse.staff.normalization import (
     lossless_join_check,
     normalize_assignments,
     redundancy_report,
+    stale_sheet_copies,
 )
 from tallyhouse.staff.reports import (
     cross_department_work,
@@ -93,6 +94,7 @@ __all__ = [
     "schema_migration",
     "staff_department_reconcile",
     "staff_maintenance_run",
+    "stale_sheet_copies",
     "top_performers",
     "truncate_reload_projects",
     "well_paid_departments",

@@ -14,7 +14,7 @@ from tallyhouse.operators.profiles import column_profile
 from tallyhouse.plans.actions import run_together
 from tallyhouse.sources.loading import copy_tables, reload_table
 from tallyhouse.sources.schemas import STAFF_TABLES
-from tallyhouse.sources.store import open_store
+from tallyhouse.sources.store import open_store, read_verified_tables
 from tallyhouse.staff.hiring import DEFAULT_STATUS
 
 MIGRATED_COLUMNS = (
@@ -85,7 +85,7 @@ def database_backup(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     backup = open_store(spark, None, output_dir)
     if not backup.is_done("backup"):
-        copy_tables(backup, data_dir, STAFF_TABLES)
+        copy_tables(backup, read_verified_tables(spark, data_dir, STAFF_TABLES))
         backup.commit("backup")
     return union_all(
         column_profile(backup.read(table)).select(F.lit(table).alias("table_name"), "*") for table in STAFF_TABLES

@@ -84,12 +84,9 @@ def raise_by_department_budget(spark: SparkSession, data_dir: str, output_dir: s
         named = store.read("departments").dropna(subset="dept_name").groupBy("dept_name")
         budgets = named.agg(F.count("*").alias("matches"), F.max("budget").alias("budget"))
         is_ambiguous = F.col("matches") > 1
-        judged = lookup(employees, budgets, {"department": "dept_name"}).withColumns(
-            {
-                "outcome": F.when(is_ambiguous, "ambiguous").when(F.col("budget") > 100_000, "high").otherwise("standard"),
-                "old_salary": F.col("salary"),
-            }
-        )
+        tier = F.when(is_ambiguous, "ambiguous").when(F.col("budget") > 100_000, "high").otherwise("standard")
+        judged = lookup(employees, budgets, {"department": "dept_name"})
+        judged = judged.withColumns({"outcome": tier, "old_salary": F.col("salary")})
         new_salary = F.when(outcome == "high", times("salary", "1.10")).otherwise(times("salary", "1.05"))
         raised = update(with_room_for_raises(judged), {"salary": new_salary}, outcome != "ambiguous")
         store.write(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import or_zero
+from tallyhouse.functions.text import full_name
 from tallyhouse.operators.dependencies import Dependency, rejoin_counts
-from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.store import open_store, read_table
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.sources.store import open_store, read_table, read_tables
 
 SHEET_KEY = ("emp_id", "project_id")
 
@@ -76,3 +77,23 @@ def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that rejoining the normalized tables would lose from the sheet or invent."""
     sheet = read_table(spark, data_dir, "assignments").drop("assignment_id")
     return rejoin_counts(sheet.distinct(), [dependency.project(sheet) for dependency in DEPENDENCIES])
+
+
+def stale_sheet_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the facts on the sheet that differ from the employee or project they were copied from."""
+    sheet, employees, projects = read_tables(spark, data_dir, "assignments", "employees", "projects")
+    originals = [
+        employees.select("emp_id", full_name().alias("emp_name")),
+        employees.select("emp_id", F.col("department").alias("emp_department")),
+        projects.select("project_id", "project_name"),
+    ]
+    findings = []
+    for original in originals:
+        key, fact = original.columns
+        copies = sheet.groupBy(key, fact).agg(F.count_distinct("assignment_id"))
+        compared = lookup(
+            copies.toDF("key_id", "copied_value", "row_count"), original.toDF("key_id", "true_value"), "key_id", "inner"
+        )
+        stale = compared.where(~F.col("copied_value").eqNullSafe(F.col("true_value")))
+        findings.append(stale.select(F.lit(fact).alias("column_name"), "*"))
+    return union_all(findings)

@@ -36,7 +36,8 @@ def top_performers(spark: SparkSession, data_dir: str, above_salary: int = 55_00
     employees, departments = read_tables(spark, data_dir, "employees", "departments")
     earners = employees.where(F.col("salary") > above_salary)
     earners = lookup(earners, departments.select("dept_id", "dept_name"), "dept_id")
-    return publish_view("top_performers", earners.select("emp_id", full_name().alias("emp_name"), "salary", "dept_name"))
+    shown = earners.select("emp_id", full_name().alias("emp_name"), "salary", "dept_name")
+    return publish_view("top_performers", shown)
 
 
 def restricted_views(spark: SparkSession, data_dir: str) -> DataFrame:

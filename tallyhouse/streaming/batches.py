@@ -17,6 +17,9 @@ from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Store
 
+# Every batch adds a folder to the tables that it writes. Beyond this many, they are merged.
+MAX_FOLDERS = 256
+
 
 def start(writer: DataStreamWriter, store: Store, name: str, poll_seconds: int | None) -> StreamingQuery:
     """Start a query whose progress is kept in the store's folder."""
@@ -41,6 +44,9 @@ def apply_batches(
         if not current.is_done(name, batch_id):
             with scratch_scope(batch.sparkSession):
                 apply_batch(current, batch)
+            for table, entry in current.tables.items():
+                if len(entry["folders"]) > MAX_FOLDERS:
+                    current.compact(table)
             current.commit(name, batch_id)
 
     query = start(rows.writeStream.foreachBatch(commit_once), store, name, poll_seconds)

@@ -21,7 +21,8 @@ def people(spark):
 
 def test_an_update_sees_old_values_rounds_and_skips_unknown_rows(people):
     values = {"pay": times("pay", "1.1"), "team": F.col("pay")}
-    assert rows_of(changes.update(people, values, F.col("team") != "b")) == [(1, "45", 50), (2, "b", None), (3, None, 10)]
+    updated = changes.update(people, values, F.col("team") != "b")
+    assert rows_of(updated) == [(1, "45", 50), (2, "b", None), (3, None, 10)]
     with pytest.raises(KeyError):
         changes.update(people, {"wage": F.lit(1)})
 

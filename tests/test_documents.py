@@ -94,7 +94,8 @@ def test_payroll_lines_read_odd_elements_and_quarantine_other_batches(spark, tmp
         {"amount": 1.5e2, "description": 7}, {"amount": "1e2"}, {"amount": "3\\n"}, {"amount": 1e16}, null
     ]"""
     tables = {"bank_customers": [customer(1)], "bank_accounts": [account(1, 0)]}
-    data_dir = write_tables(tmp_path, **tables, payment_requests=[batch(1, 1, payments), batch(2, 1, "{}"), batch(3, 1, [])])
+    requests = [batch(1, 1, payments), batch(2, 1, "{}"), batch(3, 1, [])]
+    data_dir = write_tables(tmp_path, **tables, payment_requests=requests)
     assert [row[2:] for row in rows_of(bank.payroll_payment_lines(spark, data_dir, output_dir))] == [
         ("000000000001", Decimal("1.01"), "SALARY June", 1),
         ("17", Decimal("-2.50"), "salary  bonus", None),

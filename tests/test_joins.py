@@ -16,6 +16,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
+PERIOD = "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, no int, value int"
 
 
 @pytest.fixture
@@ -57,7 +58,8 @@ def test_the_valid_period_is_the_latest_to_start(spark):
     def moment():
         return START + timedelta(hours=6 * chance.randrange(80))
 
-    periods = [("b", START, datetime(9999, 12, 31), -1, 1), ("a", None, moment(), -2, 1), (None, START, moment(), -3, 1)]
+    periods = [("b", START, datetime(9999, 12, 31), -1, 1)]
+    periods += [("a", None, moment(), -2, 1), (None, START, moment(), -3, 1)]
     for number in range(60):
         start, length = moment(), timedelta(hours=chance.choice([-6, 0, 6, 24, 48, 5_000]))
         periods.append((chance.choice("ab"), start, start + length, number, chance.choice([None, number])))
@@ -69,7 +71,7 @@ def test_the_valid_period_is_the_latest_to_start(spark):
 
     found = lookup_valid(
         spark.createDataFrame(rows, "id int, key string, at timestamp_ntz"),
-        spark.createDataFrame(periods, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, no int, value int"),
+        spark.createDataFrame(periods, PERIOD),
         "key",
         "at",
         tiebreak="no",

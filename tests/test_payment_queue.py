@@ -98,7 +98,8 @@ def test_daily_limit_alone(spark, data_dir):
     for request in serial.transfers:
         source, value = serial.account(request["from_account"]), serial.value(request)
         if source and value is not None:
-            day, allowed = (source["account_id"], request["requested_at"].date()), not serial.exceeds_limit(request, source)
+            day = source["account_id"], request["requested_at"].date()
+            allowed = not serial.exceeds_limit(request, source)
             expected[request["seq"]] = (source["account_id"], serial.sent[day], allowed)
             serial.sent[day] += in_cents(value) if allowed else 0
     assert by_first_column(bank.daily_limit_check(spark, data_dir)) == expected

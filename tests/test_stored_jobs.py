@@ -14,11 +14,12 @@ from tallyhouse.operators.changes import CheckedView
 from tallyhouse.operators.constraints import with_broken_rules
 from tallyhouse.operators.profiles import require_same_rows
 from tallyhouse.shop.orders import RULES
+from tallyhouse.sources.layout import storage_summary
 from tallyhouse.sources.store import Store, read_table
 from tallyhouse.staff import hiring
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.scenarios import account
-from tests.support.tables import write_tables
+from tests.support.scenarios import account, transfer
+from tests.support.tables import add_file, write_tables
 
 # For each job that changes a table: that table, the changed column, and the result's column for it.
 CHANGED_COLUMNS = {
@@ -76,7 +77,8 @@ def test_pending_rows_are_appended_once(spark, rough_dir, output_dir):
 
 
 def test_each_screening_refusal_is_audited_once(spark, rough_dir, output_dir):
-    refused = run_twice(spark, "validate_transfers", rough_dir, output_dir).where("outcome != 'OK'").drop("seq", "outcome")
+    screened = run_twice(spark, "validate_transfers", rough_dir, output_dir)
+    refused = screened.where("outcome != 'OK'").drop("seq", "outcome")
     added = read_table(spark, output_dir, "audit_log").where("changed_by = 'validate_transfers'")
     assert rows_of(added.select(refused.columns)) == rows_of(refused)
 
@@ -129,7 +131,8 @@ def test_loaded_shop_tables_break_no_rule(spark, rough_dir, output_dir):
 def test_closed_accounts_go_together_or_not_at_all(spark, tmp_path, output_dir, receiver, remaining):
     accounts = [account(n, 0, is_active=flag) for n, flag in enumerate([True, False, None, False], start=1)]
     ledger = [{"transaction_id": 7, "to_account_id": receiver}]
-    run_twice(spark, "delete_restrict_accounts", write_tables(tmp_path, bank_accounts=accounts, bank_transactions=ledger), output_dir)
+    data_dir = write_tables(tmp_path, bank_accounts=accounts, bank_transactions=ledger)
+    run_twice(spark, "delete_restrict_accounts", data_dir, output_dir)
     assert [row[0] for row in rows_of(read_table(spark, output_dir, "bank_accounts"))] == remaining
 
 
@@ -163,7 +166,8 @@ def test_known_names_are_not_hired_again(spark, staff_store):
 
 def test_no_address_is_stored_twice(spark, staff_store):
     rows = spark.sql("VALUES (1L, 'a@example.test'), (2L, 'A@example.test'), (4L, NULL) AS rows(emp_id, email)")
-    assert rows_of(hiring.insert_unique_emails(staff_store, "first", rows)) == [(1, False, 7), (2, True, None), (4, True, None)]
+    result = hiring.insert_unique_emails(staff_store, "first", rows)
+    assert rows_of(result) == [(1, False, 7), (2, True, None), (4, True, None)]
     assert staff_store.read("employees").count() == 4
 
 
@@ -173,3 +177,13 @@ def test_changes_through_a_view_keep_refused_rows_apart(spark, staff_store):
     result = hiring.change_through_view(staff_store, "it", view, doubled, rows).select("emp_id", "outcome", "salary")
     assert rows_of(result) == [(3, "hidden", None), (7, "updated", 20), (8, "inserted", 1), (9, "refused", None)]
     assert rows_of(staff_store.read("it_refused").select("emp_id", "salary")) == [(9, 2)]
+
+
+def test_a_bank_without_an_audit_log_starts_one_in_any_folder(spark, tmp_path):
+    data_dir, output_dir = str(tmp_path / "raw tables"), str(tmp_path / "new tables")
+    for table, rows in {"bank_accounts": [], "bank_customers": [], "payment_requests": [transfer(1, 1, 2, 3)]}.items():
+        add_file(data_dir, table, rows)
+    bank.validate_transfers(spark, data_dir, output_dir)
+    log = read_table(spark, output_dir, "audit_log")
+    assert rows_of(log.select("log_id", "new_values")) == [(1, '{"from_account":"N1"}')]
+    assert storage_summary(log).first().size_bytes > 0

@@ -94,3 +94,10 @@ def test_an_overtaken_transfer_stops_the_stream_unless_allowed(spark, tmp_path,
 def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     Path(tmp_path, "bank_transactions.parquet").mkdir()
     assert streaming.stream_daily_totals(spark, str(tmp_path)).isEmpty()
+
+
+def test_merging_folders_along_the_way_changes_nothing(spark, rough_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.batches.MAX_FOLDERS", 0)
+    alerts = streaming.stream_suspicious_alerts(spark, rough_dir, output_dir, files_per_batch=1)
+    assert_matches_sql(alerts, plain_sql()["stream_suspicious_alerts"], rough_dir)
+    assert all(len(table["folders"]) == 1 for table in Store(spark, output_dir).tables.values())
