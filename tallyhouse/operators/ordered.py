@@ -17,8 +17,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallyhouse.functions import ColumnOrName, as_column, or_zero
+from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.operators.joins import lookup
 
 # Slices outnumber shuffle partitions so that hashing spreads them evenly, within these limits on their size.
@@ -73,7 +74,8 @@ class Slices:
         fields = [as_column(key).alias(f"by_{place}") for place, key in enumerate(order)]
         position = F.struct(group.alias("group"), *fields)
         # With all fields nullable like those of the cut points, no comparison has to convert it again.
-        self._position = position.cast(rows.select(position).schema.toNullable()[0].dataType)
+        position_type = rows.select(position).schema.toNullable()[0].dataType
+        self._position = position.cast(position_type)
 
         row_count = rows.count()
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -81,24 +83,27 @@ class Slices:
         wanted = min(MAX_SLICES, max(MIN_SLICES, wanted, row_count // MAX_SLICE_ROWS))
         sample = rows.sample(min(1.0, SAMPLES_PER_SLICE * wanted / max(row_count, 1)), seed=0)
         in_order = F.sort_array(F.collect_list(self._position))
-        picked = sample.agg(F.filter(in_order, lambda _, place: place % SAMPLES_PER_SLICE == 0).alias("cuts"))
-        cut_groups, cuts_text = picked.select("cuts.group", F.to_json("cuts", _EXACT_TIMES)).first()
+        spaced = F.filter(in_order, lambda _, place: place % SAMPLES_PER_SLICE == 0)
+        # The cut points travel as JSON, which Python hands back to Spark without converting any value.
+        picked = sample.agg(spaced.alias("cuts")).select(F.explode("cuts").alias("cut"))
+        cuts = picked.select("cut.group", F.to_json("cut", _EXACT_TIMES)).collect()
 
-        self._cuts = F.sort_array(F.from_json(F.lit(cuts_text), picked.schema[0].dataType, _EXACT_TIMES))
-        self._cut_count = len(cut_groups)
-        self._large_groups = [name for name, cuts in Counter(cut_groups).items() if cuts > 1]
-        self._is_large = group.isin(self._large_groups)
+        large = {name for name, count in Counter(name for name, _ in cuts).items() if count > 1}
+        kept = [text for name, text in cuts if name in large]
+        self.is_large = group.isin(sorted(large))
+        self._cut_count = len(kept)
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(kept)}]"), ArrayType(position_type), _EXACT_TIMES))
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: the number of cut points up to it, or 0 in a small group.
 
-        The binary search is one projection per step, which Spark compiles; a lambda would be interpreted.
+        The binary search sets one bit per projection, which Spark compiles; a lambda would be interpreted.
         """
-        rows = rows.withColumns({"_position": F.when(self._is_large, self._position), name: F.lit(0)})
+        rows = rows.withColumns({"_position": F.when(self.is_large, self._position), name: F.lit(0)})
         passed = F.col(name)
-        for power in reversed(range(self._cut_count.bit_length())):
-            is_beyond = F.col("_position") >= F.get(self._cuts, passed + (2**power - 1))
-            rows = rows.withColumn(name, F.when(is_beyond, passed + 2**power).otherwise(passed))
+        for bit in reversed(range(self._cut_count.bit_length())):
+            is_beyond = F.col("_position") >= F.get(self._cuts, passed.bitwiseOR(2**bit - 1))
+            rows = rows.withColumn(name, F.when(is_beyond, passed.bitwiseOR(2**bit)).otherwise(passed))
         return rows.drop("_position")
 
     def accumulate(self, rows: DataFrame, totals: Mapping[str, Running], inclusive: bool = True) -> DataFrame:
@@ -106,13 +111,13 @@ class Slices:
 
         A total is null until it has met a value.
         """
-        parts = [*self.keys, _SLICE] if self._large_groups else self.keys
+        parts = [*self.keys, _SLICE] if self._cut_count else self.keys
         in_order = Window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         inside = {
             name: running.aggregate(running.value).over(in_order.partitionBy(*parts, *running.within))
             for name, running in totals.items()
         }
-        if not self._large_groups:
+        if not self._cut_count:
             return rows.withColumns(inside)
         merged = {}
         for name, running in totals.items():
@@ -128,7 +133,7 @@ class Slices:
         """For each slice of a large group, what the earlier slices came to for the run that it begins in."""
         runs = dict.fromkeys(column for running in totals.values() for column in running.within)
         own = (
-            self.assign(rows.where(self._is_large), _SLICE)
+            self.assign(rows.where(self.is_large), _SLICE)
             .groupBy(*self.keys, _SLICE, *runs)
             .agg(*[running.aggregate(running.value).alias(name) for name, running in totals.items()])
         )
@@ -172,34 +177,33 @@ def ranked(rows: DataFrame, name: str, value: str, row_id: str, keys: Sequence[s
     return counted.withColumn(name, rank).drop("_place", "_among_ties")
 
 
-def trailing_counts(
-    rows: DataFrame, key: str, time: str, row_id: str, spans: Mapping[str, timedelta]
-) -> DataFrame:
+def trailing_counts(rows: DataFrame, key: str, time: str, row_id: str, spans: Mapping[str, timedelta]) -> DataFrame:
     """For each span, add the count of the key's rows in ``(time - span, time]``; 0 without key or time.
 
-    A sliding window would revisit every row of the span for each row. Instead each row adds one at its own
-    time and takes it back a span later, so that the count is a running total however dense the key is.
+    A sliding window would revisit the whole span for every row. The count is taken in linear time instead,
+    as all rows up to the time less all rows up to a span earlier. In a large group the two may lie in
+    different slices, so there each row adds one at its time and takes it back a span later.
     """
-    at = F.col(time)
-    counts = (F.col(key).isNotNull() & at.isNotNull()).cast("int")
-    rest = [name for name in rows.columns if name not in (key, time, row_id)]
+    at, event = F.col(time), F.col("_event")
+    is_timed = F.col(key).isNotNull() & at.isNotNull()
 
-    # At one instant, events 0 (arrival) and 1..n (end of each span) all precede the reading.
+    # At one instant, events 0 (arrival) and 1 to n (end of each span) all precede the reading.
     reading = len(spans) + 1
-    event = F.col("_event")
-    events = rows.select(
-        key,
-        row_id,
-        F.struct(*rest).alias("_rest"),
-        F.posexplode(F.array(at, *[at + F.lit(span) for span in spans.values()], at)).alias("_event", time),
-    ).withColumn("_rest", F.when(event == reading, F.col("_rest")))
+    moments = F.array(at, *[at + F.lit(span) for span in spans.values()], at)
+    events = rows.where(is_timed).select("*", F.posexplode(moments).alias("_event", "_at"))
+    events = events.select(key, "_at", event, row_id, F.when(event == reading, F.struct(*rows.columns)).alias("_row"))
+    slices = Slices(events, [key], ["_at", "_event", row_id])
     totals = {
-        name: Running(F.when(event == 0, counts).when(event == ending, -counts))
-        for ending, name in enumerate(spans, start=1)
+        name: Running(F.when(event == 0, 1).when(event == ending, -1)) for ending, name in enumerate(spans, start=1)
     }
-    return (
-        accumulate(events, [key], [time, "_event", row_id], totals)
-        .where(event == reading)
-        .select(key, time, row_id, "_rest.*", *[or_zero(name).alias(name) for name in spans])
-        .select(*rows.columns, *spans)
-    )
+    large = slices.accumulate(events.where(slices.is_large), totals).where(event == reading).select("_row.*", *spans)
+
+    def count_until(span: timedelta) -> Column:
+        return F.expr(
+            f"count_if(_alone IS NULL) OVER (PARTITION BY `{key}`, _alone ORDER BY `{time}` "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{span.total_seconds():f}' SECOND PRECEDING)"
+        )
+
+    small = rows.where(~is_timed | ~slices.is_large).withColumn("_alone", F.when(~is_timed, F.col(row_id)))
+    counts = {name: count_until(timedelta(0)) - count_until(span) for name, span in spans.items()}
+    return small.withColumns(counts).drop("_alone").union(large)
