@@ -111,11 +111,10 @@ def payroll_payments(requests: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def half_cent_corrections(payments: DataFrame, legs: DataFrame, accounts: DataFrame) -> DataFrame:
+def half_cent_corrections(payments: DataFrame, credits: DataFrame, accounts: DataFrame) -> DataFrame:
     """The right ``credit`` for paid lines whose half cent was rounded against the payee's actual balance."""
     key = ["seq", "line_no"]
-    received = legs.where("is_credit").select(*key, "account_id", "moved_before")
-    tied = payments.where("is_half_cent").select(*key, "debit", "credit").join(received, key)
+    tied = payments.where("is_half_cent").select(*key, "debit", "credit").join(credits, key)
     rounded_down = F.col("debit")
     in_credit = F.col("balance") + F.col("moved_before") + rounded_down >= 0
     credit = F.when(in_credit, rounded_down + 2 * _HALF_CENT).otherwise(rounded_down)

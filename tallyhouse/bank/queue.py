@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from tallyhouse.operators import replay
 from tallyhouse.operators.changes import highest_id, unseen, update_by_key
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import Running, accumulate
-from tallyhouse.operators.settlement import QUEUE_ORDER, settle
+from tallyhouse.operators.ordered import Running, Slices
+from tallyhouse.operators.settlement import QUEUE_ORDER, REFUSALS, Settlement, settle
+from tallyhouse.plans.actions import run_together
 from tallyhouse.plans.lineage import materialize, materialize_measured, scratch_scope
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.store import Store, open_store
@@ -34,7 +36,7 @@ JOURNAL = "payment_journal"
 BATCH_RESULTS = "payroll_results"
 
 # A transfer, batch or payroll line before settlement. In the journal, ``balance`` and ``day_total`` are
-# those that the payment met when its turn came.
+# those that a payment met when it was refused for its funds or its limit, and null for all others.
 _PAYMENT = """
     seq bigint, line_no int, kind string, requested_at timestamp_ntz, from_account string, to_account string,
     iin string, amount decimal(18,2), currency string, description string, source_id bigint,
@@ -64,7 +66,7 @@ def settle_requests(
         prepared = [transfer_payments(requests, store, policy)] if TRANSFER in kinds else []
         prepared += [payroll_payments(requests, store)] if SALARY_BATCH in kinds else []
         payments = union_all(conform(rows, StructType.fromDDL(_PAYMENT)) for rows in prepared)
-        journal = store.append(JOURNAL, _with_ids(materialize(_decided(payments, accounts)), store))
+        journal = store.append(JOURNAL, _journal_rows(payments, store))
     paid = journal.where(F.col("outcome") == SUCCESS)
     appended = {"bank_transactions": ledger_rows(paid), "audit_log": audit_rows(journal).drop("seq")}
     if SALARY_BATCH in kinds:
@@ -87,20 +89,34 @@ def _steps(payments: DataFrame) -> DataFrame:
     )
 
 
-def _decided(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The payments with their ``outcome``, less the lines of batches that did not run."""
+def _journal_rows(payments: DataFrame, store: Store) -> DataFrame:
+    """Settle the payments. Each success gets a ``transaction_id`` and each attempt a ``log_id``, in queue order."""
     payments, found = materialize_measured(
         payments, lines=F.count_if(F.col("line_no") > 0), half_cents=F.count_if("is_half_cent")
     )
     settlement = settle(_steps(payments) if found["lines"] else _steps(payments).drop("line_no"))
     # Each repeat puts the earliest wrongly rounded credit right for good, so this ends.
     while found["half_cents"]:
-        wrong = half_cent_corrections(payments, settlement.legs(), accounts)
+        wrong = half_cent_corrections(payments, settlement.credits(), store.read("bank_accounts"))
         if wrong.isEmpty():
             break
         payments = materialize(update_by_key(payments, wrong, ["seq", "line_no"]))
         settlement = settle(_steps(payments))
 
+    takes_id = {
+        "transaction_id": F.col("outcome") == SUCCESS,
+        "log_id": (F.col("kind") != SALARY_BATCH) & (F.col("outcome") != outcomes.NO_PAYEE),
+    }
+    last_ids = [partial(highest_id, store.read(table)) for table in ("bank_transactions", "audit_log")]
+    in_order, *last_ids = run_together(store.spark, [partial(Slices, payments, [], QUEUE_ORDER), *last_ids])
+    counts = {name: Running(takes.cast("int")) for name, takes in takes_id.items()}
+    return in_order.accumulate(_with_outcome(payments, settlement), counts).withColumns(
+        {name: F.when(takes_id[name], F.col(name) + last_id) for name, last_id in zip(takes_id, last_ids)}
+    )
+
+
+def _with_outcome(payments: DataFrame, settlement: Settlement) -> DataFrame:
+    """The payments with their ``outcome``, less the lines of batches that did not run."""
     verdict, is_batch = F.col("verdict"), F.col("kind") == SALARY_BATCH
     outcome = (
         F.when(F.col("refusal").isNotNull(), F.col("refusal"))
@@ -112,7 +128,7 @@ def _decided(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise(SUCCESS)
     )
     return (
-        settlement.annotate(payments, "moved_before", "spent_before")
+        settlement.annotate(payments, positions_of=REFUSALS)
         .where(~is_true(verdict == replay.SKIPPED))
         .withColumns(
             {
@@ -127,19 +143,6 @@ def _decided(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids(decided: DataFrame, store: Store) -> DataFrame:
-    """Give each success a ``transaction_id`` and each attempted transfer a ``log_id``, in queue order."""
-    takes_id = {
-        "transaction_id": F.col("outcome") == SUCCESS,
-        "log_id": (F.col("kind") != SALARY_BATCH) & (F.col("outcome") != outcomes.NO_PAYEE),
-    }
-    tables = {"transaction_id": store.read("bank_transactions"), "log_id": store.read("audit_log")}
-    counts = {name: Running(takes.cast("int")) for name, takes in takes_id.items()}
-    return accumulate(decided, [], QUEUE_ORDER, counts).withColumns(
-        {name: F.when(takes, F.col(name) + highest_id(tables[name])) for name, takes in takes_id.items()}
-    )
-
-
 def ledger_rows(paid: DataFrame) -> DataFrame:
     """The ledger row of each successful payment in the journal, booked at the time of its request."""
     return paid.select(

@@ -19,7 +19,7 @@ from tallyhouse.functions.money import TOTAL, cents, total
 from tallyhouse.operators.changes import with_new_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import ACCEPTED
-from tallyhouse.operators.settlement import settle
+from tallyhouse.operators.settlement import VERDICTS, settle
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.store import Store, open_store, read_tables
@@ -158,7 +158,7 @@ def guarded_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = debits.where(F.col("balance").isNotNull()).withColumns(
         {"debit": or_zero("amount"), "funds_margin": F.col("balance") - F.col("amount")}
     )
-    return settle(steps).annotate(debits, "moved_before").select(
+    return settle(steps).annotate(debits, positions_of=VERDICTS).select(
         "seq",
         F.col("source_id").alias("account_id"),
         (accepted & F.col("amount").isNotNull()).alias("accepted"),
@@ -181,7 +181,7 @@ def daily_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("source_id").isNotNull() & F.col("value_kzt").isNotNull())
         .select("seq", "requested_at", "source_id", "day_total", "spend", "limit_margin")
     )
-    return settle(steps).annotate(steps, "spent_before").select(
+    return settle(steps).annotate(steps, positions_of=VERDICTS).select(
         "seq",
         F.col("source_id").alias("account_id"),
         (F.col("day_total") + F.col("spent_before")).cast(TOTAL).alias("total_before"),

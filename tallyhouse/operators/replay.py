@@ -5,7 +5,9 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from datetime import date
 from decimal import Context, Decimal, localcontext
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,29 +21,51 @@ SKIPPED = "skipped"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Step(NamedTuple):
+    """The columns that a replay reads; ``settlement`` describes them."""
+
+    lane: int
+    seq: int
+    line_no: int
+    day: date
+    source_id: int
+    target_id: int | None
+    debit: Decimal
+    credit: Decimal
+    spend: Decimal
+    funds_margin: Decimal | None
+    limit_margin: Decimal | None
+    moved_before: Decimal
+    spent_before: Decimal
+
+
 def replay_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add a ``verdict`` to steps that arrive sorted by lane and then in queue order."""
+    """Fill in the verdict and exact position of steps that arrive sorted by lane and then in queue order."""
     lane = refused_request = None
-    for batch in batches:
-        verdicts = []
+    for batch in filter(len, batches):
+        columns = [batch[name].to_pandas(integer_object_nulls=True) for name in Step._fields]
+        results = []
         with localcontext(Context(prec=60)):
-            for step in batch.to_pylist():
-                if step["lane"] != lane:
-                    lane, moved, spent = step["lane"], defaultdict(Decimal), defaultdict(Decimal)
-                verdict = SKIPPED if step["seq"] == refused_request else _attempt(step, moved, spent)
-                if step["line_no"] == 0 and verdict != ACCEPTED:
-                    refused_request = step["seq"]
-                verdicts.append(verdict)
-        yield batch.append_column("verdict", pa.array(verdicts, pa.string()))
-
-
-def _attempt(step: dict, moved: dict, spent: dict) -> str:
-    source, source_day = step["source_id"], (step["source_id"], step["day"])
-    if step["funds_margin"] is not None and step["funds_margin"] + moved[source] < 0:
+            for step in map(Step, *columns):
+                if step.lane != lane:
+                    lane, moved, spent = step.lane, defaultdict(Decimal), defaultdict(Decimal)
+                source_day = step.source_id, step.day
+                position = step.moved_before + moved[step.source_id], step.spent_before + spent[source_day]
+                verdict = SKIPPED if step.seq == refused_request else _judge(step, *position)
+                if verdict == ACCEPTED:
+                    moved[step.source_id] -= step.debit
+                    moved[step.target_id] += step.credit
+                    spent[source_day] += step.spend
+                elif step.line_no == 0:
+                    refused_request = step.seq
+                results.append((verdict, *position))
+        filled = dict(zip(("verdict", "moved_before", "spent_before"), zip(*results)))
+        yield pa.record_batch([filled.get(name, batch[name]) for name in batch.schema.names], schema=batch.schema)
+
+
+def _judge(step: Step, moved_before: Decimal, spent_before: Decimal) -> str:
+    if step.funds_margin is not None and step.funds_margin + moved_before < 0:
         return NO_FUNDS
-    if step["limit_margin"] is not None and step["limit_margin"] < spent[source_day]:
+    if step.limit_margin is not None and step.limit_margin < spent_before:
         return OVER_LIMIT
-    moved[source] -= step["debit"]
-    moved[step["target_id"]] += step["credit"]
-    spent[source_day] += step["spend"]
     return ACCEPTED

@@ -27,9 +27,8 @@ A step has these columns:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +36,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import NotConverged
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.joins import union_all
+from tallyhouse.functions.money import TOTAL
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import Running, Slices, numbered
 from tallyhouse.operators.replay import ACCEPTED, NO_FUNDS, OVER_LIMIT, SKIPPED, replay_lanes
 from tallyhouse.plans.lineage import materialize, materialize_measured
@@ -46,8 +46,9 @@ REPLAY_ROWS = 250_000
 MAX_PASSES = 1_000
 
 QUEUE_ORDER = ["requested_at", "seq", "line_no"]
+REFUSALS = (NO_FUNDS, OVER_LIMIT)
+VERDICTS = (ACCEPTED, *REFUSALS, SKIPPED)
 
-_LEG_ORDER = [*QUEUE_ORDER, "is_credit"]
 _NOTHING, _NO_RULE = "CAST(0 AS decimal(3,2))", "CAST(NULL AS decimal(3,2))"
 _OPTIONAL = {
     "line_no": "0",
@@ -58,65 +59,100 @@ _OPTIONAL = {
     "funds_margin": _NO_RULE,
     "limit_margin": _NO_RULE,
 }
-_DETAILS = ["source_id", "target_id", "debit", "credit", "spend", "funds_margin", "limit_margin"]
-_STEP = [*QUEUE_ORDER, *_DETAILS, "day"]
+_POSITION = ["moved_before", "spent_before"]
+_DETAILS = ["source_id", "target_id", "debit", "credit", "spend", "funds_margin", "limit_margin", *_POSITION]
+_STEP = [*QUEUE_ORDER, "day", *_DETAILS]
 
 
 @dataclass(frozen=True)
 class Settlement:
-    """The steps with their ``verdict``, from which what each account held along the way follows."""
+    """The decided steps. A step's position is its account's net ``moved_before`` and that day's
+    ``spent_before`` when its turn came; ``unplaced`` lists the verdicts given without knowing it exactly."""
 
     steps: DataFrame
     slices: Slices
+    unplaced: frozenset[str]
 
-    def legs(self) -> DataFrame:
-        """A debit leg per step, and a credit leg (``is_credit``) per accepted step that has a target.
+    def annotate(self, rows: DataFrame, positions_of: Collection[str] = ()) -> DataFrame:
+        """Add ``verdict``, null for a row that was no step, and the position of those with the given verdicts."""
+        key = [name for name in ("seq", "line_no") if name in rows.columns]
+        is_wanted, known = F.col("verdict").isin(list(positions_of)), self.steps
+        if not self.unplaced.isdisjoint(positions_of):
+            accounts = known.where(is_wanted & ~F.col("is_placed")).select("source_id").distinct()
+            legs = lookup(_legs(known), accounts, {"account_id": "source_id"}, "left_semi")
+            placed = self._place(legs).where(~F.col("is_credit"))
+            known = union_all([placed, lookup(known, accounts, "source_id", "left_anti")])
+        position = [F.when(is_wanted, F.col(name)).alias(name) for name in _POSITION]
+        return rows.join(known.select(*key, "verdict", *position), key, "left")
 
-        Each has its account's net ``moved_before`` and that day's ``spent_before`` when its turn came.
-        """
-        totals = _settled_totals()
-        legs = _before_each_leg(self.steps, totals, self.slices)
-        return legs.select("seq", "line_no", "is_credit", "account_id", "verdict", *totals)
+    def credits(self) -> DataFrame:
+        """For each accepted step with a target, that ``account_id`` and its net ``moved_before``."""
+        return self._place(_legs(self.steps)).where("is_credit").select("seq", "line_no", "account_id", "moved_before")
 
-    def annotate(self, rows: DataFrame, *totals: str) -> DataFrame:
-        """Add ``verdict`` and the named totals of the debit leg; all are null for rows that were no step."""
-        key = [name for name in ("seq", "line_no") if name in rows.columns]
-        known = self.legs().where(~F.col("is_credit")) if totals else self.steps
-        return rows.join(known.select(*key, "verdict", *totals), key, "left")
+    def _place(self, legs: DataFrame) -> DataFrame:
+        return _totals_before(legs, dict(zip(_POSITION, _settled_totals())), self.slices)
 
 
 def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = MAX_PASSES) -> Settlement:
     """Decide every step, or raise ``NotConverged``. Columns for rules that do not apply may be omitted."""
-    has_lines = "line_no" in steps.columns
-    omitted = {name: F.expr(sql) for name, sql in _OPTIONAL.items() if name not in steps.columns}
-    working = steps.withColumns({**omitted, "day": day_of("requested_at"), "verdict": F.lit(None).cast("string")})
-    slices = Slices(_legs(working), ["account_id"], _LEG_ORDER)
-    decide: Callable[[DataFrame], DataFrame] = _decide_by_bounds
-    by_account = partial(_replay_by_account, replay_rows=replay_rows)
+    added = {name: F.expr(sql) for name, sql in _OPTIONAL.items() if name not in steps.columns}
+    added |= dict.fromkeys(_POSITION, F.expr(_NOTHING))
+    working = steps.withColumns({**added, "day": day_of("requested_at"), "verdict": F.lit(None).cast("string")})
+    slices = Slices(_legs(working), ["account_id"], [*QUEUE_ORDER, "is_credit"])
+
     verdict = F.col("verdict")
-    decided = []
+    measures = {name: F.count_if((verdict == name) & ~F.col("is_placed")) for name in VERDICTS}
+    decide, decided, unplaced = _accept_by_bounds, [], set()
     for _ in range(max_passes):
-        judged = decide(_open_steps(working, slices)).select(*_STEP, "verdict")
+        judged = decide(working, slices, replay_rows).select(*_STEP, "verdict", "is_placed")
         judged, counts = materialize_measured(
-            _follow_first_line(judged) if has_lines else judged,
+            _follow_first_line(judged) if "line_no" in steps.columns and decide is not _replay_rest else judged,
             open=F.count_if(verdict.isNull()),
             decided=F.count(verdict),
+            **measures,
         )
         decided.append(judged.where(verdict.isNotNull()))
+        unplaced.update(name for name in VERDICTS if counts[name])
         if not counts["open"]:
-            return Settlement(union_all(decided), slices)
+            return Settlement(union_all(decided), slices, frozenset(unplaced))
         working = judged.where(verdict.isNull() | (verdict == ACCEPTED))
         if counts["open"] <= replay_rows:
-            decide = partial(_replay, lane=F.lit(0))
-        elif decide is _decide_by_bounds:
-            decide = by_account
-        elif decide is by_account and counts["decided"] < replay_rows:
-            decide = partial(_replay_earliest, replay_rows=replay_rows)
+            decide = _replay_rest
+        elif decide is _replay_by_account and counts["decided"] < replay_rows:
+            decide = _replay_earliest
         else:
-            decide = _decide_by_bounds
+            decide = _replay_by_account
     raise NotConverged(f"the queue still has undecided steps after {max_passes} passes")
 
 
+def _accept_by_bounds(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+    """The first pass. A refusal waits until its position is known, which saves working that out afterwards."""
+    judged = _by_bounds(_open_steps(working, slices, _bounds()))
+    return judged.withColumn("verdict", F.when((F.col("verdict") == ACCEPTED) | F.col("is_placed"), F.col("verdict")))
+
+
+def _replay_by_account(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+    is_open = F.col("verdict").isNull()
+    waits = {
+        "open_incoming": Running((is_open & F.col("is_incoming")).cast("int")),
+        "open_debits": Running((is_open & ~F.col("is_credit")).cast("int")),
+    }
+    steps = _open_steps(working, slices, {**waits, **_bounds()})
+    is_ready = (F.col("open_incoming") == 0) & (F.col("open_debits") < replay_rows)
+    return union_all([_replay(steps.where(is_ready), F.col("source_id")), _by_bounds(steps.where(~is_ready))])
+
+
+def _replay_earliest(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+    steps = numbered(materialize(_open_steps(working, slices, _bounds())), "place", QUEUE_ORDER)
+    is_ready = F.col("place") <= replay_rows
+    return union_all([_replay(steps.where(is_ready), F.lit(0)), _by_bounds(steps.where(~is_ready))])
+
+
+def _replay_rest(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+    """The last pass, taken only once the open steps are known to number at most ``replay_rows``."""
+    return _replay(_open_steps(working, slices, {}), F.lit(0))
+
+
 def _legs(steps: DataFrame) -> DataFrame:
     """Each step as seen by its source account and, unless it was refused, by its target."""
     may_credit = F.col("target_id").isNotNull() & ~is_true(F.col("verdict") != ACCEPTED)
@@ -125,7 +161,8 @@ def _legs(steps: DataFrame) -> DataFrame:
         steps.withColumn("is_credit", F.explode(F.lit([False, True])))
         .where(~is_credit | may_credit)
         .select(
-            *_LEG_ORDER,
+            *QUEUE_ORDER,
+            is_credit,
             "day",
             "verdict",
             F.when(is_credit, F.col("target_id")).otherwise(F.col("source_id")).alias("account_id"),
@@ -136,42 +173,42 @@ def _legs(steps: DataFrame) -> DataFrame:
     )
 
 
-def _settled_totals() -> dict[str, Running]:
-    accepted = F.col("verdict") == ACCEPTED
-    return {
-        "moved_before": Running(F.when(accepted, F.col("change"))),
-        "spent_before": Running(F.when(accepted, F.col("step.spend")), within=("day",)),
-    }
-
+def _settled_totals() -> tuple[Running, Running]:
+    """What accepted steps have moved, and what they have spent that day."""
+    is_accepted = F.col("verdict") == ACCEPTED
+    moved, spent = F.when(is_accepted, F.col("change")), F.when(is_accepted, F.col("step.spend"))
+    return Running(moved), Running(spent, within=("day",))
 
-def _before_each_leg(steps: DataFrame, totals: dict[str, Running], slices: Slices) -> DataFrame:
-    legs = slices.accumulate(_legs(steps), totals, inclusive=False)
-    return legs.withColumns({name: or_zero(name) for name in totals})
 
-
-def _open_steps(working: DataFrame, slices: Slices) -> DataFrame:
-    """The undecided steps, with accepted ones folded into their margins and open ones summed as bounds."""
+def _bounds() -> dict[str, Running]:
+    """How far open steps could still move those two totals either way."""
     is_open, zero = F.col("verdict").isNull(), F.lit(0)
-    totals = {
+    return {
         "may_lose": Running(F.when(is_open, F.least("change", zero))),
         "may_gain": Running(F.when(is_open, F.greatest("change", zero))),
-        "open_incoming": Running((is_open & F.col("is_incoming")).cast("int")),
-        "open_debits": Running((is_open & ~F.col("is_credit")).cast("int")),
-        **_settled_totals(),
         "may_spend": Running(F.when(is_open, F.greatest("step.spend", zero)), within=("day",)),
         "may_unspend": Running(F.when(is_open, F.least("step.spend", zero)), within=("day",)),
     }
+
+
+def _totals_before(legs: DataFrame, totals: dict[str, Running], slices: Slices) -> DataFrame:
+    return slices.accumulate(legs, totals, inclusive=False).withColumns({name: or_zero(name) for name in totals})
+
+
+def _open_steps(working: DataFrame, slices: Slices, totals: dict[str, Running]) -> DataFrame:
+    """The undecided steps with the given totals, and the newly accepted ones folded into their position."""
+    newly = {f"newly_{name}": running for name, running in zip(_POSITION, _settled_totals())}
     return (
-        _before_each_leg(working, totals, slices)
-        .where(is_open & ~F.col("is_credit"))
-        .select(*QUEUE_ORDER, "day", "step.*", *totals)
-        .withColumn("funds_margin", F.col("funds_margin") + F.col("moved_before"))
-        .withColumn("limit_margin", F.col("limit_margin") - F.col("spent_before"))
+        _totals_before(_legs(working), {**totals, **newly}, slices)
+        .where(F.col("verdict").isNull() & ~F.col("is_credit"))
+        .select(*QUEUE_ORDER, "day", "step.*", *totals, *newly)
+        .withColumns({name: (F.col(name) + F.col(f"newly_{name}")).cast(TOTAL) for name in _POSITION})
     )
 
 
-def _decide_by_bounds(steps: DataFrame) -> DataFrame:
-    funds, limit = F.col("funds_margin"), F.col("limit_margin")
+def _by_bounds(steps: DataFrame) -> DataFrame:
+    funds = F.col("funds_margin") + F.col("moved_before")
+    limit = F.col("limit_margin") - F.col("spent_before")
     verdict = (
         F.when(funds + F.col("may_gain") < 0, NO_FUNDS)
         .when(funds + F.col("may_lose") < 0, None)
@@ -179,25 +216,15 @@ def _decide_by_bounds(steps: DataFrame) -> DataFrame:
         .when(limit - F.col("may_spend") < 0, None)
         .otherwise(ACCEPTED)
     )
-    return steps.withColumn("verdict", verdict)
-
-
-def _replay_by_account(steps: DataFrame, replay_rows: int) -> DataFrame:
-    ready = (F.col("open_incoming") == 0) & (F.col("open_debits") < replay_rows)
-    return union_all([_replay(steps.where(ready), F.col("source_id")), _decide_by_bounds(steps.where(~ready))])
-
-
-def _replay_earliest(steps: DataFrame, replay_rows: int) -> DataFrame:
-    steps = numbered(materialize(steps), "place", QUEUE_ORDER)
-    ready = F.col("place") <= replay_rows
-    return union_all([_replay(steps.where(ready), F.lit(0)), _decide_by_bounds(steps.where(~ready))])
+    is_placed = (F.col("may_lose") == F.col("may_gain")) & (F.col("may_spend") == F.col("may_unspend"))
+    return steps.withColumns({"verdict": verdict, "is_placed": is_placed})
 
 
 def _replay(steps: DataFrame, lane: Column) -> DataFrame:
     """Run each lane's steps in order. A lane must hold every open step that its steps depend on."""
-    lanes = steps.select(*_STEP, lane.alias("lane"))
-    schema = lanes.withColumn("verdict", F.lit(None).cast("string")).schema
-    return lanes.repartition("lane").sortWithinPartitions("lane", *QUEUE_ORDER).mapInArrow(replay_lanes, schema)
+    lanes = steps.select(*_STEP, lane.alias("lane"), F.lit(None).cast("string").alias("verdict"))
+    in_order = lanes.repartition("lane").sortWithinPartitions("lane", *QUEUE_ORDER)
+    return in_order.mapInArrow(replay_lanes, lanes.schema.toNullable()).withColumn("is_placed", F.lit(True))
 
 
 def _follow_first_line(steps: DataFrame) -> DataFrame:

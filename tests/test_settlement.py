@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse.errors import NotConverged
-from tallyhouse.operators.settlement import settle
+from tallyhouse.operators.settlement import VERDICTS, settle
 from tallyhouse.plans.lineage import materialize
 from tests.support.compare import rows_of
 from tests.support.scenarios import START
@@ -44,8 +44,9 @@ def one_by_one(steps):
 
 
 def settled(spark, steps, **options):
-    legs = settle(materialize(spark.createDataFrame(steps, SCHEMA)), **options).legs().where("NOT is_credit")
-    return rows_of(legs.select("seq", "line_no", "verdict", "moved_before", "spent_before"))
+    rows = materialize(spark.createDataFrame(steps, SCHEMA))
+    decided = settle(rows, **options).annotate(rows, positions_of=VERDICTS)
+    return rows_of(decided.select("seq", "line_no", "verdict", "moved_before", "spent_before"))
 
 
 def contested_steps(count):
