@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bank.accounts import by_number, with_parties
+from tallyhouse.bank.lookups import day_transactions, with_day, with_email_key, with_is_open
 from tallyhouse.bank.outcomes import TRANSFER
-from tallyhouse.functions import is_true, or_zero
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions import or_zero
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.profiles import require_same_rows
@@ -31,11 +31,11 @@ def ledger_day_layout(
     """Store the ledger in one folder per day, verify the copy, and fetch one day's rows of one type."""
     store = open_store(spark, data_dir, output_dir)
     ledger = store.read("bank_transactions")
-    dated = clustered(ledger.withColumn("day", day_of("created_at")), ["day", "created_at", "type", "amount_kzt"])
+    dated = clustered(with_day(ledger), ["day", "created_at", "type", "amount_kzt"])
     stored = store.replace("ledger_by_day", dated, partition_by=["day"])
     require_same_rows(ledger, stored.drop("day"), "bank_transactions")
     store.commit()
-    return stored.where((F.col("day") == day) & (F.col("type") == transaction_type)).select(
+    return day_transactions(stored, day, transaction_type).select(
         "transaction_id", "created_at", "from_account_id", "to_account_id", "amount_kzt", "description"
     )
 
@@ -60,7 +60,7 @@ def account_pair_lookup(spark: SparkSession, data_dir: str, output_dir: str | No
 def active_account_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the active accounts apart from the rest, and resolve every number in the queue against them."""
     store = open_store(spark, data_dir, output_dir)
-    accounts = store.read("bank_accounts").withColumn("is_open", is_true("is_active"))
+    accounts = with_is_open(store.read("bank_accounts"))
     stored = store.replace(
         "accounts_by_number", clustered(accounts, ["is_open", "account_number"]), partition_by=["is_open"]
     )
@@ -74,7 +74,7 @@ def active_account_lookup(spark: SparkSession, data_dir: str, output_dir: str |
 def customer_email_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store customers sorted by lower-cased e-mail, and identify those behind the logged sign-ins."""
     store = open_store(spark, data_dir, output_dir)
-    keyed = store.read("bank_customers").withColumn("email_key", F.lower("email"))
+    keyed = with_email_key(store.read("bank_customers"))
     stored = store.replace("customers_by_email", clustered(keyed, ["email_key"]))
     store.commit()
     sign_ins = store.read("audit_log").where(F.col("changed_by").contains("@"))

@@ -58,7 +58,7 @@ def settle_requests(
     """
     requests, accounts = requests.where(F.col("kind").isin(*kinds)), store.read("bank_accounts")
     with scratch_scope(store.spark):
-        if JOURNAL in store.tables:
+        if store.has(JOURNAL):
             requests = materialize(unseen(store.read(JOURNAL).where(F.col("line_no") == 0), requests, "seq"))
             if requests.isEmpty():
                 return False
@@ -223,7 +223,8 @@ def process_salary_batches(spark: SparkSession, data_dir: str, output_dir: str |
     if settle_requests(store, store.read("payment_requests"), [SALARY_BATCH]):
         SALARY_SUMMARY.stage(store)
         store.commit("settlement", store.version)
-    return store.read(BATCH_RESULTS).drop("result")
+    results = store.read(BATCH_RESULTS) if store.has(BATCH_RESULTS) else batch_results(store.read(JOURNAL))
+    return results.drop("result")
 
 
 def process_payment_queue(

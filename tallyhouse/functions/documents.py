@@ -101,7 +101,7 @@ def equal(left: Column, right: Column) -> Column:
 
 def containing(rows: DataFrame, text: str, pattern: str) -> DataFrame:
     """The rows whose JSON text is an object holding every key and value of ``pattern``, a flat object."""
-    keys = _flat_keys(pattern)
+    keys = list(flat_pattern(pattern))
     # A key appears as it is spelled unless the text uses escapes, so most rows need no parsing.
     for key in keys:
         rows = rows.where(F.col(text).contains(f'"{key}"') | F.col(text).contains("\\"))
@@ -118,7 +118,8 @@ def build(**values: ColumnOrName) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def _flat_keys(pattern: str) -> list[str]:
+def flat_pattern(pattern: str) -> dict:
+    """The keys and values of a search pattern; ``ValueError`` unless it is a flat JSON object."""
     problem = f"the pattern must be a JSON object without nested objects or arrays, not {pattern!r}"
     try:
         # ``int`` refuses NaN and Infinity, which Python would accept although they are not JSON.
@@ -127,4 +128,4 @@ def _flat_keys(pattern: str) -> list[str]:
         raise ValueError(problem) from error
     if not isinstance(parsed, dict) or any(isinstance(value, (dict, list)) for value in parsed.values()):
         raise ValueError(problem)
-    return list(parsed)
+    return parsed

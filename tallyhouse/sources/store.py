@@ -51,6 +51,10 @@ class Store:
         """Whether a step, or that numbered batch of a recurring step, has been committed."""
         return self.steps.get(step, -1) >= batch
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table of that name, in the store or in its input."""
+        return name in self.tables or (self.input_dir is not None and has_table(self.spark, self.input_dir, name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self.tables:
@@ -67,13 +71,11 @@ class Store:
         return rows.drop(_REVISION)
 
     def create(self, name: str, schema: StructType) -> None:
-        """Create an empty table unless there is one of that name, in the store or in its input."""
-        if name in self.tables:
-            return
-        if self.input_dir and has_table(self.spark, self.input_dir, name):
-            self.tables[name] = {**_entry(self.read(name).schema, []), "extends": self.input_dir}
-        else:
+        """Create an empty table unless there is one of that name, which then stays as it is."""
+        if not self.has(name):
             self.tables[name] = _entry(schema, [])
+        elif name not in self.tables:
+            self.tables[name] = {**_entry(self.read(name).schema, []), "extends": self.input_dir}
 
     def drop(self, name: str) -> None:
         """Leave a table out of later versions, if the store holds it."""
@@ -203,8 +205,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``read_table`` would find the table."""
     if not _is_store(spark, data_dir):
         return files.exists(spark, extract_path(data_dir, name))
-    store = Store(spark, data_dir)
-    return name in store.tables or (store.input_dir is not None and has_table(spark, store.input_dir, name))
+    return Store(spark, data_dir).has(name)
 
 
 def _entry(schema: StructType, folders: list[str]) -> dict:

@@ -134,7 +134,7 @@ def roster(
 
     listed = projects.select("dept_id", "project_id", "project_name", "budget")
     listed = numbered(listed, "place", ["project_id"], keys=["dept_id"]).withColumn("block", block_of(F.col("place")))
-    seats = seats.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(rows_each))))
+    seats = seats.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(rows_each)))).hint("rebalance")
     row_no = or_zero("rows_before") + F.coalesce("place", F.lit(1))
     return lookup(seats, listed, ["dept_id", "block"]).select(
         row_no.alias("row_no"),

@@ -25,10 +25,12 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def slices_of_a_few_rows(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def slices_of_a_few_rows():
     """Have the small tables of the tests cut into as many slices as large ones would be."""
-    monkeypatch.setattr("tallyhouse.operators.ordered.MIN_SLICE_ROWS", 1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tallyhouse.operators.ordered.MIN_SLICE_ROWS", 1)
+        yield
 
 
 @pytest.fixture(scope="session")

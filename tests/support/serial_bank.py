@@ -33,10 +33,14 @@ class SerialBank:
                 self.sent[row["from_account_id"], row["created_at"].date()] += row["amount_kzt"]
         self.booked: list[tuple] = []
         self.seen: dict[int, dict] = {}
+        self._by_number, self._by_iin = {}, {}
+        for row in reversed(self.accounts):
+            self._by_number[row["account_number"], False] = row
+            if row["is_active"]:
+                self._by_number[row["account_number"], True] = self._by_iin[self.holder(row)["iin"]] = row
 
     def account(self, number: str | None, active_only: bool = True) -> dict | None:
-        usable = (row for row in self.accounts if row["is_active"] or not active_only)
-        return next((row for row in usable if number is not None and row["account_number"] == number), None)
+        return None if number is None else self._by_number.get((number, active_only))
 
     def holder(self, account: dict) -> dict:
         return self.customers.get(account["customer_id"], defaultdict(lambda: None))
@@ -112,8 +116,7 @@ class SerialBank:
             return "NO_FUNDS", None, None, None
         failures = []
         for iin, amount in lines:
-            held = (row for row in self.accounts if iin is not None and self.holder(row)["iin"] == iin)
-            payee = next((row for row in held if row["is_active"]), None)
+            payee = None if iin is None else self._by_iin.get(iin)
             if not payee:
                 failures.append((iin, f"No active account for IIN {'<NULL>' if iin is None else iin}"))
             elif amount is None:

@@ -1,22 +1,34 @@
 """Every job whose result SQL can state gives that result, on damaged tables and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.jobs import all_jobs, plain_sql
 from tests.support.compare import assert_matches_sql
 
 JOBS, STATEMENTS = all_jobs(), plain_sql()
+CASES = [(name, "damaged") for name in sorted(STATEMENTS)] + [(name, "empty") for name in sorted(JOBS)]
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_result_on_damaged_tables(spark, rough_dir, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), STATEMENTS[name], rough_dir)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_result_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def check(spark, name, data_dir):
+    result = JOBS[name](spark.newSession(), data_dir)
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
     else:
-        assert not any(row.asDict().get("row_count", 1) for row in result.collect())
+        assert all(row.asDict().get("row_count") == 0 for row in result.collect())
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, rough_dir, empty_dir):
+    """The selected cases, started side by side because jobs on small tables mostly wait."""
+    folders = {"damaged": rough_dir, "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_result(checks, case):
+    checks[case].result()

@@ -1,13 +1,18 @@
 """Lookups read only what their layout lets them, and scans only the columns that they need."""
 
 import re
+from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tallyhouse import bank, staff
+from tallyhouse.bank import lookups
 from tallyhouse.sources.layout import clustered, read_bucketed
-from tallyhouse.sources.store import Store
-from tests.support.compare import plan_of
-from tests.support.tables import read_rows
+from tallyhouse.sources.store import Store, read_table
+from tests.support.compare import plan_of, rows_of
+from tests.support.scenarios import START, account
+from tests.support.tables import read_rows, write_tables
 
 
 def test_one_day_is_read_from_its_own_folder(spark, sample_dir):
@@ -18,6 +23,63 @@ def test_only_active_accounts_are_read(spark, sample_dir):
     assert re.search(r"PartitionFilters: .*is_open", plan_of(bank.active_account_lookup(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "job, table, copy, search, pushed",
+    [
+        (
+            bank.ledger_day_layout,
+            "bank_transactions",
+            "ledger_by_day",
+            lambda rows: lookups.day_transactions(rows, date(2025, 6, 24), "fee"),
+            "EqualTo(type,fee)",
+        ),
+        (
+            bank.account_pair_lookup,
+            "bank_transactions",
+            "ledger_by_pair",
+            lambda rows: lookups.pair_transactions(rows, 5, 6),
+            "EqualTo(to_account_id,6)",
+        ),
+        (
+            bank.active_account_lookup,
+            "bank_accounts",
+            "accounts_by_number",
+            lambda rows: lookups.active_accounts(rows, "N1"),
+            "EqualTo(account_number,N1)",
+        ),
+        (
+            bank.customer_email_lookup,
+            "bank_customers",
+            "customers_by_email",
+            lambda rows: lookups.customers_with_email(rows, "ӘN@example.test"),
+            "EqualTo(email_key,әn@example.test)",
+        ),
+    ],
+)
+def test_a_search_finds_the_same_row_in_table_and_copy(spark, tmp_path, output_dir, job, table, copy, search, pushed):
+    data_dir = write_tables(
+        tmp_path,
+        bank_transactions=[
+            {"transaction_id": 1, "from_account_id": 5, "to_account_id": 6, "type": "fee", "created_at": START},
+            {"transaction_id": 2, "from_account_id": 6, "to_account_id": 5, "type": "fee"},
+        ],
+        bank_accounts=[account(1, 0), account(2, 0, account_number="N1", is_active=None)],
+        bank_customers=[{"customer_id": 1, "email": "әn@Example.test"}, {"customer_id": 2}],
+    )
+    job(spark, data_dir, output_dir)
+    in_table, in_copy = (search(Store(spark, output_dir).read(name)) for name in (table, copy))
+    assert rows_of(in_table) == rows_of(in_copy) and [row[0] for row in rows_of(in_copy)] == [1]
+    assert pushed in plan_of(in_copy)
+
+
+def test_audit_entries_narrow_a_search_without_changing_it(spark, tmp_path):
+    pattern = '{"id": 9007199254740993, "on": true, "note": "x", "gone": null}'
+    payloads = [pattern, pattern.replace("993", "992"), pattern.replace("true", '"true"'), "{}"]
+    data_dir = write_tables(tmp_path, audit_log=[{"log_id": n, "new_values": text} for n, text in enumerate(payloads)])
+    log, entries = read_table(spark, data_dir, "audit_log"), bank.audit_key_value_table(spark, data_dir)
+    assert rows_of(lookups.audit_rows_containing(log, pattern, entries).select("log_id")) == [(0,)]
+
+
 def test_a_stored_key_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(hire_year,2020)" in plan_of(staff.hiring_cohorts(spark, sample_dir))
 

@@ -163,6 +163,11 @@ def test_each_check_in_its_order_and_a_later_run_with_more_requests(spark, tmp_p
     assert json.loads(audit[9]) == {"today_total": 2_000_000, "current": 0.01, "limit": 2_000_000}
     assert json.loads(audit[10]) == {"transaction_id": 2, "from": 1, "to": 2, "amount": 1_000}
 
+    next_dir = str(tmp_path / "next")
+    assert rows_of(bank.process_transfers(spark, output_dir, next_dir)) == result
+    assert bank.process_salary_batches(spark, output_dir, next_dir).isEmpty()
+    assert Store(spark, next_dir).version == 0
+
 
 def test_strict_rules_and_converted_legs(spark, tmp_path, output_dir):
     requests = [
