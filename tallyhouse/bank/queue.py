@@ -76,8 +76,11 @@ def settle_requests(
 
 
 def _steps(payments: DataFrame) -> DataFrame:
-    """A refused line still takes its turn, to learn whether its batch ran, and so does a transfer without
-    a rate, because lacking funds outranks that. Neither moves any money."""
+    """The payments as steps to settle.
+
+    A refused line still takes its turn, to learn whether its batch ran, and so does a transfer without a
+    rate, because lacking funds outranks that. Neither moves any money.
+    """
     is_tried = F.col("refusal").isNull()
     can_move = is_tried & ~is_true("lacks_rate")
     return payments.where(is_tried | (F.col("line_no") > 0)).select(
@@ -89,20 +92,25 @@ def _steps(payments: DataFrame) -> DataFrame:
     )
 
 
-def _journal_rows(payments: DataFrame, store: Store) -> DataFrame:
-    """Settle the payments. Each success gets a ``transaction_id`` and each attempt a ``log_id``, in queue order."""
+def _settle_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFrame, Settlement]:
+    """The payments with their final credits, and their settlement."""
     payments, found = materialize_measured(
         payments, lines=F.count_if(F.col("line_no") > 0), half_cents=F.count_if("is_half_cent")
     )
     settlement = settle(_steps(payments) if found["lines"] else _steps(payments).drop("line_no"))
     # Each repeat puts the earliest wrongly rounded credit right for good, so this ends.
     while found["half_cents"]:
-        wrong = half_cent_corrections(payments, settlement.credits(), store.read("bank_accounts"))
+        wrong = half_cent_corrections(payments, settlement.credits(), accounts)
         if wrong.isEmpty():
             break
         payments = materialize(update_by_key(payments, wrong, ["seq", "line_no"]))
         settlement = settle(_steps(payments))
+    return payments, settlement
 
+
+def _journal_rows(payments: DataFrame, store: Store) -> DataFrame:
+    """Settle the payments. Each success gets a ``transaction_id`` and each attempt a ``log_id``, in queue order."""
+    payments, settlement = _settle_payments(payments, store.read("bank_accounts"))
     takes_id = {
         "transaction_id": F.col("outcome") == SUCCESS,
         "log_id": (F.col("kind") != SALARY_BATCH) & (F.col("outcome") != outcomes.NO_PAYEE),

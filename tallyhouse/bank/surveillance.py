@@ -26,8 +26,11 @@ _CLOSED_HOUR = timedelta(hours=1, microseconds=1)
 
 @dataclass(frozen=True)
 class Thresholds:
-    """A transaction is large above ``large_kzt``, frequent if its account sent more than ``per_hour`` in the
-    hour up to it, and rapid if the account sent another less than ``rapid_seconds`` before or at once."""
+    """Where suspicion begins.
+
+    A transaction is large above ``large_kzt``, frequent if its account sent more than ``per_hour`` in the
+    hour up to it, and rapid if the account sent another less than ``rapid_seconds`` before or at once.
+    """
 
     large_kzt: int = 5_000_000
     per_hour: int = 10

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import outcomes
 from tallyhouse.bank.accounts import by_number, post, with_parties, with_receiver, with_sender
+from tallyhouse.bank.lookups import with_day
 from tallyhouse.bank.rates import with_rate
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import TOTAL, cents, total
 from tallyhouse.operators.changes import with_new_ids
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, within_range
 from tallyhouse.operators.replay import ACCEPTED
 from tallyhouse.operators.settlement import VERDICTS, settle
 from tallyhouse.plans.lineage import materialize, scratch_scope
@@ -56,11 +57,9 @@ def with_limit_rule(transfers: DataFrame, ledger: DataFrame, requests: DataFrame
 
     Only the part of the ledger that lies within the dates of ``requests`` is read.
     """
-    start = requests.select(day_of(F.min("requested_at")).cast("timestamp_ntz")).scalar()
-    end = requests.select(F.date_add(day_of(F.max("requested_at")), 1).cast("timestamp_ntz")).scalar()
     sent = (
-        ledger.where((F.col("created_at") >= start) & (F.col("created_at") < end))
-        .groupBy(F.col("from_account_id").alias("source_id"), day_of("created_at").alias("day"))
+        within_range(with_day(ledger), requests.select(day_of("requested_at").alias("day")), "day")
+        .groupBy(F.col("from_account_id").alias("source_id"), "day")
         .agg(total("amount_kzt").alias("day_total"))
     )
     value, day_total = F.col("amount") * F.col("rate"), or_zero("day_total")

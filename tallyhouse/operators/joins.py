@@ -81,9 +81,14 @@ def lookup_valid(rows: DataFrame, periods: DataFrame, key: str, at: str, tiebrea
 
 
 def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of a large table that a few rows could match in a column; the scan skips the other files."""
-    lowest, highest = (rows.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return table.where(F.col(column).between(lowest, highest) | F.col(column).isNull())
+    """The part of a large table that ``rows`` could match in a column; the scan skips the other files.
+
+    Only literal bounds reach the scan, so they are fetched now, as text so that no time zone shifts them.
+    """
+    key = F.col(column)
+    *bounds, has_null = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.bool_or(key.isNull())).first()
+    in_range = key.between(*[F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds])
+    return table.where(in_range | key.isNull() if has_null else in_range)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

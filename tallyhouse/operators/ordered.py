@@ -89,35 +89,40 @@ class Slices:
         cuts = picked.select("cut.group", F.to_json("cut", _EXACT_TIMES)).collect()
 
         large = {name for name, count in Counter(name for name, _ in cuts).items() if count > 1}
-        kept = [text for name, text in cuts if name in large]
         self.is_large = group.isin(sorted(large))
-        self._cut_count = len(kept)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(kept)}]"), ArrayType(position_type), _EXACT_TIMES))
+        kept = [text for name, text in cuts if name in large]
+        # The levels of a binary search tree: the middle cut, then the middles of both halves, and so on.
+        levels = [kept[2**height - 1 :: 2 ** (height + 1)] for height in reversed(range(len(kept).bit_length()))]
+        self._levels = [
+            F.from_json(F.lit(f"[{','.join(level)}]"), ArrayType(position_type), _EXACT_TIMES) for level in levels
+        ]
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice: the number of cut points up to it, or 0 in a small group.
 
-        The binary search sets one bit per projection, which Spark compiles; a lambda would be interpreted.
+        Each level of the search is a projection, which Spark compiles; a lambda would be interpreted.
         """
         rows = rows.withColumns({"_position": F.when(self.is_large, self._position), name: F.lit(0)})
-        passed = F.col(name)
-        for bit in reversed(range(self._cut_count.bit_length())):
-            is_beyond = F.col("_position") >= F.get(self._cuts, passed.bitwiseOR(2**bit - 1))
-            rows = rows.withColumn(name, F.when(is_beyond, passed.bitwiseOR(2**bit)).otherwise(passed))
-        return rows.drop("_position")
+        left = F.shiftleft(name, 1)
+        for level in self._levels:
+            goes_right = F.col("_position") >= F.get(level, name)
+            rows = rows.withColumn(name, F.when(goes_right, left.bitwiseOR(1)).otherwise(left))
+        # The optimizer traces join keys back through projections, tripling this one at each level. A
+        # generator of a single value stops it.
+        return rows.withColumn(name, F.explode(F.array(name))).drop("_position")
 
     def accumulate(self, rows: DataFrame, totals: Mapping[str, Running], inclusive: bool = True) -> DataFrame:
         """Add running totals per group, up to each row or, unless ``inclusive``, up to the row before.
 
         A total is null until it has met a value.
         """
-        parts = [*self.keys, _SLICE] if self._cut_count else self.keys
+        parts = [*self.keys, _SLICE] if self._levels else self.keys
         in_order = Window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         inside = {
             name: running.aggregate(running.value).over(in_order.partitionBy(*parts, *running.within))
             for name, running in totals.items()
         }
-        if not self._cut_count:
+        if not self._levels:
             return rows.withColumns(inside)
         merged = {}
         for name, running in totals.items():

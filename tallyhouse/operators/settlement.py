@@ -7,7 +7,7 @@ how much the open ones still could. It then decides what it can in one of three
 * By bounds: steps that pass in the worst case or fail in the best. This settles most of a queue,
   including well-funded accounts of any size, in the first pass.
 * By account: an account's leading steps that wait for nobody else's money are replayed in order.
-* Earliest first: the front of what is left depends on nothing open, and is replayed in order.
+* Front first: if that gets nowhere, the earliest steps, which depend on no others, are settled on their own.
 
 Decided steps leave the working set, so passes get cheaper. No replay takes more than ``replay_rows`` steps
 into one group; the rest wait for a later pass.
@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ from tallyhouse.plans.lineage import materialize, materialize_measured
 
 REPLAY_ROWS = 250_000
 MAX_PASSES = 1_000
+# A pass should decide one open step in this many. That keeps the work near linear even for one long chain.
+MIN_PROGRESS = 16
 
 QUEUE_ORDER = ["requested_at", "seq", "line_no"]
 REFUSALS = (NO_FUNDS, OVER_LIMIT)
@@ -58,6 +61,8 @@ _OPTIONAL = {
     "spend": _NOTHING,
     "funds_margin": _NO_RULE,
     "limit_margin": _NO_RULE,
+    "moved_before": _NOTHING,
+    "spent_before": _NOTHING,
 }
 _POSITION = ["moved_before", "spent_before"]
 _DETAILS = ["source_id", "target_id", "debit", "credit", "spend", "funds_margin", "limit_margin", *_POSITION]
@@ -66,8 +71,11 @@ _STEP = [*QUEUE_ORDER, "day", *_DETAILS]
 
 @dataclass(frozen=True)
 class Settlement:
-    """The decided steps. A step's position is its account's net ``moved_before`` and that day's
-    ``spent_before`` when its turn came; ``unplaced`` lists the verdicts given without knowing it exactly."""
+    """The decided steps.
+
+    A step's position is its account's net ``moved_before`` and that day's ``spent_before`` when its turn came.
+    Bounds can decide a step without placing it exactly; ``unplaced`` lists the verdicts for which they did.
+    """
 
     steps: DataFrame
     slices: Slices
@@ -96,15 +104,15 @@ class Settlement:
 def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = MAX_PASSES) -> Settlement:
     """Decide every step, or raise ``NotConverged``. Columns for rules that do not apply may be omitted."""
     added = {name: F.expr(sql) for name, sql in _OPTIONAL.items() if name not in steps.columns}
-    added |= dict.fromkeys(_POSITION, F.expr(_NOTHING))
     working = steps.withColumns({**added, "day": day_of("requested_at"), "verdict": F.lit(None).cast("string")})
     slices = Slices(_legs(working), ["account_id"], [*QUEUE_ORDER, "is_credit"])
 
     verdict = F.col("verdict")
     measures = {name: F.count_if((verdict == name) & ~F.col("is_placed")) for name in VERDICTS}
+    by_account = partial(_replay_by_account, replay_rows=replay_rows)
     decide, decided, unplaced = _accept_by_bounds, [], set()
     for _ in range(max_passes):
-        judged = decide(working, slices, replay_rows).select(*_STEP, "verdict", "is_placed")
+        judged = decide(working, slices).select(*_STEP, "verdict", "is_placed")
         judged, counts = materialize_measured(
             _follow_first_line(judged) if "line_no" in steps.columns and decide is not _replay_rest else judged,
             open=F.count_if(verdict.isNull()),
@@ -116,16 +124,17 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
         if not counts["open"]:
             return Settlement(union_all(decided), slices, frozenset(unplaced))
         working = judged.where(verdict.isNull() | (verdict == ACCEPTED))
+        front_rows = max(replay_rows, counts["open"] // MIN_PROGRESS)
         if counts["open"] <= replay_rows:
             decide = _replay_rest
-        elif decide is _replay_by_account and counts["decided"] < replay_rows:
-            decide = _replay_earliest
+        elif decide is by_account and counts["decided"] < front_rows:
+            decide = partial(_settle_front, front_rows=front_rows, replay_rows=replay_rows)
         else:
-            decide = _replay_by_account
+            decide = by_account
     raise NotConverged(f"the queue still has undecided steps after {max_passes} passes")
 
 
-def _accept_by_bounds(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+def _accept_by_bounds(working: DataFrame, slices: Slices) -> DataFrame:
     """The first pass. A refusal waits until its position is known, which saves working that out afterwards."""
     judged = _by_bounds(_open_steps(working, slices, _bounds()))
     return judged.withColumn("verdict", F.when((F.col("verdict") == ACCEPTED) | F.col("is_placed"), F.col("verdict")))
@@ -142,13 +151,15 @@ def _replay_by_account(working: DataFrame, slices: Slices, replay_rows: int) ->
     return union_all([_replay(steps.where(is_ready), F.col("source_id")), _by_bounds(steps.where(~is_ready))])
 
 
-def _replay_earliest(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+def _settle_front(working: DataFrame, slices: Slices, front_rows: int, replay_rows: int) -> DataFrame:
     steps = numbered(materialize(_open_steps(working, slices, _bounds())), "place", QUEUE_ORDER)
-    is_ready = F.col("place") <= replay_rows
-    return union_all([_replay(steps.where(is_ready), F.lit(0)), _by_bounds(steps.where(~is_ready))])
+    in_front = F.col("place") <= front_rows
+    front = steps.where(in_front)
+    front = _replay(front, F.lit(0)) if front_rows <= replay_rows else settle(materialize(front), replay_rows).steps
+    return union_all([front, _by_bounds(steps.where(~in_front))])
 
 
-def _replay_rest(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+def _replay_rest(working: DataFrame, slices: Slices) -> DataFrame:
     """The last pass, taken only once the open steps are known to number at most ``replay_rows``."""
     return _replay(_open_steps(working, slices, {}), F.lit(0))
 

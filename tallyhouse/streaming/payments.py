@@ -12,6 +12,7 @@ from tallyhouse.bank.outcomes import SALARY_BATCH, TRANSFER
 from tallyhouse.bank.queue import JOURNAL, settle_requests
 from tallyhouse.errors import OutOfOrder
 from tallyhouse.functions import documents
+from tallyhouse.functions.dates import local_time
 from tallyhouse.operators.changes import unseen
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.sources.extracts import stream_extract
@@ -53,14 +54,19 @@ def stream_request_intake(
     return union_all(map(store.read, ROUTES)).select("seq", "route", "payment_count", "source_account_id")
 
 
+def _has_overtaken(journal: DataFrame, transfers: DataFrame) -> bool:
+    """Whether a settled request belongs after one of the transfers that are still to be settled."""
+    first = unseen(journal, transfers, "seq").orderBy("requested_at", "seq").first()
+    if first is None:
+        return False
+    at, first_at = F.col("requested_at"), local_time(first.requested_at)
+    return not journal.where((at > first_at) | ((at == first_at) & (F.col("seq") > first.seq))).isEmpty()
+
+
 def _settle_batch(store: Store, batch: DataFrame, settle_late: bool) -> None:
     transfers = batch.where(F.col("kind") == TRANSFER)
-    if JOURNAL in store.tables and not settle_late:
-        journal, place = store.read(JOURNAL), F.struct("requested_at", "seq")
-        fresh = unseen(journal, transfers, "seq")
-        overtaken = journal.where(F.col("requested_at") >= fresh.select(F.min("requested_at")).scalar())
-        if not overtaken.where(place > fresh.select(F.min(place)).scalar()).isEmpty():
-            raise OutOfOrder("a transfer arrived after later ones were settled; set settle_late to accept it")
+    if store.has(JOURNAL) and not settle_late and _has_overtaken(store.read(JOURNAL), transfers):
+        raise OutOfOrder("a transfer arrived after later ones were settled; set settle_late to accept it")
     settle_requests(store, transfers, [TRANSFER])
 
 

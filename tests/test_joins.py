@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tallyhouse.operators.joins import lookup, lookup_full, lookup_valid, within_range
+from tallyhouse.plans.lineage import materialize
 from tests.support.compare import plan_of, rows_of
 from tests.support.scenarios import START
 
@@ -79,6 +80,8 @@ def test_the_valid_period_is_the_latest_to_start(spark):
     assert rows_of(found) == [(*row, *valid(*row[1:])) for row in rows]
 
 
-def test_a_range_keeps_every_row_that_could_match(sides):
+def test_a_range_reaches_the_scan_and_keeps_every_row_that_could_match(sides):
     rows, table = sides
-    assert rows_of(within_range(table, rows, "key")) == [(None, "z"), (1, "x")]
+    narrowed = within_range(materialize(table), rows, "key")
+    assert rows_of(narrowed) == [(None, "z"), (1, "x")]
+    assert "GreaterThanOrEqual(key,1),LessThanOrEqual(key,2)" in plan_of(narrowed)

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse import bank, staff
 from tallyhouse.bank import lookups
+from tallyhouse.bank.transfers import TransferPolicy, transfer_payments
 from tallyhouse.sources.layout import clustered, read_bucketed
 from tallyhouse.sources.store import Store, read_table
 from tests.support.compare import plan_of, rows_of
@@ -84,6 +85,12 @@ def test_a_stored_key_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(hire_year,2020)" in plan_of(staff.hiring_cohorts(spark, sample_dir))
 
 
+def test_settlement_reads_only_the_ledger_days_of_its_requests(spark, sample_dir, output_dir):
+    store = Store(spark, output_dir, sample_dir)
+    plan = plan_of(transfer_payments(store.read("payment_requests"), store, TransferPolicy()))
+    assert "GreaterThanOrEqual(created_at,2025-06-2" in plan and "LessThan(created_at,2025-07-01" in plan
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir):
     plan = plan_of(bank.daily_transaction_report(spark, sample_dir))
     assert "ReadSchema: struct<amount_kzt:decimal(18,2),type:string,created_at:timestamp_ntz>" in plan

@@ -46,6 +46,12 @@ def test_running_totals_equal_a_window(events, inclusive):
     assert rows_of(found) == rows_of(events.select("*", *plain, F.sum("value").over(frame.partitionBy("key", "at"))))
 
 
+def test_the_greatest_number_of_slices_over_many_large_groups(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.ordered.MAX_SLICE_ROWS", 10)
+    rows = spark.range(300_000).selectExpr("id", "id % 300 AS key")
+    assert numbered(rows, "number", ["id"], ["key"]).where("number = id DIV 300 + 1").count() == 300_000
+
+
 def test_no_slice_holds_much_of_a_hot_key(events):
     sliced = Slices(events, ["key"], ["at", "id"]).assign(events, "slice")
     assert max(Counter(sliced.select("key", "slice").collect()).values()) < events.count() / 10

@@ -76,6 +76,12 @@ def test_a_long_chain_stands_or_falls_with_its_first_link(spark, first_balance):
     assert settled(spark, steps, max_passes=2) == one_by_one(steps)
 
 
+def test_a_chain_too_long_to_replay_is_settled_from_the_front(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.settlement.MIN_PROGRESS", 2)
+    steps = [step(seq, seq % 2, 1 - seq % 2, 51 if seq % 37 == 36 else 50, 0 if seq % 2 else 50) for seq in range(120)]
+    assert settled(spark, steps, replay_rows=55) == one_by_one(steps)
+
+
 def test_a_well_funded_hot_account_needs_no_replay(spark):
     steps = [step(seq, 1, seq % 7 + 2, 10, 10_000) for seq in range(600)]
     assert settled(spark, steps, max_passes=1) == one_by_one(steps)
