@@ -41,7 +41,10 @@ def stream_extract(
     bytes_per_batch: int | None = STREAM_BATCH_BYTES,
 ) -> DataFrame:
     """A table's files as a stream, oldest first, in batches limited by file count or else by size."""
-    reader = spark.readStream.schema(schema_of(table))
+    if not files.exists(spark, extract_path(data_dir, table)):
+        raise FileNotFoundError(extract_path(data_dir, table))
+    # By default Spark would silently pass over a file that turns up more than a week late.
+    reader = spark.readStream.schema(schema_of(table)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     elif bytes_per_batch:

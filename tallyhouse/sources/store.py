@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConcurrentWrite
 from tallyhouse.operators.columns import conform, widened
+from tallyhouse.operators.constraints import Tables
 from tallyhouse.plans.actions import run_together
 from tallyhouse.plans.lineage import new_folder
 from tallyhouse.sources import files
@@ -35,13 +36,16 @@ class Store:
     abandon uncommitted writes, open the store again.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, input_dir: str | None = None, version: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, input_dir: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = root
         self.version = _latest_version(spark, root) if version is None else version
         saved = json.loads(files.read_text(spark, _version_file(root, self.version))) if self.version else {}
+        input_dir = input_dir and files.qualified(spark, input_dir)
+        if input_dir == files.qualified(spark, root):
+            if not self.version:
+                raise ValueError(f"{root} holds input files, so the output must go to another folder")
+            input_dir = None
         self.input_dir: str | None = input_dir or saved.get("input_dir")
         self.tables: dict[str, dict] = saved.get("tables", {})
         self.steps: dict[str, int] = saved.get("steps", {})
@@ -135,9 +139,7 @@ class Store:
             rows = self._scan(StructType.fromJson(table["schema"]), table["folders"])
         table["folders"] = [self._write(name, rows)]
 
-    def write(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
-    ) -> None:
+    def write(self, replace: Tables | None = None, append: Tables | None = None) -> None:
         """Replace and append to several tables concurrently."""
         writes = [partial(self.replace, name, rows) for name, rows in (replace or {}).items()]
         writes += [partial(self.append, name, rows) for name, rows in (append or {}).items()]
@@ -186,7 +188,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_extract(spark, data_dir, name) for name in names]
 
 
-def read_verified_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def read_verified_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Tables:
     """Tables by name, once all input files are known to match their declared schema."""
     if _is_store(spark, data_dir):
         return dict(zip(names, read_tables(spark, data_dir, *names)))

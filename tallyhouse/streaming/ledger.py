@@ -72,9 +72,9 @@ def stream_daily_limit_usage(
 
 
 def _update_alerts(store: Store, batch: DataFrame) -> None:
-    """Judge the new rows, and judge again the stored rows that they precede by up to an hour.
+    """Flag the new rows, and flag anew the stored rows that they precede by up to an hour.
 
-    Those lie in the same clock hour of the account or the next, and judging them needs the hour before as
+    Those lie in the same clock hour of the account or the next, and flagging them needs the hour before as
     well. A new row can only raise flags, so no alert ever has to be withdrawn.
     """
     arrivals = batch.select(*WATCHED_COLUMNS, hour_start("created_at").alias("hour"))

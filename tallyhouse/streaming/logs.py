@@ -18,7 +18,7 @@ AUDIT_ARCHIVE = "audit_by_date"
 
 
 def _update_change_feed(store: Store, batch: DataFrame) -> None:
-    """Judge every transaction that the batch touches from all of its statements so far.
+    """Work out every transaction that the batch touches from all of its statements so far.
 
     A late rollback or savepoint can overturn changes that were released, so those are marked withdrawn.
     """

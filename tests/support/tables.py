@@ -66,10 +66,12 @@ def add_file(data_dir: str | Path, table: str, rows: Sequence[dict]) -> None:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     earlier = list(folder.iterdir())
-    path = folder / f"part-{len(earlier):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), path)
-    modified = max((file.stat().st_mtime for file in earlier), default=path.stat().st_mtime - 3600) + 1
-    os.utime(path, (modified, modified))
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    draft = folder / ".draft"
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), draft)
+    modified = max((file.stat().st_mtime for file in earlier), default=draft.stat().st_mtime - 3600) + 1
+    os.utime(draft, (modified, modified))
+    draft.rename(folder / f"part-{len(earlier):03d}.parquet")
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:

@@ -4,9 +4,13 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.errors import NotConverged
+from tallyhouse.operators.replay import replay_lanes
 from tallyhouse.operators.settlement import VERDICTS, settle
 from tallyhouse.plans.lineage import materialize
 from tests.support.compare import rows_of
@@ -59,6 +63,23 @@ def contested_steps(count):
     return steps
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    moves=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3), st.integers(-20, 150)), min_size=1, max_size=40),
+    batch_rows=st.integers(1, 10),
+)
+def test_a_replay_carries_its_state_across_arrow_batches(moves, batch_rows):
+    steps = [step(place // 2, *move, 100, 200, place % 2) for place, move in enumerate(moves)]
+    names = [field.split()[0] for field in SCHEMA.split(",")]
+    rows = [dict(zip(names, row), lane=0, day=row[0].date(), verdict="") for row in steps]
+    table = pa.Table.from_pylist(rows)
+    for name in ("moved_before", "spent_before"):
+        table = table.append_column(name, pa.array([0] * len(rows), pa.decimal128(38, 2)))
+    replayed = pa.Table.from_batches(replay_lanes(iter(table.to_batches(batch_rows))))
+    found = replayed.select(["seq", "line_no", "verdict", "moved_before", "spent_before"]).to_pylist()
+    assert [tuple(row.values()) for row in found] == one_by_one(steps)
+
+
 def test_a_refused_debit_uses_no_funds(spark):
     steps = [step(seq, 1, None, amount, 100) for seq, amount in enumerate([80, 30, 20])]
     assert [row[2] for row in settled(spark, steps)] == ["accepted", "no_funds", "accepted"]

@@ -51,6 +51,14 @@ def test_appending_to_an_input_table_copies_nothing(spark, sample_dir, output_di
     assert read_table(spark, output_dir, "projects").count() == len(read_rows(sample_dir, "projects"))
 
 
+def test_a_store_can_be_changed_in_place_but_input_files_cannot(spark, sample_dir, output_dir):
+    Store(spark, output_dir, sample_dir).commit()
+    Store(spark, output_dir, f"{output_dir}/").commit()
+    assert read_table(spark, output_dir, "projects").count() == len(read_rows(sample_dir, "projects"))
+    with pytest.raises(ValueError, match="another folder"):
+        Store(spark, sample_dir, sample_dir)
+
+
 def test_later_inserts_take_recorded_defaults(spark, store):
     store.replace("people", add_column(spark.range(1), "status", "string", default="'new'"))
     store.commit()

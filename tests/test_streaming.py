@@ -1,6 +1,9 @@
 """Streams give their batch results whatever the arrival order, batch boundaries and stops."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -91,7 +94,39 @@ def test_an_overtaken_transfer_stops_the_stream_unless_allowed(spark, tmp_path,
     assert rows_of(result) == [(1, "A004"), (2, "SUCCESS")]
 
 
-def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
+def test_a_file_counts_however_old_it_is(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, bank_transactions=[{"transaction_id": 1}])
+    streaming.stream_daily_totals(spark, data_dir, output_dir)
+    add_file(data_dir, "bank_transactions", [{"transaction_id": 2}])
+    os.utime(max(Path(data_dir, "bank_transactions.parquet").iterdir()), (1e9, 1e9))
+    assert rows_of(streaming.stream_daily_totals(spark, data_dir, output_dir)) == [(None, None, 2, None, None)]
+
+
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, bank_transactions=[{"transaction_id": 1}])
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while Store(spark, output_dir).version < version:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_daily_totals, spark, data_dir, output_dir, poll_seconds=1)
+        try:
+            wait_for_version(1)
+            add_file(data_dir, "bank_transactions", [{"transaction_id": 2}])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().first().tx_count == 2
+
+
+def test_a_stream_needs_its_folder_but_no_files(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        streaming.stream_daily_totals(spark, str(tmp_path))
     Path(tmp_path, "bank_transactions.parquet").mkdir()
     assert streaming.stream_daily_totals(spark, str(tmp_path)).isEmpty()
 
