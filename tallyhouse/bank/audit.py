@@ -123,22 +123,22 @@ def merge_logged_changes(customers: DataFrame, log: DataFrame) -> DataFrame:
         return F.col(position).isNotNull() & ~is_true(F.col(position) < F.col("deleted_at"))
 
     is_kept = F.col("existed") & F.col("deleted_at").isNull()
-    merged = [
-        F.when(after_delete(f"last.{name}.log_id"), F.col(f"last.{name}.value")).when(is_kept, F.col(name)).alias(name)
-        for name in MERGED_FIELDS
-    ]
+    merged = {name: F.when(is_kept, F.col(name)) for name in customers.columns if name != "customer_id"}
+    for name in MERGED_FIELDS:
+        merged[name] = F.when(after_delete(f"last.{name}.log_id"), F.col(f"last.{name}.value")).otherwise(merged[name])
     return (
         customers.withColumn("existed", F.lit(True))
         .join(changes, "customer_id", "full")
         .where(is_kept | after_delete("written_at"))
-        .select("customer_id", *merged)
+        .withColumns(merged)
+        .select(*customers.columns)
     )
 
 
 def merge_customer_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the logged changes into the customers' status, e-mail and phone, and store the result."""
+    """Merge the logged changes into the customers' status, e-mail and phone, as a new version of the table."""
     store = open_store(spark, data_dir, output_dir)
     merged = merge_logged_changes(store.read("bank_customers"), store.read("audit_log"))
-    stored = store.replace("customer_contacts", merged)
+    stored = store.replace("bank_customers", merged)
     store.commit()
-    return stored
+    return stored.select("customer_id", *MERGED_FIELDS)

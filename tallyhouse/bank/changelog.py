@@ -53,14 +53,14 @@ def committed_changes(log: DataFrame) -> DataFrame:
     return surviving.select("seq", "txn_id", "op", "account_id", "amount", "commit_seq")
 
 
-def apply_changes(balances: DataFrame, changes: DataFrame) -> DataFrame:
-    """The ``account_id`` and ``balance`` that remain after the changes are applied in ``seq`` order.
+def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The accounts after the changes are applied in ``seq`` order. An inserted one has only id and balance.
 
     No account's history is walked. Its last life begins with its first insert after its last delete, and
     its balance is the last value set in that life plus the amounts added since.
     """
     op, seq = F.col("op"), F.col("seq")
-    opening = balances.select(
+    opening = accounts.select(
         "account_id", F.col("balance").alias("amount"), F.lit("insert").alias("op"), F.lit(_BEFORE_ALL).alias("seq")
     )
     value_set = F.struct("seq", "amount")
@@ -71,7 +71,7 @@ def apply_changes(balances: DataFrame, changes: DataFrame) -> DataFrame:
         lookup(union_all([opening, changes.where(op == "insert")]), latest, "account_id")
         .where(F.col("account_id").isNotNull() & ~is_true(seq < F.col("deleted_at")))
         .groupBy("account_id")
-        .agg(F.greatest(F.min(value_set), F.max("set")).alias("anchor"))
+        .agg(F.greatest(F.min(value_set), F.max("set")).alias("anchor"), F.min(seq).alias("inserted_at"))
     )
     added = (
         lookup(changes.where(op == "add"), anchors, "account_id", "inner")
@@ -80,7 +80,14 @@ def apply_changes(balances: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.sum("amount").alias("added"), F.bool_or(F.isnull("amount")).alias("is_unknown"))
     )
     balance = F.when(~is_true("is_unknown"), F.col("anchor.amount") + or_zero("added"))
-    return anchors.join(added, "account_id", "left").select("account_id", balance.cast(TOTAL).alias("balance"))
+    details = [name for name in accounts.columns if name not in ("account_id", "balance")]
+    kept = {name: F.when(F.col("inserted_at") == _BEFORE_ALL, F.col(name)) for name in details}
+    return (
+        anchors.join(added, "account_id", "left")
+        .join(accounts, "account_id", "left")
+        .withColumns({**kept, "balance": balance.cast(TOTAL)})
+        .select(*accounts.columns)
+    )
 
 
 def apply_committed_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,6 +96,6 @@ def apply_committed_changes(spark: SparkSession, data_dir: str, output_dir: str
     if not store.is_done("apply_committed_changes"):
         with scratch_scope(spark):
             changes = materialize(committed_changes(store.read("change_log")))
-            store.replace("account_balances", apply_changes(store.read("bank_accounts"), changes))
+            store.replace("bank_accounts", apply_changes(store.read("bank_accounts"), changes))
         store.commit("apply_committed_changes")
-    return store.read("account_balances")
+    return store.read("bank_accounts").select("account_id", "balance")

@@ -62,18 +62,6 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the accounts that send more than ``share`` of all transactions.
-
-    A frequent-items sketch names the candidates and a second scan counts only those, so nothing is
-    shuffled per account and the reported counts are exact.
-    """
-    senders = read_table(spark, data_dir, "bank_transactions").select("from_account_id").dropna()
-    sender = F.col("from_account_id")
-    candidate = F.when(sender.isin(frequent_values(senders, "from_account_id", share)), sender)
-    counts = senders.groupBy(candidate.alias("account_id")).agg(F.count("*").alias("estimated_count"))
-    listed = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_count").alias("rows"))
-    return (
-        listed.select(F.inline("counts"), "rows")
-        .where(F.col("account_id").isNotNull() & (F.col("estimated_count") > share * F.col("rows")))
-        .drop("rows")
-    )
+    """Find the accounts that send more than ``share`` of all transactions, without counting every sender."""
+    ledger = read_table(spark, data_dir, "bank_transactions")
+    return frequent_values(ledger, "from_account_id", share).toDF("account_id", "estimated_count")

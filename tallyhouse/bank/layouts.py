@@ -16,7 +16,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.profiles import require_same_rows
 from tallyhouse.plans.actions import run_together
-from tallyhouse.sources.layout import clustered, read_bucketed, storage_summary, write_bucketed
+from tallyhouse.sources.layout import bucket_count, clustered, read_bucketed, storage_summary, write_bucketed
 from tallyhouse.sources.schemas import BANK_TABLES
 from tallyhouse.sources.store import open_store, read_tables
 
@@ -90,10 +90,10 @@ def account_bucket_layout(
 ) -> DataFrame:
     """Store accounts and ledger in matching hash buckets, and sum what each account sent from them.
 
-    By default there are as many buckets as shuffle partitions.
+    By default the number of buckets grows with the ledger.
     """
     store = open_store(spark, data_dir, output_dir)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or bucket_count(store.read("bank_transactions"))
     layouts = [
         ("account_buckets", store.read("bank_accounts"), "account_id"),
         ("ledger_buckets", store.read("bank_transactions"), "from_account_id"),

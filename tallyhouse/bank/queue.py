@@ -24,7 +24,7 @@ from tallyhouse.functions import is_true, or_zero
 from tallyhouse.operators import replay
 from tallyhouse.operators.changes import highest_id, unseen, update_by_key
 from tallyhouse.operators.columns import conform
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import union_all, within_range
 from tallyhouse.operators.ordered import Running, Slices
 from tallyhouse.operators.settlement import QUEUE_ORDER, REFUSALS, Settlement, settle
 from tallyhouse.plans.actions import run_together
@@ -217,7 +217,7 @@ def transfer_audit_trail(spark: SparkSession, data_dir: str, output_dir: str | N
     store = open_store(spark, data_dir, output_dir)
     _run_queue(store, [TRANSFER])
     settled = store.read(JOURNAL).where(F.col("kind") == TRANSFER).select("log_id", "seq", "outcome")
-    return settled.join(store.read("audit_log"), "log_id")
+    return settled.join(within_range(store.read("audit_log"), settled, "log_id"), "log_id")
 
 
 def process_salary_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -71,16 +71,11 @@ def salary_totals(ledger: DataFrame) -> DataFrame:
 
 _LEDGER = ("bank_transactions",)
 BALANCE_SUMMARY = MaterializedView(
-    "customer_balance_summary",
-    customer_balances,
-    ("bank_customers", "bank_accounts", "exchange_rates"),
-    ("customer_id",),
-)
-DAILY_REPORT = MaterializedView("daily_transaction_report", daily_volumes, _LEDGER, ("day", "type"))
-ACTIVITY_REPORT = MaterializedView("suspicious_activity", activity_report, _LEDGER, ("transaction_id",))
-SALARY_SUMMARY = MaterializedView(
-    "salary_batch_summary", salary_totals, _LEDGER, ("pay_date", "company_account_id")
+    "customer_balance_summary", customer_balances, ("bank_customers", "bank_accounts", "exchange_rates")
 )
+DAILY_REPORT = MaterializedView("daily_transaction_report", daily_volumes, _LEDGER)
+ACTIVITY_REPORT = MaterializedView("suspicious_activity", activity_report, _LEDGER)
+SALARY_SUMMARY = MaterializedView("salary_batch_summary", salary_totals, _LEDGER)
 
 
 def stage_reports(store: Store, as_of: datetime = REPORT_TIME) -> None:

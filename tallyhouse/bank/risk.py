@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.bank.rates import BASE_CURRENCY
 from tallyhouse.functions import or_zero
 from tallyhouse.functions.dates import local_time
 from tallyhouse.operators.joins import lookup, union_all
@@ -31,12 +32,13 @@ MIN_VARIANCE = 0.05
 
 def _failure_features() -> dict[str, Column]:
     """What is known when a transaction is created. Hashing them copes with null and unseen values."""
+    value = F.coalesce("amount_kzt", F.when(F.col("currency") == BASE_CURRENCY, F.col("amount"))).cast("double")
     return {
         "type": F.col("type"),
         "currency": F.col("currency"),
         "time_of_day": F.floor(F.hour("created_at") / 3).cast("string"),
-        "magnitude": F.round(F.log10(F.abs(F.col("amount_kzt").cast("double")) + 1), 1),
-        "lacks_amount": F.isnull("amount_kzt").cast("double"),
+        "magnitude": F.round(F.log10(F.abs(value) + 1), 1),
+        "lacks_amount": value.isNull().cast("double"),
     }
 
 

@@ -150,4 +150,4 @@ class CheckedView:
     def insert(self, table: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Insert rows. Returns the next table and the refused rows, which the view would hide."""
         rows = conform(rows, table.schema)
-        return table.unionByName(rows.where(self.shows())), rows.where(~self.shows())
+        return insert(table, rows.where(self.shows())), rows.where(~self.shows())

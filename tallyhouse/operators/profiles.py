@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError
+from tallyhouse.operators.joins import lookup
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -36,7 +36,22 @@ def require_same_rows(source: DataFrame, copy: DataFrame, table: str) -> None:
         raise IntegrityError(f"the copy of {table} differs from its source")
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> Sequence:
-    """At most ``2 / share`` values, among them every one that fills more than that share of the column."""
-    present = rows.select(column).where(F.col(column).isNotNull())
-    return present.freqItems([column], share / 2).first()[0]
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The fewer than ``1 / share`` values that fill more than that share of a column, with their ``count``.
+
+    A frequent-items sketch names the candidates and a second scan counts only those, so nothing is
+    shuffled per value and the counts are exact. Nulls are left out.
+    """
+    value = F.col(column)
+    present = rows.select(value).where(value.isNotNull())
+    candidates = present.freqItems([column], share / 2).first()[0]
+    # The sketch holds at most 2 / share values, which bounds both the broadcast and the list of counts.
+    known = rows.sparkSession.createDataFrame(pa.table({column: candidates}), present.schema)
+    marked = lookup(present, F.broadcast(known), column, found="is_candidate")
+    counts = marked.groupBy(F.when(F.col("is_candidate"), value).alias(column)).count()
+    return (
+        counts.agg(F.collect_list(F.struct(column, "count")).alias("counts"), F.sum("count").alias("rows"))
+        .select(F.inline("counts"), "rows")
+        .where(value.isNotNull() & (F.col("count") > share * F.col("rows")))
+        .drop("rows")
+    )

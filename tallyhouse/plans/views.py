@@ -44,12 +44,12 @@ def drop_view(spark: SparkSession, name: str) -> None:
 
 @dataclass(frozen=True)
 class MaterializedView:
-    """The stored result of ``query``, a function of the ``sources`` tables with one row per ``key``."""
+    """The stored result of ``query``, a function of the ``sources`` tables, checked to be unique in any ``key``."""
 
     name: str
     query: Callable[..., DataFrame]
     sources: tuple[str, ...]
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
 
     def define(self, store: Store) -> None:
         """Publish the definition without computing any rows. Defining it again changes nothing."""
@@ -60,7 +60,9 @@ class MaterializedView:
     def stage(self, store: Store, **parameters: object) -> None:
         """Write and check a new result, which replaces the old one with the store's next commit."""
         tables = [store.read(source) for source in self.sources]
-        require_unique(store.replace(self.name, self.query(*tables, **parameters)), self.key, self.name)
+        result = store.replace(self.name, self.query(*tables, **parameters))
+        if self.key:
+            require_unique(result, self.key, self.name)
         self._describe(store)
 
     def refresh(self, store: Store, **parameters: object) -> DataFrame:

@@ -16,7 +16,9 @@ from tallyhouse.operators.profiles import frequent_values
 from tallyhouse.sources.store import Store
 
 # A key with more than this share of a table's rows would make its bucket a straggler.
-HEAVY_KEY_SHARE = 0.01
+HEAVY_KEY_SHARE = 0.001
+ROWS_PER_BUCKET = 5_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 
 
 def clustered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -28,9 +30,14 @@ def clustered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """A number of buckets with which one task can read a bucket of these rows."""
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET))
+
+
 def write_bucketed(store: Store, name: str, rows: DataFrame, key: str, buckets: int) -> None:
     """Store rows in hash buckets of ``key``, with null and very common keys under ``is_heavy`` true."""
-    heavy_keys = frequent_values(rows, key, HEAVY_KEY_SHARE)
+    heavy_keys = [row[key] for row in frequent_values(rows, key, HEAVY_KEY_SHARE).collect()]
     marked = rows.withColumn("is_heavy", F.col(key).isNull() | F.col(key).isin(heavy_keys))
     location = store.reserve(name, marked.schema)
     store.definitions[name] = {"bucket_key": key, "buckets": buckets}

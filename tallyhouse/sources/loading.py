@@ -75,9 +75,11 @@ def reload_table(
 
 
 def copy_tables(store: Store, sources: Tables) -> None:
-    """Write an independent copy of each table, and raise ``IntegrityError`` unless it reads back equal."""
+    """Write an independent copy of each table, and raise ``IntegrityError`` unless it reads back equal.
 
-    def copy(name: str, source: DataFrame) -> None:
-        require_same_rows(source, store.replace(name, source), name)
-
-    run_together(store.spark, [partial(copy, name, source) for name, source in sources.items()])
+    Each verified copy is committed by itself, so that a stopped run goes on with the next table.
+    """
+    for name, source in sources.items():
+        if not store.is_done(f"copy_{name}"):
+            require_same_rows(source, store.replace(name, source), name)
+            store.commit(f"copy_{name}")

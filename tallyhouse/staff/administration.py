@@ -81,7 +81,7 @@ def truncate_reload_projects(spark: SparkSession, data_dir: str, output_dir: str
 def database_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy and verify every staff table, then describe each column of the copy.
 
-    The backup is published, and so marked complete, only once all tables match their source.
+    The step 'backup' marks the output folder complete, and is recorded only once all tables match their source.
     """
     backup = open_store(spark, None, output_dir)
     if not backup.is_done("backup"):

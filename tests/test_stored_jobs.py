@@ -65,7 +65,9 @@ def test_every_row_ends_up_in_exactly_one_table(spark, rough_dir, output_dir, na
     require_same_rows(read_table(spark, rough_dir, MOVED_ROWS[name][0]), kept.union(moved.select(kept.columns)), name)
 
 
-@pytest.mark.parametrize("name", ["staff_maintenance_run", "truncate_reload_projects", "salary_batch_summary"])
+@pytest.mark.parametrize(
+    "name", ["staff_maintenance_run", "truncate_reload_projects", "salary_batch_summary", "merge_customer_changes"]
+)
 def test_a_second_run_gives_the_same_result(spark, rough_dir, output_dir, name):
     run_twice(spark, name, rough_dir, output_dir)
 
@@ -105,8 +107,11 @@ def test_a_backup_is_complete_only_after_verification(spark, rough_dir, output_d
     with monkeypatch.context() as patch, pytest.raises(IntegrityError):
         patch.setattr(Store, "replace", lambda store, name, rows: replace(store, name, rows.distinct()))
         staff.database_backup(spark, rough_dir, output_dir)
-    assert not Store(spark, output_dir).tables
+    stopped = Store(spark, output_dir)
+    assert not stopped.is_done("backup") and not stopped.has("assignments")
     run_twice(spark, "database_backup", rough_dir, output_dir)
+    finished = Store(spark, output_dir)
+    assert finished.is_done("backup") and finished.location("employees") == stopped.location("employees")
     assert all(output_dir in path for path in read_table(spark, output_dir, "employees").inputFiles())
 
 

@@ -4,6 +4,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 from tallyhouse import access, bank, staff
+from tallyhouse.sources.store import read_table
 from tests.support.compare import rows_of
 from tests.support.scenarios import START, account
 from tests.support.tables import write_tables
@@ -41,20 +42,22 @@ def test_pairing_staff_with_projects_inflates_a_department(spark, tmp_path):
     ]
 
 
-def test_a_credit_undone_to_a_savepoint_goes_elsewhere(spark, tmp_path):
+def test_a_credit_undone_to_a_savepoint_goes_elsewhere(spark, tmp_path, output_dir):
     transactions = [
         [("add", 1, -100), ("add", 2, 100), ("commit",)],
         [("add", 1, -500), ("rollback",)],
         [("add", 1, -100), ("savepoint",), ("add", 2, 100), ("rollback_to",), ("add", 3, 100), ("commit",)],
+        [("delete", 4), ("insert", 4, 5), ("insert", 4, 6), ("commit",)],
     ]
     statements = [(txn_id, *statement) for txn_id, listed in enumerate(transactions) for statement in listed]
     log = [
         dict(zip(("txn_id", "op", "account_id", "amount"), statement), seq=seq, savepoint_name="s", logged_at=START)
         for seq, statement in enumerate(statements)
     ]
-    accounts = [account(1, 1_000), account(2, 500), account(3, 750)]
-    balances = bank.apply_committed_changes(spark, write_tables(tmp_path, change_log=log, bank_accounts=accounts))
-    assert rows_of(balances) == [(1, 800), (2, 600), (3, 850)]
+    accounts = [account(1, 1_000), account(2, 500), account(3, 750), account(4, 0)]
+    bank.apply_committed_changes(spark, write_tables(tmp_path, change_log=log, bank_accounts=accounts), output_dir)
+    stored = read_table(spark, output_dir, "bank_accounts").select("account_id", "account_number", "balance")
+    assert rows_of(stored) == [(1, "N1", 800), (2, "N2", 600), (3, "N3", 850), (4, None, 5)]
 
 
 def test_wildcards_miss_later_objects_and_revokes_miss_inherited_rights(spark, tmp_path):
