@@ -112,7 +112,7 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
     by_account = partial(_replay_by_account, replay_rows=replay_rows)
     decide, decided, unplaced = _accept_by_bounds, [], set()
     for _ in range(max_passes):
-        judged = decide(working, slices).select(*_STEP, "verdict", "is_placed")
+        judged = decide(_legs(working), slices).select(*_STEP, "verdict", "is_placed")
         judged, counts = materialize_measured(
             _follow_first_line(judged) if "line_no" in steps.columns and decide is not _replay_rest else judged,
             open=F.count_if(verdict.isNull()),
@@ -134,34 +134,38 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
     raise NotConverged(f"the queue still has undecided steps after {max_passes} passes")
 
 
-def _accept_by_bounds(working: DataFrame, slices: Slices) -> DataFrame:
+def _accept_by_bounds(legs: DataFrame, slices: Slices) -> DataFrame:
     """The first pass. A refusal waits until its position is known, which saves working that out afterwards."""
-    judged = _by_bounds(_open_steps(working, slices, _bounds()))
+    judged = _by_bounds(_open_steps(legs, slices, _bounds()))
     return judged.withColumn("verdict", F.when((F.col("verdict") == ACCEPTED) | F.col("is_placed"), F.col("verdict")))
 
 
-def _replay_by_account(working: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
+def _replay_by_account(legs: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
     is_open = F.col("verdict").isNull()
     waits = {
         "open_incoming": Running((is_open & F.col("is_incoming")).cast("int")),
         "open_debits": Running((is_open & ~F.col("is_credit")).cast("int")),
     }
-    steps = _open_steps(working, slices, {**waits, **_bounds()})
+    steps = _open_steps(legs, slices, {**waits, **_bounds()})
     is_ready = (F.col("open_incoming") == 0) & (F.col("open_debits") < replay_rows)
     return union_all([_replay(steps.where(is_ready), F.col("source_id")), _by_bounds(steps.where(~is_ready))])
 
 
-def _settle_front(working: DataFrame, slices: Slices, front_rows: int, replay_rows: int) -> DataFrame:
-    steps = numbered(materialize(_open_steps(working, slices, _bounds())), "place", QUEUE_ORDER)
+def _settle_front(legs: DataFrame, slices: Slices, front_rows: int, replay_rows: int) -> DataFrame:
+    steps = numbered(materialize(_open_steps(legs, slices, _bounds())), "place", QUEUE_ORDER)
     in_front = F.col("place") <= front_rows
     front = steps.where(in_front)
     front = _replay(front, F.lit(0)) if front_rows <= replay_rows else settle(materialize(front), replay_rows).steps
     return union_all([front, _by_bounds(steps.where(~in_front))])
 
 
-def _replay_rest(working: DataFrame, slices: Slices) -> DataFrame:
-    """The last pass, taken only once the open steps are known to number at most ``replay_rows``."""
-    return _replay(_open_steps(working, slices, {}), F.lit(0))
+def _replay_rest(legs: DataFrame, slices: Slices) -> DataFrame:
+    """The last pass, taken only once the open steps are known to number at most ``replay_rows``.
+
+    That bounds both the single lane and the broadcast, which spares all other accounts the shuffle.
+    """
+    waiting = F.broadcast(legs.where(F.col("verdict").isNull() & ~F.col("is_credit")).select("account_id"))
+    return _replay(_open_steps(lookup(legs, waiting, "account_id", "left_semi"), slices, {}), F.lit(0))
 
 
 def _legs(steps: DataFrame) -> DataFrame:
@@ -206,11 +210,11 @@ def _totals_before(legs: DataFrame, totals: dict[str, Running], slices: Slices)
     return slices.accumulate(legs, totals, inclusive=False).withColumns({name: or_zero(name) for name in totals})
 
 
-def _open_steps(working: DataFrame, slices: Slices, totals: dict[str, Running]) -> DataFrame:
+def _open_steps(legs: DataFrame, slices: Slices, totals: dict[str, Running]) -> DataFrame:
     """The undecided steps with the given totals, and the newly accepted ones folded into their position."""
     newly = {f"newly_{name}": running for name, running in zip(_POSITION, _settled_totals())}
     return (
-        _totals_before(_legs(working), {**totals, **newly}, slices)
+        _totals_before(legs, {**totals, **newly}, slices)
         .where(F.col("verdict").isNull() & ~F.col("is_credit"))
         .select(*QUEUE_ORDER, "day", "step.*", *totals, *newly)
         .withColumns({name: (F.col(name) + F.col(f"newly_{name}")).cast(TOTAL) for name in _POSITION})
