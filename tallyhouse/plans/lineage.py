@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,3 +65,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in written:
             filesystem, path = files.locate(spark, folder)
             filesystem.delete(path, True)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write the result of a computation in several steps, and remove the copies that its steps wrote."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())

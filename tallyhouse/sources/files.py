@@ -43,12 +43,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Like ``create_file``, for UTF-8 text."""
+    return create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a small file appear whole or not at all. Returns false if the location is already taken."""
     filesystem, path = locate(spark, location)
     pending = path.suffix(f".{uuid.uuid4().hex}.pending")
     stream = filesystem.create(pending, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     return not filesystem.exists(path) and filesystem.rename(pending, path)
