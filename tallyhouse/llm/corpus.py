@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
+
 
 def text_or_empty() -> Column:
     """The text, with null counted as empty."""
@@ -27,10 +29,17 @@ def row_key() -> Column:
     return F.struct(*parts).alias("row_key")
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``row_key`` in ``keys``."""
+def keep_rows(documents: DataFrame, keys: DataFrame, once: bool = True) -> DataFrame:
+    """The whole rows of ``documents`` whose ``row_key`` is in ``keys``; with ``once``, a single row for each key."""
     keyed = documents.select(row_key(), F.struct("*").alias("row"))
-    return keyed.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    kept = keyed.join(keys.select("row_key"), "row_key", "left_semi")
+    return (kept.dropDuplicates(["row_key"]) if once else kept).select("row.*")
+
+
+def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows, named by ``row_key``, whose id has a ``label`` of 0 or 1. An id marked with both has label 1."""
+    known = labels.where(F.col("label").isin(0, 1)).groupBy(document_id()).agg(F.max("label").cast("int").alias("label"))
+    return lookup(rows, known, {"row_key.doc_id": "doc_id"}, "inner")
 
 
 def total_of(rows: DataFrame, amount: Column) -> int:

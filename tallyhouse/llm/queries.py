@@ -2,15 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.byte_bpe import encode_documents, with_decoded
+from tallyhouse.llm.chat_format import format_conversations, read_back
+from tallyhouse.llm.chat_layouts import canonical_turns
 from tallyhouse.llm.exact_dedup import exact_copies
 from tallyhouse.llm.language_model import score_against_rest
+from tallyhouse.llm.neighbours import build_index, search
+from tallyhouse.llm.packing import cut_pieces, pack
+from tallyhouse.llm.quality import MIN_SCORE, quality_scores
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.suffix_dedup import remove_repeats
+from tallyhouse.llm.toxicity import fit_toxicity, toxicity_scores
 from tallyhouse.sources.extracts import read_extract
 
+PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+QUERY_ID_STEP = 20
+
+
+@dataclass(frozen=True)
+class Labelling:
+    """A column of ``labels``, the fold of documents whose labels are held out, and the score that predicts 1."""
+
+    column: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The ``doc_id`` and ``label`` that a model may learn from."""
+        labels = read_extract(spark, data_dir, "labels").where(~self._held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+    def report(self, scores: DataFrame, *more: str) -> DataFrame:
+        """The scores with each document's fold and predicted label."""
+        predicted = (F.col("score") >= self.threshold).cast("int")
+        return scores.select("doc_id", self._held_out().alias("held_out"), "score", predicted.alias("predicted"), *more)
+
+    def _held_out(self) -> Column:
+        return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % self.folds).eqNullSafe(self.held_out_fold)
+
+
+QUALITY = Labelling("quality", folds=3, held_out_fold=1, threshold=MIN_SCORE)
+TOXICITY = Labelling("toxic", folds=4, held_out_fold=2, threshold=0.3)
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what each document loses when all passages of 200 bytes that occur twice are removed."""
@@ -34,7 +75,68 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_against_rest(read_extract(spark, data_dir, "documents"))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and give the place of each piece."""
+    return packing_manifest(read_extract(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of the documents, each with a checksum in place of its ids."""
+    pieces = cut_pieces(documents, _tokenizer_file(tokenizer_dir, PACKING_TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with byte-level BPE and decode it again, giving digests of both results."""
+    ranks = _tokenizer_file(tokenizer_dir, BYTE_RANKS)
+    return with_decoded(encode_documents(read_extract(spark, data_dir, "documents"), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of its exact copies stays, and how many there are."""
     copies = exact_copies(read_extract(spark, data_dir, "documents"))
     return copies.select("doc_id", "keep_id", "group_size", "kept", F.sha2("content", 256).alias("text_sha256"))
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from two thirds of the labels, and score every document."""
+    documents = read_extract(spark, data_dir, "documents")
+    return QUALITY.report(quality_scores(documents, QUALITY.training_labels(spark, data_dir)))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format chat records, and describe each conversation by what can be read back from its text and mask."""
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back(format_conversations(canonical_turns(records))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 vectors of largest inner product for each vector whose id is divisible by 20."""
+    vectors = read_extract(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and give every document's score and toxic spans."""
+    documents = read_extract(spark, data_dir, "documents")
+    model = fit_toxicity(documents, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.report(toxicity_scores(documents, model), "spans")
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass tokenizer_dir or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)

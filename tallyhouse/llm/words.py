@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+CACHED_WORDS = 1_000_000
+MAX_CACHED_WORD_BYTES = 40
+
 
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is a member."""
@@ -15,6 +19,9 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 WHITE_SPACE = byte_set(b" \t\n\v\f\r")
+_VISIBLE_ASCII = byte_set(bytes(range(0x21, 0x7F)))
+# In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
+_STARTS_NO_SPACE = _VISIBLE_ASCII | byte_set(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
 
 @dataclass(frozen=True)
@@ -30,6 +37,10 @@ class Words:
     ends: np.ndarray
     lengths: np.ndarray
 
+    def text_numbers(self) -> np.ndarray:
+        """The number of each word's text."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
 
 def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Split binary texts at the separator bytes, which must include the space; ``lower`` folds A-Z."""
@@ -38,9 +49,46 @@ def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = W
     in_word = np.frombuffer(joined.translate((~separators).tobytes()), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    buffers = [None, pa.py_buffer(np.append(0, (ends - starts).cumsum())), pa.py_buffer(data[in_word])]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    words = _distinct_slices(data[in_word], np.append(0, (ends - starts).cumsum()))
     text_starts = np.append(0, (pc.binary_length(texts).to_numpy() + 1).cumsum())
     lengths = np.diff(starts.searchsorted(text_starts))
     base = np.repeat(text_starts[:-1], lengths)
-    return Words(words.dictionary.to_pylist(), words.indices.to_numpy(), starts - base, ends - base, lengths)
+    vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Words(vocabulary, words.indices.to_numpy(), starts - base, ends - base, lengths)
+
+
+class WordCache(dict):
+    """The ids of each word as little-endian 32-bit integers, computed on demand and kept while there is room.
+
+    A word here includes the white space before it. Texts are cut only before white space that follows a visible
+    character and before a space that precedes one, which is where the usual tokenizers start a new piece anyway.
+    """
+
+    def __init__(self, encode_word: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._encode_word = encode_word
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self._encode_word(word)
+        if len(self) < CACHED_WORDS and len(word) <= MAX_CACHED_WORD_BYTES:
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each binary text."""
+        joined = b"".join(texts.to_pylist())
+        data = np.frombuffer(joined, np.uint8)
+        blanks = np.flatnonzero(np.frombuffer(joined.translate(WHITE_SPACE.tobytes()), bool)[1:-1]) + 1
+        is_cut = _VISIBLE_ASCII[data[blanks - 1]] | (data[blanks] == ord(" ")) & _STARTS_NO_SPACE[data[blanks + 1]]
+        text_starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
+        cuts = np.sort(np.append(blanks[is_cut], text_starts), kind="stable")
+        words = _distinct_slices(data, cuts)
+        known = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        _, offsets, ids = known.take(words.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(cuts))[cuts.searchsorted(text_starts)] // 4
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(ids, "<i4", bounds[-1]))
+
+
+def _distinct_slices(data: np.ndarray, bounds: np.ndarray) -> pa.DictionaryArray:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ SYLLABLES = ["an", "be", "co", "dé", "er", "fü", "gi", "ho", "in", "ßa", "語
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = ["data", "row", "row_key", "key", "score", "kept", "count", "length", "fingerprint", "ids", "label"]
 
+_FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301.,!'_7aZéßİΣ語😀", "  ", "'s", "'LL", "the", "<|endoftext|>"]
+tricky_texts = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join)
+
 
 def prose(seed: int, n_words: int) -> str:
     generator = random.Random(seed)
@@ -47,9 +51,7 @@ def odd_rows() -> list[tuple]:
 
 def documents_of(spark, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """The rows as a corpus that also has columns with clashing names."""
-    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    documents = spark.createDataFrame(table).coalesce(partitions)
+    documents = table_of(spark, rows, doc_id=pa.int64(), text=pa.string()).coalesce(partitions)
     return documents.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
@@ -61,3 +63,11 @@ def bag(rows) -> Counter:
 def smallest(ids):
     """The smallest id, or null if there is no other."""
     return min((value for value in ids if value is not None), default=None)
+
+
+def labels_of(spark, rows: list[tuple]) -> DataFrame:
+    return table_of(spark, rows, doc_id=pa.int64(), label=pa.int32())
+
+
+def table_of(spark, rows: list[tuple], **columns: pa.DataType) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns)))
