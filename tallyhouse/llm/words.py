@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 40
 
 
