@@ -23,3 +23,7 @@ class ConcurrentWrite(RuntimeError):
 
 class OutOfOrder(RuntimeError):
     """A request arrived after later ones had been settled."""
+
+
+class InputChanged(RuntimeError):
+    """A finished step was offered other input, and cannot be done again."""

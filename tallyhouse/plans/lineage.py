@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,12 +54,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the copies that ``materialize`` wrote inside the block, and nothing else."""
+def scratch_scope(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """On leaving, remove the copies that ``materialize`` wrote inside the block, and nothing else.
+
+    With ``keep_last``, the last copy of a block that ends well is its result and passes to the enclosing scope.
+    """
     written: list[str] = []
+    enclosing = _scoped_tables.get()
     token = _scoped_tables.set(written)
     try:
         yield
+        if keep_last and written:
+            result = written.pop()
+            if enclosing is not None:
+                enclosing.append(result)
     finally:
         _scoped_tables.reset(token)
         for folder in written:
@@ -69,6 +77,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Write the result of a computation in several steps, and remove the copies that its steps wrote."""
-    outside = copy_context()
-    with scratch_scope(spark):
-        return outside.run(materialize, compute())
+    with scratch_scope(spark, keep_last=True):
+        return materialize(compute())

@@ -14,7 +14,7 @@ from tallyhouse.plans.actions import run_together
 from tallyhouse.plans.lineage import new_folder
 from tallyhouse.sources import files
 from tallyhouse.sources.loading import MODES, load_checked, quarantine_of
-from tallyhouse.sources.store import Store, open_store, read_verified_tables
+from tallyhouse.sources.store import Store, open_store, read_verified_tables, table_locations
 
 ORDER_CUSTOMER = ForeignKey("customer_exists", "o_custkey", "customer")
 LINE_ORDER = ForeignKey("order_exists", "l_orderkey", "orders")
@@ -51,12 +51,13 @@ def shop_validated_load(spark: SparkSession, data_dir: str, output_dir: str | No
     ``quarantine``, where the good rows load.
     """
     root = output_dir or new_folder(spark, "output")
-    offered = read_verified_tables(spark, data_dir, list(RULES))
     figures = ("offered_rows", "bad_rows", "loaded_rows")
 
     def load(mode: str) -> DataFrame:
         store = Store(spark, files.join(root, mode))
-        if not store.is_done("shop_load"):
+        is_due = store.begin("shop_load", table_locations(spark, data_dir, *RULES))
+        offered = read_verified_tables(spark, data_dir, list(RULES))
+        if is_due:
             load_checked(store, offered, RULES, mode)
             store.commit("shop_load")
         return union_all(
@@ -76,7 +77,7 @@ def delete_cascade_customers(spark: SparkSession, data_dir: str, output_dir: str
     """
     store = open_store(spark, data_dir, output_dir)
     names = ("customer", *CASCADES)
-    if not store.is_done("delete_cascade_customers"):
+    if store.begin("delete_cascade_customers", store.input_locations(*names)):
         tables = {name: store.read(name) for name in names}
         marked = mark_cascade(tables, CASCADES, "customer", F.col("c_acctbal") < 0)
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -32,6 +34,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def data_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each data file at or below the locations."""
+    if not locations:
+        return spark.range(0).selectExpr("'' AS path", "id AS length", "id AS modificationTime")
+    listed = spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
+    return listed.select("path", "length", "modificationTime")
+
+
+def signature(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A short text that changes whenever a data file there is added, removed or rewritten. No file is opened."""
+    return str(data_files(spark, locations).agg(F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()[0])
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = locate(spark, location)

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder. A commit then adds one small JSON file that names the folders of each
 table and the steps done so far. A job that stops before its commit has changed nothing, a job that is run
-again sees its step and does nothing, and earlier versions stay readable. One writer at a time is assumed.
+again on the same files does nothing, and earlier versions stay readable. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -10,14 +10,15 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from copy import deepcopy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import ConcurrentWrite
+from tallyhouse.errors import ConcurrentWrite, InputChanged
 from tallyhouse.operators.columns import conform, widened
 from tallyhouse.operators.constraints import Tables
 from tallyhouse.plans.actions import run_together
@@ -26,6 +27,9 @@ from tallyhouse.sources import files
 from tallyhouse.sources.extracts import extract_path, read_extract, read_verified
 from tallyhouse.sources.schemas import COLUMNS
 
+# Each is called with the store after it has committed.
+COMMIT_LISTENERS: list[Callable[[Store], None]] = []
+
 _REVISION = "_revision"
 
 
@@ -50,11 +54,31 @@ class Store:
         self.tables: dict[str, dict] = saved.get("tables", {})
         self.steps: dict[str, int] = saved.get("steps", {})
         self.definitions: dict[str, dict] = saved.get("definitions", {})
+        self.views: dict[str, dict] = saved.get("views", {})
+        self.notes: dict[str, dict] = saved.get("notes", {})
+        self._begun: dict[str, tuple[str, dict]] = {}
 
     def is_done(self, step: str, batch: int = 0) -> bool:
         """Whether a step, or that numbered batch of a recurring step, has been committed."""
         return self.steps.get(step, -1) >= batch
 
+    def begin(self, step: str, locations: Sequence[str]) -> bool:
+        """Whether a step that consumes the files at these locations has to run; if so, it ends with its commit.
+
+        A step that was done on other files is first taken back, so that it covers all input and applies nothing
+        twice. That is impossible once later work has built on its tables, and then ``InputChanged`` is raised.
+        """
+        consumed, last = files.signature(self.spark, locations), self.notes.get(step)
+        if self.is_done(step):
+            if last and last["consumed"] == consumed:
+                return False
+            if not last or any(self.tables.get(name) != table for name, table in last["wrote"].items()):
+                raise InputChanged(f"{step} ran on other files and {self.root} has moved on; use a new output folder")
+            kept = {name: table for name, table in self.tables.items() if name not in last["wrote"]}
+            self.tables = kept | deepcopy(last["replaced"])
+        self._begun[step] = consumed, deepcopy(self.tables)
+        return True
+
     def has(self, name: str) -> bool:
         """Whether there is a table of that name, in the store or in its input."""
         return name in self.tables or (self.input_dir is not None and has_table(self.spark, self.input_dir, name))
@@ -66,13 +90,26 @@ class Store:
                 raise KeyError(f"there is no table {name} in {self.root}")
             return read_table(self.spark, self.input_dir, name)
         table = self.tables[name]
-        rows = self._scan(StructType.fromJson(table["schema"]), table["folders"])
-        if "extends" in table:
-            rows = rows.unionByName(read_table(self.spark, table["extends"], name))
-        if "key" in table and len(table["folders"]) > 1:
-            age = F.row_number().over(Window.partitionBy(*table["key"]).orderBy(F.desc(_REVISION)))
-            rows = rows.withColumn(_REVISION, age).where(F.col(_REVISION) == 1)
-        return rows.drop(_REVISION)
+        rows = self._latest(table, table["folders"])
+        if "extends" not in table:
+            return rows
+        older = read_table(self.spark, table["extends"], name)
+        if "key" in table:
+            older = older.join(rows.select(*table["key"]), table["key"], "left_anti")
+        return rows.unionByName(older)
+
+    def locations(self, *names: str) -> list[str]:
+        """The files and folders that these tables are read from."""
+        found = []
+        for name in names:
+            table = self.tables.get(name, {"extends": self.input_dir, "folders": []})
+            found += table_locations(self.spark, table["extends"], name) if table.get("extends") else []
+            found += [files.join(self.root, folder) for folder in table["folders"]]
+        return found
+
+    def input_locations(self, *names: str) -> list[str]:
+        """Where the input holds these tables, whether or not the store has written its own since."""
+        return table_locations(self.spark, self.input_dir, *names) if self.input_dir else []
 
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name, which then stays as it is."""
@@ -108,9 +145,10 @@ class Store:
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Write one row per key, which supersedes the row that the key had before."""
-        folders = self.tables[name]["folders"] if name in self.tables else []
-        rows = rows.withColumn(_REVISION, F.lit(len(folders)))
-        self.tables[name] = {**_entry(rows.schema, [*folders, self._write(name, rows)]), "key": list(key)}
+        table = self.tables.get(name, {"folders": []})
+        rows = rows.withColumn(_REVISION, F.lit(len(table["folders"])))
+        folders = [*table["folders"], self._write(name, rows)]
+        self.tables[name] = {**table, **_entry(rows.schema, folders), "key": list(key)}
 
     def route(self, rows: DataFrame, by: str, columns: Mapping[str, Sequence[str]]) -> None:
         """In one pass, append each row to the table named in its ``by`` column, which keeps ``columns``."""
@@ -130,14 +168,25 @@ class Store:
         """Where the latest write to a table lies."""
         return files.join(self.root, self.tables[name]["folders"][-1])
 
-    def compact(self, name: str) -> None:
-        """Rewrite what many appends or upserts have scattered into one folder, keeping neighbours together."""
+    def compact(self, name: str, beyond: int = 0, order: str | None = None) -> None:
+        """Merge the folders written since the last merge, if there are more than ``beyond``.
+
+        An earlier merged folder joins in only if it stands for no more writes than they do, so a row is rewritten a
+        logarithmic number of times. Files are sorted by the table's key, else by ``order`` or its first column.
+        """
         table = self.tables[name]
+        merged = list(table.get("merged_writes", []))
+        writes = len(table["folders"]) - len(merged)
+        if writes <= beyond:
+            return
+        while merged and merged[-1] <= writes:
+            writes += merged.pop()
+        rows = self._latest(table, table["folders"][len(merged) :])
+        by = table.get("key", [order or rows.columns[0]])
         if "key" in table:
-            rows = self.read(name).repartitionByRange(*table["key"]).withColumn(_REVISION, F.lit(0))
-        else:
-            rows = self._scan(StructType.fromJson(table["schema"]), table["folders"])
-        table["folders"] = [self._write(name, rows)]
+            rows = rows.withColumn(_REVISION, F.lit(len(merged)))
+        folder = self._write(name, rows.repartitionByRange(*by).sortWithinPartitions(*by))
+        table.update(folders=[*table["folders"][: len(merged)], folder], merged_writes=[*merged, writes])
 
     def write(self, replace: Tables | None = None, append: Tables | None = None) -> None:
         """Replace and append to several tables concurrently."""
@@ -149,10 +198,18 @@ class Store:
         """Publish all writes since the last commit as the next version, recording ``step`` as done."""
         if step:
             self.steps[step] = batch
-        saved = {name: getattr(self, name) for name in ("input_dir", "tables", "steps", "definitions")}
+        if step in self._begun:
+            consumed, before = self._begun.pop(step)
+            wrote = {name: deepcopy(table) for name, table in self.tables.items() if table != before.get(name)}
+            replaced = {name: before[name] for name in wrote if name in before}
+            self.notes[step] = {"consumed": consumed, "wrote": wrote, "replaced": replaced}
+        parts = ("input_dir", "tables", "steps", "definitions", "views", "notes")
+        saved = {name: getattr(self, name) for name in parts}
         if not files.create_text(self.spark, _version_file(self.root, self.version + 1), json.dumps(saved)):
             raise ConcurrentWrite(f"version {self.version + 1} of {self.root} already exists")
         self.version += 1
+        for listener in COMMIT_LISTENERS:
+            listener(self)
 
     def _new_folder(self, label: str) -> str:
         return files.join(label, f"v{self.version + 1}-{uuid.uuid4().hex}")
@@ -162,6 +219,14 @@ class Store:
         rows.write.partitionBy(*partition_by).parquet(files.join(self.root, folder), mode="errorifexists")
         return folder
 
+    def _latest(self, table: dict, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders, less those that a later upsert among them superseded."""
+        rows = self._scan(StructType.fromJson(table["schema"]), folders)
+        if "key" in table and len(folders) > 1:
+            age = F.row_number().over(Window.partitionBy(*table["key"]).orderBy(F.desc(_REVISION)))
+            rows = rows.withColumn(_REVISION, age).where(F.col(_REVISION) == 1)
+        return rows.drop(_REVISION)
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).select(), schema)
@@ -195,6 +260,13 @@ def read_verified_tables(spark: SparkSession, data_dir: str, names: Sequence[str
     return dict(zip(names, run_together(spark, [partial(read_verified, spark, data_dir, name) for name in names])))
 
 
+def table_locations(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """The files and folders that hold those of the tables that exist."""
+    if _is_store(spark, data_dir):
+        return [location for found in map(Store(spark, data_dir).locations, names) for location in found]
+    return [path for name in names if files.exists(spark, path := extract_path(data_dir, name))]
+
+
 def table_names(spark: SparkSession, data_dir: str) -> set[str]:
     """The tables of a store and its input, or the declared tables that a folder of input files holds."""
     if not _is_store(spark, data_dir):

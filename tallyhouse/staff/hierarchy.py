@@ -33,7 +33,7 @@ def reassign_stranded_reports(spark: SparkSession, data_dir: str, output_dir: st
     The manager is cleared where that head is gone too, or is the employee. Returns the changed lines.
     """
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("reassign_stranded_reports"):
+    if store.begin("reassign_stranded_reports", store.input_locations("employees", "departments")):
         employees = store.read("employees")
         current = employees.where(~is_true(F.col("status") == "Terminated"))
         present, by_manager = current.select("emp_id"), {"manager_id": "emp_id"}

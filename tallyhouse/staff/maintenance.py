@@ -43,7 +43,7 @@ def maintain(employees: DataFrame) -> DataFrame:
 def staff_maintenance_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise all salaries, reclassify the staff by pay, and remove the terminated and the unpaid."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("staff_maintenance_run"):
+    if store.begin("staff_maintenance_run", store.input_locations("employees")):
         store.replace("employees", maintain(store.read("employees")))
         store.commit("staff_maintenance_run")
     return store.read("employees").select("emp_id", "department", "salary", "status")
@@ -60,7 +60,7 @@ def department_raises_returning(spark: SparkSession, data_dir: str, output_dir:
         "salary": F.when(in_sales, times("salary", "1.15")).otherwise(F.col("salary") + 5_000),
         "status": F.when(in_sales, "Promoted").otherwise(F.col("status")),
     }
-    if not store.is_done("department_raises"):
+    if store.begin("department_raises", store.input_locations("employees")):
         employees = store.read("employees")
         store.replace("employees_before_raises", employees.where(affected))
         store.replace("employees", update(with_room_for_raises(employees), raises, affected))
@@ -79,7 +79,7 @@ def raise_by_department_budget(spark: SparkSession, data_dir: str, output_dir: s
     name is reported in ``ambiguous_departments``.
     """
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("raise_by_department_budget"):
+    if store.begin("raise_by_department_budget", store.input_locations("employees", "departments")):
         employees, outcome = store.read("employees"), F.col("outcome")
         named = store.read("departments").dropna(subset="dept_name").groupBy("dept_name")
         budgets = named.agg(F.count("*").alias("matches"), F.max("budget").alias("budget"))
@@ -103,7 +103,7 @@ def raise_by_department_budget(spark: SparkSession, data_dir: str, output_dir: s
 def budgets_from_salaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reset each budget to 1.2 times the mean salary of the staff who name the department, else to null."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("budgets_from_salaries"):
+    if store.begin("budgets_from_salaries", store.input_locations("employees", "departments")):
         departments = store.read("departments")
         new_budget = divide(times(F.sum("salary"), "1.2"), F.count("salary"), places=0).cast("bigint")
         budgets = store.read("employees").groupBy("department").agg(new_budget.alias("new_budget"))
@@ -120,7 +120,7 @@ def budgets_from_salaries(spark: SparkSession, data_dir: str, output_dir: str |
 def extend_project_deadlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add 30 days to projects above 50,000 whose department is named by more than three employees."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("extend_project_deadlines"):
+    if store.begin("extend_project_deadlines", store.input_locations("projects", "employees", "departments")):
         projects = store.read("projects")
         large = store.read("employees").groupBy("department").count().where(F.col("count") > 3)
         staffed = lookup(store.read("departments"), large, {"dept_name": "department"}, "left_semi")
@@ -164,7 +164,7 @@ def archive_inactive_employees(spark: SparkSession, data_dir: str, output_dir: s
 def delete_unused_departments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the departments that no employee refers to, and return them."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("delete_unused_departments"):
+    if store.begin("delete_unused_departments", store.input_locations("employees", "departments")):
         used = store.read("employees").select("dept_id").distinct()
         marked = lookup(store.read("departments"), used, "dept_id", found="is_used")
         move_rows(store, "departments", marked, ~F.col("is_used"), "deleted_departments")

@@ -1,7 +1,7 @@
 """Applying a stream to a store exactly once per micro-batch.
 
 A late row must count however late it is, so no watermark could ever release Spark's own streaming state.
-The stored tables are the state instead: a batch reads the range of them that it touches and writes only
+The stored tables are the state instead: a batch reads the ranges of them that it touches and writes only
 the rows that it changes, so executors hold nothing between batches.
 """
 
@@ -17,8 +17,8 @@ from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Store
 
-# Every batch adds a folder to the tables that it writes. Beyond this many, they are merged.
-MAX_FOLDERS = 256
+# Every batch adds a folder to the tables that it writes. Beyond this many new ones, those are merged.
+MAX_FOLDERS = 64
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, poll_seconds: int | None) -> StreamingQuery:
@@ -33,10 +33,12 @@ def apply_batches(
     rows: DataFrame,
     apply_batch: Callable[[Store, DataFrame], None],
     poll_seconds: int | None = None,
+    read_by: Mapping[str, str] | None = None,
 ) -> Store:
     """Commit what ``apply_batch`` writes for each micro-batch, and return the store as it is afterwards.
 
     The commit carries the batch's number, so a batch that Spark offers again after a stop is skipped.
+    ``read_by`` names the column by which batches look into a table, if that is neither its key nor its first.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
@@ -44,9 +46,8 @@ def apply_batches(
         if not current.is_done(name, batch_id):
             with scratch_scope(batch.sparkSession):
                 apply_batch(current, batch)
-            for table, entry in current.tables.items():
-                if len(entry["folders"]) > MAX_FOLDERS:
-                    current.compact(table)
+            for table in current.tables:
+                current.compact(table, MAX_FOLDERS, (read_by or {}).get(table))
             current.commit(name, batch_id)
 
     query = start(rows.writeStream.foreachBatch(commit_once), store, name, poll_seconds)

@@ -88,7 +88,7 @@ def _update_alerts(store: Store, batch: DataFrame) -> None:
             .agg(F.bool_or(shift >= 0).alias("is_affected"))
         )
         earlier = lookup(within_range(store.read("watched_transactions"), nearby, "hour"), nearby, slot, "inner")
-        rows = materialize(rows.unionByName(earlier))
+        rows = rows.unionByName(earlier)
     alerts = with_flags(rows).where(F.col("is_affected") & is_flagged())
     store.upsert("alerts", alerts.select("transaction_id", "from_account_id", *FLAGS), ["transaction_id"])
     store.append("watched_transactions", arrivals.dropna(subset=["from_account_id", "hour"]))
@@ -104,4 +104,5 @@ def stream_suspicious_alerts(
     """Raise alerts for large, frequent and rapid transactions, correcting them when late rows arrive."""
     ledger = stream_extract(spark, data_dir, "bank_transactions", files_per_batch)
     store = open_store(spark, data_dir, output_dir)
-    return apply_batches(store, "alerts", ledger, _update_alerts, poll_seconds).read("alerts")
+    store = apply_batches(store, "alerts", ledger, _update_alerts, poll_seconds, {"watched_transactions": "hour"})
+    return store.read("alerts")

@@ -49,7 +49,7 @@ def stream_committed_changes(
     """Turn the statement log into a feed of committed changes, holding open transactions across batches."""
     log = stream_extract(spark, data_dir, "change_log", files_per_batch)
     store = open_store(spark, data_dir, output_dir)
-    store = apply_batches(store, "change_feed", log, _update_change_feed, poll_seconds)
+    store = apply_batches(store, "change_feed", log, _update_change_feed, poll_seconds, {"statements": "txn_id"})
     return store.read("change_feed").where("is_released").drop("is_released")
 
 

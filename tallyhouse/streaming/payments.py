@@ -81,11 +81,11 @@ def stream_process_transfers(
     """Settle transfers as they arrive, publishing each batch's balances, ledger and audit rows together.
 
     Each batch starts from the balances and ledger of the one before, so as long as files arrive in queue
-    order, the outcomes are those of ``process_transfers``. Unless ``files_per_batch`` is set, all waiting
-    files form one batch and their order does not matter. Money that has moved cannot be taken back: an
-    overtaken transfer stops the stream, or with ``settle_late`` takes its turn on arrival.
+    order, the outcomes are those of ``process_transfers``. Within a batch, which is limited by size or by
+    ``files_per_batch``, their order does not matter. Money that has moved cannot be taken back: an overtaken
+    transfer stops the stream, or with ``settle_late`` takes its turn on arrival.
     """
-    requests = stream_extract(spark, data_dir, "payment_requests", files_per_batch, bytes_per_batch=None)
+    requests = stream_extract(spark, data_dir, "payment_requests", files_per_batch)
     store = open_store(spark, data_dir, output_dir)
     store = apply_batches(store, "transfers", requests, partial(_settle_batch, settle_late=settle_late), poll_seconds)
     return store.read(JOURNAL).where(F.col("kind") == TRANSFER).select("seq", "outcome")
