@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import delete
 from tallyhouse.operators.graphs import transitive_closure
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import join_in_tiles, lookup, union_all
+from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.store import open_store, read_table
 
 # What the privilege ALL stands for.
@@ -52,7 +53,7 @@ def direct_rights(events: DataFrame) -> DataFrame:
     )
     is_wildcard = F.col("object_name") == EVERY_OBJECT
     named = lookup(last_events.where(~is_wildcard), objects, OBJECT, "inner")
-    expanded = last_events.where(is_wildcard).drop("object_name").join(objects, "schema_name")
+    expanded = join_in_tiles(last_events.where(is_wildcard).drop("object_name"), objects, "schema_name")
     return (
         union_all([named, expanded])
         .where(F.col("created_seq") < F.col("seq"))
@@ -65,9 +66,9 @@ def direct_rights(events: DataFrame) -> DataFrame:
 
 def held_privileges(events: DataFrame) -> DataFrame:
     """Every right held directly or through a role. A revoke never takes away an inherited right."""
-    direct = direct_rights(events)
+    direct, roles = materialize(direct_rights(events)), materialize(inherited_roles(events))
     of_roles = direct.withColumnRenamed("principal", "role_name")
-    inherited = inherited_roles(events).join(of_roles, "role_name").select(*RIGHT, F.lit(False).alias("is_direct"))
+    inherited = join_in_tiles(roles, of_roles, "role_name").select(*RIGHT, F.lit(False).alias("is_direct"))
     held = inherited.unionByName(direct.withColumn("is_direct", F.lit(True)))
     return held.groupBy(*RIGHT).agg(F.bool_or("is_direct").alias("is_direct"))
 
@@ -80,7 +81,8 @@ def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def effective_privileges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store who holds which privilege on which object, after revocations, wildcards and inheritance."""
     store = open_store(spark, data_dir, output_dir)
-    report = store.replace("effective_privileges", held_privileges(store.read("access_events")))
+    with scratch_scope(spark):
+        report = store.replace("effective_privileges", held_privileges(store.read("access_events")))
     store.commit()
     return report
 

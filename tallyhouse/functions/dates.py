@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,12 @@ def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """The microseconds from 1970 to a timestamp. ``unix_micros`` would pass through the session's time zone."""
+    elapsed = as_column(moment) - local_time(datetime(1970, 1, 1))
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
+
+
 def hour_start(moment: ColumnOrName) -> Column:
     """A timestamp cut to the hour. ``date_trunc`` would pass through the session's time zone."""
     return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

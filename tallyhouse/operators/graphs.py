@@ -1,20 +1,25 @@
 """Reachability in graphs and hierarchies.
 
 Each job doubles its reach or contracts the graph in every pass, so a path of a million steps takes about
-twenty passes. Lineage is cut after each, and a job that runs out of passes raises ``NotConverged``.
+twenty passes. Lineage is cut after each, only the last pass's table outlives the job, and a job that runs out
+of passes raises ``NotConverged``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotConverged
 from tallyhouse.functions import or_zero
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.lineage import materialize, materialize_measured
+from tallyhouse.operators.joins import join_in_tiles, lookup
+from tallyhouse.operators.union_find import contract_links
+from tallyhouse.plans.lineage import materialize, materialize_measured, scratch_scope
 
 MAX_PASSES = 100
+LINKS_PER_CONTRACTION = 1_000_000
 
 
 def transitive_closure(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -23,49 +28,52 @@ def transitive_closure(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFr
     edges = materialize(edges.where(differs).select("source", "target", F.lit(1).alias("hops")))
 
     def with_extensions(known: DataFrame, heads: DataFrame, tails: DataFrame) -> DataFrame:
-        longer = heads.toDF("source", "via", "head").join(tails.toDF("via", "target", "tail"), "via")
+        longer = join_in_tiles(heads.toDF("source", "via", "head"), tails.toDF("via", "target", "tail"), "via")
         longer = longer.select("source", "target", (F.col("head") + F.col("tail")).alias("hops"))
         return known.union(longer.where(differs)).groupBy("source", "target").agg(F.min("hops").alias("hops"))
 
     # Most nodes are leaves that nothing points to. They stay out of the loop and are joined on at the end.
     paths = lookup(edges, edges.select("target").distinct(), {"source": "target"}, "left_semi")
-    for doublings in range(max_passes):
-        reach = 2**doublings
-        grown = with_extensions(paths, paths.where(F.col("hops") == reach), paths)
-        paths, measured = materialize_measured(grown, longest=F.count_if(F.col("hops") == 2 * reach))
-        if not measured["longest"]:
-            return with_extensions(edges, edges, paths)
+    with scratch_scope(edges.sparkSession, keep_last=True):
+        paths = materialize(paths)
+        for doublings in range(max_passes):
+            reach = 2**doublings
+            grown = with_extensions(paths, paths.where(F.col("hops") == reach), paths)
+            paths, measured = materialize_measured(grown, longest=F.count_if(F.col("hops") == 2 * reach))
+            if not measured["longest"]:
+                return with_extensions(edges, edges, paths)
     raise NotConverged(f"paths are still growing after {max_passes} passes")
 
 
 def connected_groups(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each ``node`` linked to another by ``source`` and ``target``, with the lowest id of its ``group``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond". Each is a minimum per node and a lookup, so no task holds a node's neighbours.
+    In a pass, every task first contracts the links that it holds to stars. While a node lies in several, they
+    are merged by the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond". Each is a minimum per node and a lookup, so no task has to hold all neighbours of a node.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
+    schema = links.schema.toNullable()
 
     def lowest_neighbours(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("high").agg(F.min(low).alias("lowest"))
 
-    previous = None
-    for _ in range(max_passes):
-        # Both steps can only merge links or lower their ends, so equal totals mean that nothing moved.
-        links, totals = materialize_measured(
-            links.distinct(), links=F.count("*"), ends=F.sum(high.cast("decimal(20,0)") + low)
-        )
-        if totals == previous:
-            centres = links.select(low.alias("node"), low.alias("group")).distinct()
-            return links.toDF("node", "group").union(centres)
-        previous = totals
-        links = lookup(links, lowest_neighbours(links), {"low": "high"})
-        links = links.select(high, F.coalesce(lowest, low).alias("low"))
-        links = lookup(links, lowest_neighbours(links), "high")
-        links = links.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
+    with scratch_scope(edges.sparkSession, keep_last=True):
+        for _ in range(max_passes):
+            stars = links.hint("rebalance", "low").mapInArrow(partial(contract_links, LINKS_PER_CONTRACTION), schema)
+            nodes, found = materialize_measured(
+                stars.groupBy("high").agg(F.collect_set(low).alias("centres")), torn=F.count_if(F.size("centres") > 1)
+            )
+            if not found["torn"]:
+                return nodes.select(high.alias("node"), F.get("centres", 0).alias("group"))
+            links = nodes.select(high, F.explode("centres").alias("low")).where(high != low)
+            links = lookup(links, lowest_neighbours(links), {"low": "high"})
+            links = links.select(high, F.coalesce(lowest, low).alias("low"))
+            links = lookup(links, lowest_neighbours(links), "high")
+            links = links.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
     raise NotConverged(f"groups are still merging after {max_passes} passes")
 
 
@@ -77,28 +85,27 @@ def follow_parents(nodes: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """
     node, ahead, endless = F.col("node"), F.col("ahead"), F.col("endless")
     linked = lookup(nodes, nodes.select("node"), {"parent": "node"}, found="endless")
-    chains = materialize(
-        linked.select(
-            node,
-            F.when(endless, F.col("parent")).otherwise(node).alias("ahead"),
-            endless,
-            endless.cast("bigint").alias("depth"),
-            node.alias("lowest"),
-            F.lit(1).cast("bigint").alias("behind"),
-        )
+    chains = linked.select(
+        node,
+        F.when(endless, F.col("parent")).otherwise(node).alias("ahead"),
+        endless,
+        endless.cast("bigint").alias("depth"),
+        node.alias("lowest"),
+        F.lit(1).cast("bigint").alias("behind"),
     )
-    reached_before = None
-    for _ in range(max_passes):
-        chains, measured = materialize_measured(
-            _double_reach(chains),
-            endless=F.count_if(endless),
-            reached=F.count_if("is_reached"),
-            lowered=F.count_if("was_lowered"),
-        )
-        # Once longer jumps land on no fewer nodes, those nodes are exactly the ones on cycles.
-        if not measured["endless"] or (measured["reached"] == reached_before and not measured["lowered"]):
-            return _describe_chains(chains)
-        reached_before = measured["reached"]
+    with scratch_scope(nodes.sparkSession, keep_last=True):
+        chains, reached_before = materialize(chains), None
+        for _ in range(max_passes):
+            chains, measured = materialize_measured(
+                _double_reach(chains),
+                endless=F.count_if(endless),
+                reached=F.count_if("is_reached"),
+                lowered=F.count_if("was_lowered"),
+            )
+            # Once longer jumps land on no fewer nodes, those nodes are exactly the ones on cycles.
+            if not measured["endless"] or (measured["reached"] == reached_before and not measured["lowered"]):
+                return _describe_chains(chains)
+            reached_before = measured["reached"]
     raise NotConverged(f"chains are still growing after {max_passes} passes")
 
 

@@ -1,20 +1,26 @@
-"""Many-to-one joins that stay balanced when a single key, or null, holds much of the data."""
+"""Joins that stay balanced when a single key, or null, holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from heapq import nlargest
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import is_true
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import day_of, epoch_micros
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
 # A period of up to this many days is listed under each of its days; a longer one once for its key.
 SHORT_PERIOD_DAYS = 92
+# In a many-to-many join, about so many rows of each side meet in one tile.
+TILE_ROWS = 512
+# A scan is narrowed to at most so many ranges, chosen among 2 ** RANGE_CELL_BITS cells of equal width.
+MAX_RANGES, RANGE_CELL_BITS = 32, 12
 
 
 def lookup(
@@ -54,6 +60,37 @@ def lookup_full(rows: DataFrame, table: DataFrame, key: str, keep_unmatched_rows
     return union_all([matched, table.join(rows.select(key).distinct(), key, "left_anti")])
 
 
+def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The inner join on all column names that both have, which come first and once. A null matches nothing."""
+    shared = [name for name in left.columns if name in right.columns]
+    if not shared:
+        raise ValueError("the tables share no column name, so every row would match every other")
+    others = [name for name in (*left.columns, *right.columns) if name not in shared]
+    return lookup(left, right, shared, "inner").select(*shared, *others)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner many-to-many join that spreads the output of a busy key. Both sides are read twice.
+
+    Spark splits a join by the size of its input, and so misses a key whose few rows multiply into very many.
+    Here both sides of such a key are cut into blocks by hash, and each pair of blocks is a join key of its own.
+    """
+    sides = ("_left", "_right")
+    tagged = [rows.select(key, F.lit(True).alias(side)) for rows, side in zip((left, right), sides)]
+    blocks = union_all(tagged).groupBy(key).agg(*[F.ceil(F.count(side) / tile_rows).alias(side) for side in sides])
+    busy = blocks.where((F.least(*sides) > 0) & (F.greatest(*sides) > 1))
+    # A stated number of partitions keeps Spark from merging tiles that look small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))).alias(own)
+        partners = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other)
+        placed = lookup(rows.dropna(subset=key), busy, key).select(*rows.columns, block, partners)
+        return placed.repartition(partitions, key, *sides)
+
+    return tiled(left, *sides).join(tiled(right, *sides[::-1]), [key, *sides]).drop(*sides)
+
+
 def lookup_valid(rows: DataFrame, periods: DataFrame, key: str, at: str, tiebreak: str) -> DataFrame:
     """Add the columns of the period of each row's key with ``valid_from <= at <= valid_to``, else nulls.
 
@@ -81,14 +118,26 @@ def lookup_valid(rows: DataFrame, periods: DataFrame, key: str, at: str, tiebrea
 
 
 def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of a large table that ``rows`` could match in a column; the scan skips the other files.
+    """The part of a large table that ``rows`` could match in a column of ids, dates or times.
 
-    Only literal bounds reach the scan, so they are fetched now, as text so that no time zone shifts them.
+    The values are covered by a few ranges that leave out the widest gaps, so the scan skips the history between
+    a very late row and the recent ones. Only literal bounds reach the scan, so they are fetched now, as text so
+    that no time zone shifts them.
     """
-    key = F.col(column)
-    *bounds, has_null = rows.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.bool_or(key.isNull())).first()
-    in_range = key.between(*[F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds])
-    return table.where(in_range | key.isNull() if has_null else in_range)
+    key, kind = F.col(column), rows.schema[column].dataType
+    position = {"date": F.unix_date, "timestamp_ntz": epoch_micros}.get(kind.simpleString(), F.col)(column)
+    # Dates are few enough for a cell each.
+    low, high = (0, 0) if kind.simpleString() == "date" else rows.agg(F.min(position), F.max(position)).first()
+    cell = F.shiftright(position, max(0, ((high or 0) - (low or 0)).bit_length() - RANGE_CELL_BITS))
+    found = rows.groupBy(cell).agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
+    cells = sorted(row for row in found if row[0] is not None)
+    gaps = {place: cells[place][0] - cells[place - 1][0] - 1 for place in range(1, len(cells))}
+    cuts = sorted({0, *nlargest(MAX_RANGES - 1, filter(gaps.get, gaps), key=gaps.get), len(cells)})
+    ranges = [
+        key.between(F.lit(cells[first][1]).cast(kind), F.lit(cells[end - 1][2]).cast(kind))
+        for first, end in zip(cuts, cuts[1:])
+    ]
+    return table.where(reduce(or_, ranges, key.isNull() & F.lit(len(cells) < len(found))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
