@@ -16,8 +16,7 @@ from tallyhouse.functions.money import mean, ratio, total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import ranked
 from tallyhouse.plans.actions import run_together
-from tallyhouse.plans.lineage import materialize
-from tallyhouse.plans.views import MaterializedView, publish_view
+from tallyhouse.plans.views import MaterializedView, named_view
 from tallyhouse.sources.store import Store, open_store, read_table, read_tables
 
 REPORT_TIME = datetime(2025, 6, 30, 18)
@@ -41,7 +40,7 @@ def customer_balances(
         "total_kzt",
         F.when(limit > 0, 100 * ratio("total_kzt", limit)).alias("limit_util_pct"),
     )
-    return ranked(materialize(summary), "rank_by_balance", "total_kzt", "customer_id")
+    return ranked(summary, "rank_by_balance", "total_kzt")
 
 
 def daily_volumes(ledger: DataFrame) -> DataFrame:
@@ -84,15 +83,16 @@ def stage_reports(store: Store, as_of: datetime = REPORT_TIME) -> None:
     run_together(store.spark, [partial(BALANCE_SUMMARY.stage, store, as_of=as_of), *refreshes])
 
 
+@named_view
 def customer_balance_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Publish each customer's total balance at the rates of ``as_of``, with a bank-wide rank."""
-    tables = read_tables(spark, data_dir, *BALANCE_SUMMARY.sources)
-    return publish_view(BALANCE_SUMMARY.name, customer_balances(*tables, as_of=as_of))
+    return customer_balances(*read_tables(spark, data_dir, *BALANCE_SUMMARY.sources), as_of=as_of)
 
 
+@named_view
 def daily_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish count and volume per day and transaction type, with a running total and growth."""
-    return publish_view(DAILY_REPORT.name, daily_volumes(read_table(spark, data_dir, "bank_transactions")))
+    return daily_volumes(read_table(spark, data_dir, "bank_transactions"))
 
 
 def salary_batch_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.operators.graphs import connected_groups
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import trailing_counts
-from tallyhouse.plans.views import publish_view
+from tallyhouse.plans.views import named_view
 from tallyhouse.sources.store import read_table, read_tables
 
 WATCHED_COLUMNS = ("transaction_id", "from_account_id", "created_at", "amount_kzt")
@@ -65,6 +65,7 @@ def activity_report(
     return flagged.where(is_flagged() if flagged_only else is_flagged() | has_neighbour)
 
 
+@named_view
 def suspicious_activity(
     spark: SparkSession,
     data_dir: str,
@@ -75,8 +76,7 @@ def suspicious_activity(
 ) -> DataFrame:
     """Publish the report of large, frequent and rapid transactions, with a flag per reason."""
     ledger = read_table(spark, data_dir, "bank_transactions")
-    report = activity_report(ledger, Thresholds(large_kzt, per_hour, rapid_seconds), flagged_only)
-    return publish_view("suspicious_activity", report)
+    return activity_report(ledger, Thresholds(large_kzt, per_hour, rapid_seconds), flagged_only)
 
 
 def suspicious_customers(spark: SparkSession, data_dir: str) -> DataFrame:

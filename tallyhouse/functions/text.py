@@ -17,6 +17,16 @@ def full_name() -> Column:
     return F.concat("first_name", F.lit(" "), "last_name")
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Unicode lower case. Plain ``lower`` follows the JVM's locale, in which I may become a dotless i."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: ColumnOrName) -> Column:
+    """Unicode upper case, whatever the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def fill_template(template: str, *values: ColumnOrName) -> Column:
     """Replace each ``%s`` of the template by a value; a null prints as nothing."""
     printed = [F.coalesce(as_column(value).cast("string"), F.lit("")) for value in values]

@@ -6,6 +6,8 @@ slices of its group came to. The sample only balances the work: any cut points g
 
 The input is scanned more than once, so an expensive one should be materialized first. Every order is
 ascending with nulls first (see ``nulls_last``) and must tell all rows of a group apart.
+
+Ranks and trailing counts cut at fixed values and times instead. They start no job, so a view can hold them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions.dates import epoch_micros
 from tallyhouse.operators.joins import lookup
 
 # Slices outnumber shuffle partitions so that hashing spreads them evenly, within these limits on their size.
@@ -28,6 +31,8 @@ MIN_SLICE_ROWS, MAX_SLICE_ROWS = 10_000, 1_000_000
 # The upper limit bounds the sample, the cut points and the broadcast of slice totals for any input.
 MIN_SLICES, MAX_SLICES = 8, 2**14
 SAMPLES_PER_SLICE = 16
+# Values are ranked in bands of a thousandth of their size. No decimal needs more than 180,000 of them.
+BAND_WIDTH = 0.001
 
 _SLICE = "_slice"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -170,45 +175,45 @@ def numbered(
     return counted.withColumn(name, F.col("_number") + after).drop("_number")
 
 
-def ranked(rows: DataFrame, name: str, value: str, row_id: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Rank each group from its highest value down, nulls first. Ties share a rank and leave a gap."""
-    counted = accumulate(
-        rows,
-        keys,
-        [-F.col(value), row_id],
-        {"_place": Running(F.lit(1)), "_among_ties": Running(F.lit(1), within=(value,))},
-    )
-    rank = F.col("_place") - F.col("_among_ties") + 1
-    return counted.withColumn(name, rank).drop("_place", "_among_ties")
+def ranked(rows: DataFrame, name: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Rank each group from its highest number down, nulls first. Ties share a rank and leave a gap.
+
+    A window runs over the distinct values of one narrow band, and another over the sizes of the bands.
+    """
+    size = F.col(value).cast("double")
+    band = F.floor(F.signum(size) * F.log1p(F.abs(size)) / BAND_WIDTH)
+
+    def rows_above(by: str, *within: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*keys, *within).orderBy(F.desc_nulls_first(by))) - F.col("_rows")
+
+    values = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
+    bands = values.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_rows"))
+    bands = bands.select(*keys, "_band", rows_above("_band").alias("_in_higher_bands"))
+    values = lookup(values.withColumn(name, rows_above(value, "_band")), bands, [*keys, "_band"], nulls_match=True)
+    ranks = values.select(*keys, value, (F.col("_in_higher_bands") + F.col(name) + 1).alias(name))
+    return lookup(rows, ranks, [*keys, value], nulls_match=True)
 
 
 def trailing_counts(rows: DataFrame, key: str, time: str, row_id: str, spans: Mapping[str, timedelta]) -> DataFrame:
     """For each span, add the count of the key's rows in ``(time - span, time]``; 0 without key or time.
 
-    A sliding window would revisit the whole span for every row. The count is taken in linear time instead,
-    as all rows up to the time less all rows up to a span earlier. In a large group the two may lie in
-    different slices, so there each row adds one at its time and takes it back a span later.
+    The rows are read and shuffled once. A key is cut into periods of twice the longest span, each of which also
+    gets a copy of the later half of the one before. A sliding window would revisit the whole span for every row,
+    so a count is taken as all rows up to the time less all rows up to a span earlier.
     """
-    at, event = F.col(time), F.col("_event")
-    is_timed = F.col(key).isNotNull() & at.isNotNull()
-
-    # At one instant, events 0 (arrival) and 1 to n (end of each span) all precede the reading.
-    reading = len(spans) + 1
-    moments = F.array(at, *[at + F.lit(span) for span in spans.values()], at)
-    events = rows.where(is_timed).select("*", F.posexplode(moments).alias("_event", "_at"))
-    events = events.select(key, "_at", event, row_id, F.when(event == reading, F.struct(*rows.columns)).alias("_row"))
-    slices = Slices(events, [key], ["_at", "_event", row_id])
-    totals = {
-        name: Running(F.when(event == 0, 1).when(event == ending, -1)) for ending, name in enumerate(spans, start=1)
-    }
-    large = slices.accumulate(events.where(slices.is_large), totals).where(event == reading).select("_row.*", *spans)
-
-    def count_until(span: timedelta) -> Column:
-        return F.expr(
-            f"count_if(_alone IS NULL) OVER (PARTITION BY `{key}`, _alone ORDER BY `{time}` "
-            f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{span.total_seconds():f}' SECOND PRECEDING)"
-        )
-
-    small = rows.where(~is_timed | ~slices.is_large).withColumn("_alone", F.when(~is_timed, F.col(row_id)))
-    counts = {name: count_until(timedelta(0)) - count_until(span) for name, span in spans.items()}
-    return small.withColumns(counts).drop("_alone").union(large)
+    lengths = {name: span // timedelta(microseconds=1) for name, span in spans.items()}
+    at, reach = F.col("_at"), max(lengths.values())
+    start = at - F.pmod(at, F.lit(2 * reach))
+    periods = F.when(at - start >= reach, F.array(start, start + 2 * reach)).otherwise(F.array(start))
+    in_period = Window.partitionBy(key, "_period", "_alone").orderBy(at)
+
+    def count_until(earlier: int) -> Column:
+        return F.count(at).over(in_period.rangeBetween(Window.unboundedPreceding, -earlier))
+
+    return (
+        rows.withColumn("_at", F.when(F.col(key).isNotNull(), epoch_micros(time)))
+        .select("*", F.when(at.isNull(), F.col(row_id)).alias("_alone"), F.posexplode(periods).alias("_copy", "_period"))
+        .withColumns({name: count_until(0) - count_until(length) for name, length in lengths.items()})
+        .where(F.col("_copy") == 0)
+        .select(*rows.columns, *spans)
+    )

@@ -4,42 +4,83 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, wraps
+from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import NotPopulated
 from tallyhouse.operators.constraints import require_unique
-from tallyhouse.sources.store import Store, read_tables, table_names
+from tallyhouse.sources import files
+from tallyhouse.sources.store import COMMIT_LISTENERS, Store, read_table, table_names
 
+# A view is defined by a function of a session and a folder, which builds a plan and starts no job.
+ViewQuery = Callable[..., DataFrame]
 
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Create or replace a view that the session's SQL can query by name, and return its rows."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+LIBRARY_VIEWS: dict[str, ViewQuery] = {}
+
+_published: WeakKeyDictionary[SparkSession, dict[str, tuple[str, ViewQuery]]] = WeakKeyDictionary()
+
+
+def named_view(query: ViewQuery) -> ViewQuery:
+    """Make a job that publishes the function as a view under its name and returns the view's rows."""
+    LIBRARY_VIEWS[query.__name__] = query
+
+    @wraps(query)
+    def job(spark: SparkSession, data_dir: str, *arguments: object, **options: object) -> DataFrame:
+        return publish_view(spark, query.__name__, data_dir, lambda *source: query(*source, *arguments, **options))
+
+    return job
+
+
+def publish_view(spark: SparkSession, name: str, data_dir: str, query: ViewQuery) -> DataFrame:
+    """Create or replace a view that the session's SQL can query by name, and return its rows.
+
+    A plan is bound to the files of one moment, so it is built anew by ``read_view`` and after each commit to the folder.
+    """
+    query(spark, data_dir).createOrReplaceTempView(name)
+    _published.setdefault(spark, {})[name] = files.qualified(spark, data_dir), query
+    return spark.table(name)
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> None:
     """Make every table of an input or output folder available to the session's SQL under its name."""
-    names = sorted(table_names(spark, data_dir))
-    for name, rows in zip(names, read_tables(spark, data_dir, *names)):
-        publish_view(name, rows)
+    for name in table_names(spark, data_dir):
+        publish_view(spark, name, data_dir, partial(read_table, name=name))
 
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
-    """A view's rows over the files that its tables hold now."""
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    """A view's rows over what its tables hold now, new input files and the commits of other programs included."""
+    return publish_view(spark, name, *_published[spark][name])
 
 
 def rename_view(spark: SparkSession, name: str, new_name: str) -> None:
-    """Rename a view if it exists."""
-    if spark.catalog.tableExists(name):
+    """Rename a view of the session if it exists."""
+    if name in _published.get(spark, ()):
         spark.sql("ALTER VIEW IDENTIFIER(:old) RENAME TO IDENTIFIER(:new)", {"old": name, "new": new_name})
+        _published[spark][new_name] = _published[spark].pop(name)
 
 
 def drop_view(spark: SparkSession, name: str) -> None:
-    """Drop a view if it exists."""
+    """Drop a view of the session if it exists."""
     spark.catalog.dropTempView(name)
+    _published.get(spark, {}).pop(name, None)
+
+
+def _follow_commit(store: Store) -> None:
+    """Rebuild the views over a store. One whose table or column has gone is dropped, so that it shows nothing stale."""
+    folder = files.qualified(store.spark, store.root)
+    for session, views in list(_published.items()):
+        if session.sparkContext is store.spark.sparkContext:
+            for name in [name for name, (source, _) in list(views.items()) if source == folder]:
+                try:
+                    read_view(session, name)
+                except (AnalysisException, KeyError):
+                    drop_view(session, name)
+
+
+COMMIT_LISTENERS.append(_follow_commit)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import is_true
 from tallyhouse.functions.dates import whole_years
 from tallyhouse.functions.money import divide, mean, times, total
-from tallyhouse.functions.text import fill_template, full_name
+from tallyhouse.functions.text import fill_template, full_name, upper_case
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import ranked
 from tallyhouse.sources.store import read_table, read_tables
@@ -25,7 +25,7 @@ def employee_directory(spark: SparkSession, data_dir: str, as_of: date = date(20
     return lookup(employees, managers, {"manager_id": "emp_id"}).select(
         "emp_id",
         full_name().alias("full_name"),
-        F.upper(full_name()).alias("upper_name"),
+        upper_case(full_name()).alias("upper_name"),
         F.length("last_name").alias("last_name_length"),
         F.coalesce("email", F.lit("No email provided")).alias("contact"),
         F.substring("email", 1, 3).alias("email_prefix"),
@@ -74,7 +74,7 @@ def salary_rank_with_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = worked.groupBy("emp_id").agg(mean("hours_worked").alias("avg_hours"))
     staff = employees.select("emp_id", full_name().alias("full_name"), "department", "salary")
     return (
-        ranked(staff, "salary_rank", "salary", "emp_id", keys=["department"])
+        ranked(staff, "salary_rank", "salary", keys=["department"])
         .join(hours, "emp_id", "left")
         .select("emp_id", "full_name", "department", "avg_hours", "salary_rank")
     )

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import TOTAL, divide
 from tallyhouse.functions.text import full_name, tier
 from tallyhouse.operators.columns import add_column
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.plans.views import MaterializedView, publish_view
+from tallyhouse.plans.views import MaterializedView, named_view
 from tallyhouse.sources.store import open_store, read_table, read_tables
 from tallyhouse.staff.departments import salary_grade, with_project_figures, with_staff_figures
 
@@ -21,47 +21,60 @@ APPROVAL_FLOORS = {"Critical Review Required": 150_000, "Management Approval Nee
 LOWEST_APPROVAL = "Standard Process"
 
 
+@named_view
 def employee_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staff of known departments with their department, location and salary grade."""
     employees, departments = read_tables(spark, data_dir, "employees", "departments")
     placed = lookup(employees, departments.select("dept_id", "dept_name", "location"), "dept_id", "inner")
-    details = placed.select(
+    return placed.select(
         "emp_id", full_name().alias("emp_name"), "salary", "dept_name", "location", salary_grade().alias("salary_grade")
     )
-    return publish_view("employee_details", details)
 
 
+@named_view
 def top_performers(spark: SparkSession, data_dir: str, above_salary: int = 55_000) -> DataFrame:
     """Publish the employees who earn more than a threshold, with or without a department."""
     employees, departments = read_tables(spark, data_dir, "employees", "departments")
     earners = employees.where(F.col("salary") > above_salary)
     earners = lookup(earners, departments.select("dept_id", "dept_name"), "dept_id")
-    shown = earners.select("emp_id", full_name().alias("emp_name"), "salary", "dept_name")
-    return publish_view("top_performers", shown)
+    return earners.select("emp_id", full_name().alias("emp_name"), "salary", "dept_name")
+
+
+def _pay_details(employees: DataFrame) -> DataFrame:
+    return employees.select("emp_id", full_name().alias("emp_name"), "dept_id", "salary")
+
+
+@named_view
+def hr_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff of HR."""
+    return _pay_details(read_table(spark, data_dir, "employees").where(F.col("department") == "HR"))
+
+
+@named_view
+def it_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff of IT."""
+    return _pay_details(read_table(spark, data_dir, "employees").where(F.col("department") == "IT"))
+
+
+@named_view
+def finance_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All staff, without their department."""
+    return _pay_details(read_table(spark, data_dir, "employees")).drop("dept_id")
 
 
 def restricted_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``hr_employees``, ``it_employees`` and ``finance_employees``, each with only its own data."""
-    employees = read_table(spark, data_dir, "employees")
-    shown = ["emp_id", full_name().alias("emp_name"), "dept_id", "salary"]
-    audiences = {
-        "hr": employees.where(F.col("department") == "HR").select(*shown),
-        "it": employees.where(F.col("department") == "IT").select(*shown),
-        "finance": employees.select(*shown).drop("dept_id"),
-    }
+    audiences = {"hr": hr_employees, "it": it_employees, "finance": finance_employees}
     return union_all(
-        publish_view(f"{audience}_employees", rows).select(F.lit(audience).alias("view_name"), "*")
-        for audience, rows in audiences.items()
+        view(spark, data_dir).select(F.lit(audience).alias("view_name"), "*") for audience, view in audiences.items()
     )
 
 
+@named_view
 def dept_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish head count and mean, highest and lowest salary per department, empty ones included."""
     figures = with_staff_figures(*read_tables(spark, data_dir, "departments", "employees"))
-    return publish_view(
-        "dept_statistics",
-        figures.select("dept_id", "dept_name", "employee_count", "avg_salary", "max_salary", "min_salary"),
-    )
+    return figures.select("dept_id", "dept_name", "employee_count", "avg_salary", "max_salary", "min_salary")
 
 
 def _over_pairings(figure: str, other_count: str) -> Column:
@@ -69,6 +82,7 @@ def _over_pairings(figure: str, other_count: str) -> Column:
     return F.col(figure) * F.greatest(other_count, F.lit(1))
 
 
+@named_view
 def dept_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish head count, mean salary, projects, budget and budget per head of each department.
 
@@ -78,7 +92,7 @@ def dept_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     departments, employees, projects = read_tables(spark, data_dir, "departments", "employees", "projects")
     # Over the pairings the head count cancels out of the ratio, which leaves the budget per project.
     per_pairing = F.when(F.col("employee_count") > 0, divide("budget_sum", "project_count"))
-    dashboard = with_project_figures(with_staff_figures(departments, employees), projects).select(
+    return with_project_figures(with_staff_figures(departments, employees), projects).select(
         "dept_id",
         "dept_name",
         "location",
@@ -89,7 +103,6 @@ def dept_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         or_zero(per_pairing).cast(TOTAL).alias("budget_per_employee"),
         or_zero(divide("budget_sum", "employee_count")).cast(TOTAL).alias("true_budget_per_employee"),
     )
-    return publish_view("dept_dashboard", dashboard)
 
 
 def project_teams(projects: DataFrame, departments: DataFrame, employees: DataFrame) -> DataFrame:
@@ -101,12 +114,13 @@ def project_teams(projects: DataFrame, departments: DataFrame, employees: DataFr
     )
 
 
+@named_view
 def project_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the projects with their department, its location and its team size."""
-    tables = read_tables(spark, data_dir, "projects", "departments", "employees")
-    return publish_view("project_overview", project_teams(*tables))
+    return project_teams(*read_tables(spark, data_dir, "projects", "departments", "employees"))
 
 
+@named_view
 def high_budget_projects(
     spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 6, 30, 18), above_budget: int = 75_000
 ) -> DataFrame:
@@ -115,10 +129,7 @@ def high_budget_projects(
     dated = add_column(projects, "created_date", "timestamp_ntz", default=f"TIMESTAMP_NTZ '{run_time}'")
     costly = lookup(dated.where(F.col("budget") > above_budget), departments.select("dept_id", "dept_name"), "dept_id")
     approval = tier("budget", APPROVAL_FLOORS, LOWEST_APPROVAL).alias("approval_status")
-    return publish_view(
-        "high_budget_projects",
-        costly.select("project_id", "project_name", "budget", "dept_name", "created_date", approval),
-    )
+    return costly.select("project_id", "project_name", "budget", "dept_name", "created_date", approval)
 
 
 def department_summary(departments: DataFrame, employees: DataFrame, projects: DataFrame) -> DataFrame:
