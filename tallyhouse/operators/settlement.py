@@ -2,15 +2,16 @@
 
 A refused debit uses no funds and an accepted one can fund its receiver, so every verdict may depend on
 earlier ones. Each pass works out, per account, what the decided steps before an open step have moved and
-how much the open ones still could. It then decides what it can in one of three ways:
+how much the open ones still could.
 
-* By bounds: steps that pass in the worst case or fail in the best. This settles most of a queue,
-  including well-funded accounts of any size, in the first pass.
-* By account: an account's leading steps that wait for nobody else's money are replayed in order.
-* Front first: if that gets nowhere, the earliest steps, which depend on no others, are settled on their own.
+The first pass accepts the steps that pass even in the worst case. This settles most of a queue, including
+well-funded accounts of any size. Each later pass finds the groups of accounts that open steps connect, and
+replays all groups side by side, each in order and in a lane of its own.
 
-Decided steps leave the working set, so passes get cheaper. No replay takes more than ``replay_rows`` steps
-into one group; the rest wait for a later pass.
+A lane takes at most ``replay_rows`` steps in one pass. Behind those, a larger group still advances in parallel:
+bounds decide what they can, and each account replays its leading steps that wait for nobody else's money. If that
+gets nowhere, the earliest part of the queue is settled on its own, so that the rest is not read again and again.
+Decided steps leave the working set, so passes get cheaper.
 
 A step has these columns:
 
@@ -31,13 +32,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotConverged
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import TOTAL
+from tallyhouse.operators.graphs import connected_groups
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import Running, Slices, numbered
 from tallyhouse.operators.replay import ACCEPTED, NO_FUNDS, OVER_LIMIT, SKIPPED, replay_lanes
@@ -97,6 +99,18 @@ class Settlement:
         """For each accepted step with a target, that ``account_id`` and its net ``moved_before``."""
         return self._place(_legs(self.steps)).where("is_credit").select("seq", "line_no", "account_id", "moved_before")
 
+    def revised(self, steps: DataFrame, accounts: DataFrame) -> Settlement:
+        """The settlement of steps that differ from these only in what each ``account_id`` is credited.
+
+        Only the groups of those accounts are settled again.
+        """
+        groups = _linked_accounts(steps)
+        touched = _with_group(accounts.select(F.col("account_id").alias("source_id")), groups).select("group")
+        affected = materialize(lookup(_with_group(steps, groups), touched.distinct(), "group", "left_semi"))
+        again = settle(affected.drop("group"))
+        kept = self.steps.join(affected, ["seq", "line_no"], "left_anti")
+        return Settlement(materialize(union_all([again.steps, kept])), self.slices, self.unplaced | again.unplaced)
+
     def _place(self, legs: DataFrame) -> DataFrame:
         return _totals_before(legs, dict(zip(_POSITION, _settled_totals())), self.slices)
 
@@ -109,12 +123,11 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
 
     verdict = F.col("verdict")
     measures = {name: F.count_if((verdict == name) & ~F.col("is_placed")) for name in VERDICTS}
-    by_account = partial(_replay_by_account, replay_rows=replay_rows)
-    decide, decided, unplaced = _accept_by_bounds, [], set()
+    passes = _Passes(slices, replay_rows, "line_no" in steps.columns, "target_id" in steps.columns)
+    decide, decided, unplaced = passes.by_bounds, [], set()
     for _ in range(max_passes):
-        judged = decide(_legs(working), slices).select(*_STEP, "verdict", "is_placed")
         judged, counts = materialize_measured(
-            _follow_first_line(judged) if "line_no" in steps.columns and decide is not _replay_rest else judged,
+            decide(working).select(*_STEP, "verdict", "is_placed"),
             open=F.count_if(verdict.isNull()),
             decided=F.count(verdict),
             **measures,
@@ -123,49 +136,74 @@ def settle(steps: DataFrame, replay_rows: int = REPLAY_ROWS, max_passes: int = M
         unplaced.update(name for name in VERDICTS if counts[name])
         if not counts["open"]:
             return Settlement(union_all(decided), slices, frozenset(unplaced))
-        working = judged.where(verdict.isNull() | (verdict == ACCEPTED))
-        front_rows = max(replay_rows, counts["open"] // MIN_PROGRESS)
-        if counts["open"] <= replay_rows:
-            decide = _replay_rest
-        elif decide is by_account and counts["decided"] < front_rows:
-            decide = partial(_settle_front, front_rows=front_rows, replay_rows=replay_rows)
-        else:
-            decide = by_account
+        working, front_rows = judged.where(verdict.isNull() | (verdict == ACCEPTED)), counts["open"] // MIN_PROGRESS
+        is_stuck = decide == passes.by_group and counts["decided"] < front_rows
+        decide = partial(passes.front_first, front_rows) if is_stuck else passes.by_group
     raise NotConverged(f"the queue still has undecided steps after {max_passes} passes")
 
 
-def _accept_by_bounds(legs: DataFrame, slices: Slices) -> DataFrame:
-    """The first pass. A refusal waits until its position is known, which saves working that out afterwards."""
-    judged = _by_bounds(_open_steps(legs, slices, _bounds()))
-    return judged.withColumn("verdict", F.when((F.col("verdict") == ACCEPTED) | F.col("is_placed"), F.col("verdict")))
+@dataclass(frozen=True)
+class _Passes:
+    """The kinds of pass. Each takes the open and the newly accepted steps, and returns the open ones judged."""
 
+    slices: Slices
+    replay_rows: int
+    has_lines: bool
+    has_credits: bool
+
+    def by_bounds(self, working: DataFrame) -> DataFrame:
+        """A refusal waits until its position is known, which saves working that out afterwards."""
+        judged, verdict = _by_bounds(_open_steps(_legs(working), self.slices, _bounds())), F.col("verdict")
+        return self._whole([judged.withColumn("verdict", F.when((verdict == ACCEPTED) | F.col("is_placed"), verdict))])
+
+    def by_group(self, working: DataFrame) -> DataFrame:
+        """Replay every group from its start, and advance the rest of an oversized one by account and by bounds."""
+        is_open, legs = F.col("verdict").isNull(), _legs(working)
+        groups = _linked_accounts(working.where(is_open)) if self.has_credits else None
+        sizes = _with_group(working.where(is_open), groups).groupBy("group").count()
+        if sizes.where(F.col("count") > self.replay_rows).isEmpty():
+            return _replay(_with_group(_open_steps(legs, self.slices, {}), groups), "group")
+        waits = {
+            "open_incoming": Running((is_open & F.col("is_incoming")).cast("int")),
+            "open_debits": Running((is_open & ~F.col("is_credit")).cast("int")),
+        }
+        steps = materialize(_with_group(_open_steps(legs, self.slices, {**waits, **_bounds()}), groups))
+        steps = materialize(numbered(steps, "place", QUEUE_ORDER, ["group"]))
+        in_front = F.col("place") <= self.replay_rows
+        is_alone = (F.col("open_incoming") == 0) & (F.col("open_debits") < self.replay_rows)
+        return self._whole(
+            [
+                _replay(steps.where(in_front), "group"),
+                _replay(steps.where(is_alone), "source_id", "place").where(~in_front),
+                _by_bounds(steps.where(~in_front & ~is_alone)),
+            ]
+        )
 
-def _replay_by_account(legs: DataFrame, slices: Slices, replay_rows: int) -> DataFrame:
-    is_open = F.col("verdict").isNull()
-    waits = {
-        "open_incoming": Running((is_open & F.col("is_incoming")).cast("int")),
-        "open_debits": Running((is_open & ~F.col("is_credit")).cast("int")),
-    }
-    steps = _open_steps(legs, slices, {**waits, **_bounds()})
-    is_ready = (F.col("open_incoming") == 0) & (F.col("open_debits") < replay_rows)
-    return union_all([_replay(steps.where(is_ready), F.col("source_id")), _by_bounds(steps.where(~is_ready))])
+    def front_first(self, front_rows: int, working: DataFrame) -> DataFrame:
+        """Settle the earliest open steps, which depend on no others, as a queue of their own."""
+        steps = numbered(materialize(_open_steps(_legs(working), self.slices, _bounds())), "place", QUEUE_ORDER)
+        in_front = F.col("place") <= front_rows
+        front = settle(materialize(steps.where(in_front).select(*_STEP)), self.replay_rows)
+        return self._whole([front.steps, _by_bounds(steps.where(~in_front))])
 
+    def _whole(self, parts: list[DataFrame]) -> DataFrame:
+        steps = union_all(parts).select(*_STEP, "verdict", "is_placed")
+        return _follow_first_line(steps) if self.has_lines else steps
 
-def _settle_front(legs: DataFrame, slices: Slices, front_rows: int, replay_rows: int) -> DataFrame:
-    steps = numbered(materialize(_open_steps(legs, slices, _bounds())), "place", QUEUE_ORDER)
-    in_front = F.col("place") <= front_rows
-    front = steps.where(in_front)
-    front = _replay(front, F.lit(0)) if front_rows <= replay_rows else settle(materialize(front), replay_rows).steps
-    return union_all([front, _by_bounds(steps.where(~in_front))])
 
+def _linked_accounts(steps: DataFrame) -> DataFrame:
+    """The ``connected_groups`` of accounts. A step links its two only if the receiver has a later step to fund."""
+    turn = F.struct(*QUEUE_ORDER)
+    payers = steps.groupBy("source_id").agg(F.max(turn).alias("last_turn"))
+    funding = lookup(steps, payers, {"target_id": "source_id"}, "inner").where(turn < F.col("last_turn"))
+    return connected_groups(funding.select(F.col("source_id").alias("source"), F.col("target_id").alias("target")))
 
-def _replay_rest(legs: DataFrame, slices: Slices) -> DataFrame:
-    """The last pass, taken only once the open steps are known to number at most ``replay_rows``.
 
-    That bounds both the single lane and the broadcast, which spares all other accounts the shuffle.
-    """
-    waiting = F.broadcast(legs.where(F.col("verdict").isNull() & ~F.col("is_credit")).select("account_id"))
-    return _replay(_open_steps(lookup(legs, waiting, "account_id", "left_semi"), slices, {}), F.lit(0))
+def _with_group(steps: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Add the ``group`` of each source account; one that is linked to no other is a group by itself."""
+    if groups is None:
+        return steps.withColumn("group", F.col("source_id"))
+    return lookup(steps, groups, {"source_id": "node"}).withColumn("group", F.coalesce("group", "source_id"))
 
 
 def _legs(steps: DataFrame) -> DataFrame:
@@ -235,9 +273,9 @@ def _by_bounds(steps: DataFrame) -> DataFrame:
     return steps.withColumns({"verdict": verdict, "is_placed": is_placed})
 
 
-def _replay(steps: DataFrame, lane: Column) -> DataFrame:
+def _replay(steps: DataFrame, lane: str, *passed: str) -> DataFrame:
     """Run each lane's steps in order. A lane must hold every open step that its steps depend on."""
-    lanes = steps.select(*_STEP, lane.alias("lane"), F.lit(None).cast("string").alias("verdict"))
+    lanes = steps.select(*_STEP, *passed, F.col(lane).alias("lane"), F.lit(None).cast("string").alias("verdict"))
     in_order = lanes.repartition("lane").sortWithinPartitions("lane", *QUEUE_ORDER)
     return in_order.mapInArrow(replay_lanes, lanes.schema.toNullable()).withColumn("is_placed", F.lit(True))
 
