@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents, is_true, or_zero
-from tallyhouse.sources.layout import clustered
+from tallyhouse.functions.money import TOTAL, whole_cents
+from tallyhouse.plans.lineage import materialize
+from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.store import open_store, read_table, read_tables
 
 MERGED_FIELDS = ("status", "email", "phone")
+# An audit row is repeated beside each of its keys if it has at most so many.
+MAX_ROW_COPIES = 16
 
 
 def audit_json_search(spark: SparkSession, data_dir: str, pattern: str = '{"customer_id":1}') -> DataFrame:
@@ -19,29 +23,46 @@ def audit_json_search(spark: SparkSession, data_dir: str, pattern: str = '{"cust
 
 
 def payload_entries(log: DataFrame) -> DataFrame:
-    """One row per top-level key of each row's new values, with the value in the column of its type."""
-    kind = F.col("value_type")
+    """One row per top-level key of each row's new values, with the value in the column of its type.
+
+    An entry carries its whole ``audit_row``, so a search needs no join back to the log. An object with no keys or
+    very many has its row once instead, in a further entry without a key.
+    """
+    kind, listed = F.col("value_type"), F.col("listed")
+    is_copied = F.array_size(listed).between(1, MAX_ROW_COPIES)
+    keyless = F.array(F.lit(None).cast("struct<key: string, value: variant>"))
+    entries = F.posexplode(F.when(is_copied, listed).otherwise(F.concat(listed, keyless))).alias("key_no", "entry")
     return (
-        documents.with_parsed(log, payload="new_values")
-        .select("log_id", F.explode(documents.fields("payload")).alias("json_key", "value"))
-        .withColumn("value_type", documents.kind("value"))
+        documents.with_parsed(log.select(F.struct("*").alias("audit_row")), payload="audit_row.new_values")
+        .select("audit_row", F.map_entries(documents.fields("payload")).alias("listed"))
+        .select("audit_row", listed, is_copied.alias("is_copied"))
+        .select("audit_row", "is_copied", entries)
+        .withColumn("value_type", documents.kind("entry.value"))
         .select(
-            "log_id",
-            "json_key",
+            "audit_row.log_id",
+            F.col("entry.key").alias("json_key"),
             kind,
-            F.when(kind.isin("string", "boolean"), documents.as_text("value")).alias("text_value"),
-            F.when(kind == "number", F.col("value").cast("double")).alias("number_value"),
+            F.when(kind.isin("string", "boolean"), documents.as_text("entry.value")).alias("text_value"),
+            F.when(kind == "number", F.col("entry.value").cast("double")).alias("number_value"),
+            "key_no",
+            F.when(F.col("is_copied") | F.col("entry").isNull(), F.col("audit_row")).alias("audit_row"),
         )
     )
 
 
+# Sorting into ranges samples its input, so the entries are written first and the JSON is parsed once.
+AUDIT_ENTRIES = Layout(
+    "audit_entries",
+    "audit_log",
+    ("json_key", "text_value", "number_value"),
+    lambda log: materialize(payload_entries(log)),
+)
+
+
 def audit_key_value_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the audit payloads as rows sorted by key and value, so that a search reads few files."""
-    store = open_store(spark, data_dir, output_dir)
-    entries = payload_entries(store.read("audit_log"))
-    stored = store.replace("audit_entries", clustered(entries, ["json_key", "text_value", "number_value"]))
-    store.commit()
-    return stored
+    stored = AUDIT_ENTRIES.update(open_store(spark, data_dir, output_dir))
+    return stored.dropna(subset="json_key").drop("key_no", "audit_row")
 
 
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,21 +93,20 @@ def ledger_audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     transfers = ledger.where((F.col("type") == "transfer") & (F.col("status") == "completed"))
     transfers = transfers.select("transaction_id", "amount", F.lit(True).alias("is_transfer"))
     inserts = log.where((F.col("table_name") == "transactions") & (F.col("action") == "INSERT"))
-    logged = documents.field("payload", "amount")
+    logged, amount = F.col("logged"), F.col("amount")
+    payload = documents.keeping_digits("new_values", "amount")
     entries = (
-        documents.with_parsed(inserts.dropna(subset="record_id"), payload="new_values")
+        documents.with_parsed(inserts.dropna(subset="record_id"), payload=payload)
         .groupBy(F.col("record_id").alias("transaction_id"))
-        .agg(
-            F.count("*").alias("entry_count"),
-            F.max(F.when(documents.kind(logged) == "number", documents.as_number(logged))).alias("logged"),
-        )
+        .agg(F.count("*").alias("entry_count"), F.max(documents.as_written("payload", "amount")).alias("logged"))
     )
     entry_count = or_zero("entry_count")
+    agrees = is_true(whole_cents(logged, TOTAL) == amount) | (logged.isNull() & amount.isNull())
     finding = (
         F.when(entry_count == 0, "not_audited")
         .when(F.col("is_transfer").isNull(), "no_transfer")
         .when(entry_count > 1, "audited_twice")
-        .when(~F.col("logged").eqNullSafe(F.col("amount")), "amount_differs")
+        .when(~agrees, "amount_differs")
     )
     return (
         transfers.join(entries, "transaction_id", "full")

@@ -1,4 +1,4 @@
-"""Stored copies of the bank tables, each arranged for one kind of lookup. Running a job rebuilds its copy."""
+"""Stored copies of the bank tables, each arranged for one kind of lookup."""
 
 from __future__ import annotations
 
@@ -13,12 +13,19 @@ from tallyhouse.bank.lookups import day_transactions, with_day, with_email_key,
 from tallyhouse.bank.outcomes import TRANSFER
 from tallyhouse.functions import or_zero
 from tallyhouse.functions.money import total
+from tallyhouse.functions.text import lower_case
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.profiles import require_same_rows
 from tallyhouse.plans.actions import run_together
-from tallyhouse.sources.layout import bucket_count, clustered, read_bucketed, storage_summary, write_bucketed
+from tallyhouse.sources.layout import Layout, bucket_count, clustered, read_bucketed, storage_summary, write_bucketed
 from tallyhouse.sources.schemas import BANK_TABLES
-from tallyhouse.sources.store import open_store, read_tables
+from tallyhouse.sources.store import open_store, read_tables, table_locations
+
+LEDGER_BY_PAIR = Layout("ledger_by_pair", "bank_transactions", ("from_account_id", "to_account_id"))
+ACCOUNTS_BY_NUMBER = Layout(
+    "accounts_by_number", "bank_accounts", ("is_open", "account_number"), with_is_open, partition_by=("is_open",)
+)
+CUSTOMERS_BY_EMAIL = Layout("customers_by_email", "bank_customers", ("email_key",), with_email_key)
 
 
 def ledger_day_layout(
@@ -43,9 +50,7 @@ def ledger_day_layout(
 def account_pair_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger sorted by sender and receiver, and sum the history of each pair in the queue."""
     store = open_store(spark, data_dir, output_dir)
-    pair = ["from_account_id", "to_account_id"]
-    stored = store.replace("ledger_by_pair", clustered(store.read("bank_transactions"), pair))
-    store.commit()
+    stored, pair = LEDGER_BY_PAIR.update(store), list(LEDGER_BY_PAIR.order)
     transfers = store.read("payment_requests").where(F.col("kind") == TRANSFER)
     named = with_parties(transfers.select("from_account", "to_account").distinct(), store.read("bank_accounts"))
     history = stored.groupBy(*pair).agg(
@@ -60,11 +65,7 @@ def account_pair_lookup(spark: SparkSession, data_dir: str, output_dir: str | No
 def active_account_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the active accounts apart from the rest, and resolve every number in the queue against them."""
     store = open_store(spark, data_dir, output_dir)
-    accounts = with_is_open(store.read("bank_accounts"))
-    stored = store.replace(
-        "accounts_by_number", clustered(accounts, ["is_open", "account_number"]), partition_by=["is_open"]
-    )
-    store.commit()
+    stored = ACCOUNTS_BY_NUMBER.update(store)
     numbers = F.explode(F.array("from_account", "to_account")).alias("account_number")
     wanted = store.read("payment_requests").select(numbers).dropna().distinct()
     details = {name: name for name in ("account_id", "customer_id", "currency", "balance")}
@@ -74,11 +75,9 @@ def active_account_lookup(spark: SparkSession, data_dir: str, output_dir: str |
 def customer_email_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store customers sorted by lower-cased e-mail, and identify those behind the logged sign-ins."""
     store = open_store(spark, data_dir, output_dir)
-    keyed = with_email_key(store.read("bank_customers"))
-    stored = store.replace("customers_by_email", clustered(keyed, ["email_key"]))
-    store.commit()
+    stored = CUSTOMERS_BY_EMAIL.update(store)
     sign_ins = store.read("audit_log").where(F.col("changed_by").contains("@"))
-    wanted = sign_ins.select(F.lower("changed_by").alias("email_key")).distinct()
+    wanted = sign_ins.select(lower_case("changed_by").alias("email_key")).distinct()
     # Many customers may share an address. Spark can split them over tasks in an inner join, but not on
     # the optional side of an outer one, so unknown addresses are added separately.
     known = lookup(wanted, stored.select("email_key", "customer_id", "full_name", "email"), "email_key", "inner")
@@ -125,5 +124,7 @@ def account_bucket_layout(
 
 def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows, data files and size of each bank table."""
-    tables = zip(BANK_TABLES, read_tables(spark, data_dir, *BANK_TABLES))
-    return union_all(storage_summary(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables)
+    return union_all(
+        storage_summary(rows, table_locations(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in zip(BANK_TABLES, read_tables(spark, data_dir, *BANK_TABLES))
+    )

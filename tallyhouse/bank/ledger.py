@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank.accounts import post, with_parties
 from tallyhouse.bank.rates import with_rate
-from tallyhouse.bank.transfers import transfer_requests
+from tallyhouse.bank.transfers import unhandled_transfers
 from tallyhouse.functions.money import TOTAL, cents
 from tallyhouse.operators.changes import blocking_references, delete, with_new_ids
 from tallyhouse.operators.ordered import Running, accumulate, nulls_last
@@ -18,7 +18,7 @@ from tallyhouse.sources.store import open_store, read_table, read_tables
 def post_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post the completed ledger rows to the balances, unconverted and without checks."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("post_balances"):
+    if store.begin("post_balances", store.input_locations("bank_accounts") + store.locations("bank_transactions")):
         accounts = store.read("bank_accounts")
         completed = store.read("bank_transactions").where(F.col("status") == "completed")
         movements = completed.select("from_account_id", "to_account_id", "amount", "amount")
@@ -30,12 +30,15 @@ def post_balances(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def append_ledger_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the transfers between known accounts to the ledger as pending rows with consecutive ids."""
+    """Append the transfers between known accounts to the ledger as pending rows with consecutive ids.
+
+    A later run appends only those that are not there yet.
+    """
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("append_ledger_rows"):
-        transfers = transfer_requests(
-            store.read("payment_requests"), "from_account", "to_account", "amount", "currency", "description"
-        )
+    transfers = unhandled_transfers(
+        store, "pending_transfers", "from_account", "to_account", "amount", "currency", "description"
+    )
+    if transfers is not None:
         pending = (
             with_parties(transfers, store.read("bank_accounts"))
             .dropna(subset=["source_id", "target_id"])
@@ -53,9 +56,9 @@ def append_ledger_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
         )
         with scratch_scope(spark):
             pending = with_new_ids(materialize(pending), store.read("bank_transactions"), ["created_at", "seq"])
-            pending = store.replace("pending_transfers", pending)
+            pending = store.append("pending_transfers", pending)
         store.append("bank_transactions", pending.drop("seq"))
-        store.commit("append_ledger_rows")
+        store.commit()
     return store.read("pending_transfers").select(
         "seq", "transaction_id", "from_account_id", "to_account_id", "amount", "created_at", "status"
     )
@@ -100,7 +103,7 @@ def ledger_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_restrict_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete all closed accounts, or none if the ledger still refers to any, and list the blockers."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("delete_restrict_accounts"):
+    if store.begin("delete_restrict_accounts", store.input_locations("bank_accounts", "bank_transactions")):
         accounts, is_closed = store.read("bank_accounts"), ~F.col("is_active")
         references = ["from_account_id", "to_account_id"]
         blockers = blocking_references(accounts.where(is_closed), store.read("bank_transactions"), references)

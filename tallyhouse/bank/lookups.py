@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents, is_true
 from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.text import lower_case
 
 
 def _with_key(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -28,7 +29,7 @@ def with_is_open(accounts: DataFrame) -> DataFrame:
 
 def with_email_key(customers: DataFrame) -> DataFrame:
     """Add ``email_key``, the address in lower case."""
-    return _with_key(customers, "email_key", F.lower("email"))
+    return _with_key(customers, "email_key", lower_case("email"))
 
 
 def day_transactions(ledger: DataFrame, day: date, transaction_type: str) -> DataFrame:
@@ -48,17 +49,19 @@ def active_accounts(accounts: DataFrame, account_number: str) -> DataFrame:
 
 def customers_with_email(customers: DataFrame, email: str) -> DataFrame:
     """The customers with an address, in any letter case. The copy for this is ``customers_by_email``."""
-    return with_email_key(customers).where(F.col("email_key") == F.lower(F.lit(email))).drop("email_key")
+    return with_email_key(customers).where(F.col("email_key") == lower_case(F.lit(email))).drop("email_key")
 
 
-def audit_rows_containing(log: DataFrame, pattern: str, entries: DataFrame | None = None) -> DataFrame:
-    """The audit rows whose new values contain a flat JSON object.
+def audit_rows_containing(log: DataFrame, pattern: str) -> DataFrame:
+    """The audit rows whose new values contain a flat JSON object. The copy for this is ``audit_entries``.
 
-    Given the log's ``audit_entries``, only the rows listed there under every key and value are parsed.
+    There only the rows listed under the pattern's first key and value are parsed, and the few listed under no key.
     """
-    if entries is not None:
-        for key, value in documents.flat_pattern(pattern).items():
-            log = log.join(entries.where((F.col("json_key") == key) & _holds(value)), "log_id", "left_semi")
+    if "audit_row" in log.columns:
+        key = F.col("json_key")
+        listed = [(key == name) & _holds(value) for name, value in documents.flat_pattern(pattern).items()]
+        candidates = log.where(key.isNull() | (listed[0] if listed else F.col("key_no") == 0))
+        log = candidates.select("audit_row.*")
     return documents.containing(log, "new_values", pattern)
 
 

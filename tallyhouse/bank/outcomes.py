@@ -24,6 +24,7 @@ SHORT_OF_FUNDS = "A004"
 LIMIT_EXCEEDED = "A005"
 NO_RATE = "A006"
 NO_PAYEE = "NO_PAYEE"
+TOO_LARGE = "TOO_LARGE"
 
 BATCH_DONE = "DONE"
 BATCH_NO_ACCOUNT = "NO_ACCOUNT"
@@ -34,11 +35,9 @@ BATCH_NO_FUNDS = "NO_FUNDS"
 MESSAGES = {
     INVALID_AMOUNT: "Invalid amount",
     SELF_TRANSFER: "Source and destination are the same account",
-    NO_SOURCE: "Source account not found or inactive",
-    NO_DESTINATION: "Destination account not found or inactive",
     SENDER_INACTIVE: "Customer not active",
     SHORT_OF_FUNDS: "Insufficient funds",
-    LIMIT_EXCEEDED: "Daily limit exceeded",
+    TOO_LARGE: "numeric field overflow",
     NO_RATE: "No exchange rate for {0} to " + BASE_CURRENCY,
     NO_PAYEE: "No active account for IIN {0}",
 }
@@ -77,7 +76,7 @@ def audit_entry(possible: Collection[str] | None = None) -> Column:
         (SENDER_INACTIVE,): entry("customers", "FAILED_STATUS", "customer_id", status="status"),
         (SHORT_OF_FUNDS,): entry("accounts", "FAILED_FUNDS", "source_id", balance="balance", need="need"),
         (LIMIT_EXCEEDED,): entry("customers", "FAILED_LIMIT", "customer_id", **usage),
-        (NO_RATE, INVALID_AMOUNT, SELF_TRANSFER): entry("transactions", "EXCEPTION", None, **error),
+        (NO_RATE, INVALID_AMOUNT, SELF_TRANSFER, TOO_LARGE): entry("transactions", "EXCEPTION", None, **error),
     }
     wanted = [codes for codes in entries if possible is None or not set(codes).isdisjoint(possible)]
     return F.coalesce(*[F.when(F.col("outcome").isin(*codes), entries[codes]) for codes in wanted])

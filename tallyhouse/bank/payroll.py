@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import outcomes
 from tallyhouse.bank.accounts import with_payee, with_sender
+from tallyhouse.bank.odd_amounts import CENT, exact_sum
 from tallyhouse.bank.rates import BASE_CURRENCY
 from tallyhouse.functions import documents, is_true, or_zero
-from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.money import MONEY, whole_cents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.store import Store, open_store
 
@@ -20,22 +19,21 @@ SALARY_WORD = "salary"
 DEFAULT_DESCRIPTION = "salary payment"
 
 _PLAIN_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-_HALF_CENT = Decimal("0.005")
 
 
 def unpack_batches(requests: DataFrame) -> DataFrame:
     """One row per batch (``line_no`` 0) and per element of its array, numbered from 1.
 
     A batch whose ``payments`` is no array has only line 0, which keeps the text as ``raw_payments``.
-    ``exact_amount`` is the element's amount if that is a number or a plain decimal in quotes, ``amount`` the
-    same in cents, and ``is_malformed`` marks any other amount that is present and not null.
+    ``amount_text`` is the element's amount if that is a number or a plain decimal in quotes, ``amount`` the
+    same in cents if the ledger can hold it, and ``is_malformed`` marks any other amount that is not null.
     """
     batches = requests.where(F.col("kind") == outcomes.SALARY_BATCH)
     batches = batches.select("seq", "requested_at", "from_account", "payments").distinct()
     listed = F.col("listed")
     header = F.array(F.lit(None).cast("variant"))
     lines = (
-        documents.with_parsed(batches, listed="payments")
+        documents.with_parsed(batches, listed=documents.keeping_digits("payments", "amount"))
         .withColumn("listed", documents.elements(listed))
         .withColumns({"is_array": listed.isNotNull(), "raw_payments": F.when(listed.isNull(), F.col("payments"))})
         .select("*", F.posexplode(F.coalesce(F.concat(header, listed), header)).alias("line_no", "element"))
@@ -43,7 +41,8 @@ def unpack_batches(requests: DataFrame) -> DataFrame:
 
     given = documents.field("element", "amount")
     given_text, given_kind = documents.as_text(given), documents.kind(given)
-    is_numeric = (given_kind == "number") | ((given_kind == "string") & given_text.rlike(_PLAIN_DECIMAL))
+    quoted = F.when((given_kind == "string") & given_text.rlike(_PLAIN_DECIMAL), given_text)
+    amount_text = F.coalesce(documents.as_written("element", "amount"), quoted)
     note = documents.as_text(documents.field("element", "description"))
     description = (
         F.when(note.isNull(), DEFAULT_DESCRIPTION)
@@ -58,70 +57,87 @@ def unpack_batches(requests: DataFrame) -> DataFrame:
         "is_array",
         "raw_payments",
         documents.as_text(documents.field("element", "iin")).alias("iin"),
-        F.when(is_numeric, documents.as_number(given_text)).alias("exact_amount"),
-        is_true((given_kind != "null") & ~is_numeric).alias("is_malformed"),
+        amount_text.alias("amount_text"),
+        is_true(amount_text.isNull() & (given_kind != "null")).alias("is_malformed"),
         description.alias("description"),
-    ).withColumn("amount", F.col("exact_amount").try_cast(MONEY))
+    ).withColumn("amount", F.col("amount_text").try_cast(MONEY))
 
 
 def payroll_payments(requests: DataFrame, store: Store) -> DataFrame:
     """The queue's batches and their lines, ready to settle. Line 0 checks the funds for the whole batch.
 
-    The total counts every amount, payable or not. Lines are in the base currency and bypass the daily
-    limit, though they count toward it. An amount too large for the ledger fails like a missing one.
+    The total is the exact sum of every amount, payable or not. Lines are in the base currency and bypass the
+    daily limit, though they count toward it. An amount too large for the ledger fails even if funds cover it.
     """
     accounts, customers = store.read("bank_accounts"), store.read("bank_customers")
-    is_batch, exact = F.col("line_no") == 0, F.col("exact_amount")
-    # A batch is a single input row, so its lines always fit one task.
-    batch = Window.partitionBy("seq")
-    lines = unpack_batches(requests).withColumns(
-        {
-            "batch_total": F.coalesce(F.try_sum(or_zero(exact)).over(batch), F.lit(documents.NUMBER_BOUND)),
-            "is_malformed": ~F.col("is_array") | F.max("is_malformed").over(batch),
-        }
-    )
-    lines = with_payee(with_sender(lines, accounts, customers), accounts, customers)
-
-    batch_refusal = F.when(F.col("source_id").isNull(), outcomes.BATCH_NO_ACCOUNT).when(
-        F.col("is_malformed"), outcomes.BATCH_BAD_PAYMENTS
+    is_batch, has_balance = F.col("line_no") == 0, F.col("balance").isNotNull()
+    lines = with_payee(with_sender(_priced(unpack_batches(requests)), accounts, customers), accounts, customers)
+    batch_refusal = (
+        F.when(F.col("source_id").isNull(), outcomes.BATCH_NO_ACCOUNT)
+        .when(F.col("is_malformed"), outcomes.BATCH_BAD_PAYMENTS)
+        .when(F.col("batch_is_unpayable") & has_balance, outcomes.BATCH_NO_FUNDS)
     )
     line_refusal = (
         F.when(F.col("target_id").isNull(), outcomes.NO_PAYEE)
-        .when(F.col("amount").isNull(), outcomes.INVALID_AMOUNT)
+        .when(F.col("amount_text").isNull(), outcomes.INVALID_AMOUNT)
         .when(F.col("status") != "active", outcomes.SENDER_INACTIVE)
+        .when(F.col("is_unpayable") & has_balance, outcomes.SHORT_OF_FUNDS)
     )
-    # It is the new balance that is rounded to cents, so half a cent goes to whoever ends up in credit.
     return (
         lines.where(is_batch | batch_refusal.isNull())
         .withColumns(
             {
                 "kind": F.when(is_batch, outcomes.SALARY_BATCH).otherwise(outcomes.SALARY_LINE),
                 "refusal": F.when(is_batch, batch_refusal).otherwise(line_refusal),
+                "late_refusal": F.when(~is_batch & F.col("amount").isNull(), outcomes.TOO_LARGE),
                 "currency": F.lit(BASE_CURRENCY),
                 "rate": F.lit(1),
                 "value_kzt": F.col("amount"),
-                "need": F.ceil(F.when(is_batch, F.col("batch_total")).otherwise(exact), 2),
-                "debit": F.ceil(exact - _HALF_CENT, 2).try_cast(MONEY),
-                "credit": F.floor(exact + _HALF_CENT, 2).try_cast(MONEY),
                 "spend": F.col("amount"),
+                "is_half_cent": F.col("debit") != F.col("credit"),
             }
         )
-        .withColumn("is_half_cent", F.col("debit") != F.col("credit"))
-        .drop("is_array", "raw_payments", "exact_amount", "is_malformed", "batch_total")
+        .drop("is_array", "raw_payments", "amount_text", "is_malformed", "is_unpayable", "batch_is_unpayable")
     )
 
 
+def _priced(lines: DataFrame) -> DataFrame:
+    """Add the ``need``, ``debit`` and ``credit`` of each line, and what is known of its whole batch.
+
+    It is the new balance that is rounded to cents, so half a cent goes to whoever ends up in credit.
+    """
+    is_batch, cents, exact = F.col("line_no") == 0, F.col("cents"), F.col("exact")
+    # A batch is a single input row, so its lines always fit one task.
+    batch, odd = Window.partitionBy("seq"), F.when(cents.isNull(), F.col("amount_text"))
+    summed = lines.withColumn("cents", whole_cents("amount_text")).withColumns(
+        {
+            "need": F.when(is_batch, or_zero(F.sum(cents).over(batch))).otherwise(cents),
+            "odd": F.when(is_batch, F.collect_list(odd).over(batch)).when(odd.isNotNull(), F.array(odd)),
+            "is_malformed": ~F.col("is_array") | F.max("is_malformed").over(batch),
+        }
+    )
+    terms = F.when(F.array_size("odd") > 0, F.array_append("odd", or_zero("need").cast("string")))
+    priced = {
+        "need": F.when(exact.isNull(), F.col("need")).otherwise(exact["need"]),
+        "debit": F.coalesce(cents, exact["debit"].try_cast(MONEY)),
+        "credit": F.coalesce(cents, exact["credit"].try_cast(MONEY)),
+        "is_unpayable": exact["is_unpayable"],
+        "batch_is_unpayable": F.max(is_batch & exact["is_unpayable"]).over(batch),
+    }
+    return summed.withColumn("exact", exact_sum(terms)).withColumns(priced).drop("cents", "odd", "exact")
+
+
 def half_cent_corrections(payments: DataFrame, credits: DataFrame, accounts: DataFrame) -> DataFrame:
     """The right ``credit`` for paid lines whose half cent was rounded against the payee's actual balance."""
     key = ["seq", "line_no"]
     tied = payments.where("is_half_cent").select(*key, "debit", "credit").join(credits, key)
     rounded_down = F.col("debit")
     in_credit = F.col("balance") + F.col("moved_before") + rounded_down >= 0
-    credit = F.when(in_credit, rounded_down + 2 * _HALF_CENT).otherwise(rounded_down)
+    credit = F.when(in_credit, rounded_down + CENT).otherwise(rounded_down)
     return (
         lookup(tied, accounts.select("account_id", "balance"), "account_id")
         .where(credit != F.col("credit"))
-        .select(*key, credit.alias("credit"))
+        .select(*key, "account_id", credit.alias("credit"))
     )
 
 
@@ -151,7 +167,7 @@ def payroll_payment_lines(spark: SparkSession, data_dir: str, output_dir: str |
     Batches that hold no JSON array are stored in ``payroll_quarantine``.
     """
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("payroll_payment_lines"):
+    if store.begin("payroll_payment_lines", store.locations("payment_requests", "bank_accounts", "bank_customers")):
         lines = unpack_batches(store.read("payment_requests")).where((F.col("line_no") > 0) | ~F.col("is_array"))
         lines = with_payee(lines, store.read("bank_accounts"), store.read("bank_customers"))
         destination = F.when(F.col("is_array"), "payroll_lines").otherwise("payroll_quarantine")

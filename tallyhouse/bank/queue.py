@@ -10,7 +10,7 @@ from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,20 +20,24 @@ from tallyhouse.bank.outcomes import SALARY_BATCH, SUCCESS, TRANSFER
 from tallyhouse.bank.payroll import batch_results, half_cent_corrections, payroll_payments
 from tallyhouse.bank.reports import REPORT_TIME, SALARY_SUMMARY, stage_reports
 from tallyhouse.bank.transfers import TransferPolicy, transfer_payments
+from tallyhouse.errors import NotConverged
 from tallyhouse.functions import is_true, or_zero
+from tallyhouse.functions.money import MONEY
 from tallyhouse.operators import replay
-from tallyhouse.operators.changes import highest_id, unseen, update_by_key
+from tallyhouse.operators.changes import unseen, update_by_key
 from tallyhouse.operators.columns import conform
 from tallyhouse.operators.joins import union_all, within_range
 from tallyhouse.operators.ordered import Running, Slices
-from tallyhouse.operators.settlement import QUEUE_ORDER, REFUSALS, Settlement, settle
+from tallyhouse.operators.settlement import MAX_PASSES, QUEUE_ORDER, REFUSALS, Settlement, settle
 from tallyhouse.plans.actions import run_together
 from tallyhouse.plans.lineage import materialize, materialize_measured, scratch_scope
 from tallyhouse.sources.schemas import schema_of
+from tallyhouse.sources.serials import Serial
 from tallyhouse.sources.store import Store, open_store
 
 JOURNAL = "payment_journal"
 BATCH_RESULTS = "payroll_results"
+_TABLE_OF_ID = {"transaction_id": "bank_transactions", "log_id": "audit_log"}
 
 # A transfer, batch or payroll line before settlement. In the journal, ``balance`` and ``day_total`` are
 # those that a payment met when it was refused for its funds or its limit, and null for all others.
@@ -43,7 +47,7 @@ _PAYMENT = """
     target_id bigint, customer_id bigint, status string, balance decimal(38,2), day_total decimal(38,2),
     daily_limit_kzt decimal(18,2), rate decimal(18,6), value_kzt decimal(38,8), need decimal(38,2),
     debit decimal(18,2), credit decimal(18,2), spend decimal(38,2), limit_margin decimal(38,2),
-    refusal string, lacks_rate boolean, is_half_cent boolean"""
+    refusal string, late_refusal string, is_half_cent boolean"""
 
 
 def settle_requests(
@@ -66,23 +70,39 @@ def settle_requests(
         prepared = [transfer_payments(requests, store, policy)] if TRANSFER in kinds else []
         prepared += [payroll_payments(requests, store)] if SALARY_BATCH in kinds else []
         payments = union_all(conform(rows, StructType.fromDDL(_PAYMENT)) for rows in prepared)
-        journal = store.append(JOURNAL, _journal_rows(payments, store))
+        payments, settlement = _settle_payments(payments, accounts)
+        in_order, *serials = run_together(
+            store.spark,
+            [partial(Slices, payments, [], QUEUE_ORDER), *(partial(Serial, store, t) for t in _TABLE_OF_ID.values())],
+        )
+        seen = Observation()
+        too_wide = F.count("amount_kzt") > F.count(F.col("amount_kzt").try_cast(MONEY))
+        measures = [too_wide.alias("too_wide"), *(F.max(name).alias(name) for name in _TABLE_OF_ID)]
+        numbered = _with_ids(_with_outcome(payments, settlement), in_order, serials)
+        journal = store.append(JOURNAL, numbered.observe(seen, *measures))
     paid = journal.where(F.col("outcome") == SUCCESS)
-    appended = {"bank_transactions": ledger_rows(paid), "audit_log": audit_rows(journal).drop("seq")}
+    # The ledger keeps its declared type unless a converted amount really needs more digits.
+    booked = ledger_rows(paid if seen.get["too_wide"] else paid.withColumn("amount_kzt", F.col("amount_kzt").cast(MONEY)))
+    appended = {"bank_transactions": booked, "audit_log": audit_rows(journal).drop("seq")}
     if SALARY_BATCH in kinds:
         appended[BATCH_RESULTS] = batch_results(journal)
-    store.write(replace={"bank_accounts": post(accounts, paid).select(*accounts.columns)}, append=appended)
+    moved = post(accounts, paid).where(F.col("debits") != F.col("credits")).select(*accounts.columns)
+    store.create("bank_accounts", accounts.schema)
+    writes = [partial(store.upsert, "bank_accounts", moved, ["account_id"]), partial(store.write, append=appended)]
+    run_together(store.spark, writes)
+    for name, serial in zip(_TABLE_OF_ID, serials):
+        serial.save(seen.get[name])
     return True
 
 
 def _steps(payments: DataFrame) -> DataFrame:
     """The payments as steps to settle.
 
-    A refused line still takes its turn, to learn whether its batch ran, and so does a transfer without a
-    rate, because lacking funds outranks that. Neither moves any money.
+    A refused line still takes its turn, to learn whether its batch ran, and so does a payment with a
+    ``late_refusal``, because lacking funds outranks that. Neither moves any money.
     """
     is_tried = F.col("refusal").isNull()
-    can_move = is_tried & ~is_true("lacks_rate")
+    can_move = is_tried & F.col("late_refusal").isNull()
     return payments.where(is_tried | (F.col("line_no") > 0)).select(
         *QUEUE_ORDER,
         "source_id",
@@ -98,28 +118,27 @@ def _settle_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFram
         payments, lines=F.count_if(F.col("line_no") > 0), half_cents=F.count_if("is_half_cent")
     )
     settlement = settle(_steps(payments) if found["lines"] else _steps(payments).drop("line_no"))
-    # Each repeat puts the earliest wrongly rounded credit right for good, so this ends.
-    while found["half_cents"]:
-        wrong = half_cent_corrections(payments, settlement.credits(), accounts)
-        if wrong.isEmpty():
-            break
-        payments = materialize(update_by_key(payments, wrong, ["seq", "line_no"]))
-        settlement = settle(_steps(payments))
-    return payments, settlement
-
-
-def _journal_rows(payments: DataFrame, store: Store) -> DataFrame:
-    """Settle the payments. Each success gets a ``transaction_id`` and each attempt a ``log_id``, in queue order."""
-    payments, settlement = _settle_payments(payments, store.read("bank_accounts"))
+    if not found["half_cents"]:
+        return payments, settlement
+    # Each repeat puts the earliest wrongly rounded credit of every group of accounts right for good.
+    for _ in range(MAX_PASSES):
+        wrong, left = materialize_measured(half_cent_corrections(payments, settlement.credits(), accounts), n=F.count("*"))
+        if not left["n"]:
+            return payments, settlement
+        payments = materialize(update_by_key(payments, wrong.drop("account_id"), ["seq", "line_no"]))
+        settlement = settlement.revised(_steps(payments), wrong)
+    raise NotConverged(f"half cents are still rounded wrongly after {MAX_PASSES} passes")
+
+
+def _with_ids(settled: DataFrame, in_order: Slices, serials: list[Serial]) -> DataFrame:
+    """Give each success a ``transaction_id`` and each attempt a ``log_id``, in queue order."""
     takes_id = {
         "transaction_id": F.col("outcome") == SUCCESS,
         "log_id": (F.col("kind") != SALARY_BATCH) & (F.col("outcome") != outcomes.NO_PAYEE),
     }
-    last_ids = [partial(highest_id, store.read(table)) for table in ("bank_transactions", "audit_log")]
-    in_order, *last_ids = run_together(store.spark, [partial(Slices, payments, [], QUEUE_ORDER), *last_ids])
     counts = {name: Running(takes.cast("int")) for name, takes in takes_id.items()}
-    return in_order.accumulate(_with_outcome(payments, settlement), counts).withColumns(
-        {name: F.when(takes_id[name], F.col(name) + last_id) for name, last_id in zip(takes_id, last_ids)}
+    return in_order.accumulate(settled, counts).withColumns(
+        {name: F.when(takes_id[name], F.col(name) + serial.last) for name, serial in zip(_TABLE_OF_ID, serials)}
     )
 
 
@@ -131,7 +150,7 @@ def _with_outcome(payments: DataFrame, settlement: Settlement) -> DataFrame:
         .when(is_batch & (verdict == replay.NO_FUNDS), outcomes.BATCH_NO_FUNDS)
         .when(is_batch, outcomes.BATCH_DONE)
         .when(verdict == replay.NO_FUNDS, outcomes.SHORT_OF_FUNDS)
-        .when(F.col("lacks_rate"), outcomes.NO_RATE)
+        .when(F.col("late_refusal").isNotNull(), F.col("late_refusal"))
         .when(verdict == replay.OVER_LIMIT, outcomes.LIMIT_EXCEEDED)
         .otherwise(SUCCESS)
     )
@@ -147,7 +166,7 @@ def _with_outcome(payments: DataFrame, settlement: Settlement) -> DataFrame:
             }
         )
         .drop("verdict", "moved_before", "spent_before")
-        .drop("spend", "limit_margin", "refusal", "lacks_rate", "is_half_cent")
+        .drop("spend", "limit_margin", "refusal", "late_refusal", "is_half_cent")
     )
 
 

@@ -17,11 +17,11 @@ from tallyhouse.bank.rates import with_rate
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import TOTAL, cents, total
-from tallyhouse.operators.changes import with_new_ids
+from tallyhouse.operators.changes import unseen, with_new_ids
 from tallyhouse.operators.joins import lookup, within_range
 from tallyhouse.operators.replay import ACCEPTED
 from tallyhouse.operators.settlement import VERDICTS, settle
-from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.plans.lineage import materialize, materialize_result, scratch_scope
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.store import Store, open_store, read_tables
 
@@ -97,8 +97,9 @@ def transfer_payments(requests: DataFrame, store: Store, policy: TransferPolicy)
         F.when(strict & (F.col("source_id") == F.col("target_id")), outcomes.SELF_TRANSFER),
     )
     lacks_rate = F.col("rate").isNull() | F.col("debit").isNull() | F.col("credit").isNull()
+    late_refusal = F.when(lacks_rate, outcomes.NO_RATE)
     return transfers.withColumns(
-        {"line_no": F.lit(0), "refusal": refusal, "need": F.col("debit"), "lacks_rate": lacks_rate}
+        {"line_no": F.lit(0), "refusal": refusal, "need": F.col("debit"), "late_refusal": late_refusal}
     ).drop("day", "rate_id", "ignore_daily_limit")
 
 
@@ -112,15 +113,27 @@ def _with_converted_leg(
     return priced.select(*transfers.columns, moved.alias(leg))
 
 
+def unhandled_transfers(store: Store, handled: str, *columns: str) -> DataFrame | None:
+    """The ``transfer_requests`` that the table ``handled`` does not list yet; None if it exists and lists them all."""
+    transfers = transfer_requests(store.read("payment_requests"), *columns)
+    if not store.has(handled):
+        return transfers
+    transfers = unseen(store.read(handled), transfers, "seq")
+    return None if transfers.isEmpty() else transfers
+
+
 def validate_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Screen transfers for unknown or inactive accounts and inactive senders, auditing each refusal."""
+    """Screen transfers for unknown or inactive accounts and inactive senders, auditing each refusal.
+
+    A later run screens the transfers that have arrived since.
+    """
     store = open_store(spark, data_dir, output_dir)
     audited = ["table_name", "action", "record_id", "new_values"]
-    if not store.is_done("validate_transfers"):
+    transfers = unhandled_transfers(store, "transfer_screening", "from_account", "to_account")
+    if transfers is not None:
         accounts = store.read("bank_accounts")
-        transfers = transfer_requests(store.read("payment_requests"), "from_account", "to_account")
         entry = outcomes.audit_entry([outcomes.NO_SOURCE, outcomes.NO_DESTINATION, outcomes.SENDER_INACTIVE])
-        screened = store.replace(
+        screened = store.append(
             "transfer_screening",
             with_receiver(with_sender(transfers, accounts, store.read("bank_customers")), accounts)
             .withColumn("outcome", F.coalesce(party_refusal(), F.lit("OK")))
@@ -131,7 +144,7 @@ def validate_transfers(spark: SparkSession, data_dir: str, output_dir: str | Non
         store.create("audit_log", schema_of("audit_log"))
         entries = with_new_ids(refused, store.read("audit_log"), ["changed_at", "seq"])
         store.append("audit_log", entries.drop("seq", "outcome"))
-        store.commit("validate_transfers")
+        store.commit()
     return store.read("transfer_screening").select("seq", "outcome", *audited)
 
 
@@ -147,7 +160,11 @@ def guarded_debits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A refused debit uses nothing: from 100, debits of 80, 30 and 20 are accepted, refused and accepted.
     """
-    requests, accounts = read_tables(spark, data_dir, "payment_requests", "bank_accounts")
+    tables = read_tables(spark, data_dir, "payment_requests", "bank_accounts")
+    return materialize_result(spark, lambda: _guard_debits(*tables))
+
+
+def _guard_debits(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     sources = by_number(accounts, source_id="account_id", balance="balance")
     debits = transfer_requests(requests, "from_account", "amount")
     debits = materialize(lookup(debits, sources, {"from_account": "account_number"}).drop("from_account"))
@@ -170,9 +187,15 @@ def daily_limit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reaching the limit exactly passes. A transfer that bypasses the limit still counts toward it later.
     """
-    requests, accounts, customers, rates, ledger = read_tables(
+    tables = read_tables(
         spark, data_dir, "payment_requests", "bank_accounts", "bank_customers", "exchange_rates", "bank_transactions"
     )
+    return materialize_result(spark, lambda: _check_limits(*tables))
+
+
+def _check_limits(
+    requests: DataFrame, accounts: DataFrame, customers: DataFrame, rates: DataFrame, ledger: DataFrame
+) -> DataFrame:
     transfers = transfer_requests(requests, "from_account", "amount", "currency", "ignore_daily_limit")
     priced = with_rate(with_sender(transfers, accounts, customers), rates, "requested_at")
     steps = materialize(
@@ -195,7 +218,8 @@ def transfer_if_sufficient(spark: SparkSession, data_dir: str, output_dir: str |
     accounts are stored together with ``refused_transfers``, which gives the reason for each refusal.
     """
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("transfer_if_sufficient"):
+    consumed = store.input_locations("bank_accounts") + store.locations("payment_requests")
+    if store.begin("transfer_if_sufficient", consumed):
         with scratch_scope(spark):
             _settle_on_funds(store)
         store.commit("transfer_if_sufficient")

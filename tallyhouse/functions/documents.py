@@ -7,24 +7,30 @@ equals 5.0 but not the string "5".
 from __future__ import annotations
 
 import json
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column, is_true
 
-EXACT_NUMBER = "decimal(36,18)"
-NUMBER_BOUND = Decimal(10**17)
-
 # One JSON string, one number, or any other single character.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E+-]*|.'
 _DOUBLE = r"\d(E|\.0\b)"
+_NUMBER = r"-?[\d.]++(?:[eE][+-]?\d{1,4})?(?=\s*[,}])"
+_LAST_KEY_COUNTS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_parsed(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
-    """Add a variant column for each JSON text, null where the text is not exactly one JSON value."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add a variant column for each JSON text, null where the text is not exactly one JSON value.
+
+    Spark reads repeated keys only under a session setting. ``build_session`` has it on, and a session that
+    leaves it unset gets it here; one that turns it off is not overruled.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_LAST_KEY_COUNTS, None) is None:
+        settings.set(_LAST_KEY_COUNTS, "true")
+    elif settings.get(_LAST_KEY_COUNTS).lower() != "true":
+        raise ValueError(f"reading JSON needs {_LAST_KEY_COUNTS}, which this session turns off")
     for name, text in texts.items():
         # Spark ignores whatever follows the first value. The text is whole only if the parser
         # arrives at a seal placed right behind it.
@@ -73,14 +79,18 @@ def as_text(value: ColumnOrName) -> Column:
     return as_column(value).try_cast("string")
 
 
-def as_number(value: ColumnOrName) -> Column:
-    """A number or numeric text as a decimal, held within ``NUMBER_BOUND``, which no money value reaches."""
-    value = as_column(value)
-    rough = value.try_cast("double")
-    held = F.signum(rough).cast("tinyint") * F.lit(NUMBER_BOUND)
-    return F.when(F.abs(rough) < float(NUMBER_BOUND), value.try_cast(EXACT_NUMBER)).otherwise(
-        held.cast(EXACT_NUMBER)
-    )
+def keeping_digits(text: ColumnOrName, key: str) -> Column:
+    """JSON text in which each number under a key that is a plain word is repeated as a string, for ``as_written``.
+
+    Spark parses a number with an exponent or more than 38 digits as a double, which would round it.
+    """
+    return F.regexp_replace(text, rf'[{{,]\s*+"{key}"\s*:\s*({_NUMBER})', f'$0,"_{key}_as_written":"$1"')
+
+
+def as_written(document: ColumnOrName, key: str) -> Column:
+    """The exact text of the number under a key of a document parsed from ``keeping_digits``; else null."""
+    value = field(document, key)
+    return F.when(kind(value) == "number", as_text(F.coalesce(field(document, f"_{key}_as_written"), value)))
 
 
 def equal(left: Column, right: Column) -> Column:

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions import ColumnOrName, as_column, or_zero
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(18,6)"
@@ -24,6 +24,16 @@ def cents(amount: ColumnOrName) -> Column:
     return F.round(amount, 2).cast(TOTAL)
 
 
+def whole_cents(number: ColumnOrName, money_type: str = MONEY) -> Column:
+    """The text of a number as money, but null unless the type holds it without any rounding."""
+    number = as_column(number)
+    mantissa = F.regexp_extract(number, "[0-9.]+", 0)
+    digits = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    exponent = or_zero(F.nullif(F.regexp_extract(number, "[eE](.+)", 1), F.lit("")).try_cast("int"))
+    places = digits - F.length(F.substring_index(mantissa, ".", 1)) - exponent
+    return F.when((digits == 0) | (places <= 2), number.try_cast(money_type))
+
+
 def times(amount: ColumnOrName, factor: str | Decimal) -> Column:
     """The exact product with a constant, which is kept a decimal because a float would make it inexact."""
     return as_column(amount) * F.lit(Decimal(factor))

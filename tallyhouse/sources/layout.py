@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import NotPopulated
 from tallyhouse.functions import ColumnOrName, or_zero
 from tallyhouse.functions.text import readable_size
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.profiles import frequent_values
+from tallyhouse.plans.lineage import scratch_scope
+from tallyhouse.sources import files
 from tallyhouse.sources.store import Store
 
 # A key with more than this share of a table's rows would make its bucket a straggler.
@@ -30,6 +33,33 @@ def clustered(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A stored copy of the ``source`` table with any keys that ``derive`` adds, sorted by ``order``."""
+
+    name: str
+    source: str
+    order: tuple[str, ...]
+    derive: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: tuple[str, ...] = ()
+
+    def update(self, store: Store) -> DataFrame:
+        """Write the copy if it is missing or its table has changed, and return it."""
+        if store.begin(f"layout_{self.name}", store.locations(self.source)):
+            with scratch_scope(store.spark):
+                rows = self.derive(store.read(self.source)) if self.derive else store.read(self.source)
+                store.replace(self.name, clustered(rows, self.order), self.partition_by)
+            store.commit(f"layout_{self.name}")
+        return store.read(self.name)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The copy as it was last written."""
+        store = Store(spark, folder)
+        if self.name not in store.tables:
+            raise NotPopulated(f"the layout {self.name} has not been written to {folder}")
+        return store.read(self.name)
+
+
 def bucket_count(rows: DataFrame) -> int:
     """A number of buckets with which one task can read a bucket of these rows."""
     return min(MAX_BUCKETS, max(MIN_BUCKETS, rows.count() // ROWS_PER_BUCKET))
@@ -65,10 +95,9 @@ def _catalog_name(location: str) -> str:
     return f"tallyhouse_buckets_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
 
 
-def storage_summary(rows: DataFrame) -> DataFrame:
+def storage_summary(rows: DataFrame, locations: Sequence[str]) -> DataFrame:
     """One row with the ``row_count``, ``file_count``, ``size_bytes`` and ``size_pretty`` of a table."""
-    spark, paths = rows.sparkSession, [unquote(uri) for uri in rows.inputFiles()]
-    listed = spark.read.format("binaryFile").load(paths) if paths else spark.range(0).toDF("length")
+    listed = files.data_files(rows.sparkSession, locations)
     figures = [
         rows.agg(F.count("*").alias("row_count")),
         listed.agg(F.count("*").alias("file_count"), or_zero(F.sum("length")).alias("size_bytes")),
