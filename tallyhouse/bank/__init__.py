@@ -7,7 +7,7 @@ from tallyhouse.bank.audit import (
     ledger_audit_reconciliation,
     merge_customer_changes,
 )
-from tallyhouse.bank.changelog import apply_committed_changes
+from tallyhouse.bank.changelog import account_write_contention, apply_committed_changes
 from tallyhouse.bank.estimates import (
     approx_amount_quantiles,
     approx_daily_active_accounts,
@@ -43,6 +43,8 @@ from tallyhouse.bank.reports import (
     salary_batch_summary,
 )
 from tallyhouse.bank.risk import transaction_failure_model, unusual_transaction_scores
+from tallyhouse.bank.searches import stored_layout_search
+from tallyhouse.bank.status_history import customer_status_history
 from tallyhouse.bank.surveillance import (
     dormant_accounts,
     linked_account_groups,
@@ -62,6 +64,7 @@ __all__ = [
     "account_bucket_layout",
     "account_pair_lookup",
     "account_statement",
+    "account_write_contention",
     "active_account_lookup",
     "append_ledger_rows",
     "apply_committed_changes",
@@ -75,6 +78,7 @@ __all__ = [
     "convert_currency",
     "customer_balance_summary",
     "customer_email_lookup",
+    "customer_status_history",
     "daily_limit_check",
     "daily_transaction_report",
     "delete_restrict_accounts",
@@ -94,6 +98,7 @@ __all__ = [
     "reciprocal_transfers",
     "salary_batch_summary",
     "storage_report",
+    "stored_layout_search",
     "suspicious_activity",
     "suspicious_customers",
     "transaction_failure_model",

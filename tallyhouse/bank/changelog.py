@@ -10,7 +10,7 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import Running, Slices, accumulate
 from tallyhouse.plans.lineage import materialize, scratch_scope
-from tallyhouse.sources.store import open_store
+from tallyhouse.sources.store import open_store, read_table
 
 CHANGES = ("insert", "set", "add", "delete")
 
@@ -93,9 +93,44 @@ def apply_changes(accounts: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_committed_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the statement log onto the account balances, honouring rollbacks and savepoints."""
     store = open_store(spark, data_dir, output_dir)
-    if not store.is_done("apply_committed_changes"):
+    if store.begin("apply_committed_changes", store.input_locations("bank_accounts") + store.locations("change_log")):
         with scratch_scope(spark):
             changes = materialize(committed_changes(store.read("change_log")))
             store.replace("bank_accounts", apply_changes(store.read("bank_accounts"), changes))
         store.commit("apply_committed_changes")
     return store.read("bank_accounts").select("account_id", "balance")
+
+
+def write_contention(log: DataFrame) -> DataFrame:
+    """The accounts that a transaction began to write while another writer of them was still open.
+
+    Writers are never paired. Each adds one to its account at its first write and takes it back at its end.
+    """
+    op, seq = F.col("op"), F.col("seq")
+    ends = log.where(op.isin("commit", "rollback")).groupBy("txn_id").agg(F.min(seq).alias("ended"))
+    writes = log.where(op.isin(*CHANGES)).dropna(subset="account_id")
+    writers = lookup(writes.groupBy("txn_id", "account_id").agg(F.min(seq).alias("started")), ends, "txn_id")
+    events = materialize(
+        writers.where(~is_true(F.col("started") > F.col("ended")))
+        .selectExpr("account_id", "stack(2, started, 1, ended, -1) AS (seq, change)")
+        .dropna(subset="seq")
+    )
+    starts = F.col("change") == 1
+    is_contended = starts & (F.col("open_writers") > 1)
+    return (
+        accumulate(events, ["account_id"], [seq], {"open_writers": Running("change")})
+        .groupBy("account_id")
+        .agg(
+            F.count_if(starts).alias("writer_count"),
+            F.count_if(is_contended).alias("contended_count"),
+            F.sum("change").alias("unfinished_count"),
+            F.max("open_writers").alias("peak_writers"),
+            F.min(F.when(is_contended, seq)).alias("first_conflict_seq"),
+        )
+        .where(F.col("contended_count") > 0)
+    )
+
+
+def account_write_contention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts that overlapping transactions write at once, where updates must wait or may be lost."""
+    return write_contention(read_table(spark, data_dir, "change_log"))

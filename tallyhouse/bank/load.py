@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import ForeignKey, Unique, ValidJson, max_length, one_of
+from tallyhouse.errors import InputChanged
+from tallyhouse.operators.constraints import Check, ForeignKey, Tables, Unique, ValidJson, max_length, one_of
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.loading import load_checked, quarantine_of
+from tallyhouse.operators.profiles import checksum
+from tallyhouse.plans.actions import run_together
+from tallyhouse.plans.lineage import scratch_scope
+from tallyhouse.sources.loading import insert_checked, load_checked, quarantine_of
 from tallyhouse.sources.schemas import BANK_TABLES
-from tallyhouse.sources.store import open_store, read_verified_tables
+from tallyhouse.sources.store import Store, has_table, open_store, read_verified_tables, table_locations
 
 # The statuses that a customer may have and the currencies that an account may be held in.
 CUSTOMER_STATUSES = ("active", "blocked", "frozen")
@@ -33,12 +40,17 @@ RULES = {
     ],
     "audit_log": [ValidJson("bad_json", "old_values"), ValidJson("bad_json", "new_values")],
 }
+# A further delivery obeys the same rules, and reports all value checks under one name.
+DELIVERY_RULES = {
+    table: [replace(rule, name="bad_value") if isinstance(rule, Check) else rule for rule in rules]
+    for table, rules in RULES.items()
+}
 
 
 def bank_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the five bank tables, quarantining rows that break a rule, and count the rows per verdict."""
     store = open_store(spark, None, output_dir)
-    if not store.is_done("bank_load"):
+    if store.begin("bank_load", table_locations(spark, data_dir, *BANK_TABLES)):
         load_checked(store, read_verified_tables(spark, data_dir, BANK_TABLES), RULES, "quarantine")
         store.commit("bank_load")
     written = []
@@ -48,3 +60,35 @@ def bank_load(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return union_all(written).groupBy("table_name", "verdict").agg(
         F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
+
+
+def insert_delivery(store: Store, number: int, offered: Tables, reject_whole: bool = False) -> DataFrame:
+    """Insert a numbered delivery into the stored tables, all together or not at all, and give each row's verdict.
+
+    ``insert_checked`` lists the verdicts. The same delivery again only reports them; other rows under a used number
+    raise ``InputChanged``.
+    """
+    step = f"delivery_{number}"
+    content = dict(zip(offered, run_together(store.spark, [partial(checksum, rows) for rows in offered.values()])))
+    if store.notes.setdefault(step, content) != content:
+        raise InputChanged(f"delivery {number} was inserted with other rows; give this one a new number")
+    if not store.is_done(step):
+        with scratch_scope(store.spark):
+            verdicts = union_all(
+                rows.select(F.lit(number).alias("delivery"), F.lit(table).alias("table_name"), "*")
+                for table, rows in insert_checked(store, offered, DELIVERY_RULES, reject_whole).items()
+            )
+            store.append("delivery_verdicts", verdicts)
+        store.commit(step)
+    return store.read("delivery_verdicts").where(F.col("delivery") == number)
+
+
+def load_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str, number: int, reject_whole: bool = False
+) -> DataFrame:
+    """Insert the bank tables of a further delivery into an output folder, checking them against what it holds."""
+    delivered = [table for table in BANK_TABLES if has_table(spark, data_dir, table)]
+    if not delivered:
+        raise FileNotFoundError(f"{data_dir} holds none of the tables {BANK_TABLES}")
+    offered = read_verified_tables(spark, data_dir, delivered)
+    return insert_delivery(Store(spark, output_dir), number, offered, reject_whole)

@@ -5,32 +5,36 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.bank.load import load_delivery
+from tallyhouse.bank.searches import find_account, find_audit_rows, find_customer, find_transactions
 from tallyhouse.jobs import all_jobs
-from tallyhouse.plans.views import publish_tables
+from tallyhouse.plans.saved_views import drop_saved_view, open_folder, rename_saved_view, save_view
 from tallyhouse.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run a Spark SQL query over the folder's tables."""
-    publish_tables(spark, data_dir)
+    """Run a Spark SQL query over the folder's tables and saved views."""
+    open_folder(spark, data_dir)
     return spark.sql(query)
 
 
-COMMANDS = {**all_jobs(), "sql": sql}
+_VIEW_COMMANDS = (sql, save_view, rename_saved_view, drop_saved_view)
+_BANK_COMMANDS = (load_delivery, find_account, find_customer, find_transactions, find_audit_rows)
+COMMANDS = all_jobs() | {command.__name__: command for command in (*_VIEW_COMMANDS, *_BANK_COMMANDS)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"))
         command.description = description
@@ -42,6 +46,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder of input tables, or the output folder of an earlier job")
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+        if parameter.kind is parameter.VAR_KEYWORD:
+            continue
         kind = (typing.get_args(hints[name]) or (hints[name],))[0]
         reading = {"action": "store_true"} if kind is bool else {"type": _PARSERS.get(kind, kind)}
         if parameter.default is parameter.empty:
@@ -52,10 +58,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = COMMANDS[options.pop("job")], options.pop("save")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save_to = jobs[options.pop("job")], options.pop("save")
     result = job(build_session(), **options)
     if save_to:
         result.write.parquet(save_to, mode="errorifexists")

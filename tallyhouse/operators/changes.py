@@ -44,20 +44,24 @@ def unseen(table: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
     return lookup(rows, within_range(table, rows, row_id).select(row_id), row_id, "left_anti")
 
 
-def with_key_holders(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``holder``: the id of the row that keeps this one out of a unique key, null if none does.
+def first_claims(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each value of a unique key with the winning ``_claim``: its row's id, and whether that ``is_offered``.
 
     A row of the table holds its key; among the offered rows, the one with the lowest id gets it.
     """
-    row_id = table.columns[0]
 
     def claims(frame: DataFrame, is_offered: bool) -> DataFrame:
-        return frame.select(*key, F.struct(F.lit(is_offered).alias("is_offered"), row_id).alias("_claim"))
+        return frame.select(*key, F.struct(F.lit(is_offered).alias("is_offered"), table.columns[0]).alias("_claim"))
+
+    return claims(table, False).union(claims(rows, True)).groupBy(*key).agg(F.min("_claim").alias("_claim"))
 
-    first = claims(table, False).union(claims(rows, True)).groupBy(*key).agg(F.min("_claim").alias("_claim"))
-    claim = F.col("_claim")
+
+def with_key_holders(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``holder``: the id of the row that keeps this one out of a unique key, null if none does."""
+    row_id, claim = table.columns[0], F.col("_claim")
     is_other = ~claim["is_offered"] | (claim[row_id] != F.col(row_id))
-    return lookup(rows, first, key).withColumn("holder", F.when(is_other, claim[row_id])).drop("_claim")
+    claimed = lookup(rows, first_claims(table, rows, key), key)
+    return claimed.withColumn("holder", F.when(is_other, claim[row_id])).drop("_claim")
 
 
 def update(table: DataFrame, values: Mapping[str, Column], where: Column | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import or_zero
@@ -70,6 +71,41 @@ def key_profile(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFr
     return counts.select(F.inline(F.array(*findings)))
 
 
+def column_dependencies(rows: DataFrame) -> DataFrame:
+    """For each ``determinant`` and ``dependent`` column, the fewest ``violating_rows`` that break the dependency.
+
+    Also gives the ``row_count`` and the ``determinant_count`` of distinct values. The rows are read once, and the value
+    combinations of two columns are counted once for both directions.
+    """
+    names, places = F.lit(rows.columns), range(len(rows.columns))
+    values = F.array(*[F.col(name).cast("string") for name in rows.columns]).alias("values")
+
+    def pairs(choose: Callable) -> Column:
+        listed = [F.struct(F.lit(one).alias("one"), F.lit(other).alias("other")) for one, other in choose(places, 2)]
+        return F.inline(F.array(*listed))
+
+    violations = (
+        rows.select(values)
+        .select("values", pairs(combinations))
+        .groupBy("one", "other", F.get("values", "one").alias("first"), F.get("values", "other").alias("second"))
+        .count()
+        .selectExpr("stack(2, one, other, first, other, one, second)", "count")
+        .toDF("one", "other", "value", "count")
+        .groupBy("one", "other", "value")
+        .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("violating"))
+    )
+    # Every pair is listed once more without counts, so that it appears even for an empty table.
+    return (
+        union_all([violations, rows.sparkSession.range(1).select(pairs(permutations))])
+        .groupBy(F.get(names, "one").alias("determinant"), F.get(names, "other").alias("dependent"))
+        .agg(
+            or_zero(F.sum("rows")).alias("row_count"),
+            F.count("rows").alias("determinant_count"),
+            or_zero(F.sum("violating")).alias("violating_rows"),
+        )
+    )
+
+
 def rejoin_counts(original: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
     """Compare distinct rows with the natural join of their parts, in one row of counts.
 

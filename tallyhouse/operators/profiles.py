@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import IntegrityError
@@ -29,13 +29,22 @@ def require_same_rows(source: DataFrame, copy: DataFrame, table: str) -> None:
     """Raise ``IntegrityError`` unless both have the same columns, row count and sum of row hashes."""
     if source.dtypes != copy.dtypes:
         raise IntegrityError(f"the copy of {table} has the columns {copy.dtypes}, not {source.dtypes}")
-    # The hash skips nulls, so their positions are hashed as well.
-    row_hash = F.xxhash64(*source.columns, *[F.isnull(name) for name in source.columns]).cast("decimal(20,0)")
+    row_hash = _row_hash(source)
     signed = source.select(F.lit(1).alias("rows"), row_hash.alias("hash")).union(copy.select(F.lit(-1), -row_hash))
     if any(signed.agg(F.sum("rows"), F.sum("hash")).first()):
         raise IntegrityError(f"the copy of {table} differs from its source")
 
 
+def checksum(rows: DataFrame) -> str:
+    """The row count and sum of row hashes, which do not depend on how the rows are stored."""
+    return "{} {}".format(*rows.agg(F.count("*"), F.sum(_row_hash(rows))).first())
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # The hash skips nulls, so their positions are hashed as well.
+    return F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns]).cast("decimal(20,0)")
+
+
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The fewer than ``1 / share`` values that fill more than that share of a column, with their ``count``.
 

@@ -1,8 +1,8 @@
-"""Filling a store: loading tables under their integrity rules, reloading one, and copying several."""
+"""Filling a store: loading and inserting under integrity rules, reloading a table, and copying several."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.operators.changes import highest_id
-from tallyhouse.operators.constraints import ForeignKey, Rule, Tables, with_broken_rules
+from tallyhouse.operators.changes import first_claims, highest_id
+from tallyhouse.operators.constraints import ForeignKey, Rule, Tables, Unique, with_broken_rules
+from tallyhouse.operators.joins import lookup, within_range
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.operators.profiles import require_same_rows
 from tallyhouse.plans.actions import run_together
-from tallyhouse.sources.store import Store
+from tallyhouse.plans.lineage import materialize, materialize_measured
+from tallyhouse.sources.store import Store, read_verified_tables, table_locations
 
 MODES = ("reject", "quarantine")
 
@@ -34,14 +36,10 @@ def load_checked(store: Store, offered: Tables, rules: Mapping[str, Sequence[Rul
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {MODES}, not {mode!r}")
-    parents_of = {
-        table: {rule.parent for rule in rules.get(table, ()) if isinstance(rule, ForeignKey)}
-        for table in offered
-    }
 
     def load(table: str) -> None:
         rows, quarantine = offered[table], quarantine_of(table)
-        parents = {parent: store.read(parent) for parent in parents_of[table]}
+        parents = {parent: store.read(parent) for parent in _parents(rules.get(table, ()))}
         checked = with_broken_rules(rows, rules.get(table, ()), parents)
         checked = checked.withColumn("verdict", F.get("broken_rules", 0))
         destination = F.when(F.col("verdict").isNull(), table).otherwise(quarantine)
@@ -53,7 +51,64 @@ def load_checked(store: Store, offered: Tables, rules: Mapping[str, Sequence[Rul
         if mode == "reject" and not store.read(quarantine).isEmpty():
             store.truncate(table)
 
-    pending = TopologicalSorter(parents_of)
+    _parents_first(store, offered, rules, load)
+
+
+def insert_checked(
+    store: Store, offered: Tables, rules: Mapping[str, Sequence[Rule]], reject_whole: bool = False
+) -> dict[str, DataFrame]:
+    """Append the rows that fit what is stored, parents first, and quarantine the others.
+
+    Returns each table's offered ``row_id`` with its ``verdict``, the first that applies: 'id_taken' by a stored row,
+    'id_repeated' among the offered ones, the name of a broken rule, a unique 'key_taken' by a stored row or
+    'key_repeated' by an inserted one with a lower id, which is the ``holder_id``, else 'inserted'. Refused rows reserve
+    nothing. With ``reject_whole``, one refused row makes the rest of its table 'rejected'. The caller commits.
+    """
+    verdicts = {}
+
+    def insert(table: str) -> None:
+        rows, verdict = offered[table], F.col("verdict")
+        store.create(table, rows.schema)
+        judged, found = materialize_measured(
+            _judged(store, table, rows, rules.get(table, ())), refused=F.count_if(verdict != "inserted")
+        )
+        if reject_whole and found["refused"]:
+            judged = judged.replace("inserted", "rejected", "verdict")
+        inserted, refused = judged.where(verdict == "inserted"), judged.where(verdict != "inserted")
+        store.write(append={table: inserted.select(*rows.columns), quarantine_of(table): refused.drop("holder_id")})
+        verdicts[table] = judged.select(F.col(rows.columns[0]).alias("row_id"), verdict, "holder_id")
+
+    _parents_first(store, offered, rules, insert)
+    return verdicts
+
+
+def _judged(store: Store, table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    stored, row_id, verdict = store.read(table), rows.columns[0], F.col("verdict")
+    repeats = rows.groupBy(row_id).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+    judged = lookup(rows, within_range(stored, rows, row_id).select(row_id).distinct(), row_id, found="_is_taken")
+    others = [rule for rule in rules if not isinstance(rule, Unique)]
+    judged = with_broken_rules(lookup(judged, repeats, row_id), others, {p: store.read(p) for p in _parents(rules)})
+    on_id = F.when(F.col("_is_taken"), "id_taken").when(F.col("_copies").isNotNull(), "id_repeated")
+    no_holder = F.lit(None).cast(rows.schema[0].dataType)
+    judged = judged.withColumns({"verdict": on_id.otherwise(F.get("broken_rules", 0)), "holder_id": no_holder})
+    for key in (rule.columns for rule in rules if isinstance(rule, Unique)):
+        judged, claim = materialize(judged), F.col("_claim")
+        lost = F.when(~claim["is_offered"], "key_taken").when(claim[row_id] != F.col(row_id), "key_repeated")
+        holder = F.when(verdict.isNull() & lost.isNotNull(), claim[row_id]).otherwise(F.col("holder_id"))
+        judged = lookup(judged, first_claims(stored, judged.where(verdict.isNull()), key), key)
+        judged = judged.withColumns({"verdict": F.coalesce(verdict, lost), "holder_id": holder}).drop("_claim")
+    return judged.select(*rows.columns, "broken_rules", "verdict", "holder_id").fillna("inserted", "verdict")
+
+
+def _parents(rules: Sequence[Rule]) -> set[str]:
+    return {rule.parent for rule in rules if isinstance(rule, ForeignKey)}
+
+
+def _parents_first(
+    store: Store, offered: Tables, rules: Mapping[str, Sequence[Rule]], load: Callable[[str], None]
+) -> None:
+    """Load every offered table after those it refers to, and unrelated ones side by side."""
+    pending = TopologicalSorter({table: _parents(rules.get(table, ())) for table in offered})
     pending.prepare()
     while pending.is_active():
         ready = pending.get_ready()
@@ -74,12 +129,17 @@ def reload_table(
     store.append(name, numbered(rows, table.columns[0], order, after=last_id))
 
 
-def copy_tables(store: Store, sources: Tables) -> None:
-    """Write an independent copy of each table, and raise ``IntegrityError`` unless it reads back equal.
+def copy_tables(store: Store, data_dir: str, names: Sequence[str], step: str) -> None:
+    """Write an independent copy of each changed table, and raise ``IntegrityError`` unless it reads back equal.
 
-    Each verified copy is committed by itself, so that a stopped run goes on with the next table.
+    Each verified copy is committed by itself, so that a stopped run goes on with the next table. ``step`` is
+    recorded only in versions in which all copies are up to date.
     """
-    for name, source in sources.items():
-        if not store.is_done(f"copy_{name}"):
+    for name in names:
+        if store.begin(f"copy_{name}", table_locations(store.spark, data_dir, name)):
+            source = read_verified_tables(store.spark, data_dir, [name])[name]
             require_same_rows(source, store.replace(name, source), name)
+            store.steps.pop(step, None)
             store.commit(f"copy_{name}")
+    if not store.is_done(step):
+        store.commit(step)

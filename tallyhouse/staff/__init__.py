@@ -24,7 +24,9 @@ from tallyhouse.staff.maintenance import (
 )
 from tallyhouse.staff.normalization import (
     dependency_violations,
+    discover_dependencies,
     lossless_join_check,
+    natural_join_assignments,
     normalize_assignments,
     redundancy_report,
     stale_sheet_copies,
@@ -69,6 +71,7 @@ __all__ = [
     "dept_dashboard",
     "dept_statistics",
     "dept_summary_refresh",
+    "discover_dependencies",
     "employee_assignment_flags",
     "employee_details",
     "employee_directory",
@@ -78,6 +81,7 @@ __all__ = [
     "hiring_cohorts",
     "lossless_join_check",
     "management_chain",
+    "natural_join_assignments",
     "normalize_assignments",
     "payroll_totals",
     "project_hours",

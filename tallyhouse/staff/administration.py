@@ -14,7 +14,7 @@ from tallyhouse.operators.profiles import column_profile
 from tallyhouse.plans.actions import run_together
 from tallyhouse.sources.loading import copy_tables, reload_table
 from tallyhouse.sources.schemas import STAFF_TABLES
-from tallyhouse.sources.store import open_store, read_verified_tables
+from tallyhouse.sources.store import open_store
 from tallyhouse.staff.hiring import DEFAULT_STATUS
 
 MIGRATED_COLUMNS = (
@@ -48,9 +48,9 @@ def schema_migration(spark: SparkSession, data_dir: str, output_dir: str | None
     Later inserts take the new defaults. Values that do not fit are listed in ``migration_misfits``.
     """
     store = open_store(spark, data_dir, output_dir)
-    if "employees" not in store.tables:
+    if store.begin("store_employees", store.input_locations("employees")):
         store.replace("employees", store.read("employees"))
-        store.commit()
+        store.commit("store_employees")
     if not store.is_done("schema_migration"):
         migrated, misfits = migrate_employees(store.read("employees"))
         store.write(replace={"employees": migrated, "migration_misfits": misfits})
@@ -63,10 +63,9 @@ def truncate_reload_projects(spark: SparkSession, data_dir: str, output_dir: str
     store = open_store(spark, data_dir, output_dir)
     projects = store.read("projects").withColumn("source_project_id", F.col("project_id"))
     tables = {mode: f"projects_{mode}" for mode in ("restart", "continue")}
-    absent = {table: projects for table in tables.values() if table not in store.tables}
-    if absent:
-        store.write(replace=absent)
-        store.commit()
+    if store.begin("store_projects", store.input_locations("projects")):
+        store.write(replace=dict.fromkeys(tables.values(), projects))
+        store.commit("store_projects")
     if not store.is_done("truncate_reload_projects"):
         order = [nulls_last("start_date"), "source_project_id"]
         reload = partial(reload_table, store, rows=projects.drop("project_id"), order=order)
@@ -82,11 +81,10 @@ def database_backup(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Copy and verify every staff table, then describe each column of the copy.
 
     The step 'backup' marks the output folder complete, and is recorded only once all tables match their source.
+    A later run copies the tables that have changed, and the earlier backup stays readable as an old version.
     """
     backup = open_store(spark, None, output_dir)
-    if not backup.is_done("backup"):
-        copy_tables(backup, read_verified_tables(spark, data_dir, STAFF_TABLES))
-        backup.commit("backup")
+    copy_tables(backup, data_dir, STAFF_TABLES, "backup")
     return union_all(
         column_profile(backup.read(table)).select(F.lit(table).alias("table_name"), "*") for table in STAFF_TABLES
     )

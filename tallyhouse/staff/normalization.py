@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import or_zero
 from tallyhouse.functions.text import full_name
-from tallyhouse.operators.dependencies import Dependency, rejoin_counts
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.dependencies import Dependency, column_dependencies, rejoin_counts
+from tallyhouse.operators.joins import lookup, natural_join, union_all
+from tallyhouse.plans.lineage import materialize, materialize_result
 from tallyhouse.sources.store import open_store, read_table, read_tables
 
 SHEET_KEY = ("emp_id", "project_id")
@@ -76,7 +77,26 @@ def normalize_assignments(spark: SparkSession, data_dir: str, output_dir: str |
 def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that rejoining the normalized tables would lose from the sheet or invent."""
     sheet = read_table(spark, data_dir, "assignments").drop("assignment_id")
-    return rejoin_counts(sheet.distinct(), [dependency.project(sheet) for dependency in DEPENDENCIES])
+
+    def compare() -> DataFrame:
+        original = materialize(sheet.distinct())
+        return rejoin_counts(original, [dependency.project(original) for dependency in DEPENDENCIES])
+
+    return materialize_result(spark, compare)
+
+
+def discover_dependencies(spark: SparkSession, data_dir: str, nearly_percent: int = 1) -> DataFrame:
+    """Find from the rows alone which columns of the sheet determine which others, exactly or nearly."""
+    violating = F.col("violating_rows")
+    finding = F.when(violating == 0, "holds").when(100 * violating <= nearly_percent * F.col("row_count"), "nearly")
+    dependencies = column_dependencies(read_table(spark, data_dir, "assignments").distinct())
+    return dependencies.withColumn("finding", finding.otherwise("none"))
+
+
+def natural_join_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the sheet to the projects on every column name they share, which leaves out outdated project names."""
+    sheet, projects = read_tables(spark, data_dir, "assignments", "projects")
+    return natural_join(sheet.distinct(), projects)
 
 
 def stale_sheet_copies(spark: SparkSession, data_dir: str) -> DataFrame:
