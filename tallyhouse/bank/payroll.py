@@ -119,8 +119,7 @@ def _priced(lines: DataFrame) -> DataFrame:
     terms = F.when(F.array_size("odd") > 0, F.array_append("odd", or_zero("need").cast("string")))
     priced = {
         "need": F.when(exact.isNull(), F.col("need")).otherwise(exact["need"]),
-        "debit": F.coalesce(cents, exact["debit"].try_cast(MONEY)),
-        "credit": F.coalesce(cents, exact["credit"].try_cast(MONEY)),
+        **{leg: F.when(~is_batch, F.coalesce(cents, exact[leg].try_cast(MONEY))) for leg in ("debit", "credit")},
         "is_unpayable": exact["is_unpayable"],
         "batch_is_unpayable": F.max(is_batch & exact["is_unpayable"]).over(batch),
     }
