@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 
 from tests.support.tables import read_rows
 
-EXACT = Context(prec=80, rounding=ROUND_HALF_UP)
+EXACT = Context(prec=2_000, rounding=ROUND_HALF_UP)
 
 
 def in_cents(amount: Decimal) -> Decimal:
@@ -125,6 +125,8 @@ class SerialBank:
                 failures.append((iin, "Customer not active"))
             elif self.lacks(payer, amount):
                 failures.append((iin, "Insufficient funds"))
+            elif abs(in_cents(amount)) >= 10**16:
+                failures.append((iin, "numeric field overflow"))
             else:
                 self._move(request, payer, payee, amount, amount)
         return "DONE", len(lines) - len(failures), len(failures), failures

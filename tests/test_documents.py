@@ -103,3 +103,17 @@ def test_payroll_lines_read_odd_elements_and_quarantine_other_batches(spark, tmp
         *[(None, None, "salary payment", None)] * 4,
     ]
     assert rows_of(read_table(spark, output_dir, "payroll_quarantine").select("seq", "raw_payments")) == [(2, "{}")]
+
+
+def test_an_amount_is_rounded_once(spark, tmp_path):
+    amounts = ["0.0049999999999999999999", "0.004" + "9" * 60, "4999999999999999999999e-24", "5e-3"]
+    requests = [batch(1, 1, "[" + ",".join(f'{{"amount":{text}}}' for text in amounts) + "]")]
+    lines = bank.payroll_payment_lines(spark, write_tables(tmp_path, payment_requests=requests))
+    assert [row[3] for row in rows_of(lines)] == [0, 0, 0, Decimal("0.01")]
+
+
+def test_a_session_that_refuses_repeated_keys_is_not_overruled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    with pytest.raises(ValueError, match="allowDuplicateKeys"):
+        documents.with_parsed(session.sql("SELECT '{}' AS text"), value="text")

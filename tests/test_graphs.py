@@ -38,7 +38,9 @@ def test_closure_finds_shortest_paths_in_logarithmic_passes(spark):
     assert rows_of(found) == in_order(distances(edges))
 
 
-def test_groups_are_named_by_their_lowest_node(spark):
+@pytest.mark.parametrize("links_at_a_time", [1_000, 2])
+def test_groups_are_named_by_their_lowest_node(spark, monkeypatch, links_at_a_time):
+    monkeypatch.setattr("tallyhouse.operators.graphs.LINKS_PER_CONTRACTION", links_at_a_time)
     edges, lowest = awkward_edges(), {}
     for node, other, _ in distances(edges + [edge[::-1] for edge in edges]):
         lowest[node] = min(other, lowest.get(node, node))
@@ -72,7 +74,8 @@ def test_chains_with_and_without_cycles(spark, cycle_lengths):
 
 
 @pytest.mark.parametrize("job", [transitive_closure, connected_groups, follow_parents])
-def test_an_unfinished_result_is_never_returned(spark, job):
+def test_an_unfinished_result_is_never_returned(spark, monkeypatch, job):
+    monkeypatch.setattr("tallyhouse.operators.graphs.LINKS_PER_CONTRACTION", 1)
     chain = spark.range(40).selectExpr("id AS source", "id + 1 AS target", "id AS node", "id + 1 AS parent")
     with pytest.raises(NotConverged):
         job(chain, max_passes=2)

@@ -1,11 +1,12 @@
 """Lookups match like SQL joins and let Spark split a hot key."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
-from tallyhouse.operators.joins import lookup, lookup_full, lookup_valid, within_range
+from tallyhouse.operators.joins import join_in_tiles, lookup, lookup_full, lookup_valid, natural_join, within_range
 from tallyhouse.plans.lineage import materialize
 from tests.support.compare import plan_of, rows_of
 from tests.support.scenarios import START
@@ -85,3 +86,29 @@ def test_a_range_reaches_the_scan_and_keeps_every_row_that_could_match(sides):
     narrowed = within_range(materialize(table), rows, "key")
     assert rows_of(narrowed) == [(None, "z"), (1, "x")]
     assert "GreaterThanOrEqual(key,1),LessThanOrEqual(key,2)" in plan_of(narrowed)
+
+
+@pytest.mark.parametrize("value", ["id", "DATE '2000-01-01' + int(id)", "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR"])
+def test_one_very_late_row_does_not_make_a_scan_read_the_history_since(spark, value):
+    history = materialize(spark.range(10_000, numPartitions=10).selectExpr("id", f"{value} AS at"))
+    narrowed = within_range(history, history.where("id IN (3, 9998, 9999)"), "at")
+    assert sorted(row.id for row in narrowed.collect()) == [3, 9_998, 9_999]
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2_000
+
+
+def test_the_output_of_one_busy_key_is_spread_over_the_tasks(spark):
+    members = spark.range(300).selectExpr("id AS member", "nullif(greatest(id - 199, 0), 7) AS role")
+    rights = spark.range(110).selectExpr("id AS object", "nullif(greatest(id - 99, 0), 7) AS role")
+    joined = join_in_tiles(members, rights, "role", tile_rows=16).selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[:-1] for row in joined) == rows_of(members.join(rights, "role"))
+    assert max(Counter(row[-1] for row in joined).values()) < len(joined) / 4
+
+
+def test_a_natural_join_matches_all_shared_columns_and_no_nulls(spark):
+    left = spark.sql("VALUES ('l', 1, 'a'), ('m', 1, 'A'), ('n', NULL, NULL) AS rows(own, id, name)")
+    right = spark.sql("VALUES ('a', 1, 'r'), (NULL, NULL, 's') AS rows(name, id, other)")
+    assert [row.asDict() for row in natural_join(right, left).collect()] == [{"id": 1, "name": "a", "own": "l", "other": "r"}]
+    assert rows_of(natural_join(left, right)) == [(1, "a", "l", "r")]
+    with pytest.raises(ValueError, match="share no column"):
+        natural_join(left.select("own"), right)

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import bank, staff
-from tallyhouse.bank import lookups
+from tallyhouse.bank import lookups, searches
 from tallyhouse.bank.transfers import TransferPolicy, transfer_payments
+from tallyhouse.errors import NotPopulated
 from tallyhouse.sources.layout import clustered, read_bucketed
 from tallyhouse.sources.store import Store, read_table
 from tests.support.compare import plan_of, rows_of
@@ -73,12 +74,51 @@ def test_a_search_finds_the_same_row_in_table_and_copy(spark, tmp_path, output_d
     assert pushed in plan_of(in_copy)
 
 
-def test_audit_entries_narrow_a_search_without_changing_it(spark, tmp_path):
+def test_audit_entries_narrow_a_search_without_changing_it(spark, tmp_path, output_dir):
     pattern = '{"id": 9007199254740993, "on": true, "note": "x", "gone": null}'
-    payloads = [pattern, pattern.replace("993", "992"), pattern.replace("true", '"true"'), "{}"]
+    wide = pattern[:-1] + "".join(f', "key {n}": {n}' for n in range(40)) + "}"
+    payloads = [pattern, pattern.replace("993", "992"), pattern.replace("true", '"true"'), "{}", wide, "[]", None]
     data_dir = write_tables(tmp_path, audit_log=[{"log_id": n, "new_values": text} for n, text in enumerate(payloads)])
-    log, entries = read_table(spark, data_dir, "audit_log"), bank.audit_key_value_table(spark, data_dir)
-    assert rows_of(lookups.audit_rows_containing(log, pattern, entries).select("log_id")) == [(0,)]
+    bank.audit_key_value_table(spark, data_dir, output_dir)
+    log = rows_of(read_table(spark, data_dir, "audit_log"))
+    assert rows_of(searches.find_audit_rows(spark, output_dir, "{}")) == log[:5]
+    found = searches.find_audit_rows(spark, output_dir, pattern)
+    assert rows_of(found) == [log[0], log[4]]
+    assert "EqualTo(json_key,id)" in plan_of(found) and all("audit_entries" in path for path in found.inputFiles())
+
+
+def test_only_the_layout_of_a_changed_table_is_written_again(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, bank_accounts=[account(1, 0)])
+    with pytest.raises(NotPopulated):
+        searches.find_account(spark, output_dir, "N1")
+    searches.write_search_layouts(spark, data_dir, output_dir)
+    before = Store(spark, output_dir).tables
+    add_file(data_dir, "bank_accounts", [account(2, 0)])
+    assert searches.find_account(spark, output_dir, "N2").isEmpty()
+    searches.write_search_layouts(spark, data_dir, output_dir)
+    assert searches.find_account(spark, output_dir, "N2").first().asDict() == read_rows(data_dir, "bank_accounts")[1]
+    assert [name for name, table in Store(spark, output_dir).tables.items() if table != before[name]] == [
+        "accounts_by_number"
+    ]
+
+
+def test_letter_case_does_not_depend_on_the_locale(spark, tmp_path, output_dir):
+    data_dir = write_tables(
+        tmp_path,
+        bank_customers=[{"customer_id": 1, "email": "Ivan.ә@example.test"}],
+        audit_log=[{"log_id": 1, "changed_by": "IVAN.Ә@EXAMPLE.TEST"}],
+        employees=[{"emp_id": 1, "first_name": "Émilie", "last_name": "Li"}],
+    )
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert bank.customer_email_lookup(spark, data_dir, output_dir).first()[:2] == ("ivan.ә@example.test", 1)
+        assert staff.employee_directory(spark, data_dir).first().upper_name == "ÉMILIE LI"
+        found = searches.find_customer(spark, output_dir, "IVAN.Ә@example.test")
+        assert found.count() == 1 and "EqualTo(email_key,ivan.ә@example.test)" in plan_of(found)
+    finally:
+        locales.setDefault(usual)
 
 
 def test_a_stored_key_reaches_the_scan(spark, sample_dir):

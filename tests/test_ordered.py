@@ -18,7 +18,7 @@ from tallyhouse.operators.ordered import (
     trailing_counts,
 )
 from tallyhouse.plans.lineage import materialize
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.scenarios import START
 
 INSTANT = START + timedelta(microseconds=123_456)
@@ -60,7 +60,7 @@ def test_no_slice_holds_much_of_a_hot_key(events):
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_ranks_share_ties_and_put_nulls_first(events, keys):
     plain = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_first("value")))
-    assert rows_of(ranked(events, "rank", "value", "id", keys)) == rows_of(events.select("*", plain))
+    assert rows_of(ranked(events, "rank", "value", keys)) == rows_of(events.select("*", plain))
 
 
 def test_serial_numbers_continue_without_gaps(events):
@@ -78,3 +78,13 @@ def test_trailing_counts_equal_counting_neighbours(events):
 
     expected = [(*row, *[count(row[1], row[2], span) for span in spans.values()]) for row in rows_of(events)]
     assert rows_of(trailing_counts(events, "key", "at", "id", spans)) == expected
+
+
+def test_trailing_counts_read_once_and_spread_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(6_000).selectExpr("id", "1 AS key", "TIMESTAMP_NTZ '2025-03-08' + id * INTERVAL 1 MINUTE AS at")
+    counted = trailing_counts(materialize(rows), "key", "at", "id", {"hour": timedelta(hours=1)})
+    assert plan_of(counted).count("ReadSchema") == 1
+    per_task = Counter(counted.where("hour = least(id + 1, 60)").select(F.spark_partition_id()).collect())
+    assert per_task.total() == 6_000 and max(per_task.values()) < 2_000

@@ -157,6 +157,8 @@ def test_each_check_in_its_order_and_a_later_run_with_more_requests(spark, tmp_p
     assert [row[1] for row in result] == [outcome for _, outcome in cases + later]
     store = Store(spark, output_dir)
     assert balances(store) == {1: 0, 2: 801_000, 3: 4_300, 4: 10}
+    assert dict(store.read("bank_transactions").dtypes)["amount_kzt"] == "decimal(18,2)"
+    assert spark.read.parquet(store.location("bank_accounts")).count() == 2
     audit = dict(store.read("audit_log").select("log_id", "new_values").collect())
     assert sorted(audit) == list(range(1, 11))
     assert json.loads(audit[6]) == {"from": "N2", "to": "N1", "error": "No exchange rate for GBP to KZT"}
@@ -215,3 +217,26 @@ def test_payroll_outputs_appear_together_or_not_at_all(spark, tmp_path, output_d
             {"iin": None, "error": "No active account for IIN <NULL>"},
         ],
     }
+
+
+def test_payroll_amounts_of_any_size_and_precision_count_exactly(spark, tmp_path, output_dir):
+    cases = [
+        (1, ["500000000000000000", "-1e17", "50"], "NO_FUNDS", None),
+        (1, ["100", "1e-60"], "NO_FUNDS", None),
+        (1, ["1e400", "-1e400", "101"], "NO_FUNDS", None),
+        (1, ["-1e300", "1e40", "1e16", "7"], "DONE", ["numeric field overflow", *["Insufficient funds"] * 2]),
+        (1, ["0.00" + "4" + "9" * 50, '"' + "0" * 50 + '2.5"', "1.25E+1"], "DONE", []),
+        (3, ["1e16", "1e300", "9999999999999999.99"], "DONE", ["numeric field overflow"] * 2),
+    ]
+    requests = [
+        batch(seq, payer, "[" + ", ".join(f'{{"iin": "{2:012}", "amount": {text}}}' for text in amounts) + "]")
+        for seq, (payer, amounts, _, _) in enumerate(cases)
+    ]
+    accounts = [account(1, 100), account(2, 0), account(3, None)]
+    data_dir = write_tables(tmp_path, bank_customers=[customer(2)], bank_accounts=accounts, payment_requests=requests)
+    result = by_first_column(bank.process_salary_batches(spark, data_dir, output_dir))
+    for seq, (_, _, outcome, errors) in enumerate(cases):
+        assert (result[seq][0], result[seq][3] and [error for _, error in result[seq][3]]) == (outcome, errors)
+    serial = SerialBank(data_dir)
+    assert result == serial.run("salary_batch")
+    assert balances(Store(spark, output_dir)) == serial.balances and serial.balances[1] == 78

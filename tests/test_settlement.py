@@ -103,6 +103,16 @@ def test_a_chain_too_long_to_replay_is_settled_from_the_front(spark, monkeypatch
     assert settled(spark, steps, replay_rows=55) == one_by_one(steps)
 
 
+@pytest.mark.parametrize("chains", [1, 40])
+def test_independent_chains_need_no_more_passes_than_one(spark, chains):
+    steps = [
+        step(turn * chains + pair, 2 * pair + turn % 2, 2 * pair + 1 - turn % 2, 50, 0 if turn % 2 else 50)
+        for turn in range(50)
+        for pair in range(chains)
+    ]
+    assert settled(spark, steps, replay_rows=25, max_passes=3) == one_by_one(steps)
+
+
 def test_a_well_funded_hot_account_needs_no_replay(spark):
     steps = [step(seq, 1, seq % 7 + 2, 10, 10_000) for seq in range(600)]
     assert settled(spark, steps, max_passes=1) == one_by_one(steps)

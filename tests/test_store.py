@@ -11,6 +11,7 @@ from tallyhouse.errors import ConcurrentWrite, IntegrityError, NotPopulated, Sch
 from tallyhouse.operators.columns import add_column
 from tallyhouse.plans.lineage import materialize, scratch_scope, shared_folder
 from tallyhouse.plans.views import MaterializedView
+from tallyhouse.sources.serials import Serial
 from tallyhouse.sources.store import Store, read_table
 from tests.support.compare import rows_of
 from tests.support.tables import read_rows
@@ -82,6 +83,32 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, store):
     assert rows_of(store.read("totals")) == [(None, 21), (1, 12), (2, 30)]
 
 
+def test_compaction_leaves_old_folders_alone(spark, store):
+    def upsert_and_compact(*batches):
+        for values in batches:
+            store.upsert("totals", spark.sql(f"VALUES {values} AS totals(key, total)"), ["key"])
+        store.compact("totals", beyond=1)
+        return store.tables["totals"]["folders"]
+
+    (old,) = upsert_and_compact("(1, 10), (2, 20)", "(3, 30)", "(1, 11)")
+    assert upsert_and_compact("(1, 12), (2, 21)", "(2, 22)")[:-1] == [old]
+    assert len(upsert_and_compact("(2, 23)")) == 3
+    assert rows_of(store.read("totals")) == [(1, 12), (2, 23), (3, 30)]
+
+
+def test_a_saved_last_id_counts_until_somebody_else_writes(spark, store, monkeypatch):
+    store.replace("numbers", spark.range(4))
+    serial = Serial(store, "numbers")
+    store.append("numbers", spark.range(4, 6))
+    serial.save(5)
+    store.commit()
+    with monkeypatch.context() as patch:
+        patch.delattr("tallyhouse.sources.serials.highest_id")
+        assert (serial.last, Serial(Store(spark, store.root), "numbers").last) == (3, 5)
+    store.append("numbers", spark.range(9, 10))
+    assert Serial(store, "numbers").last == 9
+
+
 def test_create_truncate_and_drop(spark, store):
     store.replace("numbers", spark.range(3))
     store.create("numbers", spark.sql("SELECT 'other' AS shape").schema)
@@ -120,6 +147,14 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.exists() and not inside.parent.exists()
 
 
+def test_a_result_outlives_its_steps_until_the_enclosing_scope_ends(spark):
+    with scratch_scope(spark):
+        with scratch_scope(spark, keep_last=True):
+            step, result = (Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path) for _ in range(2))
+        assert result.exists() and not step.exists()
+    assert not result.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

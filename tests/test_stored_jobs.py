@@ -191,4 +191,4 @@ def test_a_bank_without_an_audit_log_starts_one_in_any_folder(spark, tmp_path):
     bank.validate_transfers(spark, data_dir, output_dir)
     log = read_table(spark, output_dir, "audit_log")
     assert rows_of(log.select("log_id", "new_values")) == [(1, '{"from_account":"N1"}')]
-    assert storage_summary(log).first().size_bytes > 0
+    assert storage_summary(log, Store(spark, output_dir).locations("audit_log")).first().size_bytes > 0
