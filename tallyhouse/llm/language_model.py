@@ -1,6 +1,6 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007), as a join and two aggregations.
 
-    ngrams  = explode the documents' words into n-grams of every order, partitioned by hash
+    ngrams  = the documents exploded into n-grams of every order, partitioned by hash
     counts  = ngrams grouped by n-gram
     matches = ngrams joined to counts, partition by partition
     scores  = the log score of each word's longest match, summed per document
@@ -8,7 +8,7 @@
 A corpus has several n-grams per word, and as single Spark rows they would weigh many times as much as its text.
 The rows of these relations therefore travel in blocks, one for each chunk of documents and hash partition. A chunk
 lists an n-gram once, with its count, so even the most frequent one adds a single entry per chunk to its partition.
-N-grams are compared by hash: 48 bits beyond those that name the partition, or 64 in all.
+N-grams are compared by hash: 48 bits beyond those that name the partition, and at most 64.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import pack_integers, unpack_integers
-from tallyhouse.llm.corpus import document_id, text_bytes
-from tallyhouse.llm.tasks import map_batches, parts_for
+from tallyhouse.llm.blocks import pack_bytes, pack_integers, unpack_bytes, unpack_integers
+from tallyhouse.llm.corpus import document_id, text_bytes, total_of
+from tallyhouse.llm.tasks import map_column, parts_for
 from tallyhouse.llm.words import split_words
-from tallyhouse.plans.lineage import materialize_measured
 
 ORDER = 3
 BACKOFF = 0.4
-NGRAMS_PER_PARTITION = 4_000_000
+CHUNK_BYTES = 8 * 2**20
+ROW_OVERHEAD_BYTES = 32
 KEY_BITS_IN_PARTITION = 48
 # The 64-bit golden-ratio multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -44,18 +44,22 @@ class NgramKeys:
     order: int
     partition_bits: int
 
-    def of_chunk(self, chunk: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1 up: the places of the words that end an n-gram of their document, and its key."""
-        lengths = np.array(chunk["lengths"], np.int64)
-        words = np.frombuffer(chunk["vocabulary"], "<u8")[unpack_integers(chunk["words"], 1)[0]]
+    def of_words(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For n from 0 up: the places of the words that end an n-gram of their document, and its key.
+
+        Every word ends the empty n-gram, whose count is therefore the size of the corpus.
+        """
         preceding = np.arange(len(words)) - np.repeat(lengths.cumsum() - lengths, lengths)
-        hashes = words
-        for context in range(self.order):
-            if context:
-                before = np.roll(hashes, 1) * _MULTIPLIER
-                hashes = (before ^ before >> np.uint64(29)) * _MULTIPLIER + words
-            places = np.flatnonzero(preceding >= context)
+        hashes = np.zeros_like(words)
+        for n in range(self.order + 1):
+            places = np.flatnonzero(preceding >= n - 1)
             yield places, hashes[places].view(np.int64) >> (64 - self._bits)
+            before = np.roll(hashes, 1) * _MULTIPLIER
+            hashes = (before ^ before >> np.uint64(29)) * _MULTIPLIER + words
+
+    def distinct(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of all orders, and how often each occurs."""
+        return np.unique_counts(np.concatenate([keys for _, keys in self.of_words(words, lengths)]))
 
     def by_partition(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
         """The partitions that sorted keys fall into, in order, each with its slice of them."""
@@ -70,18 +74,16 @@ class NgramKeys:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The count table of a corpus, one ``block`` of sorted keys and counts per ``partition``, and its word count."""
+    """The count table of a corpus: one ``block`` of sorted keys and counts per ``partition``."""
 
     counts: DataFrame
     keys: NgramKeys
-    n_words: int
 
 
 def count_ngrams(corpus: DataFrame, order: int = ORDER) -> NgramModel:
     """Count every n-gram of up to ``order`` words. Words are split at ASCII white space, with A-Z lower-cased."""
-    chunks, n_words = _word_chunks(corpus)
-    keys = _keys_for(chunks, n_words, order)
-    return NgramModel(_count_table(_exploded(chunks, keys), min_count=1), keys, n_words)
+    chunks, keys = _in_chunks(corpus, order)
+    return NgramModel(_count_table(_exploded(chunks, keys), min_count=1), keys)
 
 
 def score_documents(documents: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataFrame:
@@ -93,7 +95,7 @@ def score_documents(documents: DataFrame, model: NgramModel, backoff: float = BA
     A null or blank text has no words, score 0 and a null perplexity. Null and repeated ids are passed on, other
     columns are ignored, and an empty table gives an empty result.
     """
-    chunks, _ = _word_chunks(documents)
+    chunks, _ = _in_chunks(documents, model.keys.order)
     return _scores(chunks, _exploded(chunks, model.keys), model, backoff, leave_out=False)
 
 
@@ -103,47 +105,43 @@ def score_against_rest(documents: DataFrame, order: int = ORDER, backoff: float
     Without leaving its own counts out, a document would know all of its n-grams and never back off. A repeated row is
     another row, so copies support each other.
     """
-    chunks, n_words = _word_chunks(documents)
-    keys = _keys_for(chunks, n_words, order)
+    chunks, keys = _in_chunks(documents, order)
     ngrams = _exploded(chunks, keys)
     # An n-gram that occurs once occurs in no other document, so the table loses nothing by leaving it out.
-    model = NgramModel(_count_table(ngrams, min_count=2), keys, n_words)
-    return _scores(chunks, ngrams, model, backoff, leave_out=True)
+    return _scores(chunks, ngrams, NgramModel(_count_table(ngrams, min_count=2), keys), backoff, leave_out=True)
+
 
+def _in_chunks(documents: DataFrame, order: int) -> tuple[DataFrame, NgramKeys]:
+    """The compressed texts, dealt by hash so that a retried task finds the same chunk, and keys to suit their size.
 
-def _keys_for(chunks: DataFrame, n_words: int, order: int) -> NgramKeys:
+    This one shuffle is read twice: to explode the n-grams, and to put their counts back in place.
+    """
     if order < 1:
         raise ValueError("order must be at least 1")
-    partitions = parts_for(chunks.sparkSession, n_words * order, NGRAMS_PER_PARTITION)
-    return NgramKeys(order, max(1, (partitions - 1).bit_length()))
-
-
-def _word_chunks(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The documents as numbered chunks of words, written once so that a retried task finds the same chunks."""
+    texts = documents.select(document_id(), text_bytes().alias("data"))
+    n_chunks = parts_for(documents.sparkSession, total_of(texts, F.length("data") + ROW_OVERHEAD_BYTES), CHUNK_BYTES)
+    dealt = texts.withColumn("chunk", F.pmod(F.hash("doc_id", "data"), F.lit(n_chunks)))
+    packed = map_column(dealt, "data", lambda data: [list(map(pack_bytes, data.to_pylist()))], "packed binary")
+    partition_bits = max(1, (n_chunks * order // ORDER).bit_length())
+    return packed.repartitionById(n_chunks, "chunk"), NgramKeys(order, partition_bits)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            words = split_words(batch["data"], lower=True)
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary), "<u8").tobytes()
-            ids, lengths = batch["doc_id"].to_pylist(), words.lengths.tolist()
-            yield [[ids], [lengths], [hashes], [pack_integers(words.indices)], [len(words.indices)]]
 
-    schema = "doc_ids array<long>, lengths array<long>, vocabulary binary, words binary, n_words long"
-    chunks = map_batches(documents.select(document_id(), text_bytes().alias("data")), encode, schema)
-    chunks, total = materialize_measured(chunks.withColumn("chunk", F.monotonically_increasing_id()), n=F.sum("n_words"))
-    return chunks, total["n"] or 0
+def _words_of(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a chunk, and how many each document has."""
+    words = split_words(pa.array(map(unpack_bytes, chunk["packed"].to_pylist()), pa.binary()), lower=True)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary), np.uint64)[words.indices], words.lengths
 
 
 def _exploded(chunks: DataFrame, keys: NgramKeys) -> DataFrame:
     """The distinct n-grams of each chunk with their counts there, one task for each hash partition."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
-            distinct, counts = np.unique_counts(np.concatenate([found for _, found in keys.of_chunk(chunk)]))
-            blocks = {part: _pack_counts(distinct[rows], counts[rows]) for part, rows in keys.by_partition(distinct)}
-            yield [list(blocks), [chunk["chunk"]] * len(blocks), list(blocks.values())]
+    def explode(chunk: pa.Table) -> pa.Table:
+        distinct, counts = keys.distinct(*_words_of(chunk))
+        blocks = {part: _pack_counts(distinct[rows], counts[rows]) for part, rows in keys.by_partition(distinct)}
+        columns = [list(blocks), [chunk["chunk"][0].as_py()] * len(blocks), list(blocks.values())]
+        return pa.table(columns, schema=pa.schema({"partition": pa.int32(), "chunk": pa.int32(), "block": pa.binary()}))
 
-    ngrams = map_batches(chunks, explode, "partition int, chunk long, block binary")
+    ngrams = chunks.groupBy("chunk").applyInArrow(explode, "partition int, chunk int, block binary")
     return ngrams.repartitionById(2**keys.partition_bits, "partition")
 
 
@@ -163,12 +161,12 @@ def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
 def _scores(chunks: DataFrame, ngrams: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
     counts = model.counts.repartitionById(2**model.keys.partition_bits, "partition")
     joined = ngrams.groupBy("partition").cogroup(counts.groupBy("partition"))
-    matches = joined.applyInArrow(_join_counts, "partition int, chunk long, counts binary")
+    matches = joined.applyInArrow(_join_counts, "partition int, chunk int, counts binary")
     scores = (
         chunks.groupBy("chunk")
         .cogroup(matches.groupBy("chunk"))
         .applyInArrow(
-            partial(_sum_per_document, model.keys, model.n_words, backoff, leave_out),
+            partial(_sum_per_document, model.keys, backoff, leave_out),
             "doc_id long, n_words long, n_backoffs long, log_score double",
         )
     )
@@ -187,31 +185,28 @@ def _join_counts(ngrams: pa.Table, counts: pa.Table) -> pa.Table:
     return ngrams.select(["partition", "chunk"]).append_column("counts", pa.array(found, pa.binary()))
 
 
-def _sum_per_document(
-    keys: NgramKeys, n_words: int, backoff: float, leave_out: bool, chunks: pa.Table, matches: pa.Table
-) -> pa.Table:
-    (chunk,) = chunks.to_pylist()
-    lengths = np.array(chunk["lengths"], np.int64)
-    document = np.repeat(np.arange(len(lengths)), lengths)
-    places, ngrams = zip(*keys.of_chunk(chunk))
+def _sum_per_document(keys: NgramKeys, backoff: float, leave_out: bool, chunk: pa.Table, matches: pa.Table) -> pa.Table:
+    words, lengths = _words_of(chunk)
+    document, distinct = np.repeat(np.arange(len(lengths)), lengths), keys.distinct(words, lengths)[0]
     # In the order of their partitions, the blocks give the counts of the chunk's distinct keys in ascending order.
-    blocks = [unpack_integers(block.as_py(), 1)[0] for block in matches.sort_by("partition")["counts"]]
-    totals = np.concatenate(blocks) if blocks else np.empty(0, np.int64)
-    counts, own = _counts_of_occurrences(np.concatenate(ngrams), document[np.concatenate(places)], totals)
-    context = np.full(len(document), float(n_words))
-    if leave_out:
-        counts, context = np.maximum(counts - own, 0), context - lengths[document]
-    ratio, backoffs = 1 / (context + 1), np.zeros(len(document))
-    for at, count in zip(places, np.split(counts, np.cumsum([len(at) for at in places]))):
-        known = at[count > 0]
-        ratio[known] = count[count > 0] / context[known]
-        backoffs[at[count == 0]] += 1
-        context = np.ones(len(document) + 1)
-        context[known + 1] = count[count > 0]
-    log_scores = np.log(ratio) + backoffs * np.log(backoff)
+    blocks = (unpack_integers(block.as_py(), 1)[0] for block in matches.sort_by("partition")["counts"])
+    totals = np.concatenate([np.empty(0, np.int64), *blocks])
+    backoffs = np.zeros(len(words))
+    for n, (places, ngrams) in enumerate(keys.of_words(words, lengths)):
+        by_key = ngrams.argsort(kind="stable")
+        places, ngrams, counts = places[by_key], ngrams[by_key], np.zeros(len(words))
+        own = _run_lengths(ngrams, document[places]) if leave_out else 0
+        counts[places] = np.maximum(totals[distinct.searchsorted(ngrams)] - own, 0)
+        if n == 0:
+            ratios, contexts = 1 / (counts + 1), counts
+        else:
+            np.divide(counts, np.maximum(contexts, counts), out=ratios, where=counts > 0)
+            backoffs[places] += counts[places] == 0
+            contexts = np.roll(counts, 1)
+    log_scores = np.log(ratios) + backoffs * np.log(backoff)
     return pa.table(
         {
-            "doc_id": pa.array(chunk["doc_ids"], pa.int64()),
+            "doc_id": chunk["doc_id"],
             "n_words": lengths,
             "n_backoffs": np.bincount(document, backoffs, len(lengths)).astype(np.int64),
             "log_score": np.bincount(document, log_scores, len(lengths)).astype(np.float64),
@@ -219,15 +214,10 @@ def _sum_per_document(
     )
 
 
-def _counts_of_occurrences(keys: np.ndarray, document: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """For each occurrence of an n-gram, its count in the table and in its own document."""
-    by_key = keys.argsort(kind="stable")
-    keys, document = keys[by_key], document[by_key]
-    new_key, new_document = np.diff(keys, prepend=keys[:1]) != 0, np.diff(document, prepend=document[:1]) != 0
-    pair = (new_key | new_document).cumsum()
-    counts = np.empty((2, len(keys)), np.int64)
-    counts[0, by_key], counts[1, by_key] = totals[new_key.cumsum()], np.bincount(pair)[pair]
-    return counts
+def _run_lengths(ngrams: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """For occurrences sorted by n-gram and document, how often each one's document holds that n-gram."""
+    run = ((np.diff(ngrams, prepend=0) != 0) | (np.diff(document, prepend=0) != 0)).cumsum()
+    return np.bincount(run)[run]
 
 
 def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> bytes:
