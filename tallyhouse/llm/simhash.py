@@ -11,7 +11,6 @@ that are long all the same, as those of a large family of near copies, are cut i
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
@@ -24,6 +23,7 @@ from tallyhouse.llm.corpus import keep_rows, row_key, text_bytes
 from tallyhouse.llm.tasks import map_column, ship_library
 from tallyhouse.operators.graphs import connected_groups
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.union_find import unite
 from tallyhouse.plans.lineage import materialize, materialize_measured, materialize_result
 
 SHINGLE_WORDS = 4
@@ -107,7 +107,7 @@ def close_fingerprints(distinct: DataFrame, count: int, max_distance: int, tile_
     )
     tile = {"row": F.least("own", "other"), "column": F.greatest("own", "other")}
     tiles = tiled.withColumns(tile).drop("cuts", "other").groupBy("positions", "bytes", *tile)
-    return tiles.applyInArrow(partial(_links_in_tile, max_distance), "source long, target long")
+    return tiles.applyInArrow(lambda rows: _links_in_tile(max_distance, rows), "source long, target long")
 
 
 def posting_masks(count: int, max_distance: int, tile_size: int = TILE_SIZE) -> list[int]:
@@ -138,16 +138,6 @@ def _links_in_tile(max_distance: int, tile: pa.Table) -> pa.Table:
         in_left, in_right = np.nonzero(shared_bytes >= 8 - max_distance)
         first, second = left[in_left], right[in_right]
         close = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
-        roots = _unite(roots, first[close], second[close])
+        roots = unite(roots, first[close], second[close])
     linked = roots != np.arange(len(prints))
     return pa.table({"source": prints[linked], "target": prints[roots[linked]]})
-
-
-def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Each element's root after joining the sets of the given pairs."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
