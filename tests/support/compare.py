@@ -11,18 +11,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import COLUMNS
-
 _SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in the folder."""
     database = duckdb.connect()
-    for table in COLUMNS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
