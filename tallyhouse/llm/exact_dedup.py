@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import keep_rows, row_key, text_or_empty, total_of
+from tallyhouse.llm.exchange import dealt
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.lineage import materialize, materialize_result
 
@@ -68,7 +69,7 @@ def grow_directory(loads: Mapping[int, int], max_depth: int, capacity: int) -> l
 def build_index(
     documents: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_of: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
-    """Write the index, one file per ``page``, and return it.
+    """Write the index, each ``page`` whole in one file, and return it.
 
     A row holds a ``key`` and its ``chain`` of distinct normalised texts, each with the row keys of its ``members``.
     ``overflows`` marks the pages of a bucket that has several.
@@ -84,7 +85,7 @@ def build_index(
     page = F.col("first_page") + F.pmod(F.hash("row_key"), F.col("pages"))
     owned = routed.select(page.alias("page"), (F.col("pages") > 1).alias("overflows"), "key", "content", "row_key")
     return materialize(
-        owned.repartitionById(n_pages, "page")
+        dealt(owned, "page", n_pages)
         .groupBy("key", "page", "overflows", "content")
         .agg(F.collect_list("row_key").alias("members"))
         .groupBy("key", "page", "overflows")

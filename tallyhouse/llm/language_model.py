@@ -5,17 +5,14 @@
     matches = ngrams joined to counts, partition by partition
     scores  = the log score of each word's longest match, summed per document
 
-A corpus has several n-grams per word, and as single Spark rows they would weigh many times as much as its text.
-The rows of these relations therefore travel in blocks, one for each chunk of documents and hash partition. A chunk
-lists an n-gram once, with its count, so even the most frequent one adds a single entry per chunk to its partition.
-N-grams are compared by hash: 48 bits beyond those that name the partition, and at most 64.
+The rows of these relations are packed in blocks (see ``ngram_tables``). Every sender first groups what it has, so even
+the most frequent n-gram reaches its partition only a few hundred times. N-grams are compared by hash: 48 bits beyond
+those that name the partition, and at most 64.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import pack_bytes, pack_integers, unpack_bytes, unpack_integers
+from tallyhouse.llm.blocks import pack_bytes, unpack_bytes
 from tallyhouse.llm.corpus import document_id, text_bytes, total_of
+from tallyhouse.llm.exchange import Hop, dealt, hops_to
+from tallyhouse.llm.ngram_tables import BLOCKS, NgramKeys, grouped, joined, totals_in
 from tallyhouse.llm.tasks import map_column, parts_for
 from tallyhouse.llm.words import split_words
 
@@ -33,48 +32,11 @@ BACKOFF = 0.4
 CHUNK_BYTES = 8 * 2**20
 ROW_OVERHEAD_BYTES = 32
 KEY_BITS_IN_PARTITION = 48
-# The 64-bit golden-ratio multiplier of Fibonacci hashing.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class NgramKeys:
-    """How the n-grams up to ``order`` are hashed to keys, whose top ``partition_bits`` name their partition."""
-
-    order: int
-    partition_bits: int
-
-    def of_words(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 0 up: the places of the words that end an n-gram of their document, and its key.
-
-        Every word ends the empty n-gram, whose count is therefore the size of the corpus.
-        """
-        preceding = np.arange(len(words)) - np.repeat(lengths.cumsum() - lengths, lengths)
-        hashes = np.zeros_like(words)
-        for n in range(self.order + 1):
-            places = np.flatnonzero(preceding >= n - 1)
-            yield places, hashes[places].view(np.int64) >> (64 - self._bits)
-            before = np.roll(hashes, 1) * _MULTIPLIER
-            hashes = (before ^ before >> np.uint64(29)) * _MULTIPLIER + words
-
-    def distinct(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted keys of all orders, and how often each occurs."""
-        return np.unique_counts(np.concatenate([keys for _, keys in self.of_words(words, lengths)]))
-
-    def by_partition(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The partitions that sorted keys fall into, in order, each with its slice of them."""
-        partitions = (sorted_keys >> (self._bits - self.partition_bits)) + 2 ** (self.partition_bits - 1)
-        bounds = np.flatnonzero(np.diff(partitions, prepend=-1, append=-1)).tolist()
-        return ((int(partitions[start]), slice(start, end)) for start, end in zip(bounds, bounds[1:]))
-
-    @property
-    def _bits(self) -> int:
-        return min(64, self.partition_bits + KEY_BITS_IN_PARTITION)
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The count table of a corpus: one ``block`` of sorted keys and counts per ``partition``."""
+    """The count table of a corpus, with one block per hash partition. It can be written and read like any table."""
 
     counts: DataFrame
     keys: NgramKeys
@@ -82,8 +44,9 @@ class NgramModel:
 
 def count_ngrams(corpus: DataFrame, order: int = ORDER) -> NgramModel:
     """Count every n-gram of up to ``order`` words. Words are split at ASCII white space, with A-Z lower-cased."""
-    chunks, keys = _in_chunks(corpus, order)
-    return NgramModel(_count_table(_exploded(chunks, keys), min_count=1), keys)
+    chunks = _Chunks.of(corpus)
+    keys = chunks.keys(order)
+    return NgramModel(_count_table(_exploded(chunks, keys)[-1], keys), keys)
 
 
 def score_documents(documents: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataFrame:
@@ -95,8 +58,11 @@ def score_documents(documents: DataFrame, model: NgramModel, backoff: float = BA
     A null or blank text has no words, score 0 and a null perplexity. Null and repeated ids are passed on, other
     columns are ignored, and an empty table gives an empty result.
     """
-    chunks, _ = _in_chunks(documents, model.keys.order)
-    return _scores(chunks, _exploded(chunks, model.keys), model, backoff, leave_out=False)
+    chunks = _Chunks.of(documents)
+    finer = replace(model.keys, partition_bits=chunks.keys(model.keys.order).partition_bits)
+    if finer.partitions > model.keys.partitions:
+        model = NgramModel(_count_table(model.counts, finer), finer)
+    return _scores(chunks, _matches(_exploded(chunks, model.keys), model), model.keys, backoff, leave_out=False)
 
 
 def score_against_rest(documents: DataFrame, order: int = ORDER, backoff: float = BACKOFF) -> DataFrame:
@@ -105,94 +71,100 @@ def score_against_rest(documents: DataFrame, order: int = ORDER, backoff: float
     Without leaving its own counts out, a document would know all of its n-grams and never back off. A repeated row is
     another row, so copies support each other.
     """
-    chunks, keys = _in_chunks(documents, order)
+    chunks = _Chunks.of(documents)
+    keys = chunks.keys(order)
     ngrams = _exploded(chunks, keys)
     # An n-gram that occurs once occurs in no other document, so the table loses nothing by leaving it out.
-    return _scores(chunks, ngrams, NgramModel(_count_table(ngrams, min_count=2), keys), backoff, leave_out=True)
+    model = NgramModel(_count_table(ngrams[-1], keys, min_count=2), keys)
+    return _scores(chunks, _matches(ngrams, model), keys, backoff, leave_out=True)
 
 
-def _in_chunks(documents: DataFrame, order: int) -> tuple[DataFrame, NgramKeys]:
-    """The compressed texts, dealt by hash so that a retried task finds the same chunk, and keys to suit their size.
+@dataclass(frozen=True)
+class _Chunks:
+    """Compressed texts in ``count`` chunks, dealt by hash so that a retried task finds the same chunk.
 
     This one shuffle is read twice: to explode the n-grams, and to put their counts back in place.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
-    texts = documents.select(document_id(), text_bytes().alias("data"))
-    n_chunks = parts_for(documents.sparkSession, total_of(texts, F.length("data") + ROW_OVERHEAD_BYTES), CHUNK_BYTES)
-    dealt = texts.withColumn("chunk", F.pmod(F.hash("doc_id", "data"), F.lit(n_chunks)))
-    packed = map_column(dealt, "data", lambda data: [list(map(pack_bytes, data.to_pylist()))], "packed binary")
-    partition_bits = max(1, (n_chunks * order // ORDER).bit_length())
-    return packed.repartitionById(n_chunks, "chunk"), NgramKeys(order, partition_bits)
 
+    rows: DataFrame
+    count: int
 
-def _words_of(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of a chunk, and how many each document has."""
-    words = split_words(pa.array(map(unpack_bytes, chunk["packed"].to_pylist()), pa.binary()), lower=True)
-    return np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary), np.uint64)[words.indices], words.lengths
+    @classmethod
+    def of(cls, documents: DataFrame) -> _Chunks:
+        texts = documents.select(document_id(), text_bytes().alias("data"))
+        count = parts_for(documents.sparkSession, total_of(texts, F.length("data") + ROW_OVERHEAD_BYTES), CHUNK_BYTES)
+        numbered = texts.withColumn("chunk", F.pmod(F.hash("doc_id", "data"), F.lit(count)))
+        packed = map_column(numbered, "data", lambda data: [list(map(pack_bytes, data.to_pylist()))], "packed binary")
+        return cls(dealt(packed, "chunk", count), count)
+
+    def keys(self, order: int) -> NgramKeys:
+        """Keys with enough partitions for each to hold about as many n-grams as a chunk has up to trigrams."""
+        if order < 1:
+            raise ValueError("order must be at least 1")
+        partition_bits = max(1, (self.count * order // 3 - 1).bit_length())
+        return NgramKeys(order, min(64, partition_bits + KEY_BITS_IN_PARTITION), partition_bits)
 
 
-def _exploded(chunks: DataFrame, keys: NgramKeys) -> DataFrame:
-    """The distinct n-grams of each chunk with their counts there, one task for each hash partition."""
+def _exploded(chunks: _Chunks, keys: NgramKeys) -> list[DataFrame]:
+    """The chunks' n-grams as they lie after each hop; after the last, in their hash partitions."""
+    first, *later = hops_to(keys.partitions)
 
     def explode(chunk: pa.Table) -> pa.Table:
-        distinct, counts = keys.distinct(*_words_of(chunk))
-        blocks = {part: _pack_counts(distinct[rows], counts[rows]) for part, rows in keys.by_partition(distinct)}
-        columns = [list(blocks), [chunk["chunk"][0].as_py()] * len(blocks), list(blocks.values())]
-        return pa.table(columns, schema=pa.schema({"partition": pa.int32(), "chunk": pa.int32(), "block": pa.binary()}))
-
-    ngrams = chunks.groupBy("chunk").applyInArrow(explode, "partition int, chunk int, block binary")
-    return ngrams.repartitionById(2**keys.partition_bits, "partition")
-
-
-def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
-    def total(blocks: pa.Table) -> pa.Table:
-        keys, counts = np.concatenate([_unpack_counts(block.as_py()) for block in blocks["block"]], axis=1)
-        by_key = keys.argsort(kind="stable")
-        keys = keys[by_key]
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        totals = np.add.reduceat(counts[by_key], firsts)
-        block = _pack_counts(keys[firsts][totals >= min_count], totals[totals >= min_count])
-        return pa.table({"partition": blocks["partition"][:1], "block": [block]})
-
-    return ngrams.groupBy("partition").applyInArrow(total, "partition int, block binary")
-
-
-def _scores(chunks: DataFrame, ngrams: DataFrame, model: NgramModel, backoff: float, leave_out: bool) -> DataFrame:
-    counts = model.counts.repartitionById(2**model.keys.partition_bits, "partition")
-    joined = ngrams.groupBy("partition").cogroup(counts.groupBy("partition"))
-    matches = joined.applyInArrow(_join_counts, "partition int, chunk int, counts binary")
-    scores = (
-        chunks.groupBy("chunk")
-        .cogroup(matches.groupBy("chunk"))
-        .applyInArrow(
-            partial(_sum_per_document, model.keys, backoff, leave_out),
-            "doc_id long, n_words long, n_backoffs long, log_score double",
-        )
+        return keys.in_blocks(*keys.count(*_words_of(chunk)), first, chunk["chunk"][0].as_py())
+
+    levels = [dealt(chunks.rows.groupBy("chunk").applyInArrow(explode, BLOCKS), "receiver", keys.partitions)]
+    for hop in later:
+        levels.append(dealt(_regrouped(levels[-1], keys, hop), "receiver", keys.partitions))
+    return levels
+
+
+def _count_table(ngrams: DataFrame, keys: NgramKeys, min_count: int = 1) -> DataFrame:
+    return _regrouped(ngrams, keys, Hop(keys.partitions, width=1), min_count)
+
+
+def _regrouped(ngrams: DataFrame, keys: NgramKeys, hop: Hop, min_count: int = 1) -> DataFrame:
+    """Each receiver's n-grams, grouped and addressed for the next hop."""
+
+    def regroup(blocks: pa.Table) -> pa.Table:
+        distinct, totals = grouped(blocks)
+        kept = totals >= min_count
+        return keys.in_blocks(distinct[kept], totals[kept], hop, blocks["receiver"][0].as_py())
+
+    return ngrams.groupBy("receiver").applyInArrow(regroup, BLOCKS)
+
+
+def _matches(ngrams: list[DataFrame], model: NgramModel) -> DataFrame:
+    """Join the n-grams to the count table in their partitions, and the result back along the hops they came by."""
+    *passed, partitioned = ngrams
+    counts = dealt(model.counts, "receiver", model.keys.partitions).groupBy("receiver")
+    sides = partitioned.groupBy("receiver").cogroup(counts)
+    matches = sides.applyInArrow(lambda blocks, table: joined(blocks, *grouped(table)), BLOCKS)
+    for level in reversed(passed):
+        sides = level.groupBy("receiver").cogroup(dealt(matches, "sender", model.keys.partitions).groupBy("sender"))
+        matches = sides.applyInArrow(lambda blocks, found: joined(blocks, grouped(blocks)[0], totals_in(found)), BLOCKS)
+    return matches
+
+
+def _scores(chunks: _Chunks, matches: DataFrame, keys: NgramKeys, backoff: float, leave_out: bool) -> DataFrame:
+    sides = chunks.rows.groupBy("chunk").cogroup(matches.groupBy("sender"))
+    scores = sides.applyInArrow(
+        lambda chunk, found: _sum_per_document(chunk, totals_in(found), keys, backoff, leave_out),
+        "doc_id long, n_words long, n_backoffs long, log_score double",
     )
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-def _join_counts(ngrams: pa.Table, counts: pa.Table) -> pa.Table:
-    """The left join of one partition: for each block of n-grams, their counts in the table, or 0."""
-    keys, totals = _unpack_counts(counts["block"][0].as_py()) if counts.num_rows else np.empty((2, 0), np.int64)
-    keys, totals = np.append(keys, np.iinfo(np.int64).max), np.append(totals, 0)
-    found = []
-    for block in ngrams["block"]:
-        wanted = _unpack_counts(block.as_py())[0]
-        at = keys.searchsorted(wanted)
-        found.append(pack_integers(np.where(keys[at] == wanted, totals[at], 0)))
-    return ngrams.select(["partition", "chunk"]).append_column("counts", pa.array(found, pa.binary()))
+def _words_of(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a chunk, and how many each document has."""
+    words = split_words(pa.array(map(unpack_bytes, chunk["packed"].to_pylist()), pa.binary()), lower=True)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary), np.uint64)[words.indices], words.lengths
 
 
-def _sum_per_document(keys: NgramKeys, backoff: float, leave_out: bool, chunk: pa.Table, matches: pa.Table) -> pa.Table:
+def _sum_per_document(chunk: pa.Table, totals: np.ndarray, keys: NgramKeys, backoff: float, leave_out: bool) -> pa.Table:
     words, lengths = _words_of(chunk)
-    document, distinct = np.repeat(np.arange(len(lengths)), lengths), keys.distinct(words, lengths)[0]
-    # In the order of their partitions, the blocks give the counts of the chunk's distinct keys in ascending order.
-    blocks = (unpack_integers(block.as_py(), 1)[0] for block in matches.sort_by("partition")["counts"])
-    totals = np.concatenate([np.empty(0, np.int64), *blocks])
+    document, distinct = np.repeat(np.arange(len(lengths)), lengths), keys.count(words, lengths)[0]
     backoffs = np.zeros(len(words))
-    for n, (places, ngrams) in enumerate(keys.of_words(words, lengths)):
+    for n, (places, ngrams) in enumerate(keys.explode(words, lengths)):
         by_key = ngrams.argsort(kind="stable")
         places, ngrams, counts = places[by_key], ngrams[by_key], np.zeros(len(words))
         own = _run_lengths(ngrams, document[places]) if leave_out else 0
@@ -218,13 +190,3 @@ def _run_lengths(ngrams: np.ndarray, document: np.ndarray) -> np.ndarray:
     """For occurrences sorted by n-gram and document, how often each one's document holds that n-gram."""
     run = ((np.diff(ngrams, prepend=0) != 0) | (np.diff(document, prepend=0) != 0)).cumsum()
     return np.bincount(run)[run]
-
-
-def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return pack_integers(np.diff(sorted_keys, prepend=0), counts)
-
-
-def _unpack_counts(block: bytes) -> np.ndarray:
-    columns = unpack_integers(block, 2)
-    columns[0] = columns[0].cumsum()
-    return columns

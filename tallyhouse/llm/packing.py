@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import document_id, text_bytes
-from tallyhouse.llm.tasks import map_batches
+from tallyhouse.llm.tasks import as_columns, map_batches
 from tallyhouse.llm.tokenizing import tokenizer_of
 from tallyhouse.plans.lineage import materialize
 
@@ -47,7 +47,7 @@ def cut_pieces(
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, piece, start, len(part) // 4, part))
-            yield [list(column) for column in zip(*rows)]
+            yield from as_columns(rows)
 
     texts = documents.select(document_id(), text_bytes().alias("data"))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +136,24 @@ def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return TOXICITY.report(toxicity_scores(documents, model), "spans")
 
 
+JOBS = (
+    repeated_passages,
+    near_duplicates,
+    language_model_scores,
+    packed_pieces,
+    byte_bpe_round_trip,
+    exact_duplicates,
+    quality_predictions,
+    nearest_neighbours,
+    toxicity_predictions,
+)
+
+
+def plain_sql(name: str) -> str:
+    """A direct DuckDB query that gives the result of ``exact_duplicates`` or of ``language_model_scores``."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:

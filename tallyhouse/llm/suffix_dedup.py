@@ -2,7 +2,8 @@
 
 1. Each task takes the suffixes at the anchors of its texts (see ``anchors``), cut behind the last window they
    stand for and with the bytes back to the first. It folds equal ones, sorts the rest and front-codes the runs.
-2. The runs are exchanged by a hash of each suffix's seed, so suffixes that could match meet in one task.
+2. The runs are exchanged by a hash of each suffix's seed, so suffixes that could match meet in one task. For a
+   large corpus they get there in several hops, being merged at each (see ``exchange``).
 3. That task merges its runs with a loser tree, which also yields the common prefix of neighbours. Two suffixes lie
    in a repeat if their common prefix and the common bytes before them add up to the minimum length.
 
@@ -13,11 +14,6 @@ that of a window, suffixes with one seed are equal and need not be held at all.
 
 from __future__ import annotations
 
-import zlib
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.anchors import Anchors, seed_hashes
-from tallyhouse.llm.blocks import pack_bytes, pack_integers, unpack_bytes, unpack_integers
+from tallyhouse.llm.anchors import seed_hashes
 from tallyhouse.llm.corpus import document_id, text_bytes, total_of
-from tallyhouse.llm.suffix_runs import common_prefix, front_code, front_decode, merge_runs
+from tallyhouse.llm.exchange import dealt, hops_to
+from tallyhouse.llm.suffix_sort import RUNS, STRETCHES, SuffixSort
 from tallyhouse.llm.tasks import map_batches, map_column, parts_for
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.lineage import materialize_measured
@@ -36,18 +32,12 @@ from tallyhouse.plans.lineage import materialize_measured
 MIN_REPEAT_BYTES = 200
 FIRST_SEED_BYTES = 24
 MAX_GROUP = 50_000
-RUN_SUFFIXES = 150_000
 TEXT_BYTES_PER_MERGE = 16 * 2**20
-SCAN_BYTES = 2**16
-OUTPUT_ROWS = 50_000
 # The sample that finds frequent seeds: its size, in how many of its texts a seed must occur, and how many to list.
 SAMPLE_BYTES = 2 * 2**20
 FREQUENT_IN_TEXTS = 4
 MAX_FREQUENT_SEEDS = 2**16
 
-_RUNS = "bucket int, numbers binary, tails binary, befores binary"
-_STRETCHES = "owner long, text_hash long, start long, end long, data binary"
-
 
 def remove_repeats(documents: DataFrame, min_length: int = MIN_REPEAT_BYTES, max_group: int = MAX_GROUP) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
@@ -114,16 +104,23 @@ def _repeated_stretches(documents: DataFrame, window: int, max_group: int) -> Da
     size, seed_length = total_of(stretches, F.length("data")), min(FIRST_SEED_BYTES, (window + 1) // 2)
     repeated = []
     while size or not repeated:
-        buckets = parts_for(documents.sparkSession, size, TEXT_BYTES_PER_MERGE)
-        sort = _Sort(window, seed_length, _frequent_seeds(stretches, size, seed_length), buckets, max_group)
-        runs = map_batches(stretches, sort.form_runs, _RUNS).repartitionById(buckets, "bucket")
-        merged, left = materialize_measured(map_batches(runs, sort.merge, _STRETCHES), size=F.sum(F.length("data")))
+        sort = SuffixSort(window, seed_length, _frequent_seeds(stretches, size, seed_length), max_group)
+        merged = _merge_sorted(stretches, sort, parts_for(documents.sparkSession, size, TEXT_BYTES_PER_MERGE))
+        merged, left = materialize_measured(merged, size=F.sum(F.length("data")))
         repeated.append(merged.where(F.col("data").isNull()))
         stretches = merged.where(F.col("data").isNotNull()).drop("end")
         size, seed_length = left["size"], min(2 * seed_length, window)
     return union_all(repeated)
 
 
+def _merge_sorted(stretches: DataFrame, sort: SuffixSort, buckets: int) -> DataFrame:
+    rows, step = stretches, sort.form_runs
+    for hop in hops_to(buckets):
+        runs = map_batches(rows, partial(step, hop), RUNS)
+        rows, step = dealt(runs, "receiver", buckets).sortWithinPartitions("receiver"), sort.pass_on
+    return map_batches(rows, sort.find_repeats, STRETCHES)
+
+
 def _frequent_seeds(stretches: DataFrame, size: int, seed_length: int) -> np.ndarray:
     def distinct_seeds(texts: pa.Array) -> list[list]:
         return [[np.unique_counts(seed_hashes(data, seed_length))[0].astype(np.int64) for data in texts.to_pylist()]]
@@ -133,163 +130,3 @@ def _frequent_seeds(stretches: DataFrame, size: int, seed_length: int) -> np.nda
     frequent = seeds.groupBy("seed").count().where(F.col("count") >= FREQUENT_IN_TEXTS)
     listed = frequent.orderBy(F.desc("count"), "seed").limit(MAX_FREQUENT_SEEDS).agg(F.collect_list("seed"))
     return np.array(listed.first()[0], np.uint32)
-
-
-@dataclass(frozen=True)
-class _Sort:
-    """The two sides of one exchange of sorted runs."""
-
-    window: int
-    seed_length: int
-    frequent_seeds: np.ndarray
-    buckets: int
-    max_group: int
-
-    def form_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """Sorted, front-coded runs per bucket. A row without ``tails`` lists stretches already seen to repeat."""
-        anchors = Anchors(self.window, self.seed_length, self.frequent_seeds)
-        first_seen, repeated = {}, []
-        for owner, text_hash, offset, data in self._scans(batches):
-            for start, anchor, end in zip(*[positions.tolist() for positions in anchors.of(data)]):
-                place = [owner, text_hash, offset + anchor, False]
-                first = first_seen.setdefault((data[anchor:end], data[start:anchor]), place)
-                if first is not place:
-                    first[3] = True
-                    last = repeated[-1] if repeated else None
-                    if last and last[:2] == place[:2] and last[2] <= offset + start <= last[3] <= offset + end:
-                        last[3] = offset + end
-                    else:
-                        repeated.append([owner, text_hash, offset + start, offset + end])
-            if len(first_seen) + len(repeated) >= RUN_SUFFIXES:
-                yield from self._coded(first_seen, repeated)
-                first_seen, repeated = {}, []
-        yield from self._coded(first_seen, repeated)
-
-    def _scans(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
-        """The texts in pieces of bounded size, overlapping so that each window lies in exactly one."""
-        for batch in batches:
-            for owner, text_hash, start, data in zip(*[column.to_pylist() for column in batch.columns]):
-                for at in range(0, len(data) - self.window + 1, SCAN_BYTES):
-                    yield owner, text_hash, start + at, data[at : at + SCAN_BYTES + self.window - 1]
-
-    def _coded(self, first_seen: dict, repeated: list) -> Iterator[list]:
-        by_bucket = defaultdict(list)
-        for (suffix, before), place in first_seen.items():
-            by_bucket[zlib.crc32(suffix[: self.seed_length]) % self.buckets].append((suffix, before, place))
-        rows = []
-        for bucket, entries in by_bucket.items():
-            suffixes, befores, places = zip(*sorted(entries, key=lambda entry: entry[0]))
-            shared, tail_lengths, tails = front_code(suffixes)
-            numbers = pack_integers(shared, tail_lengths, list(map(len, befores)), *zip(*places))
-            rows.append((bucket, numbers, pack_bytes(tails), pack_bytes(b"".join(befores))))
-        if repeated:
-            rows.append((repeated[0][1] % self.buckets, pack_integers(*zip(*repeated)), None, None))
-        if rows:
-            yield [list(column) for column in zip(*rows)]
-
-    def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        """The repeated stretches of one bucket, and with their ``data`` those that need a longer seed."""
-        runs, rows = [], []
-        for batch in batches:
-            for run in batch.to_pylist():
-                if run["tails"] is None:
-                    known = unpack_integers(run["numbers"], 4)
-                    yield [*known, pa.nulls(known.shape[1], pa.binary())]
-                else:
-                    runs.append(_Run(run["numbers"], run["tails"], run["befores"]))
-        for group, is_whole in self._groups(runs):
-            _extend_matches(group, self.window)
-            rows += [suffix.repeated_stretch() for suffix in group if suffix.ahead]
-            if not is_whole:
-                rows += [suffix.whole_stretch() for suffix in group]
-            if len(rows) >= OUTPUT_ROWS:
-                yield [list(column) for column in zip(*rows)]
-                rows = []
-        if rows:
-            yield [list(column) for column in zip(*rows)]
-
-    def _groups(self, runs: list[_Run]) -> Iterator[tuple[list[_Suffix], bool]]:
-        """The suffixes that share their seed or had copies, seed by seed, and whether the list settles them."""
-        group, is_whole, previous = [], True, None
-        for entry in merge_runs([run.decoded for run in runs]):
-            shared, text, run, place = entry
-            if shared < self.seed_length:
-                if group:
-                    yield group, is_whole
-                    group, is_whole = [], True
-                if runs[run].has_copies[place]:
-                    group.append(runs[run].suffix(shared, text, place))
-            else:
-                if not group:
-                    group.append(runs[previous[2]].suffix(0, previous[1], previous[3]))
-                elif len(group) == self.max_group:
-                    is_whole = self.seed_length == self.window
-                    yield group, is_whole
-                    group = group[-1:] if is_whole else []
-                group.append(runs[run].suffix(shared, text, place))
-            previous = entry
-        if group:
-            yield group, is_whole
-
-
-class _Run:
-    """A received run. Only the few suffixes that match another are ever turned into objects."""
-
-    def __init__(self, numbers: bytes, tails: bytes, befores: bytes) -> None:
-        columns = unpack_integers(numbers, 7)
-        self.decoded = front_decode(columns[0], columns[1], unpack_bytes(tails))
-        self.has_copies = columns[6].tolist()
-        self._befores = unpack_bytes(befores)
-        self._fields = np.stack([columns[2].cumsum(), *columns[2:6]], axis=1)
-
-    def suffix(self, shared: int, text: bytes, place: int) -> _Suffix:
-        end, length, owner, text_hash, position = self._fields[place].tolist()
-        behind, ahead = (length, len(text)) if self.has_copies[place] else (0, 0)
-        return _Suffix(shared, text, self._befores[end - length : end][::-1], owner, text_hash, position, behind, ahead)
-
-
-@dataclass(slots=True)
-class _Suffix:
-    """A suffix, the bytes before it read ``backwards``, and how far ``behind`` and ``ahead`` a repeat reaches."""
-
-    shared: int
-    text: bytes
-    backwards: bytes
-    owner: int
-    text_hash: int
-    position: int
-    behind: int
-    ahead: int
-
-    def repeated_stretch(self) -> tuple:
-        return self.owner, self.text_hash, self.position - self.behind, self.position + self.ahead, None
-
-    def whole_stretch(self) -> tuple:
-        start, end = self.position - len(self.backwards), self.position + len(self.text)
-        return self.owner, self.text_hash, start, end, self.backwards[::-1] + self.text
-
-
-def _extend_matches(group: list[_Suffix], window: int) -> None:
-    """Note in each of the sorted suffixes how far its matches of at least ``window`` bytes reach.
-
-    Neighbouring intervals are united from the longest common prefix down, the smaller into the larger, and kept
-    sorted by the bytes before the suffix. A suffix's best partner at that prefix length is then right beside it, so
-    no other pairs are compared.
-    """
-    open_intervals: list[tuple[int, list]] = []
-    for index, suffix in enumerate(group):
-        members = [(suffix.backwards, index)]
-        shared_with_next = group[index + 1].shared if index + 1 < len(group) else 0
-        while open_intervals and open_intervals[-1][0] >= shared_with_next:
-            ahead, others = open_intervals.pop()
-            if len(others) > len(members):
-                members, others = others, members
-            for member in others:
-                at = bisect_left(members, member)
-                for neighbour in members[max(at - 1, 0) : at + 1]:
-                    behind = common_prefix(member[0], neighbour[0])
-                    if behind + ahead >= window:
-                        for matched in group[member[1]], group[neighbour[1]]:
-                            matched.behind, matched.ahead = max(matched.behind, behind), max(matched.ahead, ahead)
-                members.insert(at, member)
-        open_intervals.append((shared_with_next, members))

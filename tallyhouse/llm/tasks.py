@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 from weakref import WeakSet
 
@@ -18,6 +19,7 @@ from tallyhouse.plans.lineage import new_folder
 from tallyhouse.sources import files
 
 BATCH_BYTES = 4 * 2**20
+OUTPUT_ROWS = 50_000
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -65,6 +67,13 @@ def map_column(
     return map_batches(rows, run, StructType([*passed, *added]))
 
 
+def as_columns(rows: Iterable[Sequence]) -> Iterator[list[list]]:
+    """Rows as the lists of columns that ``map_batches`` expects."""
+    rows = iter(rows)
+    while some := list(islice(rows, OUTPUT_ROWS)):
+        yield [list(column) for column in zip(*some)]
+
+
 def parts_for(spark: SparkSession, total: int, per_part: int) -> int:
     """Into how many parts to cut ``total`` units of work: none above ``per_part``, and one for each core."""
     return max(-(-total // per_part), spark.sparkContext.defaultParallelism)

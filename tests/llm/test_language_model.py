@@ -56,6 +56,16 @@ def test_documents_are_scored_under_a_model_of_another_corpus(spark, corpus):
     assert_scores(score_documents(documents_of(spark, odd_rows()), model), expected)
 
 
+def test_blocks_that_are_merged_on_their_way_give_the_same_scores(spark, monkeypatch):
+    rows, corpus = odd_rows(), [prose(5, 300), prose(1, 60), prose(10, 999)]
+    monkeypatch.setattr("tallyhouse.llm.exchange.FAN_OUT", 4)
+    model = count_ngrams(documents_of(spark, list(enumerate(corpus))))
+    # With more chunks than the model has partitions, its count table is split further as well.
+    monkeypatch.setattr("tallyhouse.llm.language_model.CHUNK_BYTES", 12_000)
+    expected = [expected_row(doc_id, text, counts_of(corpus, 3), 3) for doc_id, text in rows]
+    assert_scores(score_documents(documents_of(spark, rows), model), expected)
+
+
 def test_worked_example(spark):
     model = count_ngrams(documents_of(spark, [(1, "a b c"), (2, "a b d")]))
     (row,) = score_documents(documents_of(spark, [(7, "A b c a")]), model).collect()

@@ -85,6 +85,13 @@ def test_crowded_seeds_are_split_without_losing_a_repeat(spark, length, max_grou
     assert removals(documents_of(spark, rows), length, max_group) == bag(by_counting_windows(rows, length))
 
 
+def test_runs_that_are_merged_on_their_way_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.exchange.FAN_OUT", 2)
+    monkeypatch.setattr("tallyhouse.llm.suffix_dedup.TEXT_BYTES_PER_MERGE", 20_000)
+    rows = odd_rows() + odd_rows()[6:10]
+    assert removals(documents_of(spark, rows, partitions=8)) == bag(by_counting_windows(rows, 200))
+
+
 def test_stripping_keeps_columns_whole_characters_and_untouched_rows(spark):
     passage = prose(1, 60)
     rows = [(1, f"a{passage}é!"), (2, f"b{passage}è?"), (3, passage), (4, None), (5, ""), (6, "clean")]
