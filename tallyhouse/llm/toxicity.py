@@ -128,25 +128,31 @@ def _largest(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _has_cue(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     """For each token, whether one of its features is a cue.
 
-    A feature's evidence under a label is its number of distinct contexts, at most two per text, so that neither near
-    copies nor a word repeated within one text make a cue. Its log likelihood ratio must pass the log of the number of
-    features, which chance alone hardly ever achieves.
+    A cue's log likelihood ratio passes the log of the number of features, which chance alone hardly ever achieves.
+    A toxic text must hold some toxic token, so for its strongest candidate half of that is enough.
     """
     features, text_numbers = feature_ids(words.vocabulary)[0], words.text_numbers()
-    n_features, in_toxic_text = features.max(initial=0) + 1, is_toxic[text_numbers]
-    contexts = (np.roll(words.indices, 1).astype(np.int64) * len(words.vocabulary) + np.roll(words.indices, -1)) % (2**31 - 1)
-    evidence = np.zeros((2, n_features))
-    for counts, tokens in zip(evidence, (~in_toxic_text, in_toxic_text)):
-        for of_word in features:
-            feature = of_word[words.indices[tokens]] << 32
-            in_texts, in_contexts = (
-                np.bincount(np.unique_counts(feature | where[tokens])[0] >> 32, minlength=n_features)
-                for where in (text_numbers, contexts)
-            )
-            counts += np.minimum(2 * in_texts, in_contexts)
+    in_toxic_text = is_toxic[text_numbers]
+    evidence = np.array([_evidence(words, features, tokens) for tokens in (~in_toxic_text, in_toxic_text)])
     toxic_share = (in_toxic_text.sum() + 1) / (len(in_toxic_text) + 2)
     shares = np.array([[1 - toxic_share], [toxic_share]])
-    surprise = (evidence * np.log(np.maximum(evidence, 1) / (np.maximum(evidence.sum(axis=0), 1) * shares))).sum(axis=0)
+    expected = np.maximum(evidence.sum(axis=0), 1) * shares
+    surprise = (evidence * np.log(np.maximum(evidence, 1) / expected)).sum(axis=0)
     lift = (evidence[1] / shares[1]) / ((evidence[0] + 0.5) / shares[0])
-    is_cue = (surprise >= np.log(n_features)) & (lift >= MIN_CUE_LIFT)
-    return is_cue[features].any(axis=0)[words.indices]
+    strength = np.where(lift >= MIN_CUE_LIFT, surprise, 0)[features].max(axis=0)[words.indices]
+    strongest, significant = np.zeros(len(is_toxic)), np.log(len(surprise))
+    np.maximum.at(strongest, text_numbers, strength)
+    is_witness = in_toxic_text & (strength == strongest[text_numbers])
+    return strength >= np.where(is_witness, significant / 2, significant)
+
+
+def _evidence(words: Words, features: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Each feature's distinct contexts among some tokens, at most two per text, so that repetition proves nothing."""
+    neighbours = np.roll(words.indices, 1).astype(np.int64) * len(words.vocabulary) + np.roll(words.indices, -1)
+    n_features, chosen = features.max(initial=0) + 1, words.indices[tokens]
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        pairs = [np.unique_counts(of_word[chosen] << 32 | values)[0] for of_word in features]
+        return np.bincount(np.concatenate(pairs) >> 32, minlength=n_features)
+
+    return np.minimum(2 * distinct(words.text_numbers()[tokens]), distinct(neighbours[tokens] % (2**31 - 1)))
