@@ -14,7 +14,7 @@ class ChatTemplate:
     """A turn is ``turn_start``, its role, ``role_end``, its text and ``turn_end``.
 
     Inside roles and texts, a backslash is put behind the first character of these markers and of the ``reserved``
-    strings, and a backslash is doubled. No text can then pose as a turn, and dropping the added backslashes restores it.
+    strings, and a backslash is doubled. No text can then pose as a turn, and dropping the additions restores it.
     """
 
     turn_start: str = "<s>"
@@ -68,11 +68,10 @@ def format_conversations(
     by role and text. Repeated turns stay, a null role or text is empty, and the turns with a null id form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     segment = F.floor(F.col("part") / parts_per_segment) if parts_per_segment else F.lit(0).cast("long")
-    turns = turns.select("conv_id", segment.alias("segment"), "part", "position", role.alias("role"), text.alias("text"))
+    turns = turns.select("conv_id", segment.alias("segment"), "part", "position", role, text)
     in_order = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("part"), "position", "role", "text")
-    # Numbering first keeps the rendered copies of each text out of the shuffle.
     rendered = turns.withColumn("number", F.row_number().over(in_order)).select(
         "conv_id",
         "segment",

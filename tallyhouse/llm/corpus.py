@@ -38,7 +38,8 @@ def keep_rows(documents: DataFrame, keys: DataFrame, once: bool = True) -> DataF
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows, named by ``row_key``, whose id has a ``label`` of 0 or 1. An id marked with both has label 1."""
-    known = labels.where(F.col("label").isin(0, 1)).groupBy(document_id()).agg(F.max("label").cast("int").alias("label"))
+    valid = labels.where(F.col("label").isin(0, 1))
+    known = valid.groupBy(document_id()).agg(F.max("label").cast("int").alias("label"))
     return lookup(rows, known, {"row_key.doc_id": "doc_id"}, "inner")
 
 

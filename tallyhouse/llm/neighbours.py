@@ -93,8 +93,8 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each of the ``usable_vectors`` among the queries, or all if there are fewer.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double precision. Ties go
-    to the smaller id, and a query never finds its own id. Without queries or vectors the result is empty.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double precision. Ties
+    go to the smaller id, and a query never finds its own id. Without queries or vectors the result is empty.
     """
     queries, found = materialize_measured(usable_vectors(queries), size=F.count("*"))
     cuts = {"query_block": max(1, -(-found["size"] // tile)), "index_block": max(1, -(-index.size // tile))}

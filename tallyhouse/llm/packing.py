@@ -33,8 +33,8 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each row, add ``end_id``, and cut what exceeds ``capacity`` into full pieces and a rest.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null or
-    blank text is one piece that holds only the end id. Null and repeated ids and repeated rows are passed on, other
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null
+    or blank text is one piece that holds only the end id. Null and repeated ids and repeated rows are passed on, other
     columns are ignored, and an empty table gives an empty result. The file is read where the job is submitted.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -94,8 +94,8 @@ def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[dic
     """The fillings of the bins in turn, as pieces per length, each with the number of bins in a row that get it.
 
     A bin takes the longest piece that fits until none does. Its smallest piece, unless it is the only one, then gives
-    way to the two unpacked pieces that fill the widened gap best, if they fill it better. A filling repeats until it has
-    at least halved the stock of some length, so there are at most 64 fillings per length.
+    way to the two unpacked pieces that fill the widened gap best, if they fill it better. A filling repeats until it
+    has at least halved the stock of some length, so there are at most 64 fillings per length.
     """
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(counts)] = list(counts.values())

@@ -65,8 +65,9 @@ def near_duplicate_groups(
 
     texts = documents.select(row_key(), text_bytes().alias("data"))
     rows = materialize(map_column(texts, "data", fingerprints, "fingerprint long"))
-    classes, size = materialize_measured(rows.groupBy("fingerprint").agg(F.min("row_key").alias("first")), n=F.count("*"))
-    groups = connected_groups(close_fingerprints(classes.select("fingerprint"), size["n"], max_distance))
+    distinct = rows.groupBy("fingerprint").agg(F.min("row_key").alias("first"))
+    classes, found = materialize_measured(distinct, count=F.count("*"))
+    groups = connected_groups(close_fingerprints(classes.select("fingerprint"), found["count"], max_distance))
     classes = lookup(classes, groups, {"fingerprint": "node"}).withColumn("group", F.coalesce("group", "fingerprint"))
     keepers = classes.groupBy("group").agg(F.min("first").alias("keeper"))
     classes = lookup(classes.select("fingerprint", "group"), keepers, "group")

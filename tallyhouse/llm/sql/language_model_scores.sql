@@ -11,7 +11,8 @@ endings AS (
 ),
 ngrams AS (SELECT doc_id, place, unnest([0, 1, 2, 3]) AS n, unnest(['', word, bigram, trigram]) AS ngram FROM endings),
 counted AS (
-    SELECT doc_id, place, n, count(*) OVER (PARTITION BY ngram) - count(*) OVER (PARTITION BY ngram, doc_id) AS elsewhere
+    SELECT doc_id, place, n,
+        count(*) OVER (PARTITION BY ngram) - count(*) OVER (PARTITION BY ngram, doc_id) AS elsewhere
     FROM ngrams WHERE ngram IS NOT NULL
 ),
 scored AS (

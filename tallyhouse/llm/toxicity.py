@@ -91,7 +91,8 @@ def fit_toxicity(
             clean=F.count_if(F.col("label") == 0),
             toxic=F.count_if(F.col("label") == 1),
         )
-        drawn = union_all(candidates.where(F.col("label") == label).orderBy("text_hash").limit(max_documents) for label in (0, 1))
+        by_label = [candidates.where(F.col("label") == label) for label in (0, 1)]
+        drawn = union_all(own.orderBy("text_hash").limit(max_documents) for own in by_label)
         filled = F.sum("size").over(Window.partitionBy("label").orderBy("text_hash"))
         drawn = drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
         fetched = texts.join(F.broadcast(drawn.select("text_hash", "label")), "text_hash")
@@ -104,8 +105,8 @@ def fit_toxicity(
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1 and toxic ``spans`` (UTF-8 byte offsets, end exclusive).
 
-    A null or blank text has no spans and the score of a text without a suspect token. Null and repeated ids and repeated
-    rows are passed on, other columns are ignored, and an empty table gives an empty result.
+    A null or blank text has no spans and the score of a text without a suspect token. Null and repeated ids and
+    repeated rows are passed on, other columns are ignored, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = "score double, spans array<struct<start: long, end: long, probability: double>>"

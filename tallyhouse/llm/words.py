@@ -83,7 +83,7 @@ class WordCache(dict):
         text_starts = np.append(0, pc.binary_length(texts).to_numpy().cumsum())
         cuts = np.sort(np.append(blanks[is_cut], text_starts), kind="stable")
         words = _distinct_slices(data, cuts)
-        known = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary())
+        known = pa.array([self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)], pa.large_binary())
         _, offsets, ids = known.take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(cuts))[cuts.searchsorted(text_starts)] // 4
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(ids, "<i4", bounds[-1]))

@@ -38,7 +38,8 @@ def turns_of(spark, rows):
 
 def test_field_paths_reach_into_objects_and_arrays(spark):
     record = F.parse_json(F.lit('{"a": [{"b": 1}, {"c": {"too_deep": 1}}], "d": null}'))
-    assert set(spark.range(1).select(field_paths(record, 3)).first()[0]) == {"$", "$.a", "$.a[]", "$.a[].b", "$.a[].c", "$.d"}
+    (paths,) = spark.range(1).select(field_paths(record, 3)).first()
+    assert set(paths) == {"$", "$.a", "$.a[]", "$.a[].b", "$.a[].c", "$.d"}
 
 
 def test_the_fingerprint_selects_the_mapping(spark):
@@ -48,7 +49,7 @@ def test_the_fingerprint_selects_the_mapping(spark):
     recognised = with_layout(records).select("conv_id", "fingerprint", "layout").orderBy("conv_id").collect()
     assert [row.layout for row in recognised] == [layout for _, layout, _ in RECORDS] + [None, None]
     assert recognised[0].fingerprint == recognised[1].fingerprint != recognised[2].fingerprint
-    expected = [(i, 0, position, *turn) for i, (_, _, turns) in enumerate(RECORDS) for position, turn in enumerate(turns)]
+    expected = [(i, 0, at, *turn) for i, (_, _, turns) in enumerate(RECORDS) for at, turn in enumerate(turns)]
     assert bag(canonical_turns(records)) == bag(expected)
 
 
@@ -77,7 +78,8 @@ def test_hostile_texts_make_the_round_trip(spark, template):
 
 
 def test_nulls_ties_and_repeats(spark):
-    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None), (None, 0, "x", "y")]
+    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
+    rows += [(1, 1, None, None), (None, 0, "x", "y")]
     found = read_back(format_conversations(turns_of(spark, rows))).collect()
     assert {row.conv_id: (list(map(tuple, row.turns)), row.loss_text) for row in found} == {
         1: ([("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "z")], ""),

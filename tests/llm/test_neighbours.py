@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -39,7 +41,7 @@ def test_recall_over_several_tiles_with_a_third_of_the_vectors_equal(spark):
     exact = np.einsum("qd,vd->qv", points.astype(np.float64), points.astype(np.float64))
     np.fill_diagonal(exact, -np.inf)
     nearest = np.argsort(-exact, kind="stable")[:, :10]
-    assert bag((row.query_id, row.rank) for row in found) == bag((q, r) for q in range(0, 1500, 2) for r in range(1, 11))
+    assert bag((row.query_id, row.rank) for row in found) == bag(product(range(0, 1500, 2), range(1, 11)))
     assert [row.score for row in found] == pytest.approx([exact[row.query_id, row.vec_id] for row in found], rel=1e-12)
     assert np.mean([row.vec_id in nearest[row.query_id] for row in found]) > 0.99
 

@@ -51,7 +51,8 @@ def test_words_give_the_ids_of_the_whole_text(tokenizers, texts):
 
 
 def test_two_pieces_replace_the_smallest_and_save_a_bin():
-    assert list(best_two_fit({5: 1, 4: 2, 3: 3, 2: 4}, 10)) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1), ({3: 2, 2: 2}, 1)]
+    plan = best_two_fit({5: 1, 4: 2, 3: 3, 2: 4}, 10)
+    assert list(plan) == [({5: 1, 3: 1, 2: 1}, 1), ({4: 2, 2: 1}, 1), ({3: 2, 2: 2}, 1)]
 
 
 @settings(deadline=None)

@@ -27,7 +27,8 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians():
 def test_junk_goes_prose_stays_and_odd_rows_are_scored(spark):
     good = [(doc_id, prose(doc_id, doc_id // 2)) for doc_id in range(100, 160)]
     junk = [(doc_id, prose(doc_id, doc_id // 3).replace(" ", " $$$ ")) for doc_id in range(200, 230)]
-    labels = labels_of(spark, [*((doc_id, int(doc_id < 200)) for doc_id, _ in (good + junk)[::2]), (None, 1), (101, None)])
+    every_other = [(doc_id, int(doc_id < 200)) for doc_id, _ in (good + junk)[::2]]
+    labels = labels_of(spark, [*every_other, (None, 1), (101, None)])
     kept = drop_low_quality(documents_of(spark, [*good, good[0], *junk]), labels.union(labels))
     assert bag(kept) == bag(documents_of(spark, [*good, good[0]]))
     scores = quality_scores(documents_of(spark, good + junk + odd_rows()), labels).collect()

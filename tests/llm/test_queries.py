@@ -39,7 +39,8 @@ def test_results_that_sql_can_state(spark, sample_dir, job):
 
 
 def test_repeated_passages(spark, sample_dir, rows):
-    expected = [(i, size, size - len(kept), spans, sha256(kept)) for i, size, spans, kept in by_counting_windows(rows, 200)]
+    counted = by_counting_windows(rows, 200)
+    expected = [(doc_id, size, size - len(kept), spans, sha256(kept)) for doc_id, size, spans, kept in counted]
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(expected)
 
 
@@ -50,8 +51,8 @@ def test_near_duplicates(spark, sample_dir, rows):
 
 def test_byte_bpe_round_trip(spark, sample_dir, tokenizer_dir, rows):
     encode = library_encoder(ranks_in(tokenizer_dir / queries.BYTE_RANKS))
-    ids = {doc_id: encode(text) for doc_id, text in rows}
-    expected = [(i, len(ids[i]), sha256(" ".join(map(str, ids[i])).encode()), sha256(text.encode())) for i, text in rows]
+    ids = {doc_id: list(map(str, encode(text))) for doc_id, text in rows}
+    expected = [(i, len(ids[i]), sha256(" ".join(ids[i]).encode()), sha256(text.encode())) for i, text in rows]
     assert bag(queries.byte_bpe_round_trip(spark, sample_dir)) == bag(expected)
 
 
@@ -97,8 +98,9 @@ def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(spark, sam
     labels = read_rows(sample_dir, "labels")
     assert np.mean([(row["doc_id"] in dict(good)) == row["quality"] for row in labels]) > 0.95
     assert [row[0] for row in distinct] == [doc_id for doc_id, _, _, kept, _ in expected_copies(good) if kept]
-    assert [row[0] for row in dissimilar] == [doc_id for doc_id, _, first in expected_groups(distinct) if doc_id == first]
-    assert stripped == [(i, kept.decode(errors="ignore")) for i, _, _, kept in by_counting_windows(dissimilar, 200) if kept]
+    assert [row[0] for row in dissimilar] == sorted({first for _, _, first in expected_groups(distinct)})
+    counted = by_counting_windows(dissimilar, 200)
+    assert stripped == [(doc_id, kept.decode(errors="ignore")) for doc_id, _, _, kept in counted if kept]
 
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_dir / queries.PACKING_TOKENIZER)), []
     for doc_id, text in stripped:

@@ -51,7 +51,7 @@ def test_one_row_of_each_group_stays(spark):
     documents = documents_of(spark, odd_rows())
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
-    assert bag(kept.select("doc_id")) == bag((doc_id,) for doc_id in [1, 4, 5, 7, 8, 9, 11, 12, 12, None, -3, 2**40, 13])
+    assert bag(kept.select("doc_id")) == bag(zip([1, 4, 5, 7, 8, 9, 11, 12, 12, None, -3, 2**40, 13]))
 
 
 @pytest.mark.parametrize(("count", "distance", "tile_size"), [(1, 4, 4096), (1, 4, 7), (10**6, 3, 64), (10**15, 4, 64)])
@@ -59,7 +59,8 @@ def test_tiles_and_intersected_lists_lose_no_link(spark, count, distance, tile_s
     generator = random.Random(count)
     prints = [generator.getrandbits(64) for _ in range(3)]
     for _ in range(120):
-        prints.append(generator.choice(prints) ^ sum(1 << bit for bit in generator.sample(range(64), generator.randint(3, 5))))
+        flipped = generator.sample(range(64), generator.randint(3, 5))
+        prints.append(generator.choice(prints) ^ sum(1 << bit for bit in flipped))
     prints = set(map(signed, prints))
     distinct = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     links = close_fingerprints(distinct, count, distance, tile_size).collect()

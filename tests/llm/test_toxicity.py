@@ -15,8 +15,8 @@ from tests.llm.corpora import bag, documents_of, labels_of, odd_rows, prose
 def labelled_rows():
     """Every fourth text holds "grok" and "vile wretch", which are made up to stand for insults."""
     for doc_id in range(100, 260):
-        insults = ("Grok!", "vile wretch") if doc_id % 4 == 0 else ("", "")
-        yield doc_id, f"{prose(doc_id, 20)} {insults[0]} {prose(doc_id + 500, 20)} {insults[1]} {prose(doc_id + 900, 9)}"
+        word, phrase = ("Grok!", "vile wretch") if doc_id % 4 == 0 else ("", "")
+        yield doc_id, f"{prose(doc_id, 20)} {word} {prose(doc_id + 500, 20)} {phrase} {prose(doc_id + 900, 9)}"
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 5, 8])
@@ -45,7 +45,8 @@ def test_spans_and_scores_of_unseen_and_odd_rows(spark):
     model = fit_toxicity(documents_of(spark, rows + rows[:5] + odd_rows()), labels)
     text = f"{prose(3, 5000)} vile wretch {prose(4, 10)} GROK"
     scored = toxicity_scores(documents_of(spark, [(99, text), *odd_rows()]), model).collect()
-    assert bag((row.doc_id, row.score >= 0.3) for row in scored) == bag([(99, True), *((i, False) for i, _ in odd_rows())])
+    expected = [(99, True), *((doc_id, False) for doc_id, _ in odd_rows())]
+    assert bag((row.doc_id, row.score >= 0.3) for row in scored) == bag(expected)
     found = [text.encode()[span.start : span.end] for row in scored for span in row.spans]
     assert found == [b"vile wretch", b"GROK"]
 
