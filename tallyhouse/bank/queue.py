@@ -22,7 +22,7 @@ from tallyhouse.bank.reports import REPORT_TIME, SALARY_SUMMARY, stage_reports
 from tallyhouse.bank.transfers import TransferPolicy, transfer_payments
 from tallyhouse.errors import NotConverged
 from tallyhouse.functions import is_true, or_zero
-from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.money import MONEY, TOTAL
 from tallyhouse.operators import replay
 from tallyhouse.operators.changes import unseen, update_by_key
 from tallyhouse.operators.columns import conform
@@ -71,20 +71,23 @@ def settle_requests(
         prepared += [payroll_payments(requests, store)] if SALARY_BATCH in kinds else []
         payments = union_all(conform(rows, StructType.fromDDL(_PAYMENT)) for rows in prepared)
         payments, settlement = _settle_payments(payments, accounts)
-        in_order, *serials = run_together(
-            store.spark,
-            [partial(Slices, payments, [], QUEUE_ORDER), *(partial(Serial, store, t) for t in _TABLE_OF_ID.values())],
-        )
-        seen = Observation()
-        too_wide = F.count("amount_kzt") > F.count(F.col("amount_kzt").try_cast(MONEY))
-        measures = [too_wide.alias("too_wide"), *(F.max(name).alias(name) for name in _TABLE_OF_ID)]
-        numbered = _with_ids(_with_outcome(payments, settlement), in_order, serials)
-        journal = store.append(JOURNAL, numbered.observe(seen, *measures))
+        id_lookups = [partial(Serial, store, table) for table in _TABLE_OF_ID.values()]
+        in_order, *serials = run_together(store.spark, [partial(Slices, payments, [], QUEUE_ORDER), *id_lookups])
+        _book(store, _with_ids(_with_outcome(payments, settlement), in_order, serials), serials, SALARY_BATCH in kinds)
+    return True
+
+
+def _book(store: Store, settled: DataFrame, serials: list[Serial], has_batches: bool) -> None:
+    """Write the settled payments to the journal, and from there the moved balances, ledger rows and audit rows."""
+    seen, accounts = Observation(), store.read("bank_accounts")
+    too_wide = F.count("amount_kzt") > F.count(F.col("amount_kzt").try_cast(MONEY))
+    measures = [too_wide.alias("too_wide"), *(F.max(name).alias(name) for name in _TABLE_OF_ID)]
+    journal = store.append(JOURNAL, settled.observe(seen, *measures))
     paid = journal.where(F.col("outcome") == SUCCESS)
     # The ledger keeps its declared type unless a converted amount really needs more digits.
-    booked = ledger_rows(paid if seen.get["too_wide"] else paid.withColumn("amount_kzt", F.col("amount_kzt").cast(MONEY)))
+    booked = ledger_rows(paid, TOTAL if seen.get["too_wide"] else MONEY)
     appended = {"bank_transactions": booked, "audit_log": audit_rows(journal).drop("seq")}
-    if SALARY_BATCH in kinds:
+    if has_batches:
         appended[BATCH_RESULTS] = batch_results(journal)
     moved = post(accounts, paid).where(F.col("debits") != F.col("credits")).select(*accounts.columns)
     store.create("bank_accounts", accounts.schema)
@@ -92,7 +95,6 @@ def settle_requests(
     run_together(store.spark, writes)
     for name, serial in zip(_TABLE_OF_ID, serials):
         serial.save(seen.get[name])
-    return True
 
 
 def _steps(payments: DataFrame) -> DataFrame:
@@ -122,8 +124,9 @@ def _settle_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFram
         return payments, settlement
     # Each repeat puts the earliest wrongly rounded credit of every group of accounts right for good.
     for _ in range(MAX_PASSES):
-        wrong, left = materialize_measured(half_cent_corrections(payments, settlement.credits(), accounts), n=F.count("*"))
-        if not left["n"]:
+        corrections = half_cent_corrections(payments, settlement.credits(), accounts)
+        wrong, left = materialize_measured(corrections, rows=F.count("*"))
+        if not left["rows"]:
             return payments, settlement
         payments = materialize(update_by_key(payments, wrong.drop("account_id"), ["seq", "line_no"]))
         settlement = settlement.revised(_steps(payments), wrong)
@@ -170,7 +173,7 @@ def _with_outcome(payments: DataFrame, settlement: Settlement) -> DataFrame:
     )
 
 
-def ledger_rows(paid: DataFrame) -> DataFrame:
+def ledger_rows(paid: DataFrame, money_type: str) -> DataFrame:
     """The ledger row of each successful payment in the journal, booked at the time of its request."""
     return paid.select(
         "transaction_id",
@@ -179,7 +182,7 @@ def ledger_rows(paid: DataFrame) -> DataFrame:
         "amount",
         "currency",
         F.col("rate").alias("exchange_rate"),
-        "amount_kzt",
+        F.col("amount_kzt").cast(money_type),
         F.lit("transfer").alias("type"),
         F.lit("completed").alias("status"),
         F.col("requested_at").alias("created_at"),

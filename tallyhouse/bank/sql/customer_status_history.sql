@@ -5,8 +5,12 @@ WITH stated AS (
         END AS status
     FROM audit_log WHERE table_name = 'customers' AND record_id IS NOT NULL AND changed_at IS NOT NULL
 ),
-events AS (SELECT customer_id, valid_from, arg_max(status, log_id) AS status FROM stated WHERE status NOTNULL GROUP BY ALL),
-changes AS (FROM events QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY customer_id ORDER BY valid_from)),
+events AS (
+    SELECT customer_id, valid_from, arg_max(status, log_id) AS status FROM stated WHERE status NOTNULL GROUP BY ALL
+),
+changes AS (
+    FROM events QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY customer_id ORDER BY valid_from)
+),
 periods AS (SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to FROM changes),
 sent AS (
     SELECT customer_id AS sender, created_at, amount_kzt

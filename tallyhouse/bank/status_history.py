@@ -40,7 +40,8 @@ def status_periods(log: DataFrame, accounts: DataFrame, ledger: DataFrame) -> Da
     last change before a row names the period that a payment falls in and that a change ends.
     """
     changes = materialize(status_changes(log))
-    holders = lookup(accounts.select("account_id", "customer_id"), changes.select("customer_id").distinct(), "customer_id", "inner")
+    logged = changes.select("customer_id").distinct()
+    holders = lookup(accounts.select("account_id", "customer_id"), logged, "customer_id", "left_semi")
     completed = ledger.where(F.col("status") == "completed").dropna(subset="created_at")
     sent = lookup(completed, holders, {"from_account_id": "account_id"}, "inner")
     timeline = materialize(

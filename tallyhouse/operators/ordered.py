@@ -212,7 +212,8 @@ def trailing_counts(rows: DataFrame, key: str, time: str, row_id: str, spans: Ma
 
     return (
         rows.withColumn("_at", F.when(F.col(key).isNotNull(), epoch_micros(time)))
-        .select("*", F.when(at.isNull(), F.col(row_id)).alias("_alone"), F.posexplode(periods).alias("_copy", "_period"))
+        .withColumn("_alone", F.when(at.isNull(), F.col(row_id)))
+        .select("*", F.posexplode(periods).alias("_copy", "_period"))
         .withColumns({name: count_until(0) - count_until(length) for name, length in lengths.items()})
         .where(F.col("_copy") == 0)
         .select(*rows.columns, *spans)

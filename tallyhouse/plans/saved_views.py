@@ -72,7 +72,8 @@ def _rows(store: Store, name: str, used_by: frozenset[str] = frozenset()) -> Dat
         return store.spark.sql(query)
     bound = ", ".join(f"`{source}` AS (SELECT * FROM {{_{source}}})" for source in named)
     query = query.replace("{", "{{").replace("}", "}}")
-    return store.spark.sql(f"WITH {bound} SELECT * FROM ({query}\n)", **{f"_{key}": rows for key, rows in named.items()})
+    frames = {f"_{source}": rows for source, rows in named.items()}
+    return store.spark.sql(f"WITH {bound} SELECT * FROM ({query}\n)", **frames)
 
 
 def _existing(spark: SparkSession, data_dir: str) -> Store:

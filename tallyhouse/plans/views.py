@@ -37,7 +37,7 @@ def named_view(query: ViewQuery) -> ViewQuery:
 def publish_view(spark: SparkSession, name: str, data_dir: str, query: ViewQuery) -> DataFrame:
     """Create or replace a view that the session's SQL can query by name, and return its rows.
 
-    A plan is bound to the files of one moment, so it is built anew by ``read_view`` and after each commit to the folder.
+    A plan is bound to the files of one moment, so ``read_view`` and each commit to the folder build it anew.
     """
     query(spark, data_dir).createOrReplaceTempView(name)
     _published.setdefault(spark, {})[name] = files.qualified(spark, data_dir), query

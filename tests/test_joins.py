@@ -88,7 +88,9 @@ def test_a_range_reaches_the_scan_and_keeps_every_row_that_could_match(sides):
     assert "GreaterThanOrEqual(key,1),LessThanOrEqual(key,2)" in plan_of(narrowed)
 
 
-@pytest.mark.parametrize("value", ["id", "DATE '2000-01-01' + int(id)", "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR"])
+@pytest.mark.parametrize(
+    "value", ["id", "DATE '2000-01-01' + int(id)", "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR"]
+)
 def test_one_very_late_row_does_not_make_a_scan_read_the_history_since(spark, value):
     history = materialize(spark.range(10_000, numPartitions=10).selectExpr("id", f"{value} AS at"))
     narrowed = within_range(history, history.where("id IN (3, 9998, 9999)"), "at")
@@ -108,7 +110,7 @@ def test_the_output_of_one_busy_key_is_spread_over_the_tasks(spark):
 def test_a_natural_join_matches_all_shared_columns_and_no_nulls(spark):
     left = spark.sql("VALUES ('l', 1, 'a'), ('m', 1, 'A'), ('n', NULL, NULL) AS rows(own, id, name)")
     right = spark.sql("VALUES ('a', 1, 'r'), (NULL, NULL, 's') AS rows(name, id, other)")
-    assert [row.asDict() for row in natural_join(right, left).collect()] == [{"id": 1, "name": "a", "own": "l", "other": "r"}]
+    assert rows_of(natural_join(right, left)) == [("a", 1, "r", "l")]
     assert rows_of(natural_join(left, right)) == [(1, "a", "l", "r")]
     with pytest.raises(ValueError, match="share no column"):
         natural_join(left.select("own"), right)

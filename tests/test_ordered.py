@@ -83,7 +83,8 @@ def test_trailing_counts_equal_counting_neighbours(events):
 def test_trailing_counts_read_once_and_spread_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(6_000).selectExpr("id", "1 AS key", "TIMESTAMP_NTZ '2025-03-08' + id * INTERVAL 1 MINUTE AS at")
+    each_minute = "TIMESTAMP_NTZ '2025-03-08' + id * INTERVAL 1 MINUTE AS at"
+    rows = session.range(6_000).selectExpr("id", "1 AS key", each_minute)
     counted = trailing_counts(materialize(rows), "key", "at", "id", {"hour": timedelta(hours=1)})
     assert plan_of(counted).count("ReadSchema") == 1
     per_task = Counter(counted.where("hour = least(id + 1, 60)").select(F.spark_partition_id()).collect())

@@ -48,7 +48,7 @@ def test_sql_shows_committed_changes_in_this_and_in_a_new_session(spark, folder)
 
 def test_replacing_renaming_and_dropping_last_but_break_no_other_view(spark, folder):
     save_view(spark, folder, "pay", "SELECT 0 AS amount")
-    save_view(spark, folder, "labels", "WITH once AS (SELECT * FROM Pay) SELECT '{' || amount || '}' AS label FROM once;")
+    save_view(spark, folder, "labels", "WITH p AS (SELECT * FROM Pay) SELECT '{' || amount || '}' AS label FROM p;")
     save_view(spark, folder, "pay", "SELECT int(salary) AS amount FROM employees -- replaced")
     save_view(spark, folder, "unused", "SELECT 1")
     with pytest.raises(AnalysisException):
