@@ -125,8 +125,8 @@ def _settle_payments(payments: DataFrame, accounts: DataFrame) -> tuple[DataFram
     # Each repeat puts the earliest wrongly rounded credit of every group of accounts right for good.
     for _ in range(MAX_PASSES):
         corrections = half_cent_corrections(payments, settlement.credits(), accounts)
-        wrong, left = materialize_measured(corrections, rows=F.count("*"))
-        if not left["rows"]:
+        wrong, left = materialize_measured(corrections, count=F.count("*"))
+        if not left["count"]:
             return payments, settlement
         payments = materialize(update_by_key(payments, wrong.drop("account_id"), ["seq", "line_no"]))
         settlement = settlement.revised(_steps(payments), wrong)
