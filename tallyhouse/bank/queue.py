@@ -22,6 +22,7 @@ from tallyhouse.bank.reports import REPORT_TIME, SALARY_SUMMARY, stage_reports
 from tallyhouse.bank.transfers import TransferPolicy, transfer_payments
 from tallyhouse.errors import NotConverged
 from tallyhouse.functions import is_true, or_zero
+from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import MONEY, TOTAL
 from tallyhouse.operators import replay
 from tallyhouse.operators.changes import unseen, update_by_key
@@ -55,6 +56,7 @@ def settle_requests(
     requests: DataFrame,
     kinds: Collection[str] = (TRANSFER, SALARY_BATCH),
     policy: TransferPolicy = TransferPolicy(),
+    sent_table: str = "bank_transactions",
 ) -> bool:
     """Settle the new requests of the given kinds and write every output for the store's next commit.
 
@@ -67,7 +69,7 @@ def settle_requests(
             if requests.isEmpty():
                 return False
         store.create("audit_log", schema_of("audit_log"))
-        prepared = [transfer_payments(requests, store, policy)] if TRANSFER in kinds else []
+        prepared = [transfer_payments(requests, store, policy, sent_table)] if TRANSFER in kinds else []
         prepared += [payroll_payments(requests, store)] if SALARY_BATCH in kinds else []
         payments = union_all(conform(rows, StructType.fromDDL(_PAYMENT)) for rows in prepared)
         payments, settlement = _settle_payments(payments, accounts)
@@ -163,6 +165,7 @@ def _with_outcome(payments: DataFrame, settlement: Settlement) -> DataFrame:
         .withColumns(
             {
                 "outcome": outcome,
+                "day": day_of("requested_at"),
                 "amount_kzt": F.when(outcome == SUCCESS, F.col("spend")),
                 "balance": F.col("balance") + F.col("moved_before"),
                 "day_total": F.col("day_total") + F.col("spent_before"),

@@ -75,15 +75,20 @@ def with_limit_rule(transfers: DataFrame, ledger: DataFrame, requests: DataFrame
     )
 
 
-def transfer_payments(requests: DataFrame, store: Store, policy: TransferPolicy) -> DataFrame:
-    """The queue's transfers, ready to settle: each with its ``refusal``, or what it needs and would move."""
+def transfer_payments(
+    requests: DataFrame, store: Store, policy: TransferPolicy, sent_table: str = "bank_transactions"
+) -> DataFrame:
+    """The queue's transfers, ready to settle: each with its ``refusal``, or what it needs and would move.
+
+    What the accounts have already sent is read from ``sent_table``: the ledger, or its totals per ``day``.
+    """
     accounts, rates = store.read("bank_accounts"), store.read("exchange_rates")
     transfers = transfer_requests(
         requests, "kind", "from_account", "to_account", "amount", "currency", "description", "ignore_daily_limit"
     )
     transfers = with_receiver(with_sender(transfers, accounts, store.read("bank_customers")), accounts)
     transfers = with_rate(transfers, rates, "requested_at")
-    transfers = with_limit_rule(transfers, store.read("bank_transactions"), requests)
+    transfers = with_limit_rule(transfers, store.read(sent_table), requests)
     amount = F.col("amount")
     for account, leg in (("source_id", "debit"), ("target_id", "credit")):
         if policy.convert_legs:

@@ -9,9 +9,10 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from tallyhouse.functions import is_true
-from tallyhouse.functions.dates import day_of, epoch_micros
+from tallyhouse.functions import is_true, or_zero
+from tallyhouse.functions.dates import day_of
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 
@@ -19,7 +20,7 @@ JoinKeys = str | Sequence[str] | Mapping[str, str]
 SHORT_PERIOD_DAYS = 92
 # In a many-to-many join, about so many rows of each side meet in one tile.
 TILE_ROWS = 512
-# A scan is narrowed to at most so many ranges, chosen among 2 ** RANGE_CELL_BITS cells of equal width.
+# A scan is narrowed to at most so many ranges, made of whole days or of 2 ** RANGE_CELL_BITS equal cells of ids.
 MAX_RANGES, RANGE_CELL_BITS = 32, 12
 
 
@@ -118,17 +119,18 @@ def lookup_valid(rows: DataFrame, periods: DataFrame, key: str, at: str, tiebrea
 
 
 def within_range(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The part of a large table that ``rows`` could match in a column of ids, dates or times.
+    """The part of a large table that ``rows`` could match in a column of ids or dates.
 
     The values are covered by a few ranges that leave out the widest gaps, so the scan skips the history between
-    a very late row and the recent ones. Only literal bounds reach the scan, so they are fetched now, as text so
-    that no time zone shifts them.
+    a very late row and the recent ones. Only literal bounds reach the scan, so they are fetched now. Spark skips
+    no Parquet data by a zone-less timestamp, so a table that is read by time needs a date column.
     """
     key, kind = F.col(column), rows.schema[column].dataType
-    position = {"date": F.unix_date, "timestamp_ntz": epoch_micros}.get(kind.simpleString(), F.col)(column)
-    # Dates are few enough for a cell each.
-    low, high = (0, 0) if kind.simpleString() == "date" else rows.agg(F.min(position), F.max(position)).first()
-    cell = F.shiftright(position, max(0, ((high or 0) - (low or 0)).bit_length() - RANGE_CELL_BITS))
+    if isinstance(kind, DateType):
+        cell = F.unix_date(key)
+    else:
+        low, high = rows.agg(or_zero(F.min(key)), or_zero(F.max(key))).first()
+        cell = F.shiftright(key, max(0, (high - low).bit_length() - RANGE_CELL_BITS))
     found = rows.groupBy(cell).agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()
     cells = sorted(row for row in found if row[0] is not None)
     gaps = {place: cells[place][0] - cells[place - 1][0] - 1 for place in range(1, len(cells))}

@@ -21,5 +21,5 @@ class Serial:
         last = self.last if highest_new is None else highest_new
         self._store.notes[self._note] = {"id": last, "state": self._state()}
 
-    def _state(self) -> list[str]:
-        return [self._input_files, *self._store.tables.get(self._table, {}).get("folders", [])[-1:]]
+    def _state(self) -> list[str | None]:
+        return [self._input_files, self._store.stamp(self._table)]

@@ -111,6 +111,10 @@ class Store:
         """Where the input holds these tables, whether or not the store has written its own since."""
         return table_locations(self.spark, self.input_dir, *names) if self.input_dir else []
 
+    def stamp(self, name: str) -> str | None:
+        """A text that changes with each write to a table, but not with a compaction; None before the first."""
+        return self.tables.get(name, {}).get("stamp")
+
     def create(self, name: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name, which then stays as it is."""
         if not self.has(name):
@@ -158,6 +162,7 @@ class Store:
             folder = files.join(written, f"{by}={name}")
             if files.exists(self.spark, files.join(self.root, folder)):
                 self.tables[name]["folders"].append(folder)
+                self.tables[name]["stamp"] = uuid.uuid4().hex
 
     def reserve(self, name: str, schema: StructType) -> str:
         """Point a table at a new folder and return its location, for a caller with a writer of its own."""
@@ -283,7 +288,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def _entry(schema: StructType, folders: list[str]) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "folders": folders}
+    return {"schema": schema.toNullable().jsonValue(), "folders": folders, "stamp": uuid.uuid4().hex}
 
 
 def _version_file(root: str, version: int) -> str:

@@ -66,7 +66,7 @@ def apply_batches(
 def merged_totals(
     store: Store, table: str, totals: DataFrame, key: Sequence[str], merges: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
-    """A batch's totals merged with the stored ones of the same keys; the first key column is a time."""
+    """A batch's totals merged with the stored ones of the same keys; the first key column is a date."""
     if table not in store.tables:
         return totals
     totals = materialize(totals)

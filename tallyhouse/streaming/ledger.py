@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.bank.lookups import with_day
 from tallyhouse.bank.surveillance import FLAGS, WATCHED_COLUMNS, is_flagged, with_flags
 from tallyhouse.functions import is_true, or_zero
 from tallyhouse.functions.dates import day_of, hour_start
@@ -87,11 +88,11 @@ def _update_alerts(store: Store, batch: DataFrame) -> None:
             .groupBy("from_account_id", (F.col("hour") + F.make_dt_interval(hours=shift)).alias("hour"))
             .agg(F.bool_or(shift >= 0).alias("is_affected"))
         )
-        earlier = lookup(within_range(store.read("watched_transactions"), nearby, "hour"), nearby, slot, "inner")
-        rows = rows.unionByName(earlier)
+        watched = within_range(store.read("watched_transactions"), nearby.select(day_of("hour").alias("day")), "day")
+        rows = rows.unionByName(lookup(watched.drop("day"), nearby, slot, "inner"))
     alerts = with_flags(rows).where(F.col("is_affected") & is_flagged())
     store.upsert("alerts", alerts.select("transaction_id", "from_account_id", *FLAGS), ["transaction_id"])
-    store.append("watched_transactions", arrivals.dropna(subset=["from_account_id", "hour"]))
+    store.append("watched_transactions", with_day(arrivals.dropna(subset=["from_account_id", "hour"])))
 
 
 def stream_suspicious_alerts(
@@ -104,5 +105,5 @@ def stream_suspicious_alerts(
     """Raise alerts for large, frequent and rapid transactions, correcting them when late rows arrive."""
     ledger = stream_extract(spark, data_dir, "bank_transactions", files_per_batch)
     store = open_store(spark, data_dir, output_dir)
-    store = apply_batches(store, "alerts", ledger, _update_alerts, poll_seconds, {"watched_transactions": "hour"})
+    store = apply_batches(store, "alerts", ledger, _update_alerts, poll_seconds, {"watched_transactions": "day"})
     return store.read("alerts")

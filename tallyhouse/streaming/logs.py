@@ -54,10 +54,10 @@ def stream_committed_changes(
 
 
 def _update_hourly_failures(store: Store, batch: DataFrame) -> None:
-    key, action = ["hour_start", "action"], F.col("action")
+    key, action = ["day", "hour_start", "action"], F.col("action")
     counts = (
         batch.where(action.startswith("FAILED_") | (action == "EXCEPTION"))
-        .groupBy(hour_start("changed_at").alias("hour_start"), action)
+        .groupBy(day_of("changed_at").alias("day"), hour_start("changed_at").alias("hour_start"), action)
         .agg(
             F.count("*").alias("failure_count"),
             F.min("log_id").alias("first_log_id"),
@@ -91,4 +91,4 @@ def stream_audit_failures(
         archive.awaitTermination()
     finally:
         archive.stop()
-    return store.read("hourly_failures")
+    return store.read("hourly_failures").drop("day")

@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bank.accounts import by_number
+from tallyhouse.bank.lookups import with_day
 from tallyhouse.bank.outcomes import SALARY_BATCH, TRANSFER
 from tallyhouse.bank.queue import JOURNAL, settle_requests
 from tallyhouse.errors import OutOfOrder
 from tallyhouse.functions import documents
 from tallyhouse.functions.dates import local_time
+from tallyhouse.functions.money import total
 from tallyhouse.operators.changes import unseen
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.sources import files
 from tallyhouse.sources.extracts import stream_extract
+from tallyhouse.sources.layout import clustered
 from tallyhouse.sources.store import Store, open_store
 from tallyhouse.streaming.batches import apply_batches
 
 ROUTES = ("transfers", "payroll", "dead_letter")
+LEDGER, SENT_PER_DAY = "bank_transactions", "sent_per_day"
 
 
 def _route_requests(store: Store, batch: DataFrame) -> None:
@@ -60,14 +65,25 @@ def _has_overtaken(journal: DataFrame, transfers: DataFrame) -> bool:
     if first is None:
         return False
     at, first_at = F.col("requested_at"), local_time(first.requested_at)
-    return not journal.where((at > first_at) | ((at == first_at) & (F.col("seq") > first.seq))).isEmpty()
+    recent = journal.where(F.col("day") >= first.requested_at.date())
+    return not recent.where((at > first_at) | ((at == first_at) & (F.col("seq") > first.seq))).isEmpty()
 
 
 def _settle_batch(store: Store, batch: DataFrame, settle_late: bool) -> None:
     transfers = batch.where(F.col("kind") == TRANSFER)
     if store.has(JOURNAL) and not settle_late and _has_overtaken(store.read(JOURNAL), transfers):
         raise OutOfOrder("a transfer arrived after later ones were settled; set settle_late to accept it")
-    settle_requests(store, transfers, [TRANSFER])
+    # The ledger is summed by day once, and again only if somebody else changes it. A batch reads just its days.
+    input_files = files.signature(store.spark, store.input_locations(LEDGER))
+    if store.notes.get(SENT_PER_DAY) != {"input_files": input_files, "stamp": store.stamp(LEDGER)}:
+        store.replace(SENT_PER_DAY, clustered(_sent_per_day(store.read(LEDGER)), ["day"]))
+    if settle_requests(store, transfers, [TRANSFER], sent_table=SENT_PER_DAY):
+        store.append(SENT_PER_DAY, _sent_per_day(store.spark.read.parquet(store.location(LEDGER))))
+    store.notes[SENT_PER_DAY] = {"input_files": input_files, "stamp": store.stamp(LEDGER)}
+
+
+def _sent_per_day(ledger: DataFrame) -> DataFrame:
+    return with_day(ledger).groupBy("from_account_id", "day").agg(total("amount_kzt").alias("amount_kzt"))
 
 
 def stream_process_transfers(
@@ -87,5 +103,6 @@ def stream_process_transfers(
     """
     requests = stream_extract(spark, data_dir, "payment_requests", files_per_batch)
     store = open_store(spark, data_dir, output_dir)
-    store = apply_batches(store, "transfers", requests, partial(_settle_batch, settle_late=settle_late), poll_seconds)
+    settle_batch = partial(_settle_batch, settle_late=settle_late)
+    store = apply_batches(store, "transfers", requests, settle_batch, poll_seconds, {SENT_PER_DAY: "day"})
     return store.read(JOURNAL).where(F.col("kind") == TRANSFER).select("seq", "outcome")

@@ -29,6 +29,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a filtered scan, and count the rows that it read before the filter."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return in_order(map(tuple, frame.collect()))

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.operators.joins import join_in_tiles, lookup, lookup_full, lookup_valid, natural_join, within_range
 from tallyhouse.plans.lineage import materialize
-from tests.support.compare import plan_of, rows_of
+from tests.support.compare import plan_of, rows_of, rows_scanned
 from tests.support.scenarios import START
 
 AS_IF_LARGE = {
@@ -88,15 +88,12 @@ def test_a_range_reaches_the_scan_and_keeps_every_row_that_could_match(sides):
     assert "GreaterThanOrEqual(key,1),LessThanOrEqual(key,2)" in plan_of(narrowed)
 
 
-@pytest.mark.parametrize(
-    "value", ["id", "DATE '2000-01-01' + int(id)", "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR"]
-)
+@pytest.mark.parametrize("value", ["id", "DATE '2000-01-01' + int(id)"])
 def test_one_very_late_row_does_not_make_a_scan_read_the_history_since(spark, value):
     history = materialize(spark.range(10_000, numPartitions=10).selectExpr("id", f"{value} AS at"))
     narrowed = within_range(history, history.where("id IN (3, 9998, 9999)"), "at")
-    assert sorted(row.id for row in narrowed.collect()) == [3, 9_998, 9_999]
-    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 2_000
+    assert rows_scanned(narrowed) == 2_000
+    assert rows_of(narrowed.select("id")) == [(3,), (9_998,), (9_999,)]
 
 
 def test_the_output_of_one_busy_key_is_spread_over_the_tasks(spark):

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import streaming
 from tallyhouse.jobs import plain_sql
+from tallyhouse.operators.joins import within_range
 from tallyhouse.sources.store import Store
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, rows_of, rows_scanned
 from tests.support.scenarios import START, account, contested_bank, transfer
 from tests.support.serial_bank import SerialBank
 from tests.support.tables import add_file, read_rows, write_tables
@@ -136,3 +138,22 @@ def test_merging_folders_along_the_way_changes_nothing(spark, rough_dir, output_
     alerts = streaming.stream_suspicious_alerts(spark, rough_dir, output_dir, files_per_batch=1)
     assert_matches_sql(alerts, plain_sql()["stream_suspicious_alerts"], rough_dir)
     assert all(len(table["folders"]) == 1 for table in Store(spark, output_dir).tables.values())
+
+
+def test_a_batch_with_one_very_late_row_reads_only_the_days_that_it_touches(spark, tmp_path, output_dir, monkeypatch):
+    def payment(number, days_ago):
+        return {"transaction_id": number, "from_account_id": 1, "created_at": START - timedelta(days_ago)}
+
+    def recorded(*arguments):
+        narrowed = within_range(*arguments)
+        scanned.append(rows_scanned(narrowed))
+        return narrowed
+
+    data_dir, scanned = str(tmp_path / "input"), []
+    monkeypatch.setattr("tallyhouse.streaming.ledger.within_range", recorded)
+    add_file(data_dir, "bank_transactions", [payment(1_000, 400)])
+    add_file(data_dir, "bank_transactions", [payment(days_ago, days_ago) for days_ago in range(1, 300)])
+    add_file(data_dir, "bank_transactions", [payment(1_001, 400), payment(1_002, 0)])
+    alerts = streaming.stream_suspicious_alerts(spark, data_dir, output_dir, files_per_batch=1)
+    assert [row[0] for row in rows_of(alerts)] == [1_000, 1_001]
+    assert scanned == [0, 1]
