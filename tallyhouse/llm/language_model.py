@@ -146,7 +146,7 @@ def _matches(ngrams: list[DataFrame], model: NgramModel) -> DataFrame:
 
 
 def _scores(chunks: _Chunks, matches: DataFrame, keys: NgramKeys, backoff: float, leave_out: bool) -> DataFrame:
-    sides = chunks.rows.groupBy("chunk").cogroup(matches.groupBy("sender"))
+    sides = chunks.rows.groupBy("chunk").cogroup(dealt(matches, "sender", chunks.count).groupBy("sender"))
     scores = sides.applyInArrow(
         lambda chunk, found: _sum_per_document(chunk, totals_in(found), keys, backoff, leave_out),
         "doc_id long, n_words long, n_backoffs long, log_score double",
@@ -160,7 +160,9 @@ def _words_of(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(map(xxhash.xxh64_intdigest, words.vocabulary), np.uint64)[words.indices], words.lengths
 
 
-def _sum_per_document(chunk: pa.Table, totals: np.ndarray, keys: NgramKeys, backoff: float, leave_out: bool) -> pa.Table:
+def _sum_per_document(
+    chunk: pa.Table, totals: np.ndarray, keys: NgramKeys, backoff: float, leave_out: bool
+) -> pa.Table:
     words, lengths = _words_of(chunk)
     document, distinct = np.repeat(np.arange(len(lengths)), lengths), keys.count(words, lengths)[0]
     backoffs = np.zeros(len(words))

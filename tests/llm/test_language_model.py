@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.llm.language_model import count_ngrams, score_against_rest, score_documents
 from tests.llm.corpora import documents_of, odd_rows, prose
+from tests.support.compare import plan_of
 
 
 def words_of(text):
@@ -77,7 +78,9 @@ def test_tables_without_words(spark, rows):
     assert_scores(score_against_rest(documents_of(spark, rows)), [(doc_id, 0, 0, 0.0, None) for doc_id, _ in rows])
 
 
-def test_counting_and_joining_share_one_shuffle_of_the_ngrams(spark):
+def test_texts_and_ngrams_are_each_shuffled_once(spark):
     scores = score_against_rest(documents_of(spark, [(1, "a b c"), (2, "a b d")]))
     scores.collect()
-    assert "ReusedExchange" in scores._jdf.queryExecution().executedPlan().toString()
+    executed = plan_of(scores).split("Initial Plan")[0]
+    # The other two carry the count table and the matches.
+    assert executed.count("- Exchange") == 4
