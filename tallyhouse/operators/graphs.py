@@ -63,7 +63,9 @@ def connected_groups(edges: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
 
     with scratch_scope(edges.sparkSession, keep_last=True):
         for _ in range(max_passes):
-            stars = links.hint("rebalance", "low").mapInArrow(partial(contract_links, LINKS_PER_CONTRACTION), schema)
+            # Sorted, the links are contracted in the same portions again if a task is retried.
+            in_order = links.hint("rebalance", "low").sortWithinPartitions("low", "high")
+            stars = in_order.mapInArrow(partial(contract_links, LINKS_PER_CONTRACTION), schema)
             nodes, found = materialize_measured(
                 stars.groupBy("high").agg(F.collect_set(low).alias("centres")), torn=F.count_if(F.size("centres") > 1)
             )
