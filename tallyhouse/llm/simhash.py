@@ -126,6 +126,8 @@ def posting_masks(count: int, max_distance: int, tile_size: int = TILE_SIZE) ->
 
 
 def _links_in_tile(max_distance: int, tile: pa.Table) -> pa.Table:
+    # A retried task must find the same forest, since parts of both attempts may be used.
+    tile = tile.sort_by("fingerprint")
     prints, own = tile["fingerprint"].to_numpy(), tile["own"].to_numpy()
     row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
     rows, columns = np.flatnonzero(own == row), np.flatnonzero(own == column)

@@ -125,7 +125,8 @@ def _frequent_seeds(stretches: DataFrame, size: int, seed_length: int) -> np.nda
     def distinct_seeds(texts: pa.Array) -> list[list]:
         return [[np.unique_counts(seed_hashes(data, seed_length))[0].astype(np.int64) for data in texts.to_pylist()]]
 
-    sample = stretches.select("data").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=0)
+    fitting = stretches.select("data").where(F.length("data") <= SAMPLE_BYTES)
+    sample = fitting.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=0)
     seeds = map_column(sample, "data", distinct_seeds, "seeds array<long>").select(F.explode("seeds").alias("seed"))
     frequent = seeds.groupBy("seed").count().where(F.col("count") >= FREQUENT_IN_TEXTS)
     listed = frequent.orderBy(F.desc("count"), "seed").limit(MAX_FREQUENT_SEEDS).agg(F.collect_list("seed"))

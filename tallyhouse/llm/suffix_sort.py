@@ -72,32 +72,36 @@ class SuffixSort:
 
     def _runs_of(self, entries: Iterator[_Entry], hop: Hop, sender: int) -> Iterator[list]:
         """Fold equal entries, which repeat as a whole, and code the others as soon as there are enough for a run."""
-        first_seen, repeated = {}, []
+        first_seen, folded, n_folded = {}, defaultdict(list), 0
         for suffix, before, place in entries:
             first = first_seen.setdefault((suffix, before), place)
             if first is not place:
                 first[3], start, end = True, place[2] - len(before), place[2] + len(suffix)
-                last = repeated[-1] if repeated else None
-                if last and last[:2] == place[:2] and last[2] <= start <= last[3] <= end:
+                stretches = folded[suffix[: self.seed_length]]
+                if stretches and (last := stretches[-1])[:2] == place[:2] and last[2] <= start <= last[3] <= end:
                     last[3] = end
                 else:
-                    repeated.append([*place[:2], start, end])
-            if len(first_seen) + len(repeated) >= RUN_SUFFIXES:
-                yield from as_columns(self._coded(first_seen, repeated, hop, sender))
-                first_seen, repeated = {}, []
-        yield from as_columns(self._coded(first_seen, repeated, hop, sender))
-
-    def _coded(self, first_seen: dict, repeated: list, hop: Hop, sender: int) -> Iterator[tuple]:
-        by_range = defaultdict(list)
+                    stretches.append([*place[:2], start, end])
+                    n_folded += 1
+            if len(first_seen) + n_folded >= RUN_SUFFIXES:
+                yield from as_columns(self._coded(first_seen, folded, hop, sender))
+                first_seen, folded, n_folded = {}, defaultdict(list), 0
+        yield from as_columns(self._coded(first_seen, folded, hop, sender))
+
+    def _coded(self, first_seen: dict, folded: dict, hop: Hop, sender: int) -> Iterator[tuple]:
+        """Folded copies go where their first goes: a retry may pick another first, and each receiver needs all."""
+        entries, repeats = defaultdict(list), defaultdict(list)
         for (suffix, before), place in first_seen.items():
-            by_range[zlib.crc32(suffix[: self.seed_length]) % hop.buckets // hop.width].append((suffix, before, place))
-        for range_no, entries in by_range.items():
-            suffixes, befores, places = zip(*sorted(entries, key=itemgetter(0)))
+            entries[zlib.crc32(suffix[: self.seed_length]) % hop.buckets // hop.width].append((suffix, before, place))
+        for seed, stretches in folded.items():
+            repeats[zlib.crc32(seed) % hop.buckets // hop.width] += stretches
+        for range_no, run in entries.items():
+            suffixes, befores, places = zip(*sorted(run, key=itemgetter(0)))
             shared, tail_lengths, tails = front_code(suffixes)
             numbers = pack_integers(shared, tail_lengths, list(map(len, befores)), *zip(*places))
             yield hop.receiver(range_no, sender), numbers, pack_bytes(tails), pack_bytes(b"".join(befores))
-        if repeated:
-            yield sender % hop.buckets, pack_integers(*zip(*repeated)), None, None
+        for range_no, stretches in repeats.items():
+            yield hop.receiver(range_no, sender), pack_integers(*zip(*stretches)), None, None
 
     def _matches(self, runs: list[_Run]) -> Iterator[tuple]:
         for group, is_whole in self._groups(runs):

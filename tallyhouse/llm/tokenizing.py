@@ -15,7 +15,7 @@ from tallyhouse.llm.words import WordCache
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = "!#$%&*,.:;?"
 _PLAIN_WORD = re.compile(f"[ \n]?([{_LETTERS}]+)([{_MARKS}]*)")
-_PROBE = f"{_LETTERS} {_LETTERS}{_MARKS}\nIt's  the 12th,\t(é) e ́ of.\n\n x_y! "
+_PROBE = f"{_LETTERS} {_LETTERS}{_MARKS}\nIt's  the 12th,\t(e\u0301) e \u0301 of.\n\n x_y! "
 
 
 @lru_cache(maxsize=1)

@@ -45,7 +45,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(5, 600)),
         (-3, "ab" * 400),
         (2**40, prose(10, 30_000)),
-        (13, "nul\x00byte  no-break space \x1c\x85 İstanbul ΟΔΟΣ é 😀 it's 12345"),
+        (13, "nul\x00byte \u00a0no-break\u2003space \x1c\x85 İstanbul ΟΔΟΣ e\u0301 😀 it's 12345"),
     ]
 
 

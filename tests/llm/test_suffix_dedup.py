@@ -5,14 +5,20 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tallyhouse.llm.anchors import Anchors, seed_hashes
+from tallyhouse.llm.exchange import Hop
 from tallyhouse.llm.suffix_dedup import remove_repeats, strip_repeats
 from tallyhouse.llm.suffix_runs import front_code, front_decode, merge_runs
+from tallyhouse.llm.suffix_sort import SuffixSort
 from tests.llm.corpora import bag, documents_of, odd_rows, prose
 
 
@@ -66,6 +72,19 @@ def test_frequent_seeds_anchor_no_window_that_has_another():
         assert not any(data[at : at + 24] in line for at in anchors.of(data)[1])
 
 
+def test_receivers_may_mix_the_outputs_of_two_attempts_that_saw_the_rows_in_another_order(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    sort, text = SuffixSort(200, 24, [], 100), prose(1, 500).encode()
+    attempts = []
+    for owners in [1, 2], [2, 1]:
+        stretches = pa.record_batch([owners, [0, 0], [0, 0], [text, text]], ["owner", "text_hash", "start", "data"])
+        (columns,) = sort.form_runs(Hop(buckets=2, width=1), [stretches])
+        attempts.append(pa.record_batch(columns, ["receiver", "numbers", "tails", "befores"]))
+    mixed = [runs.filter(pc.equal(runs["receiver"], receiver)) for receiver, runs in enumerate(attempts)]
+    found = [row for columns in sort.find_repeats(mixed) for row in zip(*columns)]
+    assert {row[2:4] for row in found if row[0] == 1} == {row[2:4] for row in found if row[0] == 2} != set()
+
+
 def test_odd_rows_lose_exactly_their_repeated_windows(spark):
     assert removals(documents_of(spark, odd_rows())) == bag(by_counting_windows(odd_rows(), 200))
 
