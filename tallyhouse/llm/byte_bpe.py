@@ -31,15 +31,22 @@ MEMOISED_PAIRS = 2**18
 _SPLITTER = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
 
-def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str, round_trip: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``. The rank file is read where the job is submitted.
 
     There are no special tokens: their strings are ordinary text. A null or empty text has no ids. Null and repeated
     ids and repeated rows are passed on, other columns are ignored, and an empty table gives an empty result.
+    ``round_trip`` adds what ``with_decoded`` would, without a second worker and vocabulary for each task.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+    def encode(data: pa.Array) -> list[pa.Array]:
+        vocabulary = vocabulary_of(ranks.value)
+        ids = vocabulary.encode(data)
+        return [ids, vocabulary.decode(ids)] if round_trip else [ids]
+
     texts = documents.select(document_id(), text_bytes().alias("data"))
-    return map_column(texts, "data", lambda data: [vocabulary_of(ranks.value).encode(data)], "ids array<int>")
+    return map_column(texts, "data", encode, "ids array<int>, decoded binary" if round_trip else "ids array<int>")
 
 
 def with_decoded(encoded: DataFrame, ranks_path: str) -> DataFrame:

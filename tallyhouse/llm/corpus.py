@@ -25,8 +25,9 @@ def document_id() -> Column:
 
 def row_key() -> Column:
     """A small key that tells rows apart even where ids repeat. It is never null, and sorts by id with nulls last."""
-    parts = F.col("doc_id").isNull().alias("lacks_id"), document_id(), F.xxhash64(text_or_empty()).alias("text_hash")
-    return F.struct(*parts).alias("row_key")
+    parts = F.col("doc_id").isNull(), document_id(), F.xxhash64(text_or_empty())
+    # With the type that it has when read from a file, a join needs no cast and its partitioning can be used again.
+    return F.struct(*parts).cast("struct<lacks_id: boolean, doc_id: long, text_hash: long>").alias("row_key")
 
 
 def keep_rows(documents: DataFrame, keys: DataFrame, once: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.byte_bpe import encode_documents, with_decoded
+from tallyhouse.llm.byte_bpe import encode_documents
 from tallyhouse.llm.chat_format import format_conversations, read_back
 from tallyhouse.llm.chat_layouts import canonical_turns
 from tallyhouse.llm.exact_dedup import exact_copies
@@ -90,7 +90,7 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, giving digests of both results."""
     ranks = _tokenizer_file(tokenizer_dir, BYTE_RANKS)
-    return with_decoded(encode_documents(read_extract(spark, data_dir, "documents"), ranks), ranks).select(
+    return encode_documents(read_extract(spark, data_dir, "documents"), ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

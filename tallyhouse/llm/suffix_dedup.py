@@ -25,7 +25,7 @@ from tallyhouse.llm.anchors import seed_hashes
 from tallyhouse.llm.corpus import document_id, text_bytes, total_of
 from tallyhouse.llm.exchange import dealt, hops_to
 from tallyhouse.llm.suffix_sort import RUNS, STRETCHES, SuffixSort
-from tallyhouse.llm.tasks import map_batches, map_column, parts_for
+from tallyhouse.llm.tasks import map_batches, map_column, parts_for, releasing_shuffles
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.lineage import materialize_measured
 
@@ -106,7 +106,8 @@ def _repeated_stretches(documents: DataFrame, window: int, max_group: int) -> Da
     while size or not repeated:
         sort = SuffixSort(window, seed_length, _frequent_seeds(stretches, size, seed_length), max_group)
         merged = _merge_sorted(stretches, sort, parts_for(documents.sparkSession, size, TEXT_BYTES_PER_MERGE))
-        merged, left = materialize_measured(merged, size=F.sum(F.length("data")))
+        with releasing_shuffles(documents.sparkSession):
+            merged, left = materialize_measured(merged, size=F.sum(F.length("data")))
         repeated.append(merged.where(F.col("data").isNull()))
         stretches = merged.where(F.col("data").isNotNull()).drop("end")
         size, seed_length = left["size"], min(2 * seed_length, window)

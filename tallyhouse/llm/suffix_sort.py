@@ -20,7 +20,7 @@ from tallyhouse.llm.exchange import Hop
 from tallyhouse.llm.suffix_runs import common_prefix, front_code, front_decode, merge_runs
 from tallyhouse.llm.tasks import as_columns
 
-RUN_SUFFIXES = 150_000
+RUN_SUFFIXES = 80_000
 SCAN_BYTES = 2**16
 
 # A sorted, front-coded run with the bytes before each suffix. A row without tails lists stretches known to repeat.

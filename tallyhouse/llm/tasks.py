@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 from pathlib import Path
 from weakref import WeakSet
@@ -21,6 +22,7 @@ from tallyhouse.sources import files
 BATCH_BYTES = 4 * 2**20
 OUTPUT_ROWS = 50_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
@@ -79,6 +81,17 @@ def parts_for(spark: SparkSession, total: int, per_part: int) -> int:
     return max(-(-total // per_part), spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees an action's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most ``BATCH_BYTES``, or of one row where that is larger."""
     if batch.num_rows > 1 and batch.nbytes > BATCH_BYTES:

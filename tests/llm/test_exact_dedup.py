@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_dedup import Bucket, build_index, copies_in, drop_exact_copies, exact_copies, grow_directory
+from tallyhouse.sources.extracts import read_extract
 from tests.llm.corpora import bag, documents_of, odd_rows, prose, smallest
+from tests.support.compare import plan_of
 
 
 def expected_copies(rows):
@@ -47,3 +49,10 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [(2, "a  b"), (2, "a  b"), (3, "a b"), (2, "other"), (None, "a\nb"), (None, "alone"), (5, None), (6, "")]
     kept = [(2, "a  b"), (2, "other"), (None, "alone"), (5, None)]
     assert bag(drop_exact_copies(documents_of(spark, rows))) == bag(documents_of(spark, kept))
+
+
+def test_keeping_rows_shuffles_the_texts_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(drop_exact_copies(read_extract(session, sample_dir, "documents")))
+    assert plan.count("- Exchange") == 2
