@@ -98,20 +98,20 @@ class Vocabulary:
         """
         if piece in self._ranks:
             return [piece]
-        tokens, dead_ends, at = [], set(), 0
+        tokens, dead_ends, at = [""], set(), 0
         token = self._longest_token(piece, 0)
         while at < len(piece):
             if not token:
                 dead_ends.add(at)
                 at -= len(tokens[-1])
                 token = self._shorter[tokens.pop()]
-            elif at + len(token) in dead_ends or (tokens and not self._compatible(tokens[-1], token)):
+            elif at + len(token) in dead_ends or not self._compatible(tokens[-1], token):
                 token = self._shorter[token]
             else:
                 tokens.append(token)
                 at += len(token)
                 token = self._longest_token(piece, at)
-        return tokens
+        return tokens[1:]
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="surrogateescape")
@@ -128,7 +128,7 @@ class Vocabulary:
         return ""
 
     def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank gives these two again."""
+        """Whether merging the bytes of two tokens by rank gives these two again; a first token has an empty left."""
         parts = list(left + right)
         while len(parts) > 1:
             ranks = [self._ranks.get(first + second, math.inf) for first, second in zip(parts, parts[1:])]
@@ -136,4 +136,4 @@ class Vocabulary:
             if ranks[at] == math.inf:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])

@@ -8,7 +8,7 @@ import time
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, encode_documents, with_decoded
@@ -47,6 +47,7 @@ def test_characters_of_every_plane_are_split_like_the_library_does(encoders):
 
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=14), st.text("ab", max_size=40))
+@example(tokens=["aaa"], text="aaaa")
 def test_any_order_of_merges_is_reproduced(tokens, text):
     ranks = {token.encode("latin-1"): rank for rank, token in enumerate([*map(chr, range(256)), *tokens])}
     assert Vocabulary(ranks).encode(pa.array([text.encode()])).to_pylist() == [library_encoder(ranks)(text)]
