@@ -7,6 +7,7 @@ task. Connected components then give the groups.
 
 The index has only 256 lists per position, so a larger corpus posts under the intersections of several lists. Lists
 that are long all the same, as those of a large family of near copies, are cut into tiles that go to different tasks.
+Short lists are one tile each, and are tallied in bundles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import keep_rows, row_key, text_bytes
-from tallyhouse.llm.tasks import map_column, ship_library
+from tallyhouse.llm.tasks import map_column, parts_for, ship_library
 from tallyhouse.operators.graphs import connected_groups
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.union_find import unite
@@ -30,7 +31,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 TILE_SIZE = 4096
-_TALLY_ROWS = 256
+POSTINGS_PER_BUNDLE = 2**14
 _VOTE_ROWS = 2**15
 
 
@@ -96,8 +97,8 @@ def close_fingerprints(distinct: DataFrame, count: int, max_distance: int, tile_
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7, or close fingerprints need share no byte")
     ship_library(distinct.sparkSession)
-    masks = F.array(*[F.lit(mask).cast("long") for mask in posting_masks(count, max_distance, tile_size)])
-    postings = distinct.select("fingerprint", F.explode(masks).alias("positions"))
+    masks = [F.lit(mask).cast("long") for mask in posting_masks(count, max_distance, tile_size)]
+    postings = distinct.select("fingerprint", F.explode(F.array(*masks)).alias("positions"))
     postings = postings.withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("positions")))
     cuts = postings.groupBy("positions", "bytes").agg(F.ceil(F.count("*") / tile_size).alias("cuts"))
     cuts_of_list = F.coalesce("cuts", F.lit(1))
@@ -106,9 +107,15 @@ def close_fingerprints(distinct: DataFrame, count: int, max_distance: int, tile_
         F.pmod(F.xxhash64("fingerprint"), cuts_of_list).alias("own"),
         F.explode(F.sequence(F.lit(0), cuts_of_list - 1)).alias("other"),
     )
-    tile = {"row": F.least("own", "other"), "column": F.greatest("own", "other")}
-    tiles = tiled.withColumns(tile).drop("cuts", "other").groupBy("positions", "bytes", *tile)
-    return tiles.applyInArrow(lambda rows: _links_in_tile(max_distance, rows), "source long, target long")
+    tile = F.xxhash64("positions", "bytes", F.least("own", "other"), F.greatest("own", "other"))
+    bundles = parts_for(distinct.sparkSession, count * len(masks), POSTINGS_PER_BUNDLE)
+    placed = tiled.select(
+        F.when(cuts_of_list == 1, F.pmod(tile, F.lit(bundles))).otherwise(tile).alias("bundle"),
+        tile.alias("tile"),
+        F.signum(F.col("own") - F.col("other")).cast("byte").alias("side"),
+        "fingerprint",
+    )
+    return placed.groupBy("bundle").applyInArrow(lambda rows: _links_in(rows, max_distance), "source long, target long")
 
 
 def posting_masks(count: int, max_distance: int, tile_size: int = TILE_SIZE) -> list[int]:
@@ -125,22 +132,32 @@ def posting_masks(count: int, max_distance: int, tile_size: int = TILE_SIZE) ->
     ]
 
 
-def _links_in_tile(max_distance: int, tile: pa.Table) -> pa.Table:
+def _links_in(bundle: pa.Table, max_distance: int) -> pa.Table:
+    """A spanning forest of the close pairs in some tiles. In each step, every posting meets its next partner."""
     # A retried task must find the same forest, since parts of both attempts may be used.
-    tile = tile.sort_by("fingerprint")
-    prints, own = tile["fingerprint"].to_numpy(), tile["own"].to_numpy()
-    row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
-    rows, columns = np.flatnonzero(own == row), np.flatnonzero(own == column)
-    planes = prints.view(np.uint8).reshape(-1, 8).T
+    bundle = bundle.sort_by([(name, "ascending") for name in ("tile", "side", "fingerprint")])
+    prints = bundle["fingerprint"].to_numpy()
+    first_partners, n_partners = _partners(bundle["tile"].to_numpy(), bundle["side"].to_numpy())
+    places = n_partners.argsort(kind="stable")
+    own_prints, first_partners, n_partners = prints[places], first_partners[places], n_partners[places]
     roots = np.arange(len(prints))
-    for start in range(0, len(rows), _TALLY_ROWS):
-        left, right = rows[start : start + _TALLY_ROWS], columns[start:] if row == column else columns
-        shared_bytes = np.zeros((len(left), len(right)), np.uint8)
-        for plane in planes:
-            shared_bytes += (plane[left][:, None] == plane[right]).view(np.uint8)
-        in_left, in_right = np.nonzero(shared_bytes >= 8 - max_distance)
-        first, second = left[in_left], right[in_right]
-        close = np.bitwise_count((prints[first] ^ prints[second]).view(np.uint64)) <= max_distance
-        roots = unite(roots, first[close], second[close])
+    for step in range(n_partners[-1]):
+        busy = slice(n_partners.searchsorted(step, side="right"), None)
+        partners = first_partners[busy] + step
+        own, other = own_prints[busy], prints[partners]
+        shared_bytes = np.bitwise_count((own.view(np.uint8) == other.view(np.uint8)).view(np.uint64))
+        retained = np.flatnonzero(shared_bytes >= 8 - max_distance)
+        close = retained[np.bitwise_count((own[retained] ^ other[retained]).view(np.uint64)) <= max_distance]
+        roots = unite(roots, places[busy][close], partners[close])
     linked = roots != np.arange(len(prints))
     return pa.table({"source": prints[linked], "target": prints[roots[linked]]})
+
+
+def _partners(tiles: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For postings sorted by tile and side: where each one's partners start, and how many they are.
+
+    A tile pairs either the postings of its side 0 with one another, or those of its side -1 with those of side 1.
+    """
+    runs = np.append(0, ((tiles[1:] != tiles[:-1]) | (sides[1:] != sides[:-1])).cumsum())
+    first = np.where(sides == 0, np.arange(len(tiles)) + 1, runs.searchsorted(runs, side="right"))
+    return first, tiles.searchsorted(tiles, side="right") - first
