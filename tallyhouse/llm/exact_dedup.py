@@ -2,7 +2,8 @@
 
 The leading bits of a text's hash select a slot of the directory, and the slot names a bucket. An overfull bucket is
 split by one more bit, doubling the directory if it has no bit to spare. One task owns each bucket, a range of keys.
-It chains the texts that share a key, tells them apart by their bytes and writes the bucket's file.
+It chains the texts that share a key, tells them apart by their bytes and writes the bucket's file. When further texts
+are inserted, only the buckets that they reach are split and written anew.
 
 No bit separates the copies of one text, so a bucket that stays overfull gets overflow pages. Each has an owner of its
 own, and only their totals are merged. All rows are handled by DataFrame functions.
@@ -10,7 +11,7 @@ own, and only their totals are merged. All rows are handled by DataFrame functio
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -38,21 +39,40 @@ class Bucket:
     load: int
 
 
+@dataclass(frozen=True)
+class HashIndex:
+    """The two tables of an index, which can be saved and read again like any others.
+
+    The ``directory`` gives each ``slot`` its bucket. A row of the ``pages`` holds a ``key`` of a bucket and its
+    ``chain`` of distinct normalised texts, each with the row keys of its ``members``. ``overflows`` marks the pages of
+    a bucket that has several.
+    """
+
+    directory: DataFrame
+    pages: DataFrame
+
+
+EMPTY_DIRECTORY = (Bucket(prefix=0, depth=0, load=0),)
+_BUCKET = ["prefix", "depth"]
+
+
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space. A lone space is not even matched."""
     return F.regexp_replace(text, r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))", " ")
 
 
-def grow_directory(loads: Mapping[int, int], max_depth: int, capacity: int) -> list[Bucket]:
-    """The bucket of each slot, given the bytes under each key prefix of ``max_depth`` bits."""
+def grow_directory(
+    loads: Mapping[int, int], max_depth: int, capacity: int, before: Sequence[Bucket] = EMPTY_DIRECTORY
+) -> list[Bucket]:
+    """The bucket of each slot, given the bytes under each key prefix of ``max_depth`` bits in the buckets that grew."""
     below = [0, *accumulate(loads.get(prefix, 0) for prefix in range(2**max_depth))]
 
     def bucket(prefix: int, depth: int) -> Bucket:
         unused = max_depth - depth
         return Bucket(prefix, depth, below[prefix + 1 << unused] - below[prefix << unused])
 
-    directory = [bucket(0, 0)]
-    unchecked = directory.copy()
+    directory = [grown if (grown := bucket(old.prefix, old.depth)).load else old for old in before]
+    unchecked = list(set(directory) - set(before))
     while unchecked:
         full = unchecked.pop()
         if full.load <= capacity or full.depth == max_depth:
@@ -67,35 +87,31 @@ def grow_directory(loads: Mapping[int, int], max_depth: int, capacity: int) -> l
 
 
 def build_index(
-    documents: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_of: Callable[[Column], Column] = F.xxhash64
-) -> DataFrame:
-    """Write the index, each ``page`` whole in one file, and return it.
-
-    A row holds a ``key`` and its ``chain`` of distinct normalised texts, each with the row keys of its ``members``.
-    ``overflows`` marks the pages of a bucket that has several.
+    documents: DataFrame,
+    bucket_bytes: int = BUCKET_BYTES,
+    hash_of: Callable[[Column], Column] = F.xxhash64,
+    earlier: HashIndex | None = None,
+) -> HashIndex:
+    """Insert the documents into an empty index, or into a new version of an ``earlier`` one with the same hash.
+
+    Each page is written whole to one file. The earlier index stays as it is and lends the pages that do not change.
     """
     content = normalised(text_or_empty())
     entries = documents.select(row_key(), content.alias("content")).withColumn("key", hash_of(F.col("content")))
-    total = total_of(documents, F.octet_length(text_or_empty()) + ENTRY_OVERHEAD_BYTES)
-    max_depth = min(MAX_DEPTH, (total // bucket_bytes).bit_length() + SPARE_DEPTH)
-    loads = entries.groupBy(_leading_bits(max_depth)).agg(F.sum(F.octet_length("content") + ENTRY_OVERHEAD_BYTES))
-    directory = grow_directory(dict(loads.collect()), max_depth, bucket_bytes)
-    slots, n_pages = _slot_table(documents.sparkSession, directory, bucket_bytes)
-    routed = entries.join(F.broadcast(slots), _leading_bits(len(directory).bit_length() - 1) == F.col("slot"), "left")
-    page = F.col("first_page") + F.pmod(F.hash("row_key"), F.col("pages"))
-    owned = routed.select(page.alias("page"), (F.col("pages") > 1).alias("overflows"), "key", "content", "row_key")
-    return materialize(
-        dealt(owned, "page", n_pages)
-        .groupBy("key", "page", "overflows", "content")
-        .agg(F.collect_list("row_key").alias("members"))
-        .groupBy("key", "page", "overflows")
-        .agg(F.collect_list(F.struct("content", "members")).alias("chain"))
-    )
-
-
-def copies_in(index: DataFrame) -> DataFrame:
+    added = total_of(documents, F.octet_length(text_or_empty()) + ENTRY_OVERHEAD_BYTES)
+    if earlier is None:
+        return _write_buckets(entries, added, EMPTY_DIRECTORY, bucket_bytes)
+    before = [Bucket(row.prefix, row.depth, row.load) for row in earlier.directory.orderBy("slot").collect()]
+    reached = F.broadcast(materialize(_routed(entries, earlier.directory, len(before)).select(_BUCKET).distinct()))
+    chains = earlier.pages.join(reached, _BUCKET, "left_semi").select("key", F.inline("chain"))
+    held = chains.select("key", "content", F.explode("members").alias("row_key"))
+    grown = _write_buckets(entries.unionByName(held), added, before, bucket_bytes)
+    return HashIndex(grown.directory, grown.pages.unionByName(earlier.pages.join(reached, _BUCKET, "left_anti")))
+
+
+def copies_in(index: HashIndex) -> DataFrame:
     """For each indexed row: ``doc_id``, ``row_key``, ``keep_id``, ``group_size``, ``kept`` and its ``content``."""
-    links = index.select("overflows", "key", F.inline("chain"))
+    links = index.pages.select("overflows", "key", F.inline("chain"))
     links = links.withColumns({"keeper": F.array_min("members"), "group_size": F.size("members").cast("long")})
     on_pages = links.where("overflows")
     totals = on_pages.groupBy("key", "content").agg(
@@ -131,19 +147,40 @@ def drop_exact_copies(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) ->
     return keep_rows(documents, materialize_result(documents.sparkSession, keepers))
 
 
+def _write_buckets(entries: DataFrame, added: int, before: Sequence[Bucket], capacity: int) -> HashIndex:
+    """Write the grown directory and the pages of the entries, which are all that their buckets are to hold."""
+    total = added + sum(bucket.load for bucket in set(before))
+    max_depth = max(min(MAX_DEPTH, (total // capacity).bit_length() + SPARE_DEPTH), len(before).bit_length() - 1)
+    loads = entries.groupBy(_leading_bits(max_depth)).agg(F.sum(F.octet_length("content") + ENTRY_OVERHEAD_BYTES))
+    directory = grow_directory(dict(loads.collect()), max_depth, capacity, before)
+    slots, n_pages = _slot_table(entries.sparkSession, directory, capacity)
+    page = (F.col("first_page") + F.pmod(F.hash("row_key"), F.col("pages"))).alias("page")
+    overflows = (F.col("pages") > 1).alias("overflows")
+    owned = _routed(entries, slots, len(directory)).select(*_BUCKET, page, overflows, "key", "content", "row_key")
+    pages = (
+        dealt(owned, "page", n_pages)
+        .groupBy("key", *_BUCKET, "page", "overflows", "content")
+        .agg(F.collect_list("row_key").alias("members"))
+        .groupBy("key", *_BUCKET, "page", "overflows")
+        .agg(F.collect_list(F.struct("content", "members")).alias("chain"))
+    )
+    return HashIndex(slots.select("slot", *_BUCKET, "load"), materialize(pages.drop("page")))
+
+
+def _routed(entries: DataFrame, slots: DataFrame, n_slots: int) -> DataFrame:
+    return entries.join(F.broadcast(slots), _leading_bits(n_slots.bit_length() - 1) == F.col("slot"), "left")
+
+
 def _leading_bits(depth: int) -> Column:
     # A shift by all 64 bits would shift by none, hence two steps.
     return F.shiftrightunsigned(F.shiftrightunsigned("key", 1), 63 - depth)
 
 
 def _slot_table(spark: SparkSession, directory: list[Bucket], capacity: int) -> tuple[DataFrame, int]:
-    """The directory as rows of ``slot``, ``first_page`` and ``pages``, and the number of all pages."""
+    """Write each ``slot`` with its bucket, ``first_page`` and ``pages``; also gives the number of all pages."""
     pages = {bucket: max(1, -(-bucket.load // capacity)) for bucket in directory}
-    first_pages = dict(zip(pages, accumulate(pages.values(), initial=0)))
-
-    def per_slot(values: Mapping[Bucket, int]) -> Column:
-        return F.split(F.lit(",".join(str(values[bucket]) for bucket in directory)), ",").cast("array<int>")
-
-    entries = F.arrays_zip(per_slot(first_pages).alias("first_page"), per_slot(pages).alias("pages"))
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(entries).alias("slot", "entry"))
-    return slots.select("slot", "entry.*"), sum(pages.values())
+    first = dict(zip(pages, accumulate(pages.values(), initial=0)))
+    lines = " ".join(f"{own.prefix},{own.depth},{own.load},{first[own]},{pages[own]}" for own in directory)
+    slots = spark.range(1, numPartitions=1).select(F.posexplode(F.split(F.lit(lines), " ")).alias("slot", "line"))
+    entry = F.from_csv("line", "prefix int, depth int, load long, first_page int, pages int")
+    return materialize(slots.withColumn("entry", entry).select("slot", "entry.*")), sum(pages.values())

@@ -34,17 +34,29 @@ def test_groups(spark, rows):
 def test_colliding_texts_are_chained_and_told_apart(spark):
     rows = [(doc_id, prose(doc_id % 25, 5)) for doc_id in range(80)]
     index = build_index(documents_of(spark, rows), 3000, lambda text: F.shiftleft(F.xxhash64(text), 62))
-    assert index.agg(F.max(F.size("chain"))).first()[0] > 1
+    assert index.pages.agg(F.max(F.size("chain"))).first()[0] > 1
     assert bag(copies_in(index).drop("row_key")) == bag(expected_copies(rows))
 
 
 def test_a_large_group_of_copies_is_spread_over_overflow_pages(spark):
     rows = [(doc_id, prose(doc_id if doc_id % 3 else 0, 8)) for doc_id in range(300)]
     index = build_index(documents_of(spark, rows), 2500)
-    assert index.select(F.inline("chain")).agg(F.max(F.size("members"))).first()[0] < 40
+    assert index.pages.select(F.inline("chain")).agg(F.max(F.size("members"))).first()[0] < 40
     assert bag(copies_in(index).drop("row_key")) == bag(expected_copies(rows))
 
 
+def test_an_insert_finds_earlier_copies_and_writes_only_the_buckets_that_it_reaches(spark):
+    rows = [(doc_id, prose(doc_id, 8)) for doc_id in range(100, 300)]
+    more = [(1, prose(100, 8).replace(" ", "\n")), (400, prose(1, 500))]
+    earlier = build_index(documents_of(spark, rows), 2500)
+    grown = build_index(documents_of(spark, more), 2500, earlier=earlier)
+    assert bag(copies_in(grown).drop("row_key")) == bag(expected_copies(rows + more))
+    assert grown.directory.count() > earlier.directory.count()
+    written = spark.read.parquet(*set(grown.pages.inputFiles()) - set(earlier.pages.inputFiles()), mergeSchema=True)
+    assert 0 < written.dropna(subset="key").count() < len(rows) / 4
+    assert earlier.pages.count() == len(rows)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [(2, "a  b"), (2, "a  b"), (3, "a b"), (2, "other"), (None, "a\nb"), (None, "alone"), (5, None), (6, "")]
     kept = [(2, "a  b"), (2, "other"), (None, "alone"), (5, None)]
