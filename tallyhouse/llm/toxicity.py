@@ -1,8 +1,8 @@
 """Finding toxic spans with a conditional random field, and scoring documents by its marginals.
 
-Labels mark whole documents, so the tokens are labelled from them first: in a toxic document, a token is toxic if one of
-its features is a cue, that is, significantly and many times more frequent in toxic documents than in others. The
-tagger is fitted to these tokens, and a document's score is a logistic function of its three largest marginals.
+The tagger is fitted to labelled tokens. Where annotators marked spans, those label the tokens. In a document that is
+only known to be toxic, a token is toxic if one of its features is a cue, that is, significantly and many times more
+frequent in toxic documents than in others. A document's score is a logistic function of its three largest marginals.
 Fitting uses a bounded sample of the labelled documents; scoring covers every token of every document.
 """
 
@@ -46,14 +46,15 @@ class ToxicityModel:
     calibration: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, is_toxic: np.ndarray, prior_shift: float = 0.0) -> ToxicityModel:
+    def fit(cls, texts: pa.Array, is_toxic: np.ndarray, prior_shift: float, spans: pa.Array) -> ToxicityModel:
         """Fit to binary texts. ``prior_shift`` corrects the log odds of a sample that favours one label."""
         words = _tokens(texts)
-        in_toxic_text, has_cue = is_toxic[words.text_numbers()], _has_cue(words, is_toxic)
+        has_cue = _has_cue(words, is_toxic)
+        tags = _overruled(has_cue, words, spans) & is_toxic[words.text_numbers()]
         passage = np.arange(len(words.indices)) // PASSAGE_TOKENS + words.text_numbers()
         stride = max(1, len(passage) // (PASSAGE_TOKENS * PLAIN_PASSAGES))
-        chosen = np.isin(passage, passage[has_cue]) | (passage % stride == 0)
-        tagger = Tagger.fit(words.vocabulary, words.indices[chosen], passage[chosen], (has_cue & in_toxic_text)[chosen])
+        chosen = np.isin(passage, passage[has_cue | tags]) | (passage % stride == 0)
+        tagger = Tagger.fit(words.vocabulary, words.indices[chosen], passage[chosen], tags[chosen])
         largest = _largest(tagger.marginals(words.vocabulary, words.indices, words.text_numbers()), words.lengths)
         calibration = fit_logistic(largest, is_toxic.astype(np.float64), SCORE_PENALTY)
         calibration[0] += prior_shift if is_toxic.any() else -np.inf
@@ -76,15 +77,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_bytes: int = SAMPLE_BYTES
+    documents: DataFrame,
+    labels: DataFrame,
+    spans: DataFrame | None = None,
+    max_documents: int = SAMPLE_DOCUMENTS,
+    max_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
     """Fit to whole, distinct texts that ``labels`` (``doc_id``, ``label``) marks with 0 or 1, drawn by their hash.
 
     At most ``max_documents`` texts and ``max_bytes`` are taken for each label. Without a toxic one, all scores are 0.
+    ``spans`` (``doc_id``, ``start``, ``end``, in UTF-8 bytes) may mark the toxic parts of some of the toxic texts.
     """
     sizes = with_labels(documents.select(row_key(), F.length(text_bytes()).alias("size")), labels)
     distinct = sizes.where(F.col("size") <= max_bytes).groupBy("row_key.text_hash")
-    texts = documents.select(row_key()["text_hash"].alias("text_hash"), text_bytes().alias("data"))
+    texts = documents.select(document_id(), row_key()["text_hash"].alias("text_hash"), text_bytes().alias("data"))
     with scratch_scope(documents.sparkSession):
         candidates, known = materialize_measured(
             distinct.agg(F.max("label").alias("label"), F.max("size").alias("size")),
@@ -96,10 +102,10 @@ def fit_toxicity(
         filled = F.sum("size").over(Window.partitionBy("label").orderBy("text_hash"))
         drawn = drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes)
         fetched = texts.join(F.broadcast(drawn.select("text_hash", "label")), "text_hash")
-        sample = fetched.dropDuplicates(["text_hash"]).toArrow().sort_by("text_hash")
+        sample = _each_text_once(fetched, spans).toArrow().sort_by("text_hash")
     is_toxic = sample["label"].to_numpy() == 1
     shift = np.log((known["toxic"] + 1) / (is_toxic.sum() + 1) * ((~is_toxic).sum() + 1) / (known["clean"] + 1))
-    return ToxicityModel.fit(sample["data"].combine_chunks(), is_toxic, shift)
+    return ToxicityModel.fit(sample["data"].combine_chunks(), is_toxic, shift, sample["spans"].combine_chunks())
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -114,6 +120,28 @@ def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_column(texts, "data", lambda data: shared.value.apply(data), schema)
 
 
+def _each_text_once(texts: DataFrame, spans: DataFrame | None) -> DataFrame:
+    """The distinct texts, each with the ``spans`` marked in any of its copies; null if there are none."""
+    distinct = texts.dropDuplicates(["text_hash"])
+    if spans is None:
+        return distinct.withColumn("spans", F.lit(None).cast("array<struct<start: long, end: long>>"))
+    given = spans.where(F.col("start") < F.col("end")).select(document_id(), F.struct("start", "end").alias("span"))
+    marked = texts.join(given, "doc_id").groupBy("text_hash").agg(F.collect_set("span").alias("spans"))
+    return distinct.join(marked, "text_hash", "left")
+
+
+def _overruled(guesses: np.ndarray, words: Words, spans: pa.Array) -> np.ndarray:
+    """For each token of a text with marked spans, whether it overlaps one; for all others, the guess."""
+    tags, bounds = guesses.copy(), np.append(0, words.lengths.cumsum())
+    for own, marked in zip(map(slice, bounds, bounds[1:]), spans.to_pylist()):
+        if marked:
+            tags[own] = False
+        for span in marked or ():
+            first = words.ends[own].searchsorted(span["start"], side="right")
+            tags[own][first : words.starts[own].searchsorted(span["end"])] = True
+    return tags
+
+
 def _tokens(texts: pa.Array) -> Words:
     return split_words(texts, lower=True, separators=_SEPARATORS)
 

@@ -51,8 +51,20 @@ def test_spans_and_scores_of_unseen_and_odd_rows(spark):
     assert found == [b"vile wretch", b"GROK"]
 
 
+def test_marked_spans_overrule_the_cues(spark):
+    rows = list(labelled_rows())
+    labels = labels_of(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows])
+    starts = [(doc_id, text.encode().find(b"Grok")) for doc_id, text in rows if doc_id % 4 == 0]
+    marked = [*((doc_id, start, start + 4) for doc_id, start in starts), (None, 0, 9), (100, None, 9), (7, 0, 9)]
+    spans = spark.createDataFrame(marked, "doc_id long, start long, end long")
+    model = fit_toxicity(documents_of(spark, rows), labels, spans)
+    text = f"{prose(3, 50)} vile wretch {prose(4, 10)} grok {prose(5, 10)}"
+    (scored,) = toxicity_scores(documents_of(spark, [(99, text)]), model).collect()
+    assert [text.encode()[span.start : span.end] for span in scored.spans] == [b"grok"]
+
+
 def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(ToxicityModel, "fit", lambda texts, is_toxic, shift: (texts.to_pylist(), is_toxic))
+    monkeypatch.setattr(ToxicityModel, "fit", lambda texts, is_toxic, shift, spans: (texts.to_pylist(), is_toxic))
     rows = [(doc_id, f"{doc_id:0{10 if doc_id % 2 else 100}}") for doc_id in range(60)]
     labels = labels_of(spark, [(doc_id, doc_id % 2) for doc_id, _ in rows])
     texts, is_toxic = fit_toxicity(documents_of(spark, rows), labels, max_documents=7, max_bytes=350)
