@@ -22,6 +22,7 @@ from tallyhouse.sources import files
 BATCH_BYTES = 4 * 2**20
 OUTPUT_ROWS = 50_000
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -44,13 +45,22 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str | StructType
 ) -> DataFrame:
-    """Pass each partition through ``work``, which yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    """Pass each partition through ``work``, which yields lists of columns in the order of ``schema``.
+
+    Executor and worker each hold a whole Arrow batch outside the heap. A session that leaves their size unset
+    therefore gets small ones, and a worker hands back its free memory after each task.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES // 2)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in _bounded(batch)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 600_000
+# About 50 MB, which stay in a worker between its tasks.
+CACHED_WORDS = 340_000
 MAX_CACHED_WORD_BYTES = 40
 
 
