@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.exact_dedup import drop_exact_copies
-from tallyhouse.llm.quality import drop_low_quality
+from tallyhouse.llm.quality import drop_low_quality, fit_quality
 from tallyhouse.llm.queries import QUALITY, packing_manifest
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.suffix_dedup import strip_repeats
@@ -21,7 +21,7 @@ from tallyhouse.sources.extracts import read_extract
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, fitted to the folder's labels, accepts."""
-    return drop_low_quality(docs, QUALITY.training_labels(spark, sf_dir), QUALITY.threshold)
+    return drop_low_quality(docs, fit_quality(docs, QUALITY.training_labels(spark, sf_dir)), QUALITY.threshold)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 
+# The size of the bitmap of labelled ids, which bounds its broadcast however many labels there are.
+LABEL_BITMAP_WORDS = 2**14
+
 
 def text_or_empty() -> Column:
     """The text, with null counted as empty."""
@@ -30,11 +33,20 @@ def row_key() -> Column:
     return F.struct(*parts).cast("struct<lacks_id: boolean, doc_id: long, text_hash: long>").alias("row_key")
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame, once: bool = True) -> DataFrame:
-    """The whole rows of ``documents`` whose ``row_key`` is in ``keys``; with ``once``, a single row for each key."""
+def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each ``row_key`` in ``keys``."""
     keyed = documents.select(row_key(), F.struct("*").alias("row"))
-    kept = keyed.join(keys.select("row_key"), "row_key", "left_semi")
-    return (kept.dropDuplicates(["row_key"]) if once else kept).select("row.*")
+    return keyed.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+
+
+def possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of all rows with a label and of some others, picked by a bitmap without a shuffle."""
+    hashed = F.xxhash64(document_id())
+    word, bit = F.pmod(hashed, F.lit(LABEL_BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = labels.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
+    is_marked = (word == F.col("word")) & (F.bit_get("marks", bit) == 1)
+    return documents.select("doc_id", "text").join(F.broadcast(bitmap), is_marked, "left_semi")
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A quality classifier: regularised discriminant analysis (Friedman, 1989) of a few statistics per document.
 
 Each class is a Gaussian with its own covariance, so prose can be a narrow cloud inside the wide one of the many
-kinds of junk. Fitting needs only sums and cross products, and so uses every labelled row.
+kinds of junk. Fitting needs only sums and cross products, and so uses every labelled row. No text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import keep_rows, row_key, text_bytes, with_labels
+from tallyhouse.llm.corpus import document_id, possibly_labelled, row_key, text_bytes, with_labels
 from tallyhouse.llm.fitting import sigmoid
 from tallyhouse.llm.tasks import map_batches, map_column
 from tallyhouse.llm.words import byte_set
-from tallyhouse.plans.lineage import materialize
 
 POOLING = 0.3
 SHRINKAGE = 0.02
@@ -102,62 +101,48 @@ class QualityModel:
         return sigmoid(self.prior + good - bad)
 
 
-def document_statistics(documents: DataFrame) -> DataFrame:
-    """Each row's ``row_key`` and ``statistics``."""
-
-    def describe(texts: pa.Array) -> list[list]:
-        return [[statistics(data) for data in texts.to_pylist()]]
-
-    texts = documents.select(row_key(), text_bytes().alias("data"))
-    return map_column(texts, "data", describe, "statistics array<double>")
-
-
 def fit_quality(
-    described: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
+    documents: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
 ) -> QualityModel:
-    """Fit to all rows of ``document_statistics`` that ``labels`` (``doc_id``, ``label``) marks with 0 or 1."""
-    width = len(STATISTICS) + 1
-
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        sums = np.zeros((2, width, width))
-        for batch in batches:
-            points = np.column_stack([np.ones(batch.num_rows), _matrix(batch["statistics"])])
-            for label in (0, 1):
-                own = points[batch["label"].to_numpy() == label]
-                sums[label] += own.T @ own
-        yield [np.arange(sums.size), sums.ravel()]
+    """Fit to all documents that ``labels`` (``doc_id``, ``label``) marks with 0 or 1.
 
-    cells = map_batches(with_labels(described, labels).drop("row_key"), partial_moments, "cell long, value double")
+    Unless both labels occur, the model gives every text the smoothed share of label 1, which is 0.5 without labels.
+    """
+    texts = possibly_labelled(documents, labels).select(row_key(), text_bytes().alias("data"))
+    described = map_column(texts, "data", lambda data: [list(_statistics_of(data))], "statistics array<double>")
+    points = with_labels(described, labels).select("label", F.array_prepend("statistics", 1.0).alias("point"))
+    width = len(STATISTICS) + 1
+    products = [F.sum(F.col("factor") * F.col("point")[column]) for column in range(width)]
+    sums = points.select("*", F.posexplode("point").alias("row", "factor")).groupBy("label", "row").agg(*products)
     moments = np.zeros((2, width, width))
-    for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():
-        moments.flat[cell] = value
+    for label, row, *values in sums.collect():
+        moments[label, row] = values
     return QualityModel.of_moments(dict(enumerate(moments)), pooling, shrinkage)
 
 
-def apply_quality(described: DataFrame, model: QualityModel) -> DataFrame:
-    """The ``doc_id``, ``row_key`` and ``score`` of each row of ``document_statistics``."""
-    scored = map_column(described, "statistics", lambda rows: [model.score(_matrix(rows))], "score double")
-    return scored.select("row_key.doc_id", "row_key", "score")
+def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """Each row's ``doc_id`` and ``score`` from 0 to 1.
 
+    A null text is scored like an empty one, whose statistics are all 0. Null and repeated ids and repeated rows are
+    passed on, other columns are ignored, and an empty table gives an empty result.
+    """
+    texts = documents.select(document_id(), text_bytes().alias("data"))
+    return map_column(texts, "data", lambda data: [model.score(_statistics_of(data))], "score double")
 
-def quality_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit to the labelled documents and score all of them, from 0 to 1, reading the texts once.
 
-    A null text is scored like an empty one, whose statistics are all 0. Unless both labels occur, every score is the
-    smoothed share of label 1, which is 0.5 without labels. Rows with a null or repeated id are scored like any other,
-    other columns are ignored, and an empty table gives an empty result.
-    """
-    described = materialize(document_statistics(documents))
-    return apply_quality(described, fit_quality(described, labels))
+def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The whole rows, repeated ones too, whose score in ``quality_scores`` is at least ``min_score``."""
 
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            scores = model.score(_statistics_of(batch["text"].cast(pa.binary()).fill_null(b"")))
+            yield batch.filter(scores >= min_score).columns
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The whole rows whose score in ``quality_scores`` is at least ``min_score``."""
-    return keep_rows(documents, quality_scores(documents, labels).where(F.col("score") >= min_score), once=False)
+    return map_batches(documents, accepted, documents.schema)
 
 
-def _matrix(rows: pa.ListArray) -> np.ndarray:
-    return rows.flatten().to_numpy().reshape(len(rows), len(STATISTICS))
+def _statistics_of(texts: pa.Array) -> np.ndarray:
+    return np.array([statistics(data.as_py()) for data in texts]).reshape(len(texts), len(STATISTICS))
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

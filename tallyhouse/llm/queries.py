@@ -16,7 +16,7 @@ from tallyhouse.llm.exact_dedup import exact_copies
 from tallyhouse.llm.language_model import score_against_rest
 from tallyhouse.llm.neighbours import build_index, search
 from tallyhouse.llm.packing import cut_pieces, pack
-from tallyhouse.llm.quality import MIN_SCORE, quality_scores
+from tallyhouse.llm.quality import MIN_SCORE, fit_quality, quality_scores
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tallyhouse.llm.toxicity import fit_toxicity, toxicity_scores
@@ -107,7 +107,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels, and score every document."""
     documents = read_extract(spark, data_dir, "documents")
-    return QUALITY.report(quality_scores(documents, QUALITY.training_labels(spark, data_dir)))
+    model = fit_quality(documents, QUALITY.training_labels(spark, data_dir))
+    return QUALITY.report(quality_scores(documents, model))
 
 
 def chat_digests(records: DataFrame) -> DataFrame:

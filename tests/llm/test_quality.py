@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tallyhouse.llm.quality import QualityModel, drop_low_quality, quality_scores
+from tallyhouse.llm.corpus import possibly_labelled
+from tallyhouse.llm.quality import QualityModel, drop_low_quality, fit_quality, quality_scores, statistics
 from tests.llm.corpora import bag, documents_of, labels_of, odd_rows, prose
+from tests.support.compare import plan_of
 
 
 def test_scores_are_the_posterior_of_two_shrunk_gaussians():
@@ -29,9 +31,11 @@ def test_junk_goes_prose_stays_and_odd_rows_are_scored(spark):
     junk = [(doc_id, prose(doc_id, doc_id // 3).replace(" ", " $$$ ")) for doc_id in range(200, 230)]
     every_other = [(doc_id, int(doc_id < 200)) for doc_id, _ in (good + junk)[::2]]
     labels = labels_of(spark, [*every_other, (None, 1), (101, None)])
-    kept = drop_low_quality(documents_of(spark, [*good, good[0], *junk]), labels.union(labels))
+    model = fit_quality(documents_of(spark, good + junk + odd_rows()), labels.union(labels))
+    kept = drop_low_quality(documents_of(spark, [*good, good[0], *junk]), model)
     assert bag(kept) == bag(documents_of(spark, [*good, good[0]]))
-    scores = quality_scores(documents_of(spark, good + junk + odd_rows()), labels).collect()
+    assert "Exchange" not in plan_of(kept)
+    scores = quality_scores(documents_of(spark, good + junk + odd_rows()), model).collect()
     assert bag((row.doc_id,) for row in scores) == bag((doc_id,) for doc_id, _ in good + junk + odd_rows())
     assert all(0 <= row.score <= 1 for row in scores)
     assert len({row.score for row in scores if row.doc_id in (1, 2)}) == 1
@@ -39,9 +43,29 @@ def test_junk_goes_prose_stays_and_odd_rows_are_scored(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(4, 1), (5, 1)], 0.75)])
 def test_without_both_classes_the_score_is_the_prior(spark, labels, score):
-    scores = quality_scores(documents_of(spark, odd_rows()), labels_of(spark, labels))
+    documents = documents_of(spark, odd_rows())
+    scores = quality_scores(documents, fit_quality(documents, labels_of(spark, labels)))
     assert [row.score for row in scores.collect()] == pytest.approx([score] * len(odd_rows()))
 
 
+def test_every_labelled_row_and_no_other_is_fitted_though_the_bitmap_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.llm.corpus.LABEL_BITMAP_WORDS", 2)
+    rows = [(doc_id, prose(doc_id, 5 + doc_id % 17)) for doc_id in range(-150, 150)]
+    documents, labels = documents_of(spark, rows), labels_of(spark, [(i, i % 2) for i, _ in rows[::5]])
+    assert len(rows[::5]) < possibly_labelled(documents, labels).count() < len(rows)
+    for label, fitted in enumerate(fit_quality(documents, labels).classes):
+        own = [statistics(text.encode()) for doc_id, text in rows[::5] if doc_id % 2 == label]
+        assert fitted.mean == pytest.approx(np.mean(own, axis=0))
+
+
+def test_the_filter_passes_on_columns_of_any_type(spark):
+    others = ["struct(timestamp'2025-03-09 03:30' AS at) AS meta", "map('k', array(1.50)) AS tags", "NULL AS nothing"]
+    documents = documents_of(spark, odd_rows()).selectExpr("*", *others)
+    kept = drop_low_quality(documents, QualityModel(prior=1.0, classes=()))
+    assert kept.dtypes == documents.dtypes
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, documents.collect()))
+
+
 def test_empty_table(spark):
-    assert not quality_scores(documents_of(spark, []), labels_of(spark, [(1, 1)])).collect()
+    documents = documents_of(spark, [])
+    assert not quality_scores(documents, fit_quality(documents, labels_of(spark, [(1, 1)]))).collect()
