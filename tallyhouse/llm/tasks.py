@@ -55,14 +55,16 @@ def map_batches(
     if spark.conf.get(_TRANSFER_BYTES, None) is None:
         spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES // 2)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(part for batch in batches for part in _bounded(batch)):
+        for columns in work(part for batch in batches for part in _bounded(batch.rename_columns(names))):
             yield pa.record_batch(list(columns), schema=arrow_schema)
         for pool in pa.default_memory_pool(), pa.system_memory_pool():
             pool.release_unused()
 
-    return rows.mapInArrow(run, schema)
+    # Spark would parse the names, and fail on one with a dot or a backtick.
+    return rows.toDF(*[f"column_{place}" for place in range(len(names))]).mapInArrow(run, schema)
 
 
 def map_column(

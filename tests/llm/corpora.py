@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYLLABLES = ["an", "be", "co", "dé", "er", "fü", "gi", "ho", "in", "ßa", "語", "Lo"]
-# Names that the operators use for columns of their own.
-CLASHING_NAMES = ["data", "row", "row_key", "key", "score", "kept", "count", "length", "fingerprint", "ids", "label"]
+# Names that the operators use for columns of their own, and names that Spark reads only in quotes.
+CLASHING_NAMES = [
+    *("data", "row", "row_key", "key", "score", "kept", "count", "length", "fingerprint", "ids", "label"),
+    *("word", "marks", "owner", "content"),
+    *("row.text", "back`tick", "two words"),
+]
 
 _FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\u0301.,!'_7aZéßİΣ語😀", "  ", "'s", "'LL", "the", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join)
