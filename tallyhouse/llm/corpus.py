@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 
-# The size of the bitmap of labelled ids, which bounds its broadcast however many labels there are.
+# The sizes of bitmaps of ids in 64-bit words, which bound their broadcasts however many ids there are.
+BITMAP_WORDS = 2**20
 LABEL_BITMAP_WORDS = 2**14
 
 
@@ -39,14 +40,25 @@ def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
-def possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of all rows with a label and of some others, picked by a bitmap without a shuffle."""
-    hashed = F.xxhash64(document_id())
-    word, bit = F.pmod(hashed, F.lit(LABEL_BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+def split_by_ids(
+    rows: DataFrame, listed: DataFrame, column: str = "doc_id", words: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be among the ``listed`` ones, and those whose id is not. Null is an id like any other.
+
+    The rows are told apart in their scan, by a bitmap in which each listed id sets one bit, so that only the first part
+    needs the shuffle of an exact join. As the bitmap fills up, more and more unlisted rows fall to that part.
+    """
+    hashed = F.xxhash64(F.col(column).cast("long"))
+    word, bit = F.pmod(hashed, F.lit(words or BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
     mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = labels.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks"))
-    is_marked = (word == F.col("word")) & (F.bit_get("marks", bit) == 1)
-    return documents.select("doc_id", "text").join(F.broadcast(bitmap), is_marked, "left_semi")
+    bitmap = F.broadcast(listed.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks")))
+    is_marked = (word == bitmap["word"]) & (F.bit_get(bitmap["marks"], bit) == 1)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
+def possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of all rows with a label and of some others, picked without a shuffle."""
+    return split_by_ids(documents.select("doc_id", "text"), labels, words=LABEL_BITMAP_WORDS)[0]
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

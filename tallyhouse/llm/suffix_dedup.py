@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import seed_hashes
-from tallyhouse.llm.corpus import document_id, text_bytes, total_of
+from tallyhouse.llm.corpus import document_id, split_by_ids, text_bytes, total_of
 from tallyhouse.llm.exchange import dealt, hops_to
 from tallyhouse.llm.suffix_sort import RUNS, STRETCHES, SuffixSort
 from tallyhouse.llm.tasks import map_batches, map_column, parts_for, releasing_shuffles
@@ -38,6 +38,8 @@ SAMPLE_BYTES = 2 * 2**20
 FREQUENT_IN_TEXTS = 4
 MAX_FREQUENT_SEEDS = 2**16
 
+_SPANS = "array<struct<start: long, end: long>>"
+
 
 def remove_repeats(documents: DataFrame, min_length: int = MIN_REPEAT_BYTES, max_group: int = MAX_GROUP) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
@@ -70,12 +72,14 @@ def _identity() -> list[Column]:
 
 
 def _cut_rows(documents: DataFrame, row: Column, min_length: int, max_group: int, whole_characters: bool) -> DataFrame:
-    found = _repeated_stretches(documents, min_length, max_group)
-    found = found.groupBy("owner", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    """Each ``row`` with what is cut from its text. Only texts that may hold a repeat are shuffled to meet theirs."""
+    stretches = _repeated_stretches(documents, min_length, max_group)
+    found = stretches.groupBy("owner", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     texts = documents.select(*_identity(), row.alias("row"), text_bytes().alias("data"))
-    marked = lookup(texts, found, ["owner", "text_hash"]).select("row", F.struct("data", "found").alias("marked"))
-    schema = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_column(marked, "marked", partial(_cut, whole_characters), schema)
+    suspect, clear = split_by_ids(texts, stretches, "owner")
+    marked = lookup(suspect, found, ["owner", "text_hash"]).select("row", F.struct("data", "found").alias("marked"))
+    cut = map_column(marked, "marked", partial(_cut, whole_characters), f"n_bytes long, spans {_SPANS}, kept binary")
+    return cut.union(clear.select("row", F.length("data").cast("long"), F.array().cast(_SPANS), "data"))
 
 
 def _cut(whole_characters: bool, marked: pa.StructArray) -> list[list]:
