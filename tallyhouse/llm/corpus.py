@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 
-# The sizes of bitmaps of ids in 64-bit words, which bound their broadcasts however many ids there are.
-BITMAP_WORDS = 2**20
-LABEL_BITMAP_WORDS = 2**14
+# A bitmap has so many bits per listed id, but never over 128 MB, which bounds its broadcast. Its rows have 4 KB each.
+BITS_PER_ID = 32
+MAX_BITMAP_BITS = 2**30
+_BLOCK_BITS = 2**15
 
 
 def text_or_empty() -> Column:
@@ -40,25 +41,26 @@ def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return keyed.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
-def split_by_ids(
-    rows: DataFrame, listed: DataFrame, column: str = "doc_id", words: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+def split_by_ids(rows: DataFrame, listed: DataFrame, column: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The rows whose id may be among the ``listed`` ones, and those whose id is not. Null is an id like any other.
 
     The rows are told apart in their scan, by a bitmap in which each listed id sets one bit, so that only the first part
-    needs the shuffle of an exact join. As the bitmap fills up, more and more unlisted rows fall to that part.
+    needs the shuffle of an exact join. It also gets 3% of the unlisted rows, and more once the bitmap cannot grow.
     """
     hashed = F.xxhash64(F.col(column).cast("long"))
-    word, bit = F.pmod(hashed, F.lit(words or BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = F.broadcast(listed.groupBy(word.alias("word")).agg(F.bit_or(mark).alias("marks")))
-    is_marked = (word == bitmap["word"]) & (F.bit_get(bitmap["marks"], bit) == 1)
+    bits = min(BITS_PER_ID * listed.agg(F.approx_count_distinct(hashed)).first()[0] + 1, MAX_BITMAP_BITS)
+    place = F.pmod(hashed, F.lit(bits))
+    block, bit = F.floor(place / _BLOCK_BITS), (place % _BLOCK_BITS).cast("int")
+    marked = listed.select(block.alias("block"), bit.alias("bit")).distinct().repartition("block")
+    bitmap = F.broadcast(marked.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("marks")))
+    byte = F.conv(F.hex(F.substring(bitmap["marks"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_marked = (block == bitmap["block"]) & (F.bit_get(byte, bit % 8) == 1)
     return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
 
 
 def possibly_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of all rows with a label and of some others, picked without a shuffle."""
-    return split_by_ids(documents.select("doc_id", "text"), labels, words=LABEL_BITMAP_WORDS)[0]
+    return split_by_ids(documents.select("doc_id", "text"), labels)[0]
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ SYLLABLES = ["an", "be", "co", "dé", "er", "fü", "gi", "ho", "in", "ßa", "語
 # Names that the operators use for columns of their own, and names that Spark reads only in quotes.
 CLASHING_NAMES = [
     *("data", "row", "row_key", "key", "score", "kept", "count", "length", "fingerprint", "ids", "label"),
-    *("word", "marks", "owner", "content"),
+    *("block", "marks", "owner", "content"),
     *("row.text", "back`tick", "two words"),
 ]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.llm.corpus import split_by_ids
+from tallyhouse.llm.corpus import BITS_PER_ID, split_by_ids
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import bag, documents_of, odd_rows
 from tests.llm.test_suffix_dedup import by_counting_windows
@@ -12,17 +12,18 @@ from tests.llm.test_suffix_dedup import by_counting_windows
 IDS = [None, 2**40, *range(-100, 100)]
 
 
-@pytest.mark.parametrize(("words", "most_suspect"), [(None, 70), (2, 160)])
-def test_a_split_loses_no_row_and_clears_no_listed_id(spark, words, most_suspect):
+@pytest.mark.parametrize(("bits_per_id", "most_suspect"), [(2, 140), (BITS_PER_ID, 80), (2**14, 68)])
+def test_a_split_loses_no_row_and_clears_no_listed_id(spark, monkeypatch, bits_per_id, most_suspect):
+    monkeypatch.setattr("tallyhouse.llm.corpus.BITS_PER_ID", bits_per_id)
     rows = [(doc_id, "") for doc_id in IDS]
     documents = documents_of(spark, rows)
-    suspect, clear = map(bag, split_by_ids(documents, documents_of(spark, rows[::3]), words=words))
+    suspect, clear = map(bag, split_by_ids(documents, documents_of(spark, rows[::3])))
     assert suspect + clear == bag(documents)
     assert {row[0] for row in suspect} >= set(IDS[::3]) and suspect.total() <= most_suspect
 
 
 def test_a_crowded_bitmap_cuts_no_text_without_a_repeat(spark, monkeypatch):
-    monkeypatch.setattr("tallyhouse.llm.corpus.BITMAP_WORDS", 1)
+    monkeypatch.setattr("tallyhouse.llm.corpus.MAX_BITMAP_BITS", 8)
     rows = [*odd_rows(), *((doc_id, str(doc_id)) for doc_id in IDS)]
     found = remove_repeats(documents_of(spark, rows)).collect()
     assert bag((row.doc_id, row.n_bytes, len(row.spans), row.kept) for row in found) == bag(

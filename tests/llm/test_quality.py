@@ -49,7 +49,7 @@ def test_without_both_classes_the_score_is_the_prior(spark, labels, score):
 
 
 def test_every_labelled_row_and_no_other_is_fitted_though_the_bitmap_is_crowded(spark, monkeypatch):
-    monkeypatch.setattr("tallyhouse.llm.corpus.LABEL_BITMAP_WORDS", 2)
+    monkeypatch.setattr("tallyhouse.llm.corpus.MAX_BITMAP_BITS", 128)
     rows = [(doc_id, prose(doc_id, 5 + doc_id % 17)) for doc_id in range(-150, 150)]
     documents, labels = documents_of(spark, rows), labels_of(spark, [(i, i % 2) for i, _ in rows[::5]])
     assert len(rows[::5]) < possibly_labelled(documents, labels).count() < len(rows)
