@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.plans.lineage import materialize_result
 
 # A bitmap has so many bits per listed id, but never over 128 MB, which bounds its broadcast. Its rows have 4 KB each.
 BITS_PER_ID = 32
@@ -35,10 +38,20 @@ def row_key() -> Column:
     return F.struct(*parts).cast("struct<lacks_id: boolean, doc_id: long, text_hash: long>").alias("row_key")
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``row_key`` in ``keys``."""
-    keyed = documents.select(row_key(), F.struct("*").alias("row"))
-    return keyed.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+def keep_rows(documents: DataFrame, verdicts: Callable[[], DataFrame]) -> DataFrame:
+    """One whole row for each ``row_key`` that is ``kept``, by ``verdicts`` that hold a row for each of the documents.
+
+    Only the rows that may have to go are shuffled. Whatever computing the verdicts writes is removed again.
+    """
+
+    def contested_keys() -> DataFrame:
+        return verdicts().groupBy("row_key").agg(F.count_if("kept").alias("kept")).where(F.col("kept") != 1)
+
+    contested = materialize_result(documents.sparkSession, contested_keys)
+    suspect, clear = split_by_ids(documents, contested.select("row_key.doc_id"))
+    keyed = suspect.select(row_key(), F.struct("*").alias("row"))
+    left = keyed.join(contested.where(F.col("kept") == 0), "row_key", "left_anti")
+    return left.dropDuplicates(["row_key"]).select("row.*").union(clear)
 
 
 def split_by_ids(rows: DataFrame, listed: DataFrame, column: str = "doc_id") -> tuple[DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import keep_rows, row_key, text_or_empty, total_of
 from tallyhouse.llm.exchange import dealt
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.lineage import materialize, materialize_result
+from tallyhouse.plans.lineage import materialize
 
 BUCKET_BYTES = 16 * 2**20
 # The directory has at most 2 ** MAX_DEPTH slots; overflow pages take whatever its buckets cannot hold.
@@ -140,11 +140,7 @@ def exact_copies(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Data
 
 def drop_exact_copies(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """One whole, unchanged row of each group of ``exact_copies``, the one with the smallest id."""
-
-    def keepers() -> DataFrame:
-        return exact_copies(documents, bucket_bytes).where("kept").select("row_key")
-
-    return keep_rows(documents, materialize_result(documents.sparkSession, keepers))
+    return keep_rows(documents, lambda: exact_copies(documents, bucket_bytes))
 
 
 def _write_buckets(entries: DataFrame, added: int, before: Sequence[Bucket], capacity: int) -> HashIndex:

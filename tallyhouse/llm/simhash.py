@@ -25,7 +25,7 @@ from tallyhouse.llm.tasks import map_column, parts_for, ship_library
 from tallyhouse.operators.graphs import connected_groups
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.union_find import unite
-from tallyhouse.plans.lineage import materialize, materialize_measured, materialize_result
+from tallyhouse.plans.lineage import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -85,11 +85,7 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One whole row of each of the ``near_duplicate_groups``, the one with the smallest id."""
-
-    def keepers() -> DataFrame:
-        return near_duplicate_groups(documents, shingle_words, max_distance).where("kept").select("row_key")
-
-    return keep_rows(documents, materialize_result(documents.sparkSession, keepers))
+    return keep_rows(documents, lambda: near_duplicate_groups(documents, shingle_words, max_distance))
 
 
 def close_fingerprints(distinct: DataFrame, count: int, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:

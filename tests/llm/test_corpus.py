@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import BITS_PER_ID, split_by_ids
+from tallyhouse.llm.corpus import BITS_PER_ID, MAX_BITMAP_BITS, keep_rows, row_key, split_by_ids
 from tallyhouse.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import bag, documents_of, odd_rows
 from tests.llm.test_suffix_dedup import by_counting_windows
@@ -29,3 +30,12 @@ def test_a_crowded_bitmap_cuts_no_text_without_a_repeat(spark, monkeypatch):
     assert bag((row.doc_id, row.n_bytes, len(row.spans), row.kept) for row in found) == bag(
         by_counting_windows(rows, 200)
     )
+
+
+@pytest.mark.parametrize("max_bits", [1, MAX_BITMAP_BITS])
+def test_the_same_rows_are_kept_whether_the_bitmap_is_full_or_not(spark, monkeypatch, max_bits):
+    monkeypatch.setattr("tallyhouse.llm.corpus.MAX_BITMAP_BITS", max_bits)
+    staying = [(doc_id, "stays") for doc_id in IDS]
+    documents = documents_of(spark, [*staying, *staying[:4], (None, "goes"), (7, "goes"), *[(500, "goes")] * 2])
+    kept = keep_rows(documents, lambda: documents.select(row_key(), (F.col("text") == "stays").alias("kept")))
+    assert kept.dtypes == documents.dtypes and bag(kept) == bag(documents_of(spark, staying))

@@ -63,8 +63,10 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert bag(drop_exact_copies(documents_of(spark, rows))) == bag(documents_of(spark, kept))
 
 
-def test_keeping_rows_shuffles_the_texts_once(spark, sample_dir):
+def test_keeping_rows_shuffles_only_suspect_texts_and_those_once(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(drop_exact_copies(read_extract(session, sample_dir, "documents")))
-    assert plan.count("- Exchange") == 2
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len([columns for columns in shuffled if re.search(r"\b(text|row|first)#", columns)]) == 1
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
