discover_dependencies: count value pairs in slices of bounded size

Symptom: discover_dependencies spills to disk on a large sheet, because what each task holds grows with the table.
Evidence: Every row became 66 value pairs, all grouped in the session's 12 partitions. On 252,000 rows, 13.9 and then 12.3 million rows were shuffled, and one task held 386 MB.
Fix: column_dependencies first counts rows and distinct values, then groups the pairs in slices of about 500,000, whose number follows the data. Columns without repeated values need no pairs, and only combinations that repeat go on to the next step. Each slice is grouped before it is shuffled, so common values stay spread.
Effect: at 1 GB of input CPU 1565 -> 1204 s, shuffle 7.19 -> 7.13 GB, spill 2.86 -> 0.00 GB, read 0.10 -> 0.20 GB, longest task 68 -> 8 s, peak JVM execution memory of a task 942 -> 243 MB; at 6 GB of input CPU 11646 -> 5791 s, shuffle 43.68 -> 44.70 GB, spill 18.99 -> 0.00 GB, read 0.60 -> 1.19 GB, longest task 226 -> 19 s, peak JVM execution memory of a task 1922 -> 487 MB; with hot keys, at 1 GB of input CPU 2050 -> 1140 s, shuffle 7.11 -> 7.07 GB, spill 2.82 -> 0.00 GB, read 0.10 -> 0.20 GB, longest task 101 -> 7 s, peak JVM execution memory of a task 908 -> 243 MB.

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import or_zero
 from tallyhouse.operators.joins import lookup, union_all
 
+# One task counts about so many combinations of two values at most, which bounds its memory.
+COMBINATIONS_PER_SLICE = 500_000
+
 
 @dataclass(frozen=True)
 class Dependency:
@@ -74,38 +78,73 @@ def key_profile(rows: DataFrame, column_sets: Sequence[Sequence[str]]) -> DataFr
 def column_dependencies(rows: DataFrame) -> DataFrame:
     """For each ``determinant`` and ``dependent`` column, the fewest ``violating_rows`` that break the dependency.
 
-    Also gives the ``row_count`` and the ``determinant_count`` of distinct values. The rows are read once, and the value
-    combinations of two columns are counted once for both directions.
+    Also gives the ``row_count`` and the ``determinant_count`` of distinct values, which a first pass fetches now. Each
+    determinant value keeps one row, and further ones only if it meets a dependent value repeatedly. So the second pass
+    looks only for repeated combinations, which a column without repeated values cannot have.
     """
-    names, places = F.lit(rows.columns), range(len(rows.columns))
-    values = F.array(*[F.col(name).cast("string") for name in rows.columns]).alias("values")
-
-    def pairs(choose: Callable) -> Column:
-        listed = [F.struct(F.lit(one).alias("one"), F.lit(other).alias("other")) for one, other in choose(places, 2)]
-        return F.inline(F.array(*listed))
-
-    violations = (
-        rows.select(values)
-        .select("values", pairs(combinations))
-        .groupBy("one", "other", F.get("values", "one").alias("first"), F.get("values", "other").alias("second"))
-        .count()
-        .selectExpr("stack(2, one, other, first, other, one, second)", "count")
-        .toDF("one", "other", "value", "count")
-        .groupBy("one", "other", "value")
-        .agg(F.sum("count").alias("rows"), (F.sum("count") - F.max("count")).alias("violating"))
-    )
-    # Every pair is listed once more without counts, so that it appears even for an empty table.
+    places = range(len(rows.columns))
+    values = rows.select(F.array(*[F.col(name).cast("string") for name in rows.columns]).alias("values"))
+    row_count, distinct_counts = _value_counts(values, len(places))
+    # Every pair is listed once without counts, so that it appears even if none of its combinations repeats.
+    kept = [rows.sparkSession.range(1).select(_listed(permutations(places, 2)), F.lit(None).alias("count"))]
+    if pairs := list(combinations([place for place in places if distinct_counts[place] < row_count], 2)):
+        shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = max(shuffle_partitions, ceil(row_count * len(pairs) / COMBINATIONS_PER_SLICE))
+        kept.append(_largest_repeats(values, pairs, slices))
+    names, total = F.lit(rows.columns), F.lit(row_count).cast("bigint")
+    determinant_count = F.get(F.lit(distinct_counts), "one").cast("bigint")
     return (
-        union_all([violations, rows.sparkSession.range(1).select(pairs(permutations))])
-        .groupBy(F.get(names, "one").alias("determinant"), F.get(names, "other").alias("dependent"))
-        .agg(
-            or_zero(F.sum("rows")).alias("row_count"),
-            F.count("rows").alias("determinant_count"),
-            or_zero(F.sum("violating")).alias("violating_rows"),
+        union_all(kept)
+        .groupBy("one", "other")
+        .agg(or_zero(F.sum(F.col("count") - 1)).alias("further_kept"))
+        .select(
+            F.get(names, "one").alias("determinant"),
+            F.get(names, "other").alias("dependent"),
+            total.alias("row_count"),
+            determinant_count.alias("determinant_count"),
+            (total - determinant_count - F.col("further_kept")).alias("violating_rows"),
         )
     )
 
 
+def _value_counts(values: DataFrame, width: int) -> tuple[int, list[int]]:
+    """The number of rows, and that of the distinct values in each column."""
+    cells = values.select(F.posexplode("values").alias("place", "value")).groupBy("place", "value").count()
+    cell_count, *distinct_counts = cells.agg(
+        or_zero(F.sum("count")), *[F.count_if(F.col("place") == place) for place in range(width)]
+    ).first()
+    return cell_count // width, distinct_counts
+
+
+def _listed(pairs: Iterable[tuple[int, int]]) -> Column:
+    return F.inline(F.array(*[F.struct(F.lit(one).alias("one"), F.lit(other).alias("other")) for one, other in pairs]))
+
+
+def _largest_repeats(values: DataFrame, pairs: Iterable[tuple[int, int]], slices: int) -> DataFrame:
+    """For each ``value`` of column ``one``, the ``count`` of its most frequent partner in ``other``, if above 1.
+
+    The combinations of two columns are counted once for both directions. They far outnumber the rows, so they are
+    grouped in ``slices`` of their own rather than in the session's partitions.
+    """
+
+    def sliced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.withColumn("slice", F.pmod(F.hash(*by), F.lit(slices))).repartitionById(slices, "slice")
+
+    def grouped(rows: DataFrame, key: Sequence[str], count: Column) -> DataFrame:
+        # Grouping inside a slice needs no shuffle, and leaves one row per slice of even the most common key.
+        per_slice = rows.groupBy("slice", *key).agg(count.alias("count"))
+        return sliced(per_slice, key).groupBy("slice", *key).agg(count.alias("count"))
+
+    paired = (
+        sliced(values, ["values"])
+        .select("*", _listed(pairs))
+        .withColumns({"first": F.get("values", "one"), "second": F.get("values", "other"), "count": F.lit(1)})
+    )
+    repeated = grouped(paired, ["one", "other", "first", "second"], F.sum("count")).where(F.col("count") > 1)
+    both_directions = "stack(2, one, other, first, other, one, second) AS (one, other, value)"
+    return grouped(repeated.selectExpr("slice", both_directions, "count"), ["one", "other", "value"], F.max("count"))
+
+
 def rejoin_counts(original: DataFrame, parts: Sequence[DataFrame]) -> DataFrame:
     """Compare distinct rows with the natural join of their parts, in one row of counts.
 
