@@ -69,14 +69,16 @@ def insert_delivery(store: Store, number: int, offered: Tables, reject_whole: bo
     raise ``InputChanged``.
     """
     step = f"delivery_{number}"
-    content = dict(zip(offered, run_together(store.spark, [partial(checksum, rows) for rows in offered.values()])))
-    if store.notes.setdefault(step, content) != content:
-        raise InputChanged(f"delivery {number} was inserted with other rows; give this one a new number")
-    if not store.is_done(step):
+    if store.is_done(step):
+        content = dict(zip(offered, run_together(store.spark, [partial(checksum, rows) for rows in offered.values()])))
+        if store.notes.setdefault(step, content) != content:
+            raise InputChanged(f"delivery {number} was inserted with other rows; give this one a new number")
+    else:
+        content = store.notes[step] = {}
         with scratch_scope(store.spark):
             verdicts = union_all(
                 rows.select(F.lit(number).alias("delivery"), F.lit(table).alias("table_name"), "*")
-                for table, rows in insert_checked(store, offered, DELIVERY_RULES, reject_whole).items()
+                for table, rows in insert_checked(store, offered, DELIVERY_RULES, reject_whole, content).items()
             )
             store.append("delivery_verdicts", verdicts)
         store.commit(step)

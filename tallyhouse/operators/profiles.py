@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +38,19 @@ def require_same_rows(source: DataFrame, copy: DataFrame, table: str) -> None:
         raise IntegrityError(f"the copy of {table} differs from its source")
 
 
-def checksum(rows: DataFrame) -> str:
-    """The row count and sum of row hashes, which do not depend on how the rows are stored."""
-    return "{} {}".format(*rows.agg(F.count("*"), F.sum(_row_hash(rows))).first())
+def checksum_measures(rows: DataFrame) -> dict[str, Column]:
+    """The aggregates that make up a ``checksum``, for a caller that passes over the rows anyway."""
+    return {"row_count": F.count("*"), "hash_sum": F.sum(_row_hash(rows))}
+
+
+def checksum(rows: DataFrame, measured: Mapping[str, Any] | None = None) -> str:
+    """The row count and sum of row hashes, which do not depend on how the rows are stored.
+
+    The rows are read unless their ``checksum_measures`` have already been ``measured``.
+    """
+    if measured is None:
+        measured = rows.agg(*[value.alias(name) for name, value in checksum_measures(rows).items()]).first()
+    return f"{measured['row_count']} {measured['hash_sum']}"
 
 
 def _row_hash(rows: DataFrame) -> Column:

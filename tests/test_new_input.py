@@ -3,9 +3,10 @@
 import pytest
 
 from tallyhouse import staff
-from tallyhouse.bank.load import load_delivery
+from tallyhouse.bank.load import insert_delivery, load_delivery
 from tallyhouse.errors import InputChanged
 from tallyhouse.jobs import all_jobs, plain_sql
+from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.store import Store, read_table
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.scenarios import START, account, batch, customer, line, transfer
@@ -112,3 +113,42 @@ def test_one_refused_row_can_reject_its_whole_insert(spark, tmp_path, output_dir
     verdicts = load_delivery(spark, offered, output_dir, 1, reject_whole=True)
     assert rows_of(verdicts.select("row_id", "verdict")) == [(1, "rejected"), (2, "bad_value")]
     assert read_table(spark, output_dir, "bank_customers").isEmpty()
+
+
+def test_a_delivery_of_new_ids_is_read_only_twice(spark, output_dir):
+    store, rows_read = Store(spark, output_dir), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    for number in (1, 2):
+        rows_read.value = 0
+        rows = spark.sparkContext.parallelize([customer(10 * number + n) for n in range(5)], 1).map(counted)
+        verdicts = insert_delivery(store, number, {"bank_customers": rows.toDF(schema_of("bank_customers"))})
+        assert [row.verdict for row in verdicts.collect()] == ["inserted"] * 5
+        assert rows_read.value == 2 * 5
+
+
+def test_null_and_repeated_ids_and_empty_tables_are_judged_and_known_again(spark, tmp_path, output_dir):
+    deliveries = [
+        [],
+        [(None, "inserted"), (None, "inserted")],
+        [(None, "inserted"), (1, "inserted"), (2, "id_repeated"), (2, "id_repeated"), (9, "inserted")],
+        [(0, "inserted"), (1, "id_taken"), (1, "id_taken")],
+        [(9, "id_taken"), (10, "inserted")],
+    ]
+    for number, verdicts in enumerate(deliveries):
+        offered = delivery(tmp_path / str(number), exchange_rates=[{"rate_id": row_id} for row_id, _ in verdicts])
+        for _ in range(2):
+            assert rows_of(load_delivery(spark, offered, output_dir, number).select("row_id", "verdict")) == verdicts
+    assert [row[0] for row in rows_of(read_table(spark, output_dir, "exchange_rates"))] == [*[None] * 3, 0, 1, 9, 10]
+
+
+def test_a_delivery_is_known_again_although_a_stored_parent_repeats(spark, tmp_path, output_dir):
+    store = Store(spark, output_dir)
+    store.append("bank_customers", spark.createDataFrame([customer(1)] * 2, schema_of("bank_customers")))
+    store.commit()
+    offered = delivery(tmp_path / "offered", bank_accounts=[account(1, 0)])
+    verdicts = rows_of(load_delivery(spark, offered, output_dir, 1))
+    assert rows_of(load_delivery(spark, offered, output_dir, 1)) == verdicts
