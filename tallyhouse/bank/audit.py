@@ -27,36 +27,46 @@ def payload_entries(log: DataFrame) -> DataFrame:
 
     An entry carries its whole ``audit_row``, so a search needs no join back to the log. An object with no keys or
     very many has its row once instead, in a further entry without a key.
+
+    Sorting the entries into ranges reads them twice, so the parsed payloads are written now and the JSON is parsed
+    once. They are written before they are unpacked, while each audit row is still there only once.
     """
-    kind, listed = F.col("value_type"), F.col("listed")
+    payloads, listed = materialize(_parsed_payloads(log)), F.col("listed")
     is_copied = F.array_size(listed).between(1, MAX_ROW_COPIES)
-    keyless = F.array(F.lit(None).cast("struct<key: string, value: variant>"))
-    entries = F.posexplode(F.when(is_copied, listed).otherwise(F.concat(listed, keyless))).alias("key_no", "entry")
+    entries = F.posexplode(F.when(is_copied, listed).otherwise(F.array_append(listed, None))).alias("key_no", "entry")
     return (
-        documents.with_parsed(log.select(F.struct("*").alias("audit_row")), payload="audit_row.new_values")
-        .select("audit_row", F.map_entries(documents.fields("payload")).alias("listed"))
-        .select("audit_row", listed, is_copied.alias("is_copied"))
+        payloads.withColumn("is_copied", is_copied)
         .select("audit_row", "is_copied", entries)
-        .withColumn("value_type", documents.kind("entry.value"))
         .select(
             "audit_row.log_id",
-            F.col("entry.key").alias("json_key"),
-            kind,
-            F.when(kind.isin("string", "boolean"), documents.as_text("entry.value")).alias("text_value"),
-            F.when(kind == "number", F.col("entry.value").cast("double")).alias("number_value"),
+            "entry.*",
             "key_no",
             F.when(F.col("is_copied") | F.col("entry").isNull(), F.col("audit_row")).alias("audit_row"),
         )
     )
 
 
-# Sorting into ranges samples its input, so the entries are written first and the JSON is parsed once.
-AUDIT_ENTRIES = Layout(
-    "audit_entries",
-    "audit_log",
-    ("json_key", "text_value", "number_value"),
-    lambda log: materialize(payload_entries(log)),
-)
+def _parsed_payloads(log: DataFrame) -> DataFrame:
+    """Each ``audit_row`` that may hold an object, with its keys and typed values ``listed``; null if it holds none."""
+
+    def typed(field: Column) -> Column:
+        kind, value = field["kind"], field["value"]
+        return F.struct(
+            field["key"].alias("json_key"),
+            kind.alias("value_type"),
+            F.when(kind.isin("string", "boolean"), documents.as_text(value)).alias("text_value"),
+            F.when(kind == "number", value.cast("double")).alias("number_value"),
+        )
+
+    # Text without a brace is no object, so it needs neither parsing nor writing.
+    candidates = log.where(F.col("new_values").contains("{")).select(F.struct("*").alias("audit_row"))
+    parsed = documents.with_parsed(candidates, payload="audit_row.new_values")
+    fields = F.map_entries(documents.fields("payload"))
+    with_kinds = F.transform(fields, lambda field: field.withField("kind", documents.kind(field["value"])))
+    return parsed.select("audit_row", F.transform(with_kinds, typed).alias("listed"))
+
+
+AUDIT_ENTRIES = Layout("audit_entries", "audit_log", ("json_key", "text_value", "number_value"), payload_entries)
 
 
 def audit_key_value_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

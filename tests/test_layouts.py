@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse import bank, staff
 from tallyhouse.bank import lookups, searches
+from tallyhouse.bank.audit import AUDIT_ENTRIES
 from tallyhouse.bank.transfers import TransferPolicy, transfer_payments
 from tallyhouse.errors import NotPopulated
 from tallyhouse.sources.layout import clustered, read_bucketed
@@ -87,6 +88,36 @@ def test_audit_entries_narrow_a_search_without_changing_it(spark, tmp_path, outp
     assert "EqualTo(json_key,id)" in plan_of(found) and all("audit_entries" in path for path in found.inputFiles())
 
 
+def test_audit_entries_are_sorted_from_a_copy_with_one_row_per_payload(spark, tmp_path):
+    payloads = ['{"a": 1, "b": "x", "c": true}', '{"a": 2, "b": null}', "7", None]
+    data_dir = write_tables(tmp_path, audit_log=[{"log_id": n, "new_values": text} for n, text in enumerate(payloads)])
+    entries = AUDIT_ENTRIES.derive(read_table(spark, data_dir, "audit_log"))
+    assert entries.count() == 5 and "variant" not in plan_of(entries).lower()
+    assert spark.read.parquet(*entries.inputFiles()).count() == 2
+
+
+def test_audit_entries_of_odd_payloads_and_of_null_and_repeated_ids(spark, tmp_path, output_dir):
+    # The broken JSON is made up for the test.
+    logged = [
+        *[(1, text) for text in (None, "", '{"a": ', '{"a": 1} x', '[{"a": 1}]', '"{"', " {}")],
+        (None, '{"a": 1, "a": 2.5}'),
+        *[(2, '{"a": "1"}')] * 2,
+        (3, '{"": null, "b": false, "c": [1], "d": {}}'),
+    ]
+    data_dir = write_tables(tmp_path, audit_log=[{"log_id": n, "new_values": text} for n, text in logged])
+    entries = AUDIT_ENTRIES.update(Store(spark, output_dir, data_dir))
+    assert rows_of(entries.drop("audit_row")) == [
+        (None, "a", "number", None, 2.5, 0),
+        (1, None, None, None, None, 0),
+        *[(2, "a", "string", "1", None, 0)] * 2,
+        (3, "", "null", None, None, 0),
+        (3, "b", "boolean", "false", None, 1),
+        (3, "c", "array", None, None, 2),
+        (3, "d", "object", None, None, 3),
+    ]
+    assert [row[0] for row in rows_of(searches.find_audit_rows(spark, output_dir, "{}"))] == [None, 1, 2, 2, 3]
+
+
 def test_only_the_layout_of_a_changed_table_is_written_again(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, bank_accounts=[account(1, 0)])
     with pytest.raises(NotPopulated):
